@@ -1,0 +1,64 @@
+"""Listings and marker files, on whichever file system a path names."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a marker file, with a short text in it if one is given."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a marker file; empty if there is none."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return ""
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class OwnFolder:
+    """A folder that this process creates under a random name: the only kind it ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._file_system, self._hadoop_path = _locate(spark, self.path)
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)

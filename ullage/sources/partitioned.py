@@ -1,0 +1,133 @@
+"""Stored tables with one folder per day, so that a day can be read or replaced alone."""
+
+import json
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ullage.sources import files
+from ullage.sources.scratch import materialize
+
+
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The sorted values of a column that has few of them by nature, such as a date."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """Plain files in `<partition>=<value>` folders, changed by one writer at a time.
+
+    Every change touches only the partitions it concerns. One that builds on stored rows is staged
+    in full and noted as pending before anything is overwritten. If it is interrupted, `recover`
+    finishes it, so stored rows are never lost.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    partition: str = "data_date"
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def folder(self, value) -> str:
+        """The folder of one partition."""
+        return f"{self.path}/{self.partition}={value}"
+
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that have a folder."""
+        prefix = f"{self.partition}="
+        names = files.list_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """The stored rows, of all partitions or of the given ones."""
+        stored = set(self.partitions())
+        wanted = stored if values is None else stored & {str(value) for value in values}
+        if not wanted:
+            return self._no_rows()
+        return self._load(self.path, [self.folder(value) for value in sorted(wanted)])
+
+    def overwrite(self, rows: DataFrame, values: Iterable = ()) -> None:
+        """Replace the partitions that `rows` fall in, and empty any other among `values`."""
+        before = {value: files.list_names(self.spark, self.folder(value)) for value in values}
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition).save(self.path)
+        for value, names in before.items():
+            if files.list_names(self.spark, self.folder(value)) == names:
+                self._writer(self._no_rows().drop(self.partition)).save(self.folder(value))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+    ) -> None:
+        """Add rows; `merge` reduces them and the stored rows to one row per key."""
+        self.recover()
+        if not self.partitions():
+            self.overwrite(merge(rows))
+            return
+        rows = materialize(merge(rows))
+        values = distinct_values(rows, self.partition)
+        self._rewrite(merge(self.read(values).unionByName(rows)), values)
+
+    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+        """Put `rows` in place of the stored rows that match a row of `scope`.
+
+        `scope` has the partition column and any key columns, and must cover all of `rows`.
+        """
+        self.recover()
+        if not self.partitions():
+            self.overwrite(rows)
+            return
+        values = distinct_values(scope, self.partition)
+        kept = self.read(values).join(scope, scope.columns, "left_anti")
+        self._rewrite(kept.unionByName(rows), values)
+
+    def sync(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Make `rows` all that is stored for `keys`, rewriting only partitions that differ."""
+        self.recover()
+        if not self.partitions():
+            self.overwrite(rows)
+            return
+        rows = materialize(rows)
+        stored = self.read().join(keys, keys.columns, "left_semi").select(*rows.columns)
+        differing = rows.exceptAll(stored).union(stored.exceptAll(rows))
+        scope = materialize(differing.select(self.partition, *keys.columns).distinct())
+        self.replace(rows.join(scope, scope.columns, "left_semi"), scope)
+
+    def recover(self) -> None:
+        """Publish the staged change that is noted as pending, if there is one."""
+        note = files.read_note(self.spark, self._pending_note)
+        # A note that was cut short announced a change that never began.
+        if note.endswith("\n"):
+            pending = json.loads(note)
+            staged = f"{self.path}/{pending['staged']}"
+            self.overwrite(self._load(staged, [staged]), pending["partitions"])
+            files.write_note(self.spark, self._pending_note)
+
+    def _rewrite(self, rows: DataFrame, values: list) -> None:
+        if not values:
+            return
+        staging = files.OwnFolder(self.spark, self.path, "_staging")
+        self._writer(rows).save(f"{staging.path}/rows")
+        pending = {"staged": f"{staging.name}/rows", "partitions": values}
+        files.write_note(self.spark, self._pending_note, json.dumps(pending, default=str) + "\n")
+        self.recover()
+        staging.remove()
+
+    @property
+    def _pending_note(self) -> str:
+        return f"{self.path}/_PENDING"
+
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _writer(self, rows: DataFrame):
+        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")
+
+    def _load(self, base: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        return reader.options(basePath=base, **self.options).load(folders)

@@ -1,0 +1,66 @@
+"""Intermediate tables, kept on the shared storage that `spark.checkpoint.dir` names."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ullage.sources.files import OwnFolder
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ullage-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder on shared storage, which lasts as long as the scope or else the application."""
+    folder = OwnFolder(spark, _shared_folder(spark), "ullage")
+    scoped = _scope.get()
+    if scoped is None:
+        folder.remove_at_exit()
+    else:
+        scoped.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, so that none pile up."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the caller's folder, or a scratch folder for a trial run."""
+    return output_dir or scratch_folder(spark)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as the Parquet table at `path`, and return that table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several uses, and cut their lineage in a way that outlives executors.
+
+    Unlike a cache, the written table also tells the optimizer its true size.
+    """
+    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
