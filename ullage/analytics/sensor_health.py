@@ -40,7 +40,8 @@ def tag_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tag_day = Window.partitionBy("tag", "data_date").orderBy("ts")
     heard = F.when(F.col("n_good") > 0, F.unix_seconds("ts"))
-    gap = heard - F.max(heard).over(tag_day.rowsBetween(Window.unboundedPreceding, -1))
+    last_heard = F.max(heard).over(tag_day.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.coalesce(heard - last_heard, F.when(F.col("n_good") > 1, 0))
     totals = [F.sum(name).alias(name) for name in counts]
     days = seconds.withColumn("gap", gap).groupBy("tag", "data_date")
     return days.agg(*totals, F.max("gap").alias("longest_gap_seconds"))
