@@ -48,3 +48,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
     """Check a job's result against its plain SQL definition."""
     assert_same_rows(actual, run_sql(data_dir, plain_sql(name)))
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Each file below a folder with its time of writing, to tell whether anything was touched."""
+    found = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert found, f"{folder} is empty"
+    return found

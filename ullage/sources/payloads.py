@@ -16,7 +16,8 @@ RAW_MODES = ("rawbytime", "rawwithgaps")
 
 _SAMPLE = "struct<TimeStamp: string, Value: string, Quality: int>"
 _ENVELOPE = f"""
-    body struct<Data: array<struct<Samples: array<{_SAMPLE}>>>>, closed boolean, rejected string"""
+    items array<struct<Data: array<struct<Samples: array<{_SAMPLE}>>>, is_end: boolean>>,
+    rejected string"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,8 +32,8 @@ def _evaluated_once(value: Column) -> Column:
 
 
 def _parse_envelope(payload: Column) -> Column:
-    """Parse a payload as a field of an outer object, since `from_json` overlooks trailing text."""
-    wrapped = F.concat(F.lit('{"body":'), payload, F.lit(',"closed":true}'))
+    """Parse a payload with an end mark after it, since `from_json` overlooks trailing text."""
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"is_end":true}]}'))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
@@ -64,10 +65,10 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
     """
     # Quoting bare numbers keeps their text: the parser would turn 1.50 into 1.5.
     payload = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
-    envelope = F.col("envelope")
+    items = F.col("envelope.items")
+    is_whole = (F.array_size(items) == 2) & F.get(items, 1)["is_end"]
     listed = F.when(
-        envelope["closed"] & envelope["rejected"].isNull(),
-        F.get(envelope["body"]["Data"], 0)["Samples"],
+        is_whole & F.col("envelope.rejected").isNull(), F.get(items[0]["Data"], 0)["Samples"]
     ).otherwise(_parse_sample_by_sample(payload))
     status = (
         F.when(F.col("samples").isNull(), "malformed")
