@@ -140,9 +140,9 @@ def _body(random: Random, history: list[dict], signal: str) -> str:
 
 def _broken(random: Random, body: str) -> str | None:
     spoilt = [body[:-2], body + "}", body + body, f"[{body}]", body.replace('"', "'")]
-    untimed = [{"TimeStamp": "2024-02-30T00:00:00Z"}, {"TimeStamp": "2024"}, {"Value": True}, None, 5]
+    untimed = [{"TimeStamp": "2024-02-30T00:00:00Z"}, {"TimeStamp": "2024"}, {"Value": True}]
     errors = [None, "", "<html>timed out</html>", '{"Data":[]}', '{"Data":[{"Samples":{}}]}']
-    return random.choice([*spoilt, *map(payload, untimed), *errors])
+    return random.choice([*spoilt, *map(payload, [*untimed, None, 5]), *errors])
 
 
 def _payloads(random: Random) -> list[dict]:
@@ -151,7 +151,8 @@ def _payloads(random: Random) -> list[dict]:
         history = list(_history(random, day, day + DAY + HOUR))
         for signal in ("temperature", "level", "pump", "density", "kilos", "gcas"):
             other_mode = random.choice(["RawByTime", "rawwithgaps", "interpolated"])
-            for mode, failures in [("LAB", 0.5), (other_mode, 0.3), (other_mode, 0.3), ("lab", 0.03)]:
+            attempts = [("LAB", 0.5), (other_mode, 0.3), (other_mode, 0.3), ("lab", 0.03)]
+            for mode, failures in attempts:
                 body = _body(random, history, signal)
                 rows.append(
                     {

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from ullage.signals import SIGNAL_COLUMNS
 from ullage.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -59,8 +60,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def registry_line(tank: str, **cells) -> dict:
     """A registry line whose tags are named `<tank>.<signal>` unless given."""
-    names = ARROW_SCHEMAS["tag_registry"].names[2:]
-    return {"tank": tank, **{name: f"{tank}.{name.removesuffix('_tag')}" for name in names}, **cells}
+    tags = {f"{signal}_tag": f"{tank}.{signal}" for signal in SIGNAL_COLUMNS}
+    return {"tank": tank, **tags, **cells}
 
 
 def sample(tag: str, time: str, value: str | None, quality: int | None = 3, **more) -> dict:

@@ -16,6 +16,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Far from UTC and off the whole hour, to expose anything that depends on the zone.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -32,7 +32,8 @@ def test_dates_and_output_folders_are_never_assumed(given):
         arguments(f"daily_report_job --data-dir in {given}")
 
 
-def test_a_job_runs_and_writes_its_result(spark, tmp_path):
+def test_a_job_runs_and_writes_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ullage.cli.build_session", lambda name: spark)
     data = write_tables(tmp_path / "data", tag_samples=[sample("t", "00:01", "10")])
     options = "--tags t --mode lab --start 2024-01-07T00:00 --end 2024-01-07T01:02+01:00".split()
     main(["tag_frame", "--data-dir", data, "--result", str(tmp_path / "frame"), *options])

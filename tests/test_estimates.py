@@ -33,9 +33,11 @@ def test_quantiles_are_close_in_rank(spark, either_dir):
 def test_distinct_counts_are_close_and_ignore_resent_samples(spark, either_dir, tmp_path):
     exact = run_sql(
         either_dir,
-        """SELECT coalesce(day::VARCHAR, 'all') AS period, count(*) AS n, count(DISTINCT tag) AS tags,
+        """SELECT coalesce(day::VARCHAR, 'all') AS period, count(*) AS n,
+                  count(DISTINCT tag) AS tags,
                   count(DISTINCT (tag, date_trunc('second', ts))) AS points
-           FROM (SELECT *, ts::DATE AS day FROM tag_samples WHERE quality = 3) GROUP BY ROLLUP (day)""",
+           FROM (SELECT *, ts::DATE AS day FROM tag_samples WHERE quality = 3)
+           GROUP BY ROLLUP (day)""",
     ).to_pylist()
     once = approx_active_tags(spark, either_dir)
     estimates = {row.period: row for row in once.collect()}

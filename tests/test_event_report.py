@@ -52,7 +52,8 @@ def test_a_draining_and_a_filling(spark, tmp_path):
     assert (filling.event_id, filling.time_last) == tuple(
         at(time).astimezone().replace(tzinfo=None) for time in ("00:40", "01:10")
     )
-    assert (filling.duration_label, filling.hours, filling.total_volume) == (" 30 minutes", 0.5, 100)
+    assert (filling.duration_label, filling.hours) == (" 30 minutes", 0.5)
+    assert filling.total_volume == 100
     assert (filling.week, filling.site, filling.plant_code) == ("01", "North", 7)
     assert filling.discharge_pump_pct is None
 
@@ -78,12 +79,14 @@ def test_verdicts_at_the_bounds(spark, tmp_path):
         for row in readings(tank, [0] * len(levels), levels, step=seconds * SECOND)
     ]
     phases = phase_statistics(spark, all_configured(tmp_path, rows)).collect()
-    assert {row.tank: row.verdict for row in phases} == {tank: case[2] for tank, case in cases.items()}
+    verdicts = {tank: verdict for tank, (_, _, verdict) in cases.items()}
+    assert {row.tank: row.verdict for row in phases} == verdicts
 
 
 def test_cycles_start_only_where_the_pump_rises_by_one(spark, tmp_path):
     rows = readings("a", [None, 1, 1, 0, 1]) + readings("b", [0, 2, 1, 2])
-    starts = column(assign_pump_cycles(spark, all_configured(tmp_path, rows)), "is_start", "reading_id")
+    cycles = assign_pump_cycles(spark, all_configured(tmp_path, rows))
+    starts = column(cycles, "is_start", "reading_id")
     assert starts[:5] == [True, False, False, False, True]
     assert starts[5:] == [True, False, False, True]
 

@@ -29,7 +29,8 @@ def test_a_sheet_without_one_of_its_columns_is_refused(spark, tmp_path):
 
 def test_void_lines_are_set_aside_with_a_reason(spark, tmp_path):
     lines = [{"tank": tank} for tank in ("a", None, "a", "A")]
-    tanks = load_tank_config(spark, write_tables(tmp_path / "data", tank_config=lines), str(tmp_path))
+    data = write_tables(tmp_path / "data", tank_config=lines)
+    tanks = load_tank_config(spark, data, str(tmp_path))
     assert column(tanks, "tank", "tank_position") == ["a", "A"]
     ignored = spark.read.parquet(str(tmp_path / "config_ignored_lines"))
     assert column(ignored, "reason", "line_no") == ["no_tank", "repeated_tank"]

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from, or on faults planted for the test."""
+"""Models are tested on data that they did not learn from, or on faults planted for the test."""
 
 from random import Random
 
@@ -22,11 +22,7 @@ from ullage.plain_sql import plain_sql
 from ullage.sources.tables import Tables
 
 CUTOFF = midnight(PREDICTION_DATE)
-DRAWS = """
-    SELECT tank, date_trunc('hour', ts) AS hour_start, ts::DATE AS data_date, hour(ts) AS hour,
-           greatest(first(level_pct ORDER BY ts, reading_id)
-                    - last(level_pct ORDER BY ts, reading_id), 0) AS draw
-    FROM tank_readings WHERE level_pct BETWEEN 0 AND 100 GROUP BY ALL"""
+DRAWS = plain_sql("hourly_draws")
 
 
 def with_future_changed(spark, data_dir, folder, name, value) -> str:
@@ -74,7 +70,8 @@ def test_the_forecast_covers_every_hour_and_cannot_see_its_day(spark, either_dir
     assert (rows["predicted_draw"] >= 0).all()
     np.testing.assert_allclose(rows["actual_draw"], rows["draw"])
     blinded = with_future_changed(spark, either_dir, tmp_path, "level_pct", 1.0)
-    assert_same_rows(forecast_hourly_draw(spark, blinded).drop("actual_draw"), forecast.drop("actual_draw"))
+    again = forecast_hourly_draw(spark, blinded)
+    assert_same_rows(again.drop("actual_draw"), forecast.drop("actual_draw"))
 
 
 def test_the_forecast_beats_each_tanks_mean(spark, plant_dir):
@@ -126,8 +123,8 @@ def test_planted_faults_lead_the_anomaly_ranking(spark, tmp_path):
     for row in rows[-60:]:
         row["kilos"] = 50_000
     config = [{"tank": tank} for tank in ("leaking", "robbed", "fine", "jammed")]
-    scores = score_event_anomalies(spark, write_tables(tmp_path, tank_readings=rows, tank_config=config))
-    ranked = scores.orderBy("rank").collect()
+    data = write_tables(tmp_path, tank_readings=rows, tank_config=config)
+    ranked = score_event_anomalies(spark, data).orderBy("rank").collect()
     assert {(event.tank, event.symptom) for event in ranked[:3]} == {
         ("leaking", "fast_draw"),
         ("robbed", "sudden_drop"),
@@ -167,7 +164,9 @@ def test_trends_tile_each_history_whether_split_or_not(spark, configure, awkward
 def test_trends_find_the_fillings_without_seeing_the_pump(spark, plant_dir):
     pumping = run_sql(plant_dir, "SELECT tank, ts FROM tank_readings WHERE pump = 1 ORDER BY ts")
     segments = segment_level_trends(spark, plant_dir).toArrow().sort_by("time_start").to_pandas()
-    trends = pd.merge_asof(pumping.to_pandas(), segments, left_on="ts", right_on="time_start", by="tank")
+    trends = pd.merge_asof(
+        pumping.to_pandas(), segments, left_on="ts", right_on="time_start", by="tank"
+    )
     assert (trends["trend"] == "filling").mean() > 0.85
 
 
@@ -200,10 +199,10 @@ def test_erased_pump_lists_are_found_again(spark, plant_dir, tmp_path):
     def suggested(data_dir):
         return set(suggest_extra_pumps(spark, data_dir).select("tank", "pump_tank").collect())
 
-    listed = {tuple(link.values()) for link in run_sql(plant_dir, plain_sql("pump_links")).to_pylist()}
+    links = run_sql(plant_dir, plain_sql("pump_links")).to_pylist()
     recovered = suggested(str(tmp_path)) - suggested(plant_dir)
     assert len(recovered) >= 4
-    assert recovered <= listed
+    assert recovered <= {(link["tank"], link["pump_tank"]) for link in links}
 
 
 @pytest.mark.parametrize(

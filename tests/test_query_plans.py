@@ -42,7 +42,8 @@ def test_the_daily_top_is_cut_before_the_shuffle(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["continuous_events", "serve_frame_requests", "shared_pump_overlaps", "suggest_extra_pumps"]
+    "name",
+    ["continuous_events", "serve_frame_requests", "shared_pump_overlaps", "suggest_extra_pumps"],
 )
 def test_joins_have_keys_and_need_neither_broadcast_nor_python(configure, plan, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -76,10 +76,10 @@ def test_a_merge_touches_only_its_days_and_can_be_repeated(spark, tmp_path):
         {"TimeStamp": f"2024-01-07T00:0{minute}:00.5Z", "Value": value, "Quality": 3}
         for minute, value in enumerate(["1", None, "3"])
     ]
-    stored = [sample("t", "2024-01-06 12:00", "0"), sample("t", "00:00", "1"), sample("t", "00:01", "2")]
+    stored = {"2024-01-06 12:00": "0", "00:00": "1", "00:01": "2"}
     data = write_tables(
         tmp_path / "data",
-        tag_samples=stored,
+        tag_samples=[sample("t", time, value) for time, value in stored.items()],
         sample_payloads=[response(payload(*fetched), mode="RawByTime")],
     )
     archive.clean_raw_samples(spark, data, str(tmp_path))

@@ -7,7 +7,7 @@ from tests.building import at, column, sample, write_tables
 from tests.comparing import assert_same_rows
 from ullage.operators.wide import LABELLED_COLUMNS, merge_tanks, split_tanks
 from ullage.plans.retrieval import serve_frame_requests, tag_frame
-from ullage.plans.wide_frames import wide_event_report, wide_to_readings
+from ullage.plans.wide_frames import csv_frame_report, wide_event_report, wide_to_readings
 from ullage.sources.tables import Tables
 
 TAG = "yard.12#LT.PV"
@@ -78,3 +78,21 @@ def test_a_tank_without_a_column_is_skipped_but_still_pumps(spark, awkward_dir,
     assert column(lacking, "frame_id", "frame_id") == list(range(6))
     with pytest.raises(ValueError, match="gcas_c"):
         wide_to_readings(spark, data)
+
+
+def test_a_labelled_csv_frame_is_reported_by_the_config(spark, tmp_path):
+    (tmp_path / "frame.csv").write_text(
+        "Time,Level 012,Temp. 012,Density 012,Kilos 012,GCAS 012,012,spot,Level 30C\n"
+        "2024-01-07 00:00:00,40,20,1,40000,m,0,1,5\n"
+        "2024-01-07T00:15:00Z,,20,1,,m,0,,5\n"
+        "2024-01-07 01:30:00+01:00,60,20,1,60000,m,0,1,5\n"
+    )
+    config = [{"tank": "012", "extra_pumps": "spot"}, {"tank": "30C"}, {"tank": "gone"}]
+    data = write_tables(tmp_path / "data", tank_config=config)
+
+    report = csv_frame_report(spark, data, str(tmp_path / "frame.csv"), str(tmp_path))
+    assert column(report, "event_id", "tank") == [at("00:00")]
+    events = report.select("tank", "event_type", "minutes", "level_mean", "quantity")
+    assert events.collect() == [("012", "Unloading", 30, 50, 20)]
+    for record, tank in {"skipped_frames": "30C", "tanks_without_readings": "gone"}.items():
+        assert set(column(spark.read.parquet(str(tmp_path / record)), "tank", "tank")) == {tank}

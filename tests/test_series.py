@@ -31,7 +31,6 @@ def in_pandas(rows: pd.DataFrame) -> pd.DataFrame:
         first=value.transform("first").where(value.ffill().notna()),
         any_large=value.transform("max") > 25,
         linear=value.transform(lambda each: each.interpolate()),
-        mean=value.transform("mean"),
         local_median=rows.groupby("key")["noise"].transform(
             lambda each: each.rolling(5, center=True).median()
         ),
@@ -50,7 +49,7 @@ def in_spark(rows):
         first=opening(value),
         any_large=anywhere(value > 25),
     )
-    rows = series.totals(series.scan(rows, linear=gaps.interpolated("value")), mean=F.avg(value))
+    rows = series.scan(rows, linear=gaps.interpolated("value"))
     return gaps.local_median(rows, series, "noise", reach=2)
 
 
@@ -59,7 +58,6 @@ def in_spark(rows):
 @given(several=st.lists(VALUES, min_size=1, max_size=3))
 def test_terms_agree_with_pandas(spark, configure, max_rows, several):
     configure(MAX_ROWS_SETTING, max_rows)
-    configure("spark.sql.shuffle.partitions", 24)
     long_gap = [None, 10.0, *[None] * 11, 40.0, None]
     rows = spark.createDataFrame(
         [
@@ -80,8 +78,8 @@ def test_only_a_hot_series_is_split_even_if_all_its_rows_share_one_time(spark):
         "id", F.when(is_hot, -1).otherwise(F.col("id") % 1000).alias("key"), F.lit(0).alias("ts")
     )
     series = Series(["key"], ["ts", "id"]).measured_on(rows)
-    assert [row.key for row in series.long_series.collect()] == [-1]
+    assert rows.where(series.is_long).select("key").distinct().collect() == [(-1,)]
     blocks = series.arrange(rows).groupBy("key", "_block").count()
     largest, total = blocks.agg(F.max("count"), F.sum("count")).first()
     assert total == 900_000
-    assert largest < 150_000
+    assert largest < 10_000

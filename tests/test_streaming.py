@@ -42,11 +42,11 @@ def test_shuffled_arrival_and_a_stop_while_publishing(spark, tmp_path, monkeypat
     def lose_the_result_partitions(table, new_rows, values=()):
         if table.path.endswith(result):
             overwrite(table, new_rows.limit(0), values)
-            raise InterruptedError("stopped for the test")
+            raise InterruptedError("cut off by the test")
         overwrite(table, new_rows, values)
 
     land(data, source, rows[tenth:-5])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
         patch.setattr(PartitionedTable, "overwrite", lose_the_result_partitions)
         job(spark, data, str(tmp_path))
 
@@ -57,16 +57,21 @@ def test_shuffled_arrival_and_a_stop_while_publishing(spark, tmp_path, monkeypat
 def test_a_late_sample_is_held_into_later_days_and_no_further(spark, tmp_path):
     samples = [sample("a.level", f"2024-01-0{day} 12:00", str(day)) for day in (1, 2, 5, 6, 7)]
     data = write_tables(tmp_path / "data", tag_samples=samples, tag_registry=[registry_line("a")])
-    stream_grid_readings(spark, data, str(tmp_path))
+
+    def catch_up_and_check():
+        readings = stream_grid_readings(spark, data, str(tmp_path))
+        assert_matches_sql(readings, "stream_grid_readings", data)
+
+    catch_up_and_check()
     others = [tmp_path / "grid_readings" / f"data_date=2024-01-0{day}" for day in (1, 6, 7)]
     untouched = list(map(files_under, others))
 
     land(data, "tag_samples", [sample("a.level", "2024-01-02 18:00", "late")])
-    assert_matches_sql(stream_grid_readings(spark, data, str(tmp_path)), "stream_grid_readings", data)
+    catch_up_and_check()
     assert list(map(files_under, others)) == untouched
 
     land(data, "tag_samples", [sample("a.pump", "2024-01-09 23:59", "1")])
-    assert_matches_sql(stream_grid_readings(spark, data, str(tmp_path)), "stream_grid_readings", data)
+    catch_up_and_check()
 
 
 def test_a_late_reading_of_an_extra_pump_undoes_another_tanks_event(spark, tmp_path):
@@ -75,9 +80,13 @@ def test_a_late_reading_of_an_extra_pump_undoes_another_tanks_event(spark, tmp_p
 
     config = [{"tank": "a", "extra_pumps": "spot"}]
     data = write_tables(tmp_path / "data", tank_readings=hour_of("a", 0), tank_config=config)
-    assert column(stream_tank_events(spark, data, str(tmp_path)), "event_type", "tank") == ["Discharge"]
+
+    def events():
+        return column(stream_tank_events(spark, data, str(tmp_path)), "event_type", "tank")
+
+    assert events() == ["Discharge"]
     land(data, "tank_readings", hour_of("spot", 1)[:1])
-    assert column(stream_tank_events(spark, data, str(tmp_path)), "event_type", "tank") == ["Unloading"]
+    assert events() == ["Unloading"]
 
 
 def test_an_alert_is_raised_by_other_tags_clocks_and_withdrawn_by_a_late_sample(spark, tmp_path):

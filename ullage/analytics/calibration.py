@@ -1,8 +1,9 @@
 """How much mass one level point of each tank stands for."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.times import DAY, elapsed, micros, period_number
@@ -13,6 +14,7 @@ from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_configured_tanks, select_tags, tank_tags
 from ullage.operators.quality import clean_numbers
 from ullage.operators.series import Series, previous
+from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
 
 # A capacity is an outlier beyond this many standard deviations plus this many kilograms.
@@ -89,27 +91,51 @@ def raw_capacity_ratios(
     return capacity_ratios(pairs)
 
 
-def robust_tank_capacity(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
-    """Estimate each tank's capacity by removing outliers again and again (sigma clipping).
+def _kept() -> Column:
+    return F.when(F.col("removed_in").isNull(), F.col("capacity"))
+
+
+def _spread_by_window(rows: DataFrame) -> DataFrame:
+    """For ordinary tanks: all passes then share one shuffle."""
+    tank = Window.partitionBy("tank")
+    mean, deviation = F.avg(_kept()).over(tank), F.stddev_pop(_kept()).over(tank)
+    return rows.withColumns({"mean": mean, "deviation": deviation})
+
+
+def _spread_by_join(rows: DataFrame) -> DataFrame:
+    """For the few tanks that are too large for a window: each pass scans them where they lie."""
+    spread = F.avg(_kept()).alias("mean"), F.stddev_pop(_kept()).alias("deviation")
+    return rows.join(materialize(rows.groupBy("tank").agg(*spread)), "tank")
 
-    `n_rounds` counts the passes that removed something. All passes share one shuffle.
-    """
-    readings = Tables(spark, data_dir).readings
-    ratio = F.try_divide(100 * finite("kilos"), finite("level_pct"))
-    capacities = readings.select("tank", "ts", "reading_id", ratio.alias("capacity")).dropna()
-    series, capacity = TANK_HISTORIES.measured_on(readings), F.col("capacity")
-    kept = F.when(F.col("removed_in").isNull(), capacity)
 
-    rows = series.arrange(capacities).withColumn("removed_in", F.lit(None).cast("int"))
+def _clip_outliers(
+    capacities: DataFrame, add_spread: Callable[[DataFrame], DataFrame], max_passes: int
+) -> DataFrame:
+    rows = capacities.withColumn("removed_in", F.lit(None).cast("int"))
+    reach = OUTLIER_DEVIATIONS * F.col("deviation") + OUTLIER_SLACK_KG
+    is_outlier = F.abs(F.col("capacity") - F.col("mean")) > reach
     for number in range(1, max_passes + 1):
-        rows = series.totals(rows, mean=F.avg(kept), deviation=F.stddev_pop(kept))
-        reach = OUTLIER_DEVIATIONS * F.col("deviation") + OUTLIER_SLACK_KG
-        is_outlier = F.abs(capacity - F.col("mean")) > reach
-        rows = rows.withColumn("removed_in", F.coalesce("removed_in", F.when(is_outlier, number)))
+        removed_in = F.coalesce("removed_in", F.when(is_outlier, number)).alias("removed_in")
+        rows = add_spread(rows).select("tank", "capacity", removed_in)
     return rows.groupBy("tank").agg(
         F.count("*").alias("n_readings"),
-        F.avg(capacity).alias("plain_mean"),
-        F.count(kept).alias("n_kept"),
-        F.avg(kept).alias("robust_mean"),
+        F.avg("capacity").alias("plain_mean"),
+        F.count(_kept()).alias("n_kept"),
+        F.avg(_kept()).alias("robust_mean"),
         F.coalesce(F.max("removed_in"), F.lit(0)).alias("n_rounds"),
     )
+
+
+def robust_tank_capacity(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
+    """Estimate each tank's capacity by removing outliers again and again (sigma clipping).
+
+    `n_rounds` counts the passes that removed something.
+    """
+    readings = Tables(spark, data_dir).readings
+    ratio = F.try_divide(100 * finite("kilos"), finite("level_pct"))
+    capacities = readings.select("tank", ratio.alias("capacity")).dropna()
+    is_long = TANK_HISTORIES.measured_on(readings).is_long
+    if is_long is None:
+        return _clip_outliers(capacities, _spread_by_window, max_passes)
+    large = _clip_outliers(materialize(capacities.where(is_long)), _spread_by_join, max_passes)
+    return _clip_outliers(capacities.where(~is_long), _spread_by_window, max_passes).union(large)

@@ -8,5 +8,6 @@ SELECT s.*,
        coalesce(sum(quantity) FILTER (event_type = 'Unloading'), 0) AS tonnes_in,
        coalesce(sum(quantity) FILTER (event_type = 'Discharge'), 0) AS tonnes_out,
        closing_tonnes - opening_tonnes - tonnes_in + tonnes_out AS imbalance
-FROM stock s LEFT JOIN (${tank_event_report}) e ON e.tank = s.tank AND e.event_id::DATE = s.data_date
+FROM stock s
+LEFT JOIN (${tank_event_report}) e ON e.tank = s.tank AND e.event_id::DATE = s.data_date
 GROUP BY s.tank, data_date, opening_tonnes, closing_tonnes

@@ -8,7 +8,7 @@ from ullage.functions.values import sum_where
 from ullage.operators.intervals import held_until, split_by_period
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
-from ullage.operators.quality import TAG_HISTORIES, clean_numbers
+from ullage.operators.quality import clean_numbers, tag_histories
 from ullage.operators.series import previous
 from ullage.sources.tables import Tables
 
@@ -20,7 +20,7 @@ def _piece_seconds() -> Column:
 def time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each tag per hour by the time its values held, so that bursts do not bias it."""
     samples = Tables(spark, data_dir).samples
-    series, seconds = TAG_HISTORIES.measured_on(samples), _piece_seconds()
+    series, seconds = tag_histories(samples), _piece_seconds()
     held = series.scan(series.arrange(clean_numbers(samples)), until=held_until())
     return (
         split_by_period(held, "ts", "until", HOUR)
@@ -40,7 +40,7 @@ def pump_duty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, state = Tables(spark, data_dir), F.col("number")
     tags = tank_tags(tables.registry, "pump")
     samples = select_tags(tables.samples, tags)
-    series, seconds = TAG_HISTORIES.measured_on(samples), _piece_seconds()
+    series, seconds = tag_histories(samples), _piece_seconds()
     states = series.arrange(clean_numbers(samples))
     held = series.scan(states, until=held_until(), before=previous(state))
     starts_here = (state == 1) & (F.col("before") == 0) & (F.col("piece_start") == F.col("ts"))

@@ -9,7 +9,7 @@ from ullage.operators.events import READING_ORDER, TANK_HISTORIES
 from ullage.operators.intervals import join_as_of, value_runs
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_configured_tanks, select_tags, tank_tags
-from ullage.operators.quality import TAG_HISTORIES, clean_samples
+from ullage.operators.quality import clean_samples, tag_histories
 from ullage.operators.series import previous
 from ullage.plans.report import daily_events
 from ullage.signals import DISCHARGE, KG_PER_TONNE, UNLOADING
@@ -93,10 +93,14 @@ def attach_material(events: DataFrame, readings: DataFrame) -> DataFrame:
 def material_throughput_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the tonnes received and drawn per material and day, per material, and overall."""
     tables = Tables(spark, data_dir)
-    events = daily_events(tables).select("tank", "data_date", "time_first", "event_type", "quantity")
-    grain = F.get(F.lit(["day", "material", None, "total"]), F.grouping_id().cast("int"))
+    needed = ["tank", "data_date", "time_first", "event_type", "quantity"]
+    grain = (
+        F.when(F.grouping("material") == 1, "total")
+        .when(F.grouping("data_date") == 1, "material")
+        .otherwise("day")
+    )
     totals = (
-        attach_material(events, tables.readings)
+        attach_material(daily_events(tables).select(*needed), tables.readings)
         .rollup("material", "data_date")
         .agg(
             grain.alias("grain"),
@@ -115,7 +119,7 @@ def material_history(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = select_tags(tables.samples, tags)
     codes = clean_samples(samples).where(~is_missing("raw_value"))
     codes = codes.select("tag", "ts", F.trim("raw_value").alias("material"))
-    series = TAG_HISTORIES.measured_on(samples)
+    series = tag_histories(samples)
     runs = value_runs(series.arrange(codes), series, "material")
     return lookup(runs, tags, "tag").select(
         "tank",

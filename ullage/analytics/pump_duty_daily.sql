@@ -4,7 +4,10 @@ WITH held AS (
     WINDOW w AS (PARTITION BY tank ORDER BY ts)
 ), pieces AS (
     SELECT *, epoch(least(until, midnight + INTERVAL 1 DAY) - greatest(ts, midnight)) AS length
-    FROM (SELECT *, unnest(generate_series(date_trunc('day', ts), until, INTERVAL 1 DAY)) AS midnight FROM held)
+    FROM (
+        SELECT *, unnest(generate_series(date_trunc('day', ts), until, INTERVAL 1 DAY)) AS midnight
+        FROM held
+    )
 )
 SELECT tank, midnight::DATE AS data_date,
        coalesce(sum(length) FILTER (number = 1), 0)::BIGINT AS run_seconds,

@@ -1,9 +1,9 @@
 """Finding sensors that cannot be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ullage.functions.times import HOUR, elapsed, utc_date, whole_second
+from ullage.functions.times import HOUR, MINUTE, elapsed, utc_date, whole_second
 from ullage.functions.values import finite, is_bad_text
 from ullage.operators import events
 from ullage.operators.gaps import local_median
@@ -11,9 +11,9 @@ from ullage.operators.intervals import value_runs
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
 from ullage.operators.pumps import combine_pumps
-from ullage.operators.quality import TAG_HISTORIES, clean_numbers
-from ullage.operators.series import running_min
-from ullage.signals import BAD_QUALITY, DISCHARGE, GOOD_QUALITY
+from ullage.operators.quality import clean_numbers, tag_histories
+from ullage.operators.series import Term, derived, following, previous, running_min
+from ullage.signals import BAD_QUALITY, DISCHARGE, GOOD_QUALITY, NUMERIC_COLUMNS
 from ullage.sources.tables import Tables
 
 # Differences are compared with their thresholds at this many decimals, to ignore float noise.
@@ -47,6 +47,41 @@ def tag_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.agg(*totals, F.max("gap").alias("longest_gap_seconds"))
 
 
+def _gap_around(column: str) -> Term:
+    """For a reading without this signal: the times of the values before and after it."""
+    known = F.when(F.col(column).isNotNull(), F.col("ts"))
+
+    def gap(since: Column, until: Column) -> Column:
+        return F.when(known.isNull(), F.struct(since.alias("since"), until.alias("until")))
+
+    return derived(gap, previous(known), following(known))
+
+
+def reading_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each signal's day was measured, and how much gap filling has to supply.
+
+    A gap is bridged between two values, held after the last, and unfilled before the first.
+    """
+    readings, series = events.daily_series(Tables(spark, data_dir).readings)
+    gaps = {signal: _gap_around(column) for signal, column in NUMERIC_COLUMNS.items()}
+
+    def coverage(signal: str) -> Column:
+        gap = F.col(signal)
+        since, until = gap["since"], gap["until"]
+        return F.struct(
+            F.lit(signal).alias("signal"),
+            F.count_if(gap.isNull()).alias("n_measured"),
+            F.count_if(since.isNotNull() & until.isNotNull()).alias("n_bridged"),
+            F.count_if(since.isNotNull() & until.isNull()).alias("n_held"),
+            F.count_if(gap.isNotNull() & since.isNull()).alias("n_unfilled"),
+            F.max(elapsed(since, until, MINUTE)).alias("longest_bridge_minutes"),
+        )
+
+    days = series.scan(series.arrange(readings), **gaps).groupBy(*series.keys)
+    signals = days.agg(F.array(*map(coverage, gaps)).alias("signals"))
+    return signals.select(*series.keys, F.inline("signals"))
+
+
 def stuck_sensors(
     spark: SparkSession, data_dir: str, min_samples: int = 10, min_hours: float = 6
 ) -> DataFrame:
@@ -54,7 +89,7 @@ def stuck_sensors(
     tables = Tables(spark, data_dir)
     tags = tank_tags(tables.registry, "level", "temperature", "kilos")
     samples = select_tags(tables.samples, tags)
-    series = TAG_HISTORIES.measured_on(samples)
+    series = tag_histories(samples)
     runs = value_runs(series.arrange(clean_numbers(samples)), series, "number")
     is_long = elapsed("time_first", "time_last", HOUR) >= min_hours
     stuck = lookup(runs.where(is_long & (F.col("n_samples") >= min_samples)), tags, "tag")

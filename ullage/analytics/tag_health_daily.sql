@@ -6,7 +6,8 @@ SELECT tag, ts::DATE AS data_date, count(*) AS n_samples,
        max(gap) FILTER (quality = 3) AS longest_gap_seconds
 FROM (
     SELECT *, epoch(date_trunc('second', ts))::BIGINT AS whole_seconds,
-           whole_seconds - lag(whole_seconds) OVER (PARTITION BY tag, ts::DATE, quality ORDER BY ts) AS gap
+           whole_seconds
+               - lag(whole_seconds) OVER (PARTITION BY tag, ts::DATE, quality ORDER BY ts) AS gap
     FROM tag_samples
 )
 GROUP BY ALL

@@ -3,7 +3,8 @@ WITH held AS (
     FROM (${clean_raw_samples}) WHERE number IS NOT NULL
 ), pieces AS (
     SELECT *, epoch(least(until, hour_start + INTERVAL 1 HOUR) - greatest(ts, hour_start)) AS length
-    FROM (SELECT *, unnest(range(date_trunc('hour', ts), until, INTERVAL 1 HOUR)) AS hour_start FROM held)
+    FROM (SELECT *, unnest(range(date_trunc('hour', ts), until, INTERVAL 1 HOUR)) AS hour_start
+          FROM held)
 )
 SELECT tag, hour_start, sum(length)::BIGINT AS covered_seconds,
        sum(length * number) / sum(length) AS weighted_mean,

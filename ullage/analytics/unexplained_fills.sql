@@ -1,5 +1,7 @@
 WITH readings AS (${stored_readings(ts::DATE)}), draining AS (
-    SELECT *, level_pct - min(level_pct) OVER (PARTITION BY tank, event_id ORDER BY ts, reading_id) AS rise
+    SELECT *,
+           level_pct - min(level_pct) OVER (PARTITION BY tank, event_id ORDER BY ts, reading_id)
+               AS rise
     FROM (${labelled_readings}) WHERE event_type = 'Discharge'
 )
 SELECT tank, event_id, max(rise) AS max_rise,

@@ -12,14 +12,16 @@ from ullage import analytics, models, plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def _is_job(function: Callable) -> bool:
+    leading = list(inspect.signature(function).parameters)[:2]
+    return leading == ["spark", "data_dir"] and not function.__name__.startswith("_")
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by name, package by package."""
     jobs = {}
     for package in (plans, analytics, models, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            jobs |= {name: function for name, function in functions if _is_job(function)}
     return jobs

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ullage.functions.values import as_column
+from ullage.functions.values import as_column, floor_div
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -41,12 +41,6 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 
-def floor_div(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division that rounds down, exact for microseconds where `/` is not."""
-    divisor = F.lit(divisor)
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
-
-
 def period_number(ts: Column | str, period: timedelta) -> Column:
     """The number of whole periods between the epoch and a timestamp."""
     return floor_div(F.unix_micros(ts), micros(period))

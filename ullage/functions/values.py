@@ -44,6 +44,12 @@ def is_valid_level(level: Column | str) -> Column:
     return as_column(level).between(EMPTY_LEVEL, FULL_LEVEL)
 
 
+def floor_div(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division that rounds down, exact for large numbers where `/` is not."""
+    divisor = F.lit(divisor)
+    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, and 0 without any."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

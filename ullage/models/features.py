@@ -1,4 +1,4 @@
-"""Regular summaries of the readings. Their size depends on time, not on how often a tank reports."""
+"""Regular summaries of the readings, whose size does not depend on how often a tank reports."""
 
 from datetime import timedelta
 
@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from ullage.functions.times import HOUR, floor_time, period_number, utc_date
 from ullage.functions.values import finite, is_valid_level
 from ullage.operators.events import READING_ORDER
+from ullage.operators.series import Series
 from ullage.signals import READING_INTERVAL_MS
 
 SLOT = timedelta(milliseconds=READING_INTERVAL_MS)
+SLOT_DAYS = Series(["tank", "data_date"], ["ts"])
 HOURS = range(24)
 
 
 def slot_readings(readings: DataFrame) -> DataFrame:
-    """Per tank and two-minute slot `ts`: mean valid level, mean mass, and pump on and off counts."""
+    """Per tank and two-minute slot `ts`: mean valid level and mass, and pump on and off counts."""
     level = F.when(is_valid_level("level_pct"), F.col("level_pct"))
     return readings.groupBy("tank", floor_time("ts", SLOT).alias("ts")).agg(
         F.avg(level).alias("level_pct"),
@@ -25,8 +27,13 @@ def slot_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_slots(readings: DataFrame) -> DataFrame:
+    """The slots arranged as `SLOT_DAYS`, which have at most 720 rows each."""
+    return SLOT_DAYS.arrange(slot_readings(readings).withColumn("data_date", utc_date("ts")))
+
+
 def hourly_draws(readings: DataFrame) -> DataFrame:
-    """Per tank, `data_date` and `hour` with a valid level: the `draw`, or how far the level fell."""
+    """Per tank, `data_date` and `hour` with a valid level: how far it fell, as `draw`."""
     order = F.struct(*READING_ORDER)
     fall = F.min_by("level_pct", order) - F.max_by("level_pct", order)
     return (

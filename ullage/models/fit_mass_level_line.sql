@@ -1,5 +1,6 @@
 SELECT tank, gcas AS material, count(*) AS n_readings, max(slope) AS kg_per_pct,
-       max(intercept) AS heel_kg, sqrt(avg((kilos - intercept - slope * level_pct) ** 2)) AS rmse_kg,
+       max(intercept) AS heel_kg,
+       sqrt(avg((kilos - intercept - slope * level_pct) ** 2)) AS rmse_kg,
        max(factor) AS factor
 FROM (
     SELECT *, regr_slope(kilos, level_pct) OVER w AS slope,

@@ -6,14 +6,14 @@ mass slopes. It trains in one aggregation, and does not depend on how the data i
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ullage import defaults
-from ullage.functions.times import HOUR, elapsed, floor_time, midnight, utc_date
-from ullage.models.features import SLOT, slot_readings
-from ullage.operators.keyed import lookup
-from ullage.operators.series import Series, Term, derived, following, previous
+from ullage.functions.times import HOUR, elapsed, floor_time, midnight
+from ullage.models.features import SLOT, SLOT_DAYS, daily_slots
+from ullage.operators.keyed import join_large
+from ullage.operators.series import Term, derived, following, previous
 from ullage.signals import FULL_LEVEL
 from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
@@ -22,7 +22,6 @@ from ullage.sources.tables import Tables
 SLOPE_EDGES = (-1.5, 1.5, 4, 100)
 _UNKNOWN_GRADE = -1
 _PATTERN = ["level_grades", "mass_grades"]
-_SLOT_DAYS = Series(["tank", "data_date"], ["ts"])
 
 
 def _slope_grades(column: str) -> Term:
@@ -44,13 +43,13 @@ def _slope_grades(column: str) -> Term:
 
 
 def slope_patterns(readings: DataFrame) -> DataFrame:
-    """Each tank's two-minute slots with their pattern, which uses no pump value and no other day."""
-    slots = _SLOT_DAYS.arrange(slot_readings(readings).withColumn("data_date", utc_date("ts")))
-    peaks = _SLOT_DAYS.totals(slots, top_level=F.max("level_pct"), top_kilos=F.max("kilos"))
+    """Each tank's slots with their pattern, which uses no pump value and no other day."""
+    day = Window.partitionBy(*SLOT_DAYS.keys)
+    top_level = F.coalesce(F.max("level_pct").over(day), F.lit(FULL_LEVEL))
     # Mass is put on the scale of level points, so that tanks of any size share one model.
-    mass = F.try_divide("kilos", "top_kilos") * F.coalesce("top_level", F.lit(FULL_LEVEL))
-    return _SLOT_DAYS.scan(
-        peaks.select("tank", "data_date", "ts", "level_pct", mass.alias("mass"), "n_on", "n_off"),
+    mass = F.try_divide("kilos", F.max("kilos").over(day)) * top_level
+    return SLOT_DAYS.scan(
+        daily_slots(readings).withColumn("mass", mass),
         level_grades=_slope_grades("level_pct"),
         mass_grades=_slope_grades("mass"),
     )
@@ -78,7 +77,8 @@ def predict_pump(readings: DataFrame, model: DataFrame) -> DataFrame:
         "tank", F.col("ts").alias("slot"), F.coalesce("p_running", rising).alias("p_running")
     )
     predicted = (F.col("p_running") >= 0.5).cast("int").alias("predicted_pump")
-    matched = lookup(readings.withColumn("slot", floor_time("ts", SLOT)), slots, ["tank", "slot"])
+    slotted = readings.withColumn("slot", floor_time("ts", SLOT))
+    matched = join_large(slotted, slots, ["slot", "tank"])
     return matched.select("reading_id", "tank", "ts", "p_running", predicted)
 
 

@@ -11,14 +11,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ullage.functions.times import HOUR, elapsed, period_number, period_start, utc_date
-from ullage.models.features import SLOT, slot_readings
+from ullage.functions.times import HOUR, elapsed, period_number, period_start
+from ullage.models.features import SLOT, SLOT_DAYS, daily_slots
 from ullage.operators.events import daily_series
 from ullage.operators.intervals import value_runs
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import pump_links
 from ullage.operators.pumps import combine_pumps
-from ullage.operators.series import Series, derived, previous
+from ullage.operators.series import derived, previous
 from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
 
@@ -28,17 +28,12 @@ MIN_SLOTS = 5
 # Two episodes of a tank form a fingerprint if they begin within this time of each other.
 FINGERPRINT_SPAN = timedelta(days=2)
 
-_SLOT_DAYS = Series(["tank", "data_date"], ["ts"])
 _FINGERPRINT = ["episode", "later"]
 
 
-def _arranged_slots(readings: DataFrame) -> DataFrame:
-    return _SLOT_DAYS.arrange(slot_readings(readings).withColumn("data_date", utc_date("ts")))
-
-
 def _episodes(slots: DataFrame, *aggregates: Column) -> DataFrame:
     """The runs of slots that have `is_active`, as the numbers of their first and last slot."""
-    runs = value_runs(slots.dropna(subset="is_active"), _SLOT_DAYS, "is_active", *aggregates)
+    runs = value_runs(slots.dropna(subset="is_active"), SLOT_DAYS, "is_active", *aggregates)
     bounds = [period_number(f"time_{end}", SLOT).alias(end) for end in ("first", "last")]
     lasting = runs.where(F.col("is_active") & (F.col("n_samples") >= MIN_SLOTS))
     return lasting.withColumn("episode", F.struct(*bounds))
@@ -47,7 +42,7 @@ def _episodes(slots: DataFrame, *aggregates: Column) -> DataFrame:
 def pump_episodes(readings: DataFrame) -> DataFrame:
     """Each run of every tank's own pump."""
     is_on = F.when(F.col("n_on") > 0, True).when(F.col("n_off") > 0, False)
-    slots = _arranged_slots(readings).withColumn("is_active", is_on)
+    slots = daily_slots(readings).withColumn("is_active", is_on)
     return _episodes(slots).select("tank", "episode")
 
 
@@ -58,8 +53,8 @@ def unexplained_rises(pumped: DataFrame) -> DataFrame:
     def rises(before: Column, since: Column) -> Column:
         return (level - before) / elapsed(since, ts, HOUR) > MIN_POINTS_PER_HOUR
 
-    levels = _arranged_slots(pumped).dropna(subset="level_pct")
-    slots = _SLOT_DAYS.scan(levels, is_active=derived(rises, previous(level), previous(ts)))
+    levels = daily_slots(pumped).dropna(subset="level_pct")
+    slots = SLOT_DAYS.scan(levels, is_active=derived(rises, previous(level), previous(ts)))
     episodes = _episodes(slots, (F.sum("n_off") > F.sum("n_on")).alias("is_unexplained"))
     return episodes.where("is_unexplained").select("tank", "episode")
 
@@ -76,9 +71,10 @@ def _possible_runs(rises: DataFrame) -> DataFrame:
 
 
 def _fingerprints(episodes: DataFrame) -> DataFrame:
+    """Pair each episode with the `later` ones of its span, in which at most 288 fit."""
     by_start = Window.partitionBy("tank").orderBy(F.col("episode.first"))
     soon_after = by_start.rangeBetween(MIN_SLOTS, FINGERPRINT_SPAN // SLOT)
-    paired = episodes.select("tank", "episode", F.collect_list("episode").over(soon_after).alias("later"))
+    paired = episodes.withColumn("later", F.collect_list("episode").over(soon_after))
     return paired.withColumn("later", F.explode("later"))
 
 

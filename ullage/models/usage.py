@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage import defaults
-from ullage.functions.times import HOUR, midnight
+from ullage.functions.times import HOUR, midnight, utc_date
+from ullage.functions.values import is_valid_level
 from ullage.models.features import HOURS, hourly_draws
+from ullage.operators.events import READING_ORDER
 from ullage.operators.resampling import Grid
 from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
@@ -57,12 +59,33 @@ def forecast_hourly_draw(
     return forecast_draws(hourly_draws(Tables(spark, data_dir).readings), day, smoothing_hours)
 
 
+def forecast_run_out(
+    spark: SparkSession, data_dir: str, reserve_level: float = 10, recent_days: int = 7
+) -> DataFrame:
+    """Estimate in how many hours each tank reaches its reserve if no delivery comes.
+
+    The tank's latest valid level falls by the mean hourly draw of its most recent days.
+    """
+    readings = Tables(spark, data_dir).readings.where(is_valid_level("level_pct"))
+    latest = readings.groupBy("tank").agg(
+        F.max("ts").alias("measured_at"),
+        F.max_by("level_pct", F.struct(*READING_ORDER)).alias("level_pct"),
+    )
+    is_recent = F.datediff(utc_date("measured_at"), "data_date") < recent_days
+    recent = hourly_draws(readings).join(latest, "tank").where(is_recent)
+    usable_points = F.greatest(F.col("level_pct") - reserve_level, F.lit(0.0))
+    return recent.groupBy(*latest.columns).agg(
+        F.avg("draw").alias("draw_per_hour"),
+        F.try_divide(usable_points, F.avg("draw")).alias("hours_to_reserve"),
+    )
+
+
 def usage_profiles(draws: DataFrame) -> DataFrame:
     """Each tank-day that drew anything, with its `total_draw` and hourly shares as `profile`."""
     total = F.sum("draw")
     by_hour = [F.sum(F.when(F.col("hour") == hour, F.col("draw")).otherwise(0)) for hour in HOURS]
-    shares = F.array(*[F.try_divide(draw, total) for draw in by_hour])
-    days = draws.groupBy("tank", "data_date").agg(total.alias("total_draw"), shares.alias("profile"))
+    profile = F.array(*[F.try_divide(draw, total) for draw in by_hour]).alias("profile")
+    days = draws.groupBy("tank", "data_date").agg(total.alias("total_draw"), profile)
     return days.where(F.col("total_draw") > 0)
 
 

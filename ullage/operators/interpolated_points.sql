@@ -5,7 +5,8 @@ WITH usable AS (
     WHERE quality = 3 AND y IS NOT NULL
     QUALIFY sample_id = max(sample_id) OVER (PARTITION BY tag, ts)
 ), neighboured AS (
-    SELECT *, last_value(x IGNORE NULLS) OVER past AS x0, last_value(y IGNORE NULLS) OVER past AS y0,
+    SELECT *, last_value(x IGNORE NULLS) OVER past AS x0,
+           last_value(y IGNORE NULLS) OVER past AS y0,
            lead(x IGNORE NULLS) OVER past AS x1, lead(y IGNORE NULLS) OVER past AS y1
     FROM (SELECT * FROM points UNION ALL BY NAME SELECT * FROM usable)
     WINDOW past AS (PARTITION BY tag ORDER BY ts, x NULLS LAST)

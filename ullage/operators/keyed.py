@@ -37,16 +37,35 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, keys, order, F.max)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def _freshly_shuffled(table: DataFrame) -> DataFrame:
+    """Shed the partitioning that an aggregate left on a table.
+
+    Spark splits a hot join key only if both sides come straight from the join's own shuffles.
+    """
+    return table.hint("rebalance")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table that grows with the fleet.
 
-    There is no broadcast hint: Spark broadcasts the table while it is small and shuffles beyond
-    that. It can split a hot key only if both sides come straight from the join's own shuffles,
-    so the table is rebalanced to shed the partitioning that an aggregate left on it.
+    The table is broadcast while it is small. Beyond that, the join shuffles and splits hot keys.
+    """
+    side = F.broadcast(table) if _fits_broadcast(table) else _freshly_shuffled(table)
+    return rows.join(side, on, how)
+
+
+def join_large(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Like `lookup`, for two tables that both grow with the samples. Neither is ever broadcast.
+
+    Spark would go by their size on disk, which can be a hundredth of that in memory.
     """
-    return rows.join(table.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    return rows.hint("merge").join(_freshly_shuffled(other), on, how)
 
 
 def expand_range(

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.operators.gaps import backward_filled, forward_filled
-from ullage.operators.keyed import lookup
+from ullage.operators.keyed import join_large, lookup
 from ullage.operators.master_data import pump_links, tank_lines
+from ullage.operators.quality import BAD_TEXT_COLUMNS
 from ullage.operators.series import (
     Series,
     Term,
@@ -23,10 +24,10 @@ from ullage.signals import DISCHARGE, UNLOADING
 
 def _mark_unreadable_pumps(readings: DataFrame) -> DataFrame:
     """Make bad pump text a value that is no integer, so that it spoils its series like one."""
-    if "bad_text" not in readings.columns:
+    if "bad_pump" not in readings.columns:
         return readings
-    pump = F.when(F.col("bad_text.pump").isNotNull(), math.inf).otherwise(F.col("pump"))
-    return readings.withColumn("pump", pump).drop("bad_text")
+    pump = F.when(F.col("bad_pump").isNotNull(), math.inf).otherwise(F.col("pump"))
+    return readings.withColumn("pump", pump).drop(*BAD_TEXT_COLUMNS.values())
 
 
 def _pump_bits(filled: Term) -> Term:
@@ -50,7 +51,7 @@ def attach_extra_pumps(readings: DataFrame, config: DataFrame, series: Series) -
         .agg(F.min_by("pump", "reading_id").alias("pump"))
     )
     wanted = lookup(readings.select(*series.keys, *series.order), links, "tank")
-    return lookup(wanted, values, moment, "left")
+    return join_large(wanted, values, moment, "left")
 
 
 def _running_extra_pumps(readings: DataFrame, config: DataFrame, series: Series) -> DataFrame:

@@ -13,8 +13,7 @@ from ullage.operators.series import Series
 from ullage.signals import BAD_QUALITY, GOOD_QUALITY, NUMERIC_COLUMNS
 
 SAMPLE_ORDER = ("ts", "sample_id")
-# The clean samples of each tag, whose times are distinct.
-TAG_HISTORIES = Series(("tag",), ("ts",))
+BAD_TEXT_COLUMNS = {signal: f"bad_{signal}" for signal in NUMERIC_COLUMNS}
 
 
 def filter_good_quality(samples: DataFrame) -> DataFrame:
@@ -51,6 +50,12 @@ def clean_numbers(samples: DataFrame) -> DataFrame:
     return clean_samples(samples).select("tag", "ts", "number").where(F.col("number").isNotNull())
 
 
+def tag_histories(samples: DataFrame) -> Series:
+    """The series of each tag's clean samples, measured on the raw ones: at most one a second."""
+    seconds = F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts")) + 1
+    return Series(["tag"], ["ts"]).measured_on(samples, at_most=seconds)
+
+
 def good_numbers(samples: DataFrame) -> DataFrame:
     """All good samples that hold a number, repeats included, with it as `number`."""
     parsed = filter_good_quality(samples).withColumn("number", to_number("raw_value"))
@@ -65,20 +70,16 @@ def finite_readings(readings: DataFrame) -> DataFrame:
 def cast_measures(readings: DataFrame) -> DataFrame:
     """Make the signals of text readings numeric. An absent discharge signal is all null.
 
-    Text that is neither a number nor missing becomes null too, and is kept in the struct
-    `bad_text`, which has one field per signal.
+    Text that is neither a number nor missing becomes null too, and is kept in `bad_<signal>`.
     """
     if "discharge" not in readings.columns:
         readings = readings.withColumn("discharge", F.lit(None).cast("string"))
-    texts = F.struct(*[F.col(column).alias(signal) for signal, column in NUMERIC_COLUMNS.items()])
-    numbers = {column: to_number(column) for column in NUMERIC_COLUMNS.values()}
-
-    def if_bad(signal: str, column: str) -> Column:
-        text = F.col("bad_text")[signal]
-        return F.when(is_bad_text(text, F.col(column)), text).alias(signal)
-
-    bad_text = F.struct(*[if_bad(signal, column) for signal, column in NUMERIC_COLUMNS.items()])
-    return readings.withColumns({**numbers, "bad_text": texts}).withColumn("bad_text", bad_text)
+    parsed, bad = {}, {}
+    for signal, column in NUMERIC_COLUMNS.items():
+        text = BAD_TEXT_COLUMNS[signal]
+        parsed |= {column: to_number(column), text: F.col(column)}
+        bad[text] = F.when(is_bad_text(text, number=F.col(column)), F.col(text))
+    return readings.withColumns(parsed).withColumns(bad)
 
 
 def unreadable_signals(readings: DataFrame, config: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,8 +89,8 @@ def unreadable_signals(readings: DataFrame, config: DataFrame, keys: Sequence[st
     first of them. The pump of a tank with extra pumps is no reason: it is taken to be off.
     """
     texts = [
-        F.struct(F.lit(signal).alias("reason"), F.col("bad_text")[signal].alias("text"))
-        for signal in NUMERIC_COLUMNS
+        F.struct(F.lit(signal).alias("reason"), F.col(column).alias("text"))
+        for signal, column in BAD_TEXT_COLUMNS.items()
     ]
     findings = (
         readings.where(has_bad_text())
@@ -108,4 +109,4 @@ def unreadable_signals(readings: DataFrame, config: DataFrame, keys: Sequence[st
 
 def has_bad_text() -> Column:
     """Whether any signal of a cast reading held bad text."""
-    return F.coalesce(*[F.col("bad_text")[signal] for signal in NUMERIC_COLUMNS]).isNotNull()
+    return F.coalesce(*BAD_TEXT_COLUMNS.values()).isNotNull()

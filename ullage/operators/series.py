@@ -18,14 +18,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ullage.functions.values import floor_div
 from ullage.sources.scratch import materialize
 
 # Series with more rows than this setting are split. Unless it is set, the limit is an even share
 # of all rows per shuffle partition, but at least a number that any task handles in moments.
 MAX_ROWS_SETTING = "spark.ullage.maxSeriesRows"
 _ALWAYS_SHORT_ROWS = 200_000
+# The limit is never so low that more series than this could exceed it.
+_MAX_LONG_SERIES = 20_000
+_MIN_BLOCK_ROWS = 4000
 
-_BLOCK = "_block"
+_BLOCK, _ROW = "_block", "_block_row"
 _UNSPLIT = -1
 
 
@@ -160,29 +164,32 @@ class Series:
 
     keys: Sequence[str]
     order: Sequence[str]
-    long_series: DataFrame | None = None
-    n_blocks: int = 1
+    is_long: Column | None = None
+    block_rows: int = _MIN_BLOCK_ROWS
 
-    def measured_on(self, rows: DataFrame, at_most: float = math.inf) -> "Series":
+    def measured_on(self, rows: DataFrame, at_most: Column | int | None = None) -> "Series":
         """Find the series that are too long for one task, in a job that reads only the keys.
 
         `rows` may be an earlier, cheaper table, if its series are no shorter than those to come.
-        The job is skipped if series are known to have `at_most` a harmless number of rows.
+        `at_most` is a known bound on their length: a number, or an aggregate over `rows`.
         """
         conf = rows.sparkSession.conf
         fixed_limit = int(conf.get(MAX_ROWS_SETTING, "0"))
-        if at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
+        if isinstance(at_most, int) and at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
             return self
-        n_partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        sizes = rows.groupBy(*self.keys).count()
-        longest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        limit = fixed_limit or max(_ALWAYS_SHORT_ROWS, (total or 0) // n_partitions)
-        if (longest or 0) <= limit:
+        length = F.least(F.count("*"), F.lit(at_most))
+        lengths = rows.groupBy(*self.keys).agg(length.alias("length"))
+        longest, total = (n or 0 for n in lengths.agg(F.max("length"), F.sum("length")).first())
+        even_share = total // int(conf.get("spark.sql.shuffle.partitions"))
+        limit = max(fixed_limit or max(_ALWAYS_SHORT_ROWS, even_share), total // _MAX_LONG_SERIES)
+        if longest <= limit:
             return self
-        long_series = materialize(sizes.where(F.col("count") > limit))
-        long_rows = long_series.agg(F.sum("count")).first()[0]
-        n_blocks = min(n_partitions, math.ceil(2 * long_rows / limit))
-        return replace(self, long_series=long_series.drop("count"), n_blocks=n_blocks)
+        # A filter reaches the scan where a join would not. A hash collision only splits needlessly.
+        key = F.xxhash64(F.lit(0), *self.keys)
+        long_keys = lengths.where(F.col("length") > limit).agg(F.collect_list(key)).first()[0]
+        # With the square root, both a block and a series' list of blocks fit one task.
+        block_rows = min(limit, max(_MIN_BLOCK_ROWS, math.isqrt(longest)))
+        return replace(self, is_long=key.isin(long_keys), block_rows=block_rows)
 
     def within(self, *keys: str) -> "Series":
         """Finer series, none of them longer than the one it lies in."""
@@ -193,39 +200,39 @@ class Series:
         return replace(self, order=[*self.order, *order])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for any number of `scan` and `totals` steps."""
-        if self.long_series is None:
+        """Distribute rows for any number of `scan` steps."""
+        if self.is_long is None:
             # Without this, a window would reuse a coarser partitioning left by an earlier join.
             return rows.repartition(*self.keys) if self.keys else rows
-        if on := self.long_series.columns:
-            short = rows.join(self.long_series, on, "left_anti")
-            long = rows.join(self.long_series, on, "left_semi")
-        else:
-            short, long = rows.limit(0), rows
-        # Range bounds come from a sample, so the blocks are written down to keep them fixed.
-        ranges = long.repartitionByRange(self.n_blocks, *self.keys, *self.order)
-        blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return short.withColumn(_BLOCK, F.lit(_UNSPLIT)).unionByName(blocks)
+        long, columns = rows.where(self.is_long), [*self.keys, *self.order]
+        ranges = long.repartitionByRange(*columns).sortWithinPartitions(*columns)
+        # Range bounds come from a sample, so the numbering is written down to keep it fixed.
+        numbered = materialize(ranges.withColumn(_ROW, F.monotonically_increasing_id()))
+        blocks = numbered.withColumn(_BLOCK, floor_div(F.col(_ROW), self.block_rows))
+        short = rows.where(~self.is_long).withColumn(_BLOCK, F.lit(_UNSPLIT).cast("bigint"))
+        return short.unionByName(blocks, allowMissingColumns=True)
 
     def scan(self, rows: DataFrame, **terms: Term) -> DataFrame:
         """Add or replace one column per term, in one pass. Terms see the columns as they were."""
         functions = [function for term in terms.values() for function in term.functions]
-        if self.long_series is None:
+        if self.is_long is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             results = (function.in_block(window) for function in functions)
             return rows.withColumns({name: term.evaluate(results) for name, term in terms.items()})
 
         block = [*self.keys, _BLOCK]
-        carried = {f"_carried_{place}": function for place, function in enumerate(functions)}
         window = Window.partitionBy(*block).orderBy(*self.order)
+        local = {f"_local_{n}": function.in_block(window) for n, function in enumerate(functions)}
+        carried = {f"_carried_{n}": function for n, function in enumerate(functions)}
         results = (
-            function.combine(function.in_block(window), F.col(name))
-            for name, function in carried.items()
+            function.combine(F.col(in_block), F.col(from_others))
+            for function, in_block, from_others in zip(functions, local, carried)
         )
         return (
-            rows.join(self._carries(rows, carried), block, "left")
+            rows.withColumns(local)
+            .join(self._carries(rows, carried), block, "left")
             .withColumns({name: term.evaluate(results) for name, term in terms.items()})
-            .drop(*carried)
+            .drop(*local, *carried)
         )
 
     def surroundings(self, rows: DataFrame, name: str, column: str, reach: int) -> DataFrame:
@@ -234,7 +241,7 @@ class Series:
         Places beyond the ends of the series hold null.
         """
         offsets = range(-reach, reach + 1)
-        if self.long_series is None:
+        if self.is_long is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             shifted = [F.lead(column, step).over(window) if step else column for step in offsets]
             return rows.withColumn(name, F.array(*shifted))
@@ -245,38 +252,12 @@ class Series:
             rows = self.scan(rows, **{at[-step]: before, at[step]: after})
         return rows.withColumn(name, F.array(*at.values())).drop(*set(at.values()) - {column})
 
-    def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Give every row the value of each aggregate function over its whole series."""
-        if self.long_series is None:
-            whole = Window.partitionBy(*self.keys)
-            return rows.withColumns({name: value.over(whole) for name, value in aggregates.items()})
-
-        block = [*self.keys, _BLOCK]
-        carried = [value.alias(f"_carried_{name}") for name, value in aggregates.items()]
-        carries = (
-            self._split_rows(rows)
-            .groupBy(*self.keys)
-            .agg(F.sequence(F.min(_BLOCK), F.max(_BLOCK)).alias(_BLOCK), *carried)
-            .withColumn(_BLOCK, F.explode(_BLOCK))
-        )
-        is_short, whole = F.col(_BLOCK) == _UNSPLIT, Window.partitionBy(*block)
-        results = {
-            name: F.when(is_short, value.over(whole)).otherwise(F.col(f"_carried_{name}"))
-            for name, value in aggregates.items()
-        }
-        joined = rows.join(materialize(carries), block, "left")
-        return joined.withColumns(results).drop(*[f"_carried_{name}" for name in aggregates])
-
     def _carries(self, rows: DataFrame, functions: dict[str, _WindowFunction]) -> DataFrame:
         """One row per block of a long series: what each function needs from the other blocks."""
-        order, blocks = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         summaries, carries = [], {}
         for name, function in functions.items():
-            summaries.append(function.block_summary(order).alias(name))
+            summaries.append(function.block_summary(F.col(_ROW)).alias(name))
             carries[name] = function.from_other_blocks(F.col(name), blocks)
-        per_block = self._split_rows(rows).groupBy(*self.keys, _BLOCK).agg(*summaries)
-        return materialize(per_block.withColumns(carries))
-
-    @staticmethod
-    def _split_rows(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(_BLOCK) != _UNSPLIT)
+        split = rows.where(F.col(_BLOCK) != _UNSPLIT)
+        return materialize(split.groupBy(*self.keys, _BLOCK).agg(*summaries).withColumns(carries))

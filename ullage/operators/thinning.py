@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,7 +50,10 @@ def thin_series(points: DataFrame, keys: Sequence[str], value: str, tolerance: f
 
     def thin(series: pa.Table) -> pa.Table:
         series = series.sort_by("ts")
-        x = series["ts"].cast(pa.int64()).to_numpy()
-        return series.take(corner_positions(x, series[value].to_numpy(), tolerance))
+        x, y = series["ts"].to_numpy(), series[value].to_numpy()
+        return series.take(corner_positions(x, y, tolerance))
 
-    return points.groupBy(*keys).applyInArrow(thin, points.schema)
+    # Times travel as integers: Spark refuses its own Arrow timestamps back unless the zone is UTC.
+    numeric = points.withColumn("ts", F.unix_micros("ts"))
+    corners = numeric.groupBy(*keys).applyInArrow(thin, numeric.schema)
+    return corners.withColumn("ts", F.timestamp_micros("ts"))

@@ -1,6 +1,6 @@
 """Wide frames, which hold a group of columns per tank. They are for import and export only."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ LABELLED_COLUMNS = {
 }
 
 
+def labelled_tanks(columns: Iterable[str]) -> list[str]:
+    """The tanks that labelled columns belong to. A bare name is a tank's or a spot's pump."""
+    labels = [pattern.format("") for pattern in LABELLED_COLUMNS.values()]
+    return list(dict.fromkeys(min(map(name.removeprefix, labels), key=len) for name in columns))
+
+
 def absent_columns(
     wide: DataFrame, tanks: Sequence[str], names: Mapping[str, str] = SUFFIXED_COLUMNS
 ) -> list[tuple[str, str]]:

@@ -1,6 +1,7 @@
 WITH usable AS (
     SELECT tank, signal, data_date, response_id,
-           list_position(['temperature', 'level', 'pump', 'density', 'kilos', 'gcas'], signal) AS place,
+           list_position(['temperature', 'level', 'pump', 'density', 'kilos', 'gcas'], signal)
+               AS place,
            place = min(place) OVER (PARTITION BY tank, data_date) AS is_first,
            place = max(place) OVER (PARTITION BY tank, data_date) AS is_last
     FROM (${registry_cells}) JOIN (${triage_responses}) USING (tag)

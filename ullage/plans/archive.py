@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ullage.functions.times import utc_date
 from ullage.functions.values import to_number
 from ullage.operators.alignment import signals_side_by_side
-from ullage.operators.keyed import last_per_key, lookup
+from ullage.operators.keyed import join_large, last_per_key, lookup
 from ullage.operators.master_data import tank_tags
 from ullage.operators.quality import clean_samples, filter_good_quality, mask_bad_quality
 from ullage.plans.responses import parse_distinct
@@ -54,7 +54,7 @@ class CleanSampleTable:
         outcome = F.when(F.col("stored").isNull(), "inserted").when(
             ~F.col("raw_value").eqNullSafe(F.col("stored.raw_value")), "updated"
         )
-        compared = source.join(stored, _CLEAN_KEY, "left").withColumn("outcome", outcome)
+        compared = join_large(source, stored, _CLEAN_KEY, "left").withColumn("outcome", outcome)
         changes = materialize(compared.where(F.col("outcome").isNotNull()).drop("stored"))
         rows = changes.drop("outcome").withColumns(
             {"sample_id": F.lit(None).cast("bigint"), "number": to_number("raw_value")}

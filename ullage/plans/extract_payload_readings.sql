@@ -1,5 +1,6 @@
 WITH tags AS (
-    SELECT *, count(*) OVER (PARTITION BY tank) AS n_tags FROM (${registry_cells}) WHERE tag IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY tank) AS n_tags
+    FROM (${registry_cells}) WHERE tag IS NOT NULL
 ), complete AS (
     SELECT tank, signal, data_date, response_id
     FROM tags JOIN (${triage_responses}) USING (tag)

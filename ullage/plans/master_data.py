@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from ullage.operators import master_data
 from ullage.operators.components import component_roots
+from ullage.operators.events import TANK_HISTORIES
 from ullage.operators.keyed import lookup
+from ullage.operators.pumps import attach_extra_pumps
+from ullage.operators.quality import finite_readings
 from ullage.sources import sheets
 from ullage.sources.scratch import output_folder, store
 from ullage.sources.tables import Tables
@@ -100,6 +103,23 @@ def audit_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return about_tanks.union(about_tags)
 
 
+def extra_pump_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each listed extra pump had a value, and ran, at its tank's readings.
+
+    An entry that never matches is misspelt or on another grid; one that never runs can go.
+    """
+    tables = Tables(spark, data_dir)
+    attached = attach_extra_pumps(finite_readings(tables.readings), tables.config, TANK_HISTORIES)
+    link, is_running = ["tank", "pump_tank"], F.col("pump") == 1
+    usage = attached.groupBy(*link).agg(
+        F.count("*").alias("n_readings"),
+        F.count("pump").alias("n_matched"),
+        F.count_if(is_running).alias("n_running"),
+        F.max(F.when(is_running, F.col("ts"))).alias("last_running_at"),
+    )
+    return master_data.pump_links(tables.config).join(usage, link, "left").fillna(0)
+
+
 def pump_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the tanks that shared pumps connect, which must be rerun or shut down together."""
     config = Tables(spark, data_dir).config

@@ -1,5 +1,6 @@
 WITH asks AS (
-    SELECT DISTINCT request_id, unnest(list_distinct(tag_names)) AS tag, start_ts, end_ts, interval_ms,
+    SELECT DISTINCT request_id, unnest(list_distinct(tag_names)) AS tag, start_ts, end_ts,
+           interval_ms,
            CASE WHEN lower(retrieval_mode) IN ('rawbytime', 'rawwithgaps') THEN 'raw'
                 WHEN lower(retrieval_mode) = 'lab' THEN 'held' ELSE 'linear' END AS kind
     FROM frame_requests

@@ -7,6 +7,7 @@ SELECT response_id, tag, data_date, retrieval_mode,
             WHEN untimed > 0 THEN 'bad_time' ELSE 'ok' END AS status,
        len(samples)::INTEGER AS n_samples,
        CASE WHEN samples IS NOT NULL THEN coalesce(good, 0)::INTEGER END AS n_good,
-       response_id = max(response_id) OVER (PARTITION BY tag, data_date, retrieval_mode) AS is_latest,
+       response_id = max(response_id) OVER (PARTITION BY tag, data_date, retrieval_mode)
+           AS is_latest,
        is_latest AND status IN ('malformed', 'bad_time') AS refetch
 FROM (${response_arrays}) LEFT JOIN counts USING (response_id)

@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from ullage.operators.events import READING_ORDER, Plant, tank_events
 from ullage.operators.keyed import lookup
-from ullage.operators.master_data import number_tanks
+from ullage.operators.master_data import number_tanks, select_configured_tanks, tank_lines
 from ullage.operators.quality import (
     cast_measures,
     finite_readings,
@@ -17,7 +18,15 @@ from ullage.operators.quality import (
     unreadable_signals,
 )
 from ullage.operators.series import Series
-from ullage.operators.wide import SUFFIXED_COLUMNS, absent_columns, merge_tanks, split_tanks
+from ullage.operators.wide import (
+    LABELLED_COLUMNS,
+    SUFFIXED_COLUMNS,
+    absent_columns,
+    labelled_tanks,
+    merge_tanks,
+    split_tanks,
+)
+from ullage.sources.csv_files import read_declared
 from ullage.sources.report_files import write_report_csv
 from ullage.sources.scratch import materialize, output_folder, store
 from ullage.sources.tables import Tables
@@ -75,6 +84,23 @@ def wide_to_readings(
     )
 
 
+def _frame_events(
+    wide: DataFrame, depot: Depot, config: DataFrame, factors: DataFrame, plant: Plant, output: str
+) -> DataFrame:
+    """The events of each frame, once its unusable tanks are recorded in `skipped_frames`."""
+    keys = ["frame_id", "tank"]
+    readings = materialize(_cast_frames(wide, depot).withColumnRenamed("line_no", "reading_id"))
+    skipped = unreadable_signals(readings, config, keys)
+    if absent := absent_columns(wide, depot.tanks, depot.column_names):
+        lacking = select_configured_tanks(_tanks_lacking_columns(wide, absent), config)
+        skipped = skipped.unionByName(lacking, allowMissingColumns=True)
+    skipped = store(skipped, f"{output}/skipped_frames")
+
+    series = Series(keys, READING_ORDER).measured_on(readings)
+    report = tank_events(readings, config, factors, series, plant)
+    return report.join(skipped, keys, "left_anti").select(*report.columns)
+
+
 def wide_event_report(
     spark: SparkSession,
     data_dir: str,
@@ -82,26 +108,40 @@ def wide_event_report(
     depot: Depot = STANDARD_DEPOT,
     plant: Plant = Plant(),
 ) -> DataFrame:
-    """Report the events of wide frames, each frame being a batch of its own.
+    """Report the events of the stored wide frames, each frame being a batch of its own.
 
-    Writes the events to `event_report` as CSV. A tank with bad text or without one of its columns
+    Writes the events to `frame_report` as CSV. A tank with bad text or without one of its columns
     is left out of that frame's report and recorded in `skipped_frames`.
     """
     wide, output = Tables(spark, data_dir).wide_readings, output_folder(spark, output_dir)
-    sheet, keys = depot.sheet(spark), ["frame_id", "tank"]
+    sheet = depot.sheet(spark)
     config, factors = sheet.drop("factor"), sheet.select("tank", "factor")
-    readings = materialize(_cast_frames(wide, depot).withColumnRenamed("line_no", "reading_id"))
+    report = _frame_events(wide, depot, config, factors, plant, output)
+    return write_report_csv(report, f"{output}/frame_report")
 
-    skipped = unreadable_signals(readings, config, keys)
-    if absent := absent_columns(wide, depot.tanks, depot.column_names):
-        lacking = _tanks_lacking_columns(wide, absent)
-        skipped = skipped.unionByName(lacking, allowMissingColumns=True)
-    skipped = store(skipped, f"{output}/skipped_frames")
 
-    series = Series(keys, READING_ORDER).measured_on(readings)
-    report = tank_events(readings, config, factors, series, plant)
-    kept = report.join(skipped, keys, "left_anti").select(*report.columns)
-    return write_report_csv(kept, f"{output}/event_report")
+def csv_frame_report(
+    spark: SparkSession,
+    data_dir: str,
+    frame_csv: str,
+    output_dir: str | None = None,
+    plant: Plant = Plant(),
+) -> DataFrame:
+    """Report the events of one CSV frame with the columns `Time`, `Level 12`, `Temp. 12` and so on.
+
+    Config and factors come from the data folder, and times without a zone are UTC. The outputs
+    are those of `wide_event_report`, and `tanks_without_readings` for tanks not in the frame.
+    """
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    lines = read_declared(spark, frame_csv, ["Time"], {"Time": TimestampType()})
+    tanks = labelled_tanks(name for name in lines.columns if name not in ("line_no", "Time"))
+    unseen = tank_lines(tables.config).where(~F.col("tank").isin(tanks))
+    store(unseen.select("tank", "line_no"), f"{output}/tanks_without_readings")
+
+    wide = lines.withColumnRenamed("Time", "ts").withColumn("frame_id", F.lit(0))
+    depot = Depot(tanks, column_names=LABELLED_COLUMNS)
+    report = _frame_events(wide, depot, tables.config, tables.factors, plant, output)
+    return write_report_csv(report.drop("frame_id"), f"{output}/frame_report")
 
 
 def readings_to_wide(spark: SparkSession, data_dir: str, slots: Sequence[str] = SLOTS) -> DataFrame:

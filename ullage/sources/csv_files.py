@@ -1,9 +1,10 @@
 """The CSV dialect of sheets and reports."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
 from ullage.operators.series import Series, position
 
@@ -15,6 +16,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "false",
+    "timeZone": "UTC",
 }
 
 
@@ -31,3 +33,22 @@ def number_lines(scan: DataFrame, name: str, per: Sequence[str] = ()) -> DataFra
     lines = Series(per, ["_file", "_place"]).measured_on(scan)
     numbered = lines.scan(lines.arrange(rows), **{name: position()})
     return numbered.select(name, *[f"`{column}`" for column in scan.columns])
+
+
+def read_declared(
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str],
+    types: Mapping[str, DataType] | None = None,
+) -> DataFrame:
+    """Read CSV under a schema declared from its header, with `line_no` in file order if absent.
+
+    Columns without a given type are text, so ids keep their leading zeros. Empty cells are null.
+    """
+    headers = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    if absent := [header for header in required if header not in headers]:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    types = {"line_no": LongType(), **(types or {})}
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in headers])
+    lines = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return lines if "line_no" in headers else number_lines(lines, "line_no")

@@ -45,7 +45,6 @@ DASHBOARD_HEADERS = {
 _WRITE_OPTIONS = {
     **CSV_OPTIONS,
     "lineSep": "\n",
-    "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
 # With a null marker that never occurs, a bare empty cell reads as null and a quoted one as "".

@@ -4,9 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ullage.sources.csv_files import CSV_OPTIONS, number_lines
+from ullage.sources.csv_files import CSV_OPTIONS, read_declared
 
 # Our column names and the headers that the sheets give them.
 REGISTRY_HEADERS = {
@@ -31,19 +30,7 @@ def write_sheet(lines: DataFrame, path: str, headers: Mapping[str, str]) -> None
 
 
 def read_sheet(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Read a sheet, finding its columns by header and ignoring any others.
-
-    Cells are declared as text, so a tank id keeps its leading zeros, and empty cells are null.
-    A sheet without a `line_no` column has its lines numbered in file order.
-    """
-    found = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    if absent := [header for header in headers.values() if header not in found]:
-        raise ValueError(f"The sheet {path} lacks the columns {absent}")
-    schema = StructType(
-        [StructField(name, LongType() if name == "line_no" else StringType()) for name in found]
-    )
-    lines = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-    if "line_no" not in found:
-        lines = number_lines(lines, "line_no")
+    """Read a sheet, finding its columns by header and ignoring any others."""
+    lines = read_declared(spark, path, required=headers.values())
     cells = [F.col(header).alias(column) for column, header in headers.items()]
     return lines.select("line_no", *cells)

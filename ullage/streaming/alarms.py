@@ -35,7 +35,7 @@ def _latest_per_day(clock: DataFrame) -> DataFrame:
 def silences(heard: DataFrame, now_micros: int | None, gap: timedelta) -> DataFrame:
     """The holes between a tag's stretches, and after its last if that ended over `gap` ago."""
     resumed_at = F.lead("time_first").over(Window.partitionBy("tag").orderBy("time_first"))
-    holes = heard.select("tag", F.col("time_last").alias("last_seen"), resumed_at.alias("resumed_at"))
+    holes = heard.select("tag", "time_last", resumed_at).toDF("tag", "last_seen", "resumed_at")
     is_overdue = F.lit(now_micros) - F.unix_micros("last_seen") > micros(gap)
     return holes.where(F.col("resumed_at").isNotNull() | is_overdue)
 

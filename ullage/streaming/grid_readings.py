@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.times import DAY, utc_date
-from ullage.operators.extraction import hold_signals, signal_changes
+from ullage.operators.extraction import hold_signals, signal_changes, unfold_states
 from ullage.operators.quality import SAMPLE_ORDER
 from ullage.operators.resampling import Grid
 from ullage.signals import SIGNAL_COLUMNS
@@ -101,8 +101,8 @@ def stream_grid_readings(
         stored = journal.read(distinct_values(stale, "data_date"))
         known = stored.unionByName(openings.select(*stored.columns)).join(stale, _TANK_DAY)
         day_end = (F.unix_date("data_date").cast("bigint") + 1) * _POINTS_PER_DAY - 1
-        held = hold_signals(known, _TANK_DAY, _GRID, F.least("last_point", day_end))
-        readings.replace(held.drop("seq"), stale.select(*_TANK_DAY))
+        states = hold_signals(known, _TANK_DAY, F.least("last_point", day_end))
+        readings.replace(unfold_states(states, _GRID).drop("reading_id"), stale.select(*_TANK_DAY))
 
     follow(tables.stream("tag_samples", schedule.files_per_batch), apply_batch, path, schedule)
     return readings.read().drop("data_date")

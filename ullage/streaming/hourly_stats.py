@@ -31,7 +31,8 @@ def stream_hourly_tag_stats(
     the journal rather than added to.
     """
     path = f"{output_folder(spark, output_dir)}/hourly_tag_stats"
-    hours, journal = PartitionedTable(spark, path, _HOURS), Journal(spark, f"{path}_input", _NUMBERS)
+    hours = PartitionedTable(spark, path, _HOURS)
+    journal = Journal(spark, f"{path}_input", _NUMBERS)
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
         numbers = good_numbers(samples).select("tag", "ts", "raw_value", "number")

@@ -4,5 +4,8 @@ WITH faults AS (
 )
 SELECT tank, min(ts) AS time_first, max(ts) AS time_last, count(*) AS n_faults,
        min(level_pct) AS level_min, max(level_pct) AS level_max
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY tank ORDER BY ts) AS episode FROM faults)
+FROM (
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY tank ORDER BY ts) AS episode
+    FROM faults
+)
 GROUP BY tank, episode
