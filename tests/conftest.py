@@ -15,6 +15,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Small jobs end before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and off the whole hour, to expose anything that depends on the zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

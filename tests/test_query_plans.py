@@ -52,11 +52,12 @@ def test_joins_have_keys_and_need_neither_broadcast_nor_python(configure, plan,
 
 def test_a_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = spark.range(0, 300_000, numPartitions=8).select("id", key)
-    joined = lookup(rows, rows.groupBy("key").count(), "key")
+    joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key", "id").sum("count")
     assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in plan_of(joined)
 

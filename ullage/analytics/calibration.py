@@ -103,9 +103,9 @@ def _spread_by_window(rows: DataFrame) -> DataFrame:
 
 
 def _spread_by_join(rows: DataFrame) -> DataFrame:
-    """For the few tanks that are too large for a window: each pass scans them where they lie."""
+    """For tanks too large for a window, whose number is bounded: they are never shuffled."""
     spread = F.avg(_kept()).alias("mean"), F.stddev_pop(_kept()).alias("deviation")
-    return rows.join(materialize(rows.groupBy("tank").agg(*spread)), "tank")
+    return rows.join(F.broadcast(materialize(rows.groupBy("tank").agg(*spread))), "tank")
 
 
 def _clip_outliers(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ullage.functions.values import as_column
 
+Keys = str | list[str]
+
 _RANGE_CHUNK = 10_000
 
 
@@ -43,29 +45,34 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _freshly_shuffled(table: DataFrame) -> DataFrame:
-    """Shed the partitioning that an aggregate left on a table.
+def _join_splitting_hot_keys(left: DataFrame, right: DataFrame, on: Keys, how: str) -> DataFrame:
+    """A shuffled join in the one shape in which adaptive execution will split a hot key.
 
-    Spark splits a hot join key only if both sides come straight from the join's own shuffles.
+    Neither side may bring a partitioning of its own, and no later step may rely on the join's.
+    Joining on a hash of the keys as well, and dropping it afterwards, rules out both.
     """
-    return table.hint("rebalance")
+    keys, types = [on] if isinstance(on, str) else on, dict(left.dtypes)
+    hashed = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+    left, right = (side.withColumn("_key_hash", hashed) for side in (left, right))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table that grows with the fleet.
 
     The table is broadcast while it is small. Beyond that, the join shuffles and splits hot keys.
     """
-    side = F.broadcast(table) if _fits_broadcast(table) else _freshly_shuffled(table)
-    return rows.join(side, on, how)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    return _join_splitting_hot_keys(rows, table, on, how)
 
 
-def join_large(rows: DataFrame, other: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_large(rows: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Like `lookup`, for two tables that both grow with the samples. Neither is ever broadcast.
 
     Spark would go by their size on disk, which can be a hundredth of that in memory.
     """
-    return rows.hint("merge").join(_freshly_shuffled(other), on, how)
+    return _join_splitting_hot_keys(rows.hint("merge"), other, on, how)
 
 
 def expand_range(

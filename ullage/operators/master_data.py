@@ -30,7 +30,7 @@ def number_tanks(config: DataFrame) -> DataFrame:
 
 def select_configured_tanks(rows: DataFrame, config: DataFrame) -> DataFrame:
     """Keep the rows of tanks that the config names."""
-    return rows.join(config.select("tank"), "tank", "left_semi")
+    return lookup(rows, config.select("tank").distinct(), "tank", "left_semi")
 
 
 def registry_cells(registry: DataFrame) -> DataFrame:

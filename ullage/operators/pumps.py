@@ -40,16 +40,18 @@ def _pump_bits(filled: Term) -> Term:
     return derived(bits, filled, anywhere(pump.isNotNull() & pump.try_cast("int").isNull()))
 
 
+def shared_pump_value() -> Column:
+    """Aggregate over a tank's readings of one time: the pump value that other tanks go by."""
+    return F.min_by("pump", "reading_id").alias("pump")
+
+
 def attach_extra_pumps(readings: DataFrame, config: DataFrame, series: Series) -> DataFrame:
     """One row per reading and extra pump of its tank, with that pump's value at the same time."""
     links = pump_links(config)
     moment = ["pump_tank", "ts", *[key for key in series.keys if key != "tank"]]
     pumps = readings.withColumnRenamed("tank", "pump_tank")
-    values = (
-        lookup(pumps, links.select("pump_tank").distinct(), "pump_tank", "left_semi")
-        .groupBy(*moment)
-        .agg(F.min_by("pump", "reading_id").alias("pump"))
-    )
+    listed = lookup(pumps, links.select("pump_tank").distinct(), "pump_tank", "left_semi")
+    values = listed.groupBy(*moment).agg(shared_pump_value())
     wanted = lookup(readings.select(*series.keys, *series.order), links, "tank")
     return join_large(wanted, values, moment, "left")
 

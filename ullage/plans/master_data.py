@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ullage.functions.values import sum_where
 from ullage.operators import master_data
 from ullage.operators.components import component_roots
-from ullage.operators.events import TANK_HISTORIES
-from ullage.operators.keyed import lookup
-from ullage.operators.pumps import attach_extra_pumps
+from ullage.operators.keyed import join_large, lookup
+from ullage.operators.pumps import shared_pump_value
 from ullage.operators.quality import finite_readings
 from ullage.sources import sheets
 from ullage.sources.scratch import output_folder, store
@@ -109,15 +109,17 @@ def extra_pump_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     An entry that never matches is misspelt or on another grid; one that never runs can go.
     """
     tables = Tables(spark, data_dir)
-    attached = attach_extra_pumps(finite_readings(tables.readings), tables.config, TANK_HISTORIES)
-    link, is_running = ["tank", "pump_tank"], F.col("pump") == 1
-    usage = attached.groupBy(*link).agg(
-        F.count("*").alias("n_readings"),
-        F.count("pump").alias("n_matched"),
-        F.count_if(is_running).alias("n_running"),
+    links, is_running = master_data.pump_links(tables.config), F.col("pump") == 1
+    per_time = finite_readings(tables.readings).groupBy("tank", "ts")
+    values = per_time.agg(shared_pump_value()).withColumnRenamed("tank", "pump_tank")
+    wanted = lookup(per_time.count(), links, "tank")
+    usage = join_large(wanted, values, ["pump_tank", "ts"], "left").groupBy(*links.columns).agg(
+        F.sum("count").alias("n_readings"),
+        sum_where(F.col("pump").isNotNull(), "count").alias("n_matched"),
+        sum_where(is_running, "count").alias("n_running"),
         F.max(F.when(is_running, F.col("ts"))).alias("last_running_at"),
     )
-    return master_data.pump_links(tables.config).join(usage, link, "left").fillna(0)
+    return links.join(usage, links.columns, "left").fillna(0)
 
 
 def pump_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_tank_events(
         touched, links = arrived.select(*_TANK_DAY).distinct(), pump_links(tables.config)
         stale = materialize(_with_linked(touched, links, "pump_tank", "tank"))
         needed = materialize(_with_linked(stale, links, "tank", "pump_tank"))
-        known = journal.read(days).join(needed, _TANK_DAY, "left_semi")
+        known = lookup(journal.read(days), needed, _TANK_DAY, "left_semi")
         series = TANK_DAYS.measured_on(known)
         report = tank_events(known, tables.config, tables.factors, series, plant)
         events.replace(report.join(stale, _TANK_DAY, "left_semi"), stale)
