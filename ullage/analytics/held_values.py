@@ -8,7 +8,7 @@ from ullage.functions.values import sum_where
 from ullage.operators.intervals import held_until, split_by_period
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
-from ullage.operators.quality import clean_numbers, tag_histories
+from ullage.operators.quality import clean_histories, only_numbers
 from ullage.operators.series import previous
 from ullage.sources.tables import Tables
 
@@ -19,9 +19,8 @@ def _piece_seconds() -> Column:
 
 def time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each tag per hour by the time its values held, so that bursts do not bias it."""
-    samples = Tables(spark, data_dir).samples
-    series, seconds = tag_histories(samples), _piece_seconds()
-    held = series.scan(series.arrange(clean_numbers(samples)), until=held_until())
+    samples, series = clean_histories(Tables(spark, data_dir).samples)
+    held, seconds = series.scan(only_numbers(samples), until=held_until()), _piece_seconds()
     return (
         split_by_period(held, "ts", "until", HOUR)
         .where(seconds > 0)
@@ -39,10 +38,9 @@ def pump_duty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each unload pump's starts and its seconds on, off and in other states, per day."""
     tables, state = Tables(spark, data_dir), F.col("number")
     tags = tank_tags(tables.registry, "pump")
-    samples = select_tags(tables.samples, tags)
-    series, seconds = tag_histories(samples), _piece_seconds()
-    states = series.arrange(clean_numbers(samples))
-    held = series.scan(states, until=held_until(), before=previous(state))
+    samples, series = clean_histories(select_tags(tables.samples, tags))
+    held = series.scan(only_numbers(samples), until=held_until(), before=previous(state))
+    seconds = _piece_seconds()
     starts_here = (state == 1) & (F.col("before") == 0) & (F.col("piece_start") == F.col("ts"))
     days = (
         split_by_period(held, "ts", "until", DAY)

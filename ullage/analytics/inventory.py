@@ -9,7 +9,7 @@ from ullage.operators.events import READING_ORDER, TANK_HISTORIES
 from ullage.operators.intervals import join_as_of, value_runs
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_configured_tanks, select_tags, tank_tags
-from ullage.operators.quality import clean_samples, tag_histories
+from ullage.operators.quality import clean_histories
 from ullage.operators.series import previous
 from ullage.plans.report import daily_events
 from ullage.signals import DISCHARGE, KG_PER_TONNE, UNLOADING
@@ -116,11 +116,9 @@ def material_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each tank's history of contents: which material it held, from when until when."""
     tables = Tables(spark, data_dir)
     tags = tank_tags(tables.registry, "gcas")
-    samples = select_tags(tables.samples, tags)
-    codes = clean_samples(samples).where(~is_missing("raw_value"))
-    codes = codes.select("tag", "ts", F.trim("raw_value").alias("material"))
-    series = tag_histories(samples)
-    runs = value_runs(series.arrange(codes), series, "material")
+    samples, series = clean_histories(select_tags(tables.samples, tags))
+    codes = samples.where(~is_missing("raw_value")).withColumn("material", F.trim("raw_value"))
+    runs = value_runs(codes, series, "material")
     return lookup(runs, tags, "tag").select(
         "tank",
         F.col("time_first").alias("valid_from"),

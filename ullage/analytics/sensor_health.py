@@ -11,7 +11,7 @@ from ullage.operators.intervals import value_runs
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
 from ullage.operators.pumps import combine_pumps
-from ullage.operators.quality import clean_numbers, tag_histories
+from ullage.operators.quality import clean_histories, only_numbers
 from ullage.operators.series import Term, derived, following, previous, running_min
 from ullage.signals import BAD_QUALITY, DISCHARGE, GOOD_QUALITY, NUMERIC_COLUMNS
 from ullage.sources.tables import Tables
@@ -88,9 +88,8 @@ def stuck_sensors(
     """Find level, temperature and mass sensors that repeat one value for hours."""
     tables = Tables(spark, data_dir)
     tags = tank_tags(tables.registry, "level", "temperature", "kilos")
-    samples = select_tags(tables.samples, tags)
-    series = tag_histories(samples)
-    runs = value_runs(series.arrange(clean_numbers(samples)), series, "number")
+    samples, series = clean_histories(select_tags(tables.samples, tags))
+    runs = value_runs(only_numbers(samples), series, "number")
     is_long = elapsed("time_first", "time_last", HOUR) >= min_hours
     stuck = lookup(runs.where(is_long & (F.col("n_samples") >= min_samples)), tags, "tag")
     return stuck.select("tank", "signal", "time_first", "time_last", "n_samples", "number")

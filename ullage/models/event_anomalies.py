@@ -40,7 +40,7 @@ def event_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
     """
     rows, series = events.daily_series(readings)
     phases = events.phase_stats(
-        events.label_readings(combine_pumps(rows, config, series), series),
+        events.label_readings(combine_pumps(rows, config, series), series, with_roc=True),
         series,
         _net_change("level_pct").alias("level_change"),
         _net_change("kilos").alias("mass_change"),

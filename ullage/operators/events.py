@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.functions.times import duration_label, elapsed, sunday_week, utc_date
@@ -11,9 +11,9 @@ from ullage.functions.values import is_valid_level
 from ullage.operators.gaps import interpolated, level_roc
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import tank_lines
-from ullage.operators.pumps import combine_pumps, cycle_start, label_phases, rising_edge
+from ullage.operators.pumps import combine_pumps, cycle_start, label_phases
 from ullage.operators.quality import finite_readings
-from ullage.operators.series import Series, position
+from ullage.operators.series import Series
 from ullage.signals import KG_PER_TONNE, MEASURES, UNLOADING
 
 READING_ORDER = ("ts", "reading_id")
@@ -75,11 +75,15 @@ def capacity_ratios(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"kg_per_pct": kg_per_pct, "capacity": 100 * kg_per_pct})
 
 
-def label_readings(pumped: DataFrame, series: Series) -> DataFrame:
-    """Fill the gaps in the rows of `combine_pumps`, and add cycle, phase, `roc` and capacity."""
-    rows = series.scan(pumped, row_no=position(), is_start=rising_edge(), roc=level_roc())
-    filled = {column: interpolated(column) for column in (*MEASURES, "roc")}
-    return capacity_ratios(label_phases(series.scan(rows, event_id=cycle_start(), **filled)))
+def label_readings(pumped: DataFrame, series: Series, with_roc: bool = False) -> DataFrame:
+    """Fill the gaps in the rows of `combine_pumps`, and add cycle, phase and capacity.
+
+    The level's rate of change, `roc`, costs another pass and is not part of the report.
+    """
+    filled = {column: interpolated(column) for column in MEASURES}
+    if with_roc:
+        pumped, filled["roc"] = series.scan(pumped, roc=level_roc()), interpolated("roc")
+    return capacity_ratios(label_phases(series.scan(pumped, event_id=cycle_start(), **filled)))
 
 
 def mean_min_max(column: str, prefix: str) -> list[Column]:
@@ -106,10 +110,10 @@ def phase_stats(labelled: DataFrame, series: Series, *more: Column) -> DataFrame
         F.avg("discharge").alias("discharge_mean"),
         *more,
     )
-    whole, weight = Window.partitionBy(*series.keys), F.col("n_capacities")
-    total = F.sum(weight * F.col("capacity_mean")).over(whole)
-    stats = stats.withColumn("tank_capacity", F.try_divide(total, F.sum(weight).over(whole)))
-    return event_duration(stats.where(F.col("event_type").isNotNull()))
+    weight = F.col("n_capacities")
+    sums = {"_weighted": F.sum(weight * F.col("capacity_mean")), "_weight": F.sum(weight)}
+    stats = series.with_totals(stats, **sums).withColumn("tank_capacity", F.try_divide(*sums))
+    return event_duration(stats.drop(*sums).where(F.col("event_type").isNotNull()))
 
 
 def event_duration(phases: DataFrame) -> DataFrame:
@@ -182,13 +186,15 @@ def tank_events(
     factors: DataFrame,
     series: Series,
     plant: Plant = Plant(),
+    shared_times: bool = False,
 ) -> DataFrame:
     """The event report of finite numeric readings: a row per configured tank, cycle and phase.
 
     Each series is processed on its own. Its keys are `tank` and whatever names a batch, such as
-    a day or a frame; those other keys lead the report's columns.
+    a day or a frame; those other keys lead the report's columns. For `shared_times`, see
+    `combine_pumps`.
     """
-    labelled = label_readings(combine_pumps(readings, config, series), series)
+    labelled = label_readings(combine_pumps(readings, config, series, shared_times), series)
     events = event_quantities(reported_phases(phase_stats(labelled, series)), factors)
     return project_report(events, plant, [key for key in series.keys if key != "tank"])
 

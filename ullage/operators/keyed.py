@@ -1,9 +1,9 @@
 """Relational building blocks that hold up when one key has a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.values import as_column
@@ -13,30 +13,19 @@ Keys = str | list[str]
 _RANGE_CHUNK = 10_000
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], extreme: Callable
-) -> DataFrame:
-    ranks = [
-        rank if isinstance(rank, str) else rank.alias(f"_rank_{place}")
-        for place, rank in enumerate(order)
-    ]
-    placed = {*keys, *(rank for rank in order if isinstance(rank, str))}
-    row = F.struct(*ranks, *[name for name in rows.columns if name not in placed])
-    chosen = rows.groupBy(*keys).agg(extreme(row).alias("_row"))
-    return chosen.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's first row in `order`. Rows are reduced before they are shuffled.
+    """Keep each key's first row in `order`.
 
-    Spark sorts by the keys to do this, which is fastest when a time or number comes first.
+    Spark applies the limit on the rank before the shuffle too, so a task sends one row per key,
+    however hot. It sorts by the keys to do so, which is fastest if a time or number comes first.
     """
-    return _one_per_key(rows, keys, order, F.min)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's last row in `order`; see `first_per_key`."""
-    return _one_per_key(rows, keys, order, F.max)
+    return first_per_key(rows, keys, [as_column(column).desc() for column in order])
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

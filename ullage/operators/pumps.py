@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ullage.operators.gaps import backward_filled, forward_filled
 from ullage.operators.keyed import join_large, lookup
 from ullage.operators.master_data import pump_links, tank_lines
 from ullage.operators.quality import BAD_TEXT_COLUMNS
@@ -13,14 +12,18 @@ from ullage.operators.series import (
     Series,
     Term,
     anywhere,
-    derived,
+    following,
     latest,
     opening,
     position,
     previous,
+    running_count,
 )
 from ullage.signals import DISCHARGE, UNLOADING
 
+# What a reading's extra pumps show, and what they showed at the reading before it.
+_EXTRA_STATES = ("extra_now", "extra_before")
+
 
 def _mark_unreadable_pumps(readings: DataFrame) -> DataFrame:
     """Make bad pump text a value that is no integer, so that it spoils its series like one."""
@@ -30,14 +33,15 @@ def _mark_unreadable_pumps(readings: DataFrame) -> DataFrame:
     return readings.withColumn("pump", pump).drop(*BAD_TEXT_COLUMNS.values())
 
 
-def _pump_bits(filled: Term) -> Term:
-    """The filled pump as an integer, or 0 throughout if any of its values cannot be one."""
+def _is_spoilt() -> Term:
+    """Whether any pump value of the series does not fit an integer."""
     pump = F.col("pump")
+    return anywhere(pump.isNotNull() & pump.try_cast("int").isNull())
 
-    def bits(value: Column, is_spoilt: Column) -> Column:
-        return F.coalesce(F.when(~is_spoilt, value.try_cast("int")), F.lit(0))
 
-    return derived(bits, filled, anywhere(pump.isNotNull() & pump.try_cast("int").isNull()))
+def _bits(pump: Column, counts: Column) -> Column:
+    """A pump value as an integer. It is off if it is unknown or does not count."""
+    return F.coalesce(F.when(counts, pump.try_cast("int")), F.lit(0))
 
 
 def shared_pump_value() -> Column:
@@ -45,70 +49,100 @@ def shared_pump_value() -> Column:
     return F.min_by("pump", "reading_id").alias("pump")
 
 
-def attach_extra_pumps(readings: DataFrame, config: DataFrame, series: Series) -> DataFrame:
+def _listed_pumps(readings: DataFrame, links: DataFrame) -> DataFrame:
+    names = links.select(F.col("pump_tank").alias("tank")).distinct()
+    return lookup(readings, names, "tank", "left_semi")
+
+
+def attach_extra_pumps(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
     """One row per reading and extra pump of its tank, with that pump's value at the same time."""
-    links = pump_links(config)
     moment = ["pump_tank", "ts", *[key for key in series.keys if key != "tank"]]
-    pumps = readings.withColumnRenamed("tank", "pump_tank")
-    listed = lookup(pumps, links.select("pump_tank").distinct(), "pump_tank", "left_semi")
-    values = listed.groupBy(*moment).agg(shared_pump_value())
+    listed = _listed_pumps(readings, links).withColumnRenamed("tank", "pump_tank")
     wanted = lookup(readings.select(*series.keys, *series.order), links, "tank")
-    return join_large(wanted, values, moment, "left")
+    return join_large(wanted, listed.groupBy(*moment).agg(shared_pump_value()), moment, "left")
 
 
-def _running_extra_pumps(readings: DataFrame, config: DataFrame, series: Series) -> DataFrame:
-    """The readings at which some extra pump is on, with all their states as `extra_bits`."""
-    rows = series.arrange(attach_extra_pumps(readings, config, series))
-    filled = derived(F.coalesce, forward_filled("pump"), backward_filled("pump"))
-    return (
-        series.within("pump_tank")
-        .scan(rows, bits=_pump_bits(filled))
-        .where(F.col("bits") != 0)
-        .groupBy(*series.keys, *series.order)
-        .agg(F.bit_or("bits").alias("extra_bits"))
+def _active_states(pumps: DataFrame, series: Series) -> DataFrame:
+    """Fill arranged pumps forward, then backward, and keep the rows where one is or just was on."""
+    rows = series.scan(
+        pumps, held=previous(F.col("pump")), coming=following(F.col("pump")), is_spoilt=_is_spoilt()
     )
+    now = _bits(F.coalesce("pump", "held", "coming"), ~F.col("is_spoilt"))
+    before = _bits(F.coalesce("held", "pump", "coming"), ~F.col("is_spoilt"))
+    states = rows.withColumns({"extra_now": now, "extra_before": before})
+    return states.where((F.col("extra_now") != 0) | (F.col("extra_before") != 0))
+
+
+def _states_by_own_times(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
+    """Every tank reads its extra pumps at its own times, so each link is filled on its own."""
+    rows = series.arrange(attach_extra_pumps(readings, links, series))
+    return _active_states(rows, series.within("pump_tank"))
+
+
+def _states_by_shared_times(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
+    """All tanks see a pump alike, so it is filled once and only its active rows are handed on."""
+    ts = F.col("ts")
+    rows = series.scan(series.arrange(_listed_pumps(readings, links)), ts_before=previous(ts))
+    firsts = rows.withColumn("pump", F.when(~ts.eqNullSafe(F.col("ts_before")), F.col("pump")))
+    states = _active_states(firsts, series).withColumnRenamed("tank", "pump_tank")
+    return lookup(states, links, "pump_tank")
+
+
+def _mark_starts(rows: DataFrame, pump: Column, pump_before: Column) -> DataFrame:
+    """A cycle starts on a series' first row, and wherever the pump rises by exactly 1."""
+    is_start = (F.col("row_no") == 1) | (pump - pump_before).eqNullSafe(1)
+    return rows.withColumns({"pump": pump, "is_start": is_start})
+
 
+def own_pumps(readings: DataFrame, series: Series) -> DataFrame:
+    """The arranged readings with `pump` carried over gaps, their `row_no` and `is_start`."""
+    rows = series.scan(series.arrange(readings), row_no=position(), held=previous(F.col("pump")))
+    return _mark_starts(rows, F.coalesce("pump", "held"), F.col("held")).drop("held")
 
-def combine_pumps(readings: DataFrame, config: DataFrame, series: Series) -> DataFrame:
-    """The arranged readings of configured tanks, with `pump` covering all their unloading spots.
 
-    A tank's own pump is carried forward over gaps. If the config lists extra pumps, the state is
-    the bitwise OR of it and of those tanks' own pumps, which need not be configured. The tank's
-    own pump then only counts if it is known from the first reading on.
+def combine_pumps(
+    readings: DataFrame, config: DataFrame, series: Series, shared_times: bool = False
+) -> DataFrame:
+    """Like `own_pumps`, for configured tanks, with `pump` covering all their unloading spots.
+
+    If the config lists extra pumps, the state is the bitwise OR of the tank's own pump and of
+    those tanks' pumps, which need not be configured. The own pump then only counts if it is known
+    from the first reading on.
+
+    `shared_times` promises that all tanks of a batch have the same times and reading ids, as on a
+    grid or in a wide frame. That spares matching the tanks' readings with each other.
     """
     readings = _mark_unreadable_pumps(readings)
+    pumps = readings.select(*series.keys, *series.order, "pump")
+    extra_states = _states_by_shared_times if shared_times else _states_by_own_times
+    extra = (
+        extra_states(pumps, pump_links(config), series)
+        .groupBy(*series.keys, *series.order)
+        .agg(*[F.bit_or(name).alias(name) for name in _EXTRA_STATES])
+    )
     tanks = tank_lines(config).select("tank", F.col("extra_pumps").isNotNull().alias("has_extra"))
+    own = lookup(readings, tanks, "tank").withColumns(dict.fromkeys(_EXTRA_STATES, F.lit(0)))
+
     # Extra states ride along as rows of their own, each sorted just ahead of its reading.
     # A join would shuffle all the readings once more.
-    own = lookup(readings, tanks, "tank").withColumn("extra_bits", F.lit(0))
-    rows = own.unionByName(_running_extra_pumps(readings, config, series), allowMissingColumns=True)
-    rows = rows.withColumn("is_reading", F.col("has_extra").isNotNull())
-    interleaved = series.then_by("is_reading")
-
-    def state(held: Column, starts_known: Column, own_bits: Column, extra_bits: Column) -> Column:
-        counted = F.when(starts_known, own_bits).otherwise(0)
-        any_pump = counted.bitwiseOR(F.coalesce(extra_bits, F.lit(0))).cast("double")
-        return F.when(F.col("has_extra"), any_pump).otherwise(held)
-
-    pump = derived(
-        state,
-        forward_filled("pump"),
-        opening(F.when(F.col("is_reading"), F.col("pump").isNotNull())),
-        _pump_bits(forward_filled("pump")),
-        previous(F.col("extra_bits")),
-    )
-    combined = interleaved.scan(interleaved.arrange(rows), pump=pump)
-    return combined.where("is_reading").drop("is_reading", "has_extra", "extra_bits")
-
-
-def rising_edge() -> Term:
-    """Whether a cycle starts: on a series' first row, and where the pump rises by exactly 1."""
-    pump = F.col("pump")
-    return derived(
-        lambda row_no, before: (row_no == 1) | (pump - before).eqNullSafe(1),
-        position(),
-        previous(pump),
-    )
+    is_reading, interleaved = F.col("has_extra").isNotNull(), series.then_by("has_extra")
+    context = {
+        "held": previous(F.col("pump")),
+        "starts_known": opening(F.when(is_reading, F.col("pump").isNotNull())),
+        "is_spoilt": _is_spoilt(),
+        **{name: previous(F.col(name)) for name in _EXTRA_STATES},
+    }
+    rows = interleaved.arrange(own.unionByName(extra, allowMissingColumns=True))
+    rows = interleaved.scan(rows, row_no=running_count(is_reading), **context).where(is_reading)
+
+    def state(own_pump: Column, extra_state: str) -> Column:
+        own_bits = _bits(own_pump, F.col("starts_known") & ~F.col("is_spoilt"))
+        any_pump = own_bits.bitwiseOR(F.coalesce(extra_state, F.lit(0))).cast("double")
+        return F.when(F.col("has_extra"), any_pump).otherwise(own_pump)
+
+    now = state(F.coalesce("pump", "held"), "extra_now")
+    before = state(F.col("held"), "extra_before")
+    return _mark_starts(rows, now, before).drop("has_extra", *context)
 
 
 def cycle_start() -> Term:

@@ -13,6 +13,7 @@ from ullage.operators.series import Series
 from ullage.signals import BAD_QUALITY, GOOD_QUALITY, NUMERIC_COLUMNS
 
 SAMPLE_ORDER = ("ts", "sample_id")
+TAG_HISTORIES = Series(("tag",), ("ts",))
 BAD_TEXT_COLUMNS = {signal: f"bad_{signal}" for signal in NUMERIC_COLUMNS}
 
 
@@ -45,15 +46,32 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+def only_numbers(clean: DataFrame) -> DataFrame:
+    """Keep the clean samples that hold a number, without their id and text."""
+    return clean.where(F.col("number").isNotNull()).drop("sample_id", "raw_value")
+
+
 def clean_numbers(samples: DataFrame) -> DataFrame:
     """The `tag`, `ts` and `number` of the clean samples that hold a number."""
-    return clean_samples(samples).select("tag", "ts", "number").where(F.col("number").isNotNull())
+    return only_numbers(clean_samples(samples))
+
 
+def clean_histories(samples: DataFrame) -> tuple[DataFrame, Series]:
+    """The rows of `clean_samples`, arranged as one series per tag, and that series.
 
-def tag_histories(samples: DataFrame) -> Series:
-    """The series of each tag's clean samples, measured on the raw ones: at most one a second."""
-    seconds = F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts")) + 1
-    return Series(["tag"], ["ts"]).measured_on(samples, at_most=seconds)
+    An ordinary tag loses its repeats in the shuffle and sort that its windows need anyway. Only a
+    tag that floods the archive is reduced beforehand.
+    """
+    good = filter_good_quality(samples).select("tag", "ts", "sample_id", "raw_value")
+    series = TAG_HISTORIES.measured_on(good)
+    in_second = ["_exact_ts", "sample_id"]
+    rows = series.arrange(
+        good.withColumns({"_exact_ts": F.col("ts"), "ts": whole_second("ts")}),
+        thin_long=lambda flood: first_per_key(flood, ["ts", "tag"], in_second),
+    )
+    before = F.lag("ts").over(series.then_by(*in_second).block_window)
+    firsts = rows.withColumn("_repeats", before.eqNullSafe(F.col("ts"))).where(~F.col("_repeats"))
+    return firsts.drop("_exact_ts", "_repeats").withColumn("number", to_number("raw_value")), series
 
 
 def good_numbers(samples: DataFrame) -> DataFrame:

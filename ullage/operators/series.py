@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.functions.values import floor_div
+from ullage.operators.keyed import lookup
 from ullage.sources.scratch import materialize
 
 # Series with more rows than this setting are split. Unless it is set, the limit is an even share
@@ -144,16 +145,21 @@ def anywhere(condition: Column) -> Term:
     )
 
 
-def position() -> Term:
-    """The row's place in its series, from 1."""
+def running_count(condition: Column) -> Term:
+    """How many rows meet a condition, up to and including the row."""
     return _term(
-        lambda window: F.row_number().over(window).cast("bigint"),
-        lambda order: F.count("*"),
+        lambda window: F.count_if(condition).over(_so_far(window)),
+        lambda order: F.count_if(condition),
         lambda count, window: F.sum(count).over(_before(window)),
         lambda in_block, earlier: in_block + F.coalesce(earlier, F.lit(0)),
     )
 
 
+def position() -> Term:
+    """The row's place in its series, from 1."""
+    return running_count(F.lit(True))
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by `keys` and sorted by `order`, which must tell the rows of a series apart.
@@ -167,15 +173,15 @@ class Series:
     is_long: Column | None = None
     block_rows: int = _MIN_BLOCK_ROWS
 
-    def measured_on(self, rows: DataFrame, at_most: Column | int | None = None) -> "Series":
+    def measured_on(self, rows: DataFrame, at_most: int | None = None) -> "Series":
         """Find the series that are too long for one task, in a job that reads only the keys.
 
         `rows` may be an earlier, cheaper table, if its series are no shorter than those to come.
-        `at_most` is a known bound on their length: a number, or an aggregate over `rows`.
+        `at_most` is a known bound on their length.
         """
         conf = rows.sparkSession.conf
         fixed_limit = int(conf.get(MAX_ROWS_SETTING, "0"))
-        if isinstance(at_most, int) and at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
+        if at_most is not None and at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
             return self
         length = F.least(F.count("*"), F.lit(at_most))
         lengths = rows.groupBy(*self.keys).agg(length.alias("length"))
@@ -199,12 +205,20 @@ class Series:
         """The same series, with more columns to break ties."""
         return replace(self, order=[*self.order, *order])
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for any number of `scan` steps."""
+    @property
+    def block_window(self) -> WindowSpec:
+        """The window over arranged rows: a whole series if it is short, or else one block."""
+        block = [] if self.is_long is None else [_BLOCK]
+        return Window.partitionBy(*self.keys, *block).orderBy(*self.order)
+
+    def arrange(
+        self, rows: DataFrame, thin_long: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Distribute rows for any number of `scan` steps; long series go through `thin_long`."""
         if self.is_long is None:
             # Without this, a window would reuse a coarser partitioning left by an earlier join.
             return rows.repartition(*self.keys) if self.keys else rows
-        long, columns = rows.where(self.is_long), [*self.keys, *self.order]
+        long, columns = thin_long(rows.where(self.is_long)), [*self.keys, *self.order]
         ranges = long.repartitionByRange(*columns).sortWithinPartitions(*columns)
         # Range bounds come from a sample, so the numbering is written down to keep it fixed.
         numbered = materialize(ranges.withColumn(_ROW, F.monotonically_increasing_id()))
@@ -215,13 +229,11 @@ class Series:
     def scan(self, rows: DataFrame, **terms: Term) -> DataFrame:
         """Add or replace one column per term, in one pass. Terms see the columns as they were."""
         functions = [function for term in terms.values() for function in term.functions]
+        window = self.block_window
         if self.is_long is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
             results = (function.in_block(window) for function in functions)
             return rows.withColumns({name: term.evaluate(results) for name, term in terms.items()})
 
-        block = [*self.keys, _BLOCK]
-        window = Window.partitionBy(*block).orderBy(*self.order)
         local = {f"_local_{n}": function.in_block(window) for n, function in enumerate(functions)}
         carried = {f"_carried_{n}": function for n, function in enumerate(functions)}
         results = (
@@ -230,7 +242,7 @@ class Series:
         )
         return (
             rows.withColumns(local)
-            .join(self._carries(rows, carried), block, "left")
+            .join(self._carries(rows, carried), [*self.keys, _BLOCK], "left")
             .withColumns({name: term.evaluate(results) for name, term in terms.items()})
             .drop(*local, *carried)
         )
@@ -242,7 +254,7 @@ class Series:
         """
         offsets = range(-reach, reach + 1)
         if self.is_long is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
+            window = self.block_window
             shifted = [F.lead(column, step).over(window) if step else column for step in offsets]
             return rows.withColumn(name, F.array(*shifted))
         # Blocks may be shorter than the reach, so values are handed on one row per pass.
@@ -252,6 +264,14 @@ class Series:
             rows = self.scan(rows, **{at[-step]: before, at[step]: after})
         return rows.withColumn(name, F.array(*at.values())).drop(*set(at.values()) - {column})
 
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add aggregates over each row's whole series. The rows need not be arranged."""
+        if self.is_long is None:
+            whole = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: each.over(whole) for name, each in aggregates.items()})
+        rows, named = materialize(rows), [each.alias(name) for name, each in aggregates.items()]
+        return lookup(rows, rows.groupBy(*self.keys).agg(*named), list(self.keys))
+
     def _carries(self, rows: DataFrame, functions: dict[str, _WindowFunction]) -> DataFrame:
         """One row per block of a long series: what each function needs from the other blocks."""
         blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)

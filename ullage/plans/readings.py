@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ullage.operators.events import daily_series
-from ullage.operators.gaps import fill_gaps, forward_filled, level_changes
-from ullage.operators.pumps import combine_pumps, cycle_start, label_phases, rising_edge
+from ullage.operators.gaps import fill_gaps, level_changes
+from ullage.operators.pumps import combine_pumps, cycle_start, label_phases, own_pumps
 from ullage.sources.tables import Tables
 
 _READING = ("reading_id", "tank", "ts")
@@ -34,7 +34,5 @@ def combine_extra_pumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_pump_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every reading with the cycle and phase of its tank's own pump, day by day."""
     readings, series = daily_series(Tables(spark, data_dir).readings)
-    rows = series.arrange(readings)
-    rows = series.scan(rows, pump=forward_filled("pump"), is_start=rising_edge())
-    rows = label_phases(series.scan(rows, event_id=cycle_start()))
+    rows = label_phases(series.scan(own_pumps(readings, series), event_id=cycle_start()))
     return rows.select(*_READING, "pump", "is_start", "event_id", "event_type")

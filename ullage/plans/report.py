@@ -48,7 +48,8 @@ def phase_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every pump phase, with a `verdict` on why the report keeps or drops it."""
     tables = Tables(spark, data_dir)
     readings, series = daily_series(tables.readings)
-    labelled = events.label_readings(combine_pumps(readings, tables.config, series), series)
+    pumped = combine_pumps(readings, tables.config, series)
+    labelled = events.label_readings(pumped, series, with_roc=True)
     return events.phase_stats(labelled, series, *events.mean_min_max("roc", "roc")).select(
         *("tank", "event_id", "event_type", "n_readings", "time_first", "time_last"),
         *("level_mean", "level_min", "level_max"),

@@ -97,7 +97,7 @@ def _frame_events(
     skipped = store(skipped, f"{output}/skipped_frames")
 
     series = Series(keys, READING_ORDER).measured_on(readings)
-    report = tank_events(readings, config, factors, series, plant)
+    report = tank_events(readings, config, factors, series, plant, shared_times=True)
     return report.join(skipped, keys, "left_anti").select(*report.columns)
 
 

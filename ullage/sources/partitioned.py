@@ -1,7 +1,7 @@
 """Stored tables with one folder per day, so that a day can be read or replaced alone."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from ullage.sources import files
 from ullage.sources.scratch import materialize
 
+_FINISHED = "_FINISHED"
+
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The sorted values of a column that has few of them by nature, such as a date."""
@@ -59,6 +61,16 @@ class PartitionedTable:
             if files.list_names(self.spark, self.folder(value)) == names:
                 self._writer(self._no_rows().drop(self.partition)).save(self.folder(value))
 
+    def publish(self, rows: DataFrame, values: Sequence) -> None:
+        """Like `overwrite`, and then mark these partitions as complete."""
+        self.overwrite(rows, values)
+        for value in values:
+            files.write_note(self.spark, f"{self.folder(value)}/{_FINISHED}")
+
+    def is_finished(self, value) -> bool:
+        """Whether a partition was published in full. A rewrite takes the mark with the folder."""
+        return files.exists(self.spark, f"{self.folder(value)}/{_FINISHED}")
+
     def upsert(
         self,
         rows: DataFrame,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.operators.events import REPORT_COLUMNS, order_report
-from ullage.sources import files
 from ullage.sources.csv_files import CSV_OPTIONS, number_lines
 from ullage.sources.partitioned import PartitionedTable
 from ullage.sources.scratch import materialize
@@ -57,22 +56,18 @@ class ReportFiles:
     def __init__(self, spark: SparkSession, path: str):
         fields = [f"`{DASHBOARD_HEADERS[name]}` {kind}" for name, kind in REPORT_COLUMNS.items()]
         schema = ", ".join([*fields, "run_date date"])
-        self._spark = spark
         self._table = PartitionedTable(spark, path, schema, "run_date", "csv", _WRITE_OPTIONS)
 
     def write(self, report: DataFrame, config: DataFrame, run_dates: Iterable[date]) -> None:
         """Replace the reports of these run dates. A date without events gets just the header."""
-        run_dates = list(run_dates)
         cells = [F.col(name).alias(header) for name, header in DASHBOARD_HEADERS.items()]
         # Sorting reads its input twice: once to sample the range bounds.
         ordered = order_report(materialize(report), config, per=["run_date"])
-        self._table.overwrite(ordered.select(*cells, "run_date"), run_dates)
-        for run_date in run_dates:
-            files.write_note(self._spark, self._marker(run_date))
+        self._table.publish(ordered.select(*cells, "run_date"), list(run_dates))
 
     def unfinished(self, run_dates: Iterable[date]) -> list[date]:
-        """The run dates without a complete report. A rewrite takes the marker with the folder."""
-        return [day for day in run_dates if not files.exists(self._spark, self._marker(day))]
+        """The run dates without a complete report."""
+        return [day for day in run_dates if not self._table.is_finished(day)]
 
     def read(self, run_dates: Iterable[date] | None = None) -> DataFrame:
         """Published events under the report's own column names, after their `run_date`."""
@@ -90,9 +85,6 @@ class ReportFiles:
     def _scan(self, run_dates: Iterable[date] | None) -> DataFrame:
         return replace(self._table, options=_READ_OPTIONS).read(run_dates)
 
-    def _marker(self, run_date: date) -> str:
-        return f"{self._table.folder(run_date)}/_FINISHED"
-
     @staticmethod
     def _named_columns():
         return [F.col(f"`{header}`").alias(name) for name, header in DASHBOARD_HEADERS.items()]

@@ -7,10 +7,10 @@ from ullage.functions.times import utc_date
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
 from ullage.operators.quality import (
+    TAG_HISTORIES,
     clean_numbers,
     filter_good_quality,
     first_per_second,
-    tag_histories,
 )
 from ullage.operators.series import Series, following, previous
 from ullage.sources.partitioned import PartitionedTable
@@ -33,7 +33,7 @@ def daily_switches(samples: DataFrame) -> DataFrame:
 
 def pump_runs(states: DataFrame) -> DataFrame:
     """Per tag, each run from a 1 that follows a 0 to the next state that is not 1, if any."""
-    series, state = tag_histories(states), F.col("number")
+    series, state = TAG_HISTORIES.measured_on(states), F.col("number")
     rows = series.scan(
         series.arrange(states),
         before=previous(state),

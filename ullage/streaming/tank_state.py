@@ -39,6 +39,7 @@ def stream_tank_state(
         state.upsert(signals.withColumn("shard", F.pmod(F.hash("tank"), _SHARDS)), _latest)
 
     good = filter_good_quality(tables.stream("tag_samples", schedule.files_per_batch))
-    values = good.where(~is_missing("raw_value")).select("tag", *SAMPLE_ORDER, "raw_value")
-    follow(last_per_key(values, ["tag"], SAMPLE_ORDER), apply_batch, state.path, schedule)
+    newest = F.max(F.struct(*SAMPLE_ORDER, "raw_value")).alias("newest")
+    per_tag = good.where(~is_missing("raw_value")).groupBy("tag").agg(newest)
+    follow(per_tag.select("tag", "newest.*"), apply_batch, state.path, schedule)
     return state.read().drop("shard")
