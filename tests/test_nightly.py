@@ -6,10 +6,15 @@ from datetime import date
 import pytest
 
 from tests.building import at, column, land, registry_line, sample, write_tables
-from tests.comparing import files_under
+from tests.comparing import assert_matches_sql, assert_same_rows, files_under
+from ullage.analytics.deliveries import largest_unloadings
+from ullage.analytics.inventory import weekly_tank_throughput
 from ullage.plans import nightly
+from ullage.plans.report import export_report_csv
 from ullage.sources import files
+from ullage.sources.openings import OpeningSamples
 from ullage.sources.report_files import DASHBOARD_HEADERS
+from ullage.sources.tables import Tables
 
 JAN_7, JAN_8, JAN_9 = (date(2024, 1, day) for day in (7, 8, 9))
 
@@ -120,3 +125,39 @@ def test_screening_keeps_the_numeric_readings_of_all_other_tank_days(spark, data
     kept = [("b", JAN_7), ("b", JAN_8), ("007", JAN_7), ("007", JAN_8), ("faulty", JAN_8)]
     counts = screened.groupBy("tank", "data_date", "level_pct").count()
     assert set(counts.collect()) == {(*tank_day, 50.0, 720) for tank_day in kept}
+
+
+def test_a_snapshot_builds_on_an_earlier_one_and_still_sees_late_samples(spark, tmp_path):
+    history = [sample(tag, f"2024-01-0{day} 12:00", str(day)) for day in (1, 3) for tag in "abcd"]
+    data = write_tables(tmp_path / "data", tag_samples=[sample("d", "06:00", "early"), *history])
+
+    def held(run_date):
+        snapshot = nightly.snapshot_opening_samples(spark, data, run_date, str(tmp_path))
+        return column(snapshot, "raw_value", "tag")
+
+    assert held(JAN_7) == ["3"] * 4
+    late = [sample("a", "2024-01-02 00:00", "outdated"), sample("b", "2024-01-04 00:00", "late")]
+    land(data, "tag_samples", [*late, sample("e", "2024-01-08 00:00", "at midnight")])
+    assert held(JAN_9) == ["3", "late", "3", "early", "at midnight"]
+
+    openings = OpeningSamples(spark, str(tmp_path / "opening_samples"))
+    searched = openings.candidates(Tables(spark, data).samples, JAN_8)
+    assert "1" not in column(searched, "raw_value")
+
+
+def test_a_half_written_snapshot_is_not_built_on(spark, data, tmp_path):
+    (tmp_path / "opening_samples" / "data_date=2024-01-05").mkdir(parents=True)
+    (tmp_path / "opening_samples" / "data_date=2024-01-05" / "part-0.parquet").write_text("PAR")
+    assert_same_rows(
+        nightly.snapshot_opening_samples(spark, data, JAN_8, str(tmp_path)),
+        nightly.snapshot_opening_samples(spark, data, JAN_8),
+    )
+
+
+def test_analytics_give_the_same_rows_from_published_reports(spark, awkward_dir, tmp_path):
+    reports = str(tmp_path / "reports")
+    with pytest.raises(ValueError, match="no finished report"):
+        largest_unloadings(spark, awkward_dir, reports_dir=reports)
+    export_report_csv(spark, awkward_dir, str(tmp_path))
+    for job in (largest_unloadings, weekly_tank_throughput):
+        assert_matches_sql(job(spark, awkward_dir, reports_dir=reports), job.__name__, awkward_dir)

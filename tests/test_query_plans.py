@@ -24,6 +24,15 @@ def test_gap_filling_shuffles_and_sorts_once(plan):
     assert (text.count("Exchange"), text.count("Sort ")) == (1, 1)
 
 
+def test_a_tag_history_is_cleaned_in_the_shuffle_and_sort_of_its_window(plan):
+    text = plan("time_weighted_hourly")
+    assert (text.count("Exchange"), text.count("Sort ")) == (1, 1)
+
+
+def test_extraction_reduces_a_flooding_tag_before_the_shuffle(plan):
+    assert re.search(r"WindowGroupLimit \[point.*Partial", plan("extract_daily_readings"))
+
+
 def test_extraction_pushes_its_time_range_down_and_prunes_columns(plan):
     lines = plan("extract_daily_readings", lookback_days=3).splitlines()
     (scan,) = (line for line in lines if "tag_samples" in line)

@@ -1,6 +1,5 @@
 """How much mass one level point of each tank stands for."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -91,44 +90,63 @@ def raw_capacity_ratios(
     return capacity_ratios(pairs)
 
 
-def _kept() -> Column:
-    return F.when(F.col("removed_in").isNull(), F.col("capacity"))
-
-
-def _spread_by_window(rows: DataFrame) -> DataFrame:
-    """For ordinary tanks: all passes then share one shuffle."""
-    tank = Window.partitionBy("tank")
-    mean, deviation = F.avg(_kept()).over(tank), F.stddev_pop(_kept()).over(tank)
-    return rows.withColumns({"mean": mean, "deviation": deviation})
-
-
-def _spread_by_join(rows: DataFrame) -> DataFrame:
-    """For tanks too large for a window, whose number is bounded: they are never shuffled."""
-    spread = F.avg(_kept()).alias("mean"), F.stddev_pop(_kept()).alias("deviation")
-    return rows.join(F.broadcast(materialize(rows.groupBy("tank").agg(*spread))), "tank")
+def _is_outlier(capacity: str) -> Column:
+    reach = OUTLIER_DEVIATIONS * F.col("deviation") + OUTLIER_SLACK_KG
+    return F.abs(F.col(capacity) - F.col("robust_mean")) > reach
 
 
-def _clip_outliers(
-    capacities: DataFrame, add_spread: Callable[[DataFrame], DataFrame], max_passes: int
-) -> DataFrame:
+def _clip_in_windows(capacities: DataFrame, max_passes: int) -> DataFrame:
+    """For ordinary tanks: all passes share one shuffle and one sort."""
     rows = capacities.withColumn("removed_in", F.lit(None).cast("int"))
-    reach = OUTLIER_DEVIATIONS * F.col("deviation") + OUTLIER_SLACK_KG
-    is_outlier = F.abs(F.col("capacity") - F.col("mean")) > reach
+    tank, kept = Window.partitionBy("tank"), F.when(F.col("removed_in").isNull(), F.col("capacity"))
+    spread = {"robust_mean": F.avg(kept).over(tank), "deviation": F.stddev_pop(kept).over(tank)}
+    is_outlier = _is_outlier("capacity")
     for number in range(1, max_passes + 1):
         removed_in = F.coalesce("removed_in", F.when(is_outlier, number)).alias("removed_in")
-        rows = add_spread(rows).select("tank", "capacity", removed_in)
+        rows = rows.withColumns(spread).select("tank", "capacity", removed_in)
     return rows.groupBy("tank").agg(
         F.count("*").alias("n_readings"),
         F.avg("capacity").alias("plain_mean"),
-        F.count(_kept()).alias("n_kept"),
-        F.avg(_kept()).alias("robust_mean"),
+        F.count(kept).alias("n_kept"),
+        F.avg(kept).alias("robust_mean"),
         F.coalesce(F.max("removed_in"), F.lit(0)).alias("n_rounds"),
     )
 
 
+def _summarize(capacities: DataFrame, *carried: str) -> DataFrame:
+    return capacities.groupBy("tank", *carried).agg(
+        F.count("*").alias("n_kept"),
+        F.avg("capacity").alias("robust_mean"),
+        F.stddev_pop("capacity").alias("deviation"),
+        F.min("capacity").alias("lowest"),
+        F.max("capacity").alias("highest"),
+    )
+
+
+def _clip_by_bounds(capacities: DataFrame, max_passes: int) -> DataFrame:
+    """For tanks too large for a window: each pass is an aggregation, until all have settled.
+
+    What a tank keeps is always one range of values, so its bounds are all that a pass hands on.
+    """
+    first = {"n_readings": F.col("n_kept"), "plain_mean": F.col("robust_mean")}
+    tanks = _summarize(capacities).withColumns({**first, "n_rounds": F.lit(0)})
+    is_unsettled = _is_outlier("lowest") | _is_outlier("highest")
+    stays = F.col("capacity").between(F.col("lowest"), F.col("highest")) & ~_is_outlier("capacity")
+    for number in range(1, max_passes + 1):
+        tanks = materialize(tanks)
+        if tanks.where(is_unsettled).isEmpty():
+            break
+        kept = lookup(capacities, tanks.where(is_unsettled), "tank").where(stays)
+        clipped = _summarize(kept, *first).withColumn("n_rounds", F.lit(number))
+        tanks = tanks.where(~is_unsettled).unionByName(clipped)
+    return tanks.drop("deviation", "lowest", "highest")
+
+
 def robust_tank_capacity(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
     """Estimate each tank's capacity by removing outliers again and again (sigma clipping).
 
+    One level near 0 gives a huge capacity and drags `plain_mean` with it. Each pass drops the
+    capacities that lie over three standard deviations from the mean of those still kept, and
     `n_rounds` counts the passes that removed something.
     """
     readings = Tables(spark, data_dir).readings
@@ -136,6 +154,6 @@ def robust_tank_capacity(spark: SparkSession, data_dir: str, max_passes: int = 1
     capacities = readings.select("tank", ratio.alias("capacity")).dropna()
     is_long = TANK_HISTORIES.measured_on(readings).is_long
     if is_long is None:
-        return _clip_outliers(capacities, _spread_by_window, max_passes)
-    large = _clip_outliers(materialize(capacities.where(is_long)), _spread_by_join, max_passes)
-    return _clip_outliers(capacities.where(~is_long), _spread_by_window, max_passes).union(large)
+        return _clip_in_windows(capacities, max_passes)
+    large = _clip_by_bounds(materialize(capacities.where(is_long)), max_passes)
+    return _clip_in_windows(capacities.where(~is_long), max_passes).unionByName(large)

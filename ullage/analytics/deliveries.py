@@ -7,7 +7,7 @@ from ullage.functions.times import HOUR, MINUTE, elapsed
 from ullage.operators.intervals import split_by_period
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import pump_links
-from ullage.plans.report import continuous_events, daily_events
+from ullage.plans.report import continuous_events, report_events
 from ullage.signals import UNLOADING
 from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
@@ -22,11 +22,13 @@ def deliveries(report: DataFrame) -> DataFrame:
     return report.where(F.col("event_type") == UNLOADING)
 
 
-def largest_unloadings(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def largest_unloadings(
+    spark: SparkSession, data_dir: str, places: int = 10, reports_dir: str | None = None
+) -> DataFrame:
     """Rank each day's largest deliveries across all tanks, with their share of the day's tonnes."""
-    measured = deliveries(daily_events(Tables(spark, data_dir))).dropna(subset="quantity")
+    events = deliveries(report_events(Tables(spark, data_dir), reports_dir))
     details = ["tank", "event_id", "quantity", "railcars", "minutes"]
-    measured = materialize(measured.select("data_date", *details))
+    measured = materialize(events.select("data_date", *details).dropna(subset="quantity"))
     # Spark applies the limit on the rank before the shuffle, so a day is never gathered whole.
     largest_first = Window.partitionBy("data_date").orderBy(
         F.round("quantity", 6).desc(), "tank", "event_id"
@@ -52,9 +54,11 @@ def delivery_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.select("tank", "event_id", "quantity", hours, used, cover)
 
 
-def peak_concurrent_unloadings(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_unloadings(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> DataFrame:
     """Measure the load on unloading spots per hour: deliveries, their minutes and their peak."""
-    events = deliveries(daily_events(Tables(spark, data_dir)))
+    events = deliveries(report_events(Tables(spark, data_dir), reports_dir))
     pieces = split_by_period(events, "time_first", "time_last", HOUR)
     minutes = elapsed("piece_start", "piece_end", MINUTE).alias("minutes")
     begins = F.col("end") == "piece_start"
@@ -81,11 +85,14 @@ def peak_concurrent_unloadings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shared_pump_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_pump_overlaps(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> DataFrame:
     """Find deliveries that show in two tanks at once, one of which lists the other's pump."""
     tables = Tables(spark, data_dir)
     details = ["tank", "event_id", "time_first", "time_last", "quantity"]
-    events = materialize(deliveries(daily_events(tables)).select("data_date", *details))
+    report = report_events(tables, reports_dir)
+    events = materialize(deliveries(report).select("data_date", *details))
     pump_events = events.withColumnsRenamed({column: f"pump_{column}" for column in details})
     linked = lookup(events, pump_links(tables.config), "tank")
     pairs = lookup(linked, pump_events, ["pump_tank", "data_date"])
@@ -100,12 +107,12 @@ def shared_pump_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unloading_rate_outliers(
-    spark: SparkSession, data_dir: str, min_deliveries: int = 5
+    spark: SparkSession, data_dir: str, min_deliveries: int = 5, reports_dir: str | None = None
 ) -> DataFrame:
     """Score each delivery's rate in median deviations from its tank's median; slow is negative."""
     rate, median, tank = F.col("rate_approx"), F.col("median_rate"), Window.partitionBy("tank")
     return (
-        deliveries(daily_events(Tables(spark, data_dir)))
+        deliveries(report_events(Tables(spark, data_dir), reports_dir))
         .select("tank", "event_id", rate)
         .where(rate.isNotNull())
         .withColumns({"median_rate": F.median(rate).over(tank), "n": F.count("*").over(tank)})

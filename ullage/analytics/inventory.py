@@ -11,7 +11,7 @@ from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_configured_tanks, select_tags, tank_tags
 from ullage.operators.quality import clean_histories
 from ullage.operators.series import previous
-from ullage.plans.report import daily_events
+from ullage.plans.report import report_events
 from ullage.signals import DISCHARGE, KG_PER_TONNE, UNLOADING
 from ullage.sources.tables import Tables
 
@@ -50,11 +50,13 @@ def material_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_mass_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_mass_balance(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> DataFrame:
     """Compare each tank-day's change in measured mass with the movements that were reported."""
     tables = Tables(spark, data_dir)
     stock = select_configured_tanks(daily_stock(tables.readings).drop("material"), tables.config)
-    moved = daily_events(tables).groupBy("tank", "data_date").agg(*_tonnes_moved())
+    moved = report_events(tables, reports_dir).groupBy("tank", "data_date").agg(*_tonnes_moved())
     change = F.col("closing_tonnes") - F.col("opening_tonnes")
     return (
         stock.join(moved, ["tank", "data_date"], "left")
@@ -63,9 +65,12 @@ def daily_mass_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_tank_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_tank_throughput(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> DataFrame:
     """Sum each tank's deliveries, railcar loads and consumption per report week."""
-    events, is_unloading = daily_events(Tables(spark, data_dir)), F.col("event_type") == UNLOADING
+    events = report_events(Tables(spark, data_dir), reports_dir)
+    is_unloading = F.col("event_type") == UNLOADING
     tonnes_in, tonnes_out = _tonnes_moved()
     return events.groupBy("tank", F.year("data_date").alias("year"), "week").agg(
         F.count_if(is_unloading).alias("n_unloadings"),
@@ -90,7 +95,9 @@ def attach_material(events: DataFrame, readings: DataFrame) -> DataFrame:
     return matched.drop("ts").fillna({"material": UNKNOWN_MATERIAL})
 
 
-def material_throughput_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_throughput_rollup(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> DataFrame:
     """Total the tonnes received and drawn per material and day, per material, and overall."""
     tables = Tables(spark, data_dir)
     needed = ["tank", "data_date", "time_first", "event_type", "quantity"]
@@ -100,7 +107,7 @@ def material_throughput_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("day")
     )
     totals = (
-        attach_material(daily_events(tables).select(*needed), tables.readings)
+        attach_material(report_events(tables, reports_dir).select(*needed), tables.readings)
         .rollup("material", "data_date")
         .agg(
             grain.alias("grain"),

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ullage.operators.gaps import backward_filled
 from ullage.operators.keyed import join_large, lookup
 from ullage.operators.master_data import pump_links, tank_lines
 from ullage.operators.quality import BAD_TEXT_COLUMNS
@@ -12,7 +13,6 @@ from ullage.operators.series import (
     Series,
     Term,
     anywhere,
-    following,
     latest,
     opening,
     position,
@@ -65,10 +65,10 @@ def attach_extra_pumps(readings: DataFrame, links: DataFrame, series: Series) ->
 def _active_states(pumps: DataFrame, series: Series) -> DataFrame:
     """Fill arranged pumps forward, then backward, and keep the rows where one is or just was on."""
     rows = series.scan(
-        pumps, held=previous(F.col("pump")), coming=following(F.col("pump")), is_spoilt=_is_spoilt()
+        pumps, held=previous(F.col("pump")), coming=backward_filled("pump"), is_spoilt=_is_spoilt()
     )
     now = _bits(F.coalesce("pump", "held", "coming"), ~F.col("is_spoilt"))
-    before = _bits(F.coalesce("held", "pump", "coming"), ~F.col("is_spoilt"))
+    before = _bits(F.coalesce("held", "coming"), ~F.col("is_spoilt"))
     states = rows.withColumns({"extra_now": now, "extra_before": before})
     return states.where((F.col("extra_now") != 0) | (F.col("extra_before") != 0))
 

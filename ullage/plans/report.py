@@ -21,6 +21,20 @@ def daily_events(tables: Tables, plant: Plant = Plant()) -> DataFrame:
     return tank_events(readings, tables.config, tables.factors, series, plant)
 
 
+def report_events(tables: Tables, reports_dir: str | None = None) -> DataFrame:
+    """The events that analytics start from: those published in a `reports` folder, if given.
+
+    Otherwise they are worked out from the stored readings, which costs far more than any analysis.
+    """
+    if reports_dir is None:
+        return daily_events(tables)
+    reports = ReportFiles(tables.spark, reports_dir)
+    if not (run_dates := reports.finished()):
+        raise ValueError(f"{reports_dir} holds no finished report")
+    day = F.date_sub("run_date", 1).alias("data_date")
+    return reports.read(run_dates).select(day, *events.REPORT_COLUMNS)
+
+
 def tank_event_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, plant: Plant = Plant()
 ) -> DataFrame:

@@ -53,7 +53,7 @@ def readings_from_responses(
     record.overwrite(failed_tags(responses, tables.registry, days), days)
     dropped = record.read(days).select("tank", "data_date")
 
-    complete = lookup(tank_tags(tables.registry), responses, "tag").join(
+    complete = lookup(responses, tank_tags(tables.registry), "tag").join(
         dropped, dropped.columns, "left_anti"
     )
     # A tank-day has six responses, which are cheaper to shuffle whole than sample by sample.
@@ -125,4 +125,4 @@ def align_signals_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip each tank's fetched series row by row, and flag the rows whose times disagree."""
     tables = Tables(spark, data_dir)
     usable = latest_held_responses(tables.payloads).where(F.col("status") == "ok")
-    return zip_signals(lookup(tank_tags(tables.registry), usable, "tag"), ["tank", "data_date"])
+    return zip_signals(lookup(usable, tank_tags(tables.registry), "tag"), ["tank", "data_date"])

@@ -65,6 +65,11 @@ class ReportFiles:
         ordered = order_report(materialize(report), config, per=["run_date"])
         self._table.publish(ordered.select(*cells, "run_date"), list(run_dates))
 
+    def finished(self) -> list[date]:
+        """All run dates with a complete report."""
+        complete = filter(self._table.is_finished, self._table.partitions())
+        return [date.fromisoformat(day) for day in complete]
+
     def unfinished(self, run_dates: Iterable[date]) -> list[date]:
         """The run dates without a complete report."""
         return [day for day in run_dates if not self._table.is_finished(day)]

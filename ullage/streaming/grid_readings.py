@@ -90,7 +90,7 @@ def stream_grid_readings(
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
         changes = signal_changes(samples, tables.registry, _GRID.point_at_or_after("ts"))
         dated = changes.withColumn("data_date", utc_date(_GRID.time_of("point")))
-        arrived, _ = journal.append(dated, batch_id)
+        arrived = journal.append(dated, batch_id).rows
         stamps = dict.fromkeys(["batch_id", "first_batch_id"], F.lit(batch_id).cast("bigint"))
         touched = materialize(_day_ends(arrived.withColumns(stamps)))
         day_ends.upsert(touched, _day_ends)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from ullage.functions.times import HOUR, floor_time, utc_date
 from ullage.operators.events import mean_min_max
-from ullage.operators.keyed import lookup
 from ullage.operators.quality import good_numbers
 from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize, output_folder
+from ullage.sources.scratch import output_folder
 from ullage.sources.tables import Tables
 from ullage.streaming.runner import Journal, Schedule, follow
 
@@ -37,10 +36,10 @@ def stream_hourly_tag_stats(
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
         numbers = good_numbers(samples).select("tag", "ts", "raw_value", "number")
         periods = {"hour_start": floor_time("ts", HOUR), "data_date": utc_date("ts")}
-        arrived, days = journal.append(numbers.withColumns(periods), batch_id)
-        touched = materialize(arrived.select(*_TAG_HOUR).distinct())
+        arrival = journal.append(numbers.withColumns(periods), batch_id)
+        touched = arrival.rows.select(*_TAG_HOUR).distinct()
         stats = (
-            lookup(journal.read(days), touched, _TAG_HOUR, "left_semi")
+            arrival.with_history(touched)
             .distinct()
             .groupBy(*_TAG_HOUR)
             .agg(F.count("*").alias("n_samples"), *mean_min_max("number", "number"))

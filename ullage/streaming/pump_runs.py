@@ -65,10 +65,9 @@ def stream_pump_runs(
         pumps = tank_tags(tables.registry, "pump").drop("signal")
         good = select_tags(filter_good_quality(samples), pumps).drop("received_at")
         dated = first_per_second(good).withColumn("data_date", utc_date("ts"))
-        arrived, days = journal.append(dated, batch_id)
-        touched = materialize(arrived.select(*_TAG_DAYS.keys).distinct())
-        known = journal.read(days).join(touched, _TAG_DAYS.keys, "left_semi")
-        switches.replace(daily_switches(known), touched)
+        arrival = journal.append(dated, batch_id)
+        touched = materialize(arrival.rows.select(*_TAG_DAYS.keys).distinct())
+        switches.replace(daily_switches(arrival.with_history(touched)), touched)
 
         tanks = select_tags(pumps, touched)
         found = lookup(pump_runs(select_tags(switches.read(), touched)), tanks, "tag")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ullage.sources import files
 from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import scratch_scope
+from ullage.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -51,14 +51,29 @@ def follow(
         query.stop()
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """A batch's rows as the journal stored them, and any earlier input of the same days."""
+
+    rows: DataFrame
+    earlier: DataFrame | None
+
+    def with_history(self, scope: DataFrame) -> DataFrame:
+        """The batch's rows, and the earlier ones that match a row of `scope`."""
+        if self.earlier is None:
+            return self.rows
+        matching = lookup(self.earlier, materialize(scope), scope.columns, "left_semi")
+        return self.rows.unionByName(matching)
+
+
 class Journal:
     """Past input, filed by `data_date` and batch. Appending a batch again replaces it."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         self._table = PartitionedTable(spark, path, f"{columns}, data_date date, batch_id bigint")
 
-    def append(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[str]]:
-        """Store a batch, and return it as stored, with the days that it touches."""
+    def append(self, rows: DataFrame, batch_id: int) -> Arrival:
+        """Store a batch."""
         table = self._table
         (
             rows.withColumn("batch_id", F.lit(batch_id))
@@ -67,12 +82,14 @@ class Journal:
             .partitionBy("data_date", "batch_id")
             .parquet(table.path)
         )
-        days = [
+        stored = table.read(
             day
             for day in table.partitions()
             if files.exists(table.spark, f"{table.folder(day)}/batch_id={batch_id}")
-        ]
-        return table.read(days).where(F.col("batch_id") == batch_id).drop("batch_id"), days
+        )
+        arrived = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return Arrival(arrived, earlier if batch_id > 0 else None)
 
     def read(self, days: Iterable) -> DataFrame:
         """Everything stored for some days."""

@@ -40,11 +40,10 @@ def stream_tank_events(
 
     def apply_batch(readings: DataFrame, batch_id: int) -> None:
         dated = finite_readings(readings).withColumn("data_date", utc_date("ts"))
-        arrived, days = journal.append(dated, batch_id)
-        touched, links = arrived.select(*_TANK_DAY).distinct(), pump_links(tables.config)
+        arrival = journal.append(dated, batch_id)
+        touched, links = arrival.rows.select(*_TANK_DAY).distinct(), pump_links(tables.config)
         stale = materialize(_with_linked(touched, links, "pump_tank", "tank"))
-        needed = materialize(_with_linked(stale, links, "tank", "pump_tank"))
-        known = lookup(journal.read(days), needed, _TANK_DAY, "left_semi")
+        known = arrival.with_history(_with_linked(stale, links, "tank", "pump_tank"))
         series = TANK_DAYS.measured_on(known)
         report = tank_events(known, tables.config, tables.factors, series, plant)
         events.replace(report.join(stale, _TANK_DAY, "left_semi"), stale)
