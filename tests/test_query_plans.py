@@ -16,6 +16,7 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def plan(spark, configure, plant_dir):
     configure("spark.sql.maxMetadataStringLength", 1000)
+    configure("spark.sql.debug.maxToStringFields", 1000)
     return lambda name, **arguments: plan_of(all_jobs()[name](spark, plant_dir, **arguments))
 
 
@@ -24,6 +25,13 @@ def test_gap_filling_shuffles_and_sorts_once(plan):
     assert (text.count("Exchange"), text.count("Sort ")) == (1, 1)
 
 
+def test_the_report_takes_two_window_passes_and_computes_nothing_twice(plan):
+    windows = [line for line in plan("continuous_events").splitlines() if "Window [" in line]
+    over_readings = [line for line in windows if "reading_id" in line and "pump_tank" not in line]
+    assert len(over_readings) == 2
+    assert sum(line.count("last(level_pct") for line in over_readings) == 1
+
+
 def test_a_tag_history_is_cleaned_in_the_shuffle_and_sort_of_its_window(plan):
     text = plan("time_weighted_hourly")
     assert (text.count("Exchange"), text.count("Sort ")) == (1, 1)

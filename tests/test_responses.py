@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from tests.building import column, payload, registry_line, sample, write_tables
+from tests.building import at, column, payload, registry_line, sample, write_tables
 from tests.comparing import assert_same_rows, files_under
-from ullage.plans import archive, nightly, responses
+from ullage.plans import archive, fetching, nightly, responses
 
 TIME = "2024-01-07T00:02:00Z"
 GOOD = payload({"TimeStamp": TIME, "Value": "61.25", "Quality": 3})
@@ -92,3 +92,30 @@ def test_a_merge_touches_only_its_days_and_can_be_repeated(spark, tmp_path):
     again = archive.merge_payloads_into_archive(spark, data, str(tmp_path))
     assert_same_rows(again.drop("outcome"), values)
     assert files_under(other_day) == untouched
+
+
+def test_a_shared_tag_is_fetched_once_and_only_until_it_has_landed(spark, tmp_path):
+    registry = [
+        {"tank": "a", "level_tag": "yard#1", "kilos_tag": "yard#1", "pump_tag": "landed"},
+        {"tank": "b", "level_tag": "yard#1", "pump_tag": "failed"},
+    ]
+    landed = [response(GOOD, "landed"), response(GOOD, "failed"), response("<html>", "failed")]
+    data = write_tables(tmp_path, sample_payloads=landed, tag_registry=registry)
+    plan = fetching.plan_historian_fetches(spark, data, date(2024, 1, 8))
+    assert set(plan.select("lookup_tag", "n_tanks", "last_status", "is_due").collect()) == {
+        ("yard*1", 2, "no_response", True),
+        ("landed", 1, "ok", False),
+        ("failed", 1, "malformed", True),
+    }
+    bounds = plan.select("start_time", "end_time").distinct().collect()
+    assert bounds == [("2024-01-07T00:00:00.000Z", "2024-01-07T23:59:59.000Z")]
+
+
+def test_reconciling_shows_from_when_the_archive_lacks_a_sample(spark, tmp_path):
+    held = {"00:00": "NaN", "00:02": "5.0", "00:04": "6", "00:06": "6"}
+    points = [{"TimeStamp": at(time).isoformat(), "Value": value} for time, value in held.items()]
+    landed, archived = [response(payload(*points))], [sample("t", "00:01", " 5")]
+    data = write_tables(tmp_path, sample_payloads=landed, tag_samples=archived)
+    compared = fetching.reconcile_held_responses(spark, data)
+    assert compared.select("n_points", "n_mismatches").collect() == [(4, 2)]
+    assert column(compared, "first_mismatch_at", "tag") == [at("00:04")]

@@ -16,7 +16,11 @@ _SKETCH_BITS = 14
 
 
 def approx_tag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each tag's normal band from all its good numbers, with mergeable summaries."""
+    """Estimate each tag's normal band from all its good numbers, with mergeable summaries.
+
+    Alarm limits are best set just outside `p01` and `p99`. Each estimate is a value that the tag
+    really showed, within a thousandth of the true rank. Count and extremes are exact.
+    """
     estimates = F.percentile_approx("number", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         good_numbers(Tables(spark, data_dir).samples)
@@ -31,7 +35,11 @@ def approx_tag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many tags, and distinct tag-seconds, have good samples per day and overall."""
+    """Estimate how many tags, and distinct tag-seconds, have good samples per day and overall.
+
+    The tag-seconds are the rows that a clean archive needs, so they size its storage. Daily
+    sketches are merged for the period 'all', which takes no second pass.
+    """
 
     def estimate(sketches: str) -> Column:
         # A union keeps exactly the smallest hashes, so the order of arrival leaves no trace.

@@ -34,7 +34,11 @@ def _calibrate_days(tables: Tables) -> DataFrame:
 
 
 def daily_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each tank's kilograms per level point, capacity and density, on days that have all."""
+    """Report each tank's kilograms per level point, capacity and density, on days that have all.
+
+    These figures turn a change of level into tonnes, so a wrong one skews every event of its tank.
+    They come from all gap-filled readings of a configured tank's day, whatever the pump did.
+    """
     days = _calibrate_days(Tables(spark, data_dir))
     return days.select(
         "tank",
@@ -46,7 +50,11 @@ def daily_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_drift(spark: SparkSession, data_dir: str, baseline_days: int = 7) -> DataFrame:
-    """Compare each day's kilograms per level point with the days before and the fixed factor."""
+    """Compare each day's kilograms per level point with the days before and the fixed factor.
+
+    A `baseline_ratio` away from 1 means that a gauge drifted or the material changed. A
+    `factor_ratio` that stays away from 1 means that the hand-kept factor is out of date.
+    """
     tables, mean = Tables(spark, data_dir), F.col("kg_per_pct_mean")
     by_day = Window.partitionBy("tank").orderBy(F.unix_date("data_date"))
     days_before = by_day.rangeBetween(-baseline_days, -1)
@@ -67,7 +75,11 @@ def calibration_drift(spark: SparkSession, data_dir: str, baseline_days: int = 7
 def raw_capacity_ratios(
     spark: SparkSession, data_dir: str, max_age_seconds: int = 120
 ) -> DataFrame:
-    """Pair each raw mass sample with the level measured just before it, without resampling."""
+    """Pair each raw mass sample with the level measured just before it, without resampling.
+
+    On the grid, a fresh mass can meet a level that has been held for hours, which distorts their
+    ratio. Here a level older than `max_age_seconds` gives no ratio at all.
+    """
     tables = Tables(spark, data_dir)
     tags = tank_tags(tables.registry, "level", "kilos")
     numbers = lookup(clean_numbers(select_tags(tables.samples, tags)), tags, "tag")

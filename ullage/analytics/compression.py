@@ -12,7 +12,11 @@ from ullage.sources.tables import Tables
 
 
 def compress_level_series(spark: SparkSession, data_dir: str, tolerance: float = 0.5) -> DataFrame:
-    """Thin each tank's level samples to the few that redraw them within a tolerance."""
+    """Thin each tank's level samples to the few that redraw them within a tolerance.
+
+    Straight lines between the kept samples pass every dropped one within `tolerance` level points.
+    Days are thinned apart, so each keeps its first and last sample.
+    """
     tables = Tables(spark, data_dir)
     tags = tank_tags(tables.registry, "level")
     levels = clean_numbers(select_tags(tables.samples, tags)).withColumn("day", utc_date("ts"))

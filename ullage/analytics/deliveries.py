@@ -1,4 +1,7 @@
-"""Deliveries, as the Unloading events of the report show them."""
+"""Deliveries, as the Unloading events of the report show them.
+
+Jobs with a `reports_dir` read published reports from there instead of working the events out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +28,10 @@ def deliveries(report: DataFrame) -> DataFrame:
 def largest_unloadings(
     spark: SparkSession, data_dir: str, places: int = 10, reports_dir: str | None = None
 ) -> DataFrame:
-    """Rank each day's largest deliveries across all tanks, with their share of the day's tonnes."""
+    """Rank each day's largest deliveries across all tanks, with their share of the day's tonnes.
+
+    Ties go to the first tank by name, and deliveries without a quantity are left out.
+    """
     events = deliveries(report_events(Tables(spark, data_dir), reports_dir))
     details = ["tank", "event_id", "quantity", "railcars", "minutes"]
     measured = materialize(events.select("data_date", *details).dropna(subset="quantity"))
@@ -41,7 +47,12 @@ def largest_unloadings(
 
 
 def delivery_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long each tank lasted before a delivery, and for how long it could have gone on."""
+    """Show how long each tank lasted before a delivery, and for how long it could have gone on.
+
+    `hours_since` and `points_used` run from the end of the tank's previous delivery. `cover_hours`
+    is how long the remaining level would have lasted at that pace: little cover is a near run-out,
+    and a lot is a delivery that came early.
+    """
     in_order = Window.partitionBy("tank").orderBy("event_id")
     intervals = deliveries(continuous_events(spark, data_dir)).withColumns(
         {
@@ -57,7 +68,11 @@ def delivery_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_unloadings(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
 ) -> DataFrame:
-    """Measure the load on unloading spots per hour: deliveries, their minutes and their peak."""
+    """Measure the load on unloading spots per hour: deliveries, their minutes and their peak.
+
+    `peak` is the most deliveries in progress at once, and so the number of spots and crews that the
+    hour needed; `peak_at` is when it was first reached. Hours without deliveries have no row.
+    """
     events = deliveries(report_events(Tables(spark, data_dir), reports_dir))
     pieces = split_by_period(events, "time_first", "time_last", HOUR)
     minutes = elapsed("piece_start", "piece_end", MINUTE).alias("minutes")
@@ -88,7 +103,11 @@ def peak_concurrent_unloadings(
 def shared_pump_overlaps(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
 ) -> DataFrame:
-    """Find deliveries that show in two tanks at once, one of which lists the other's pump."""
+    """Find deliveries that show in two tanks at once, one of which lists the other's pump.
+
+    The report counts such a pump run for both tanks, though the load may have gone to only one.
+    Comparing the two quantities tells which.
+    """
     tables = Tables(spark, data_dir)
     details = ["tank", "event_id", "time_first", "time_last", "quantity"]
     report = report_events(tables, reports_dir)
@@ -109,7 +128,11 @@ def shared_pump_overlaps(
 def unloading_rate_outliers(
     spark: SparkSession, data_dir: str, min_deliveries: int = 5, reports_dir: str | None = None
 ) -> DataFrame:
-    """Score each delivery's rate in median deviations from its tank's median; slow is negative."""
+    """Score each delivery's rate in median deviations from its tank's median; slow is negative.
+
+    A run of low scores points to a weak pump or a blocked line. Medians are used because the faulty
+    deliveries would pull a mean towards themselves.
+    """
     rate, median, tank = F.col("rate_approx"), F.col("median_rate"), Window.partitionBy("tank")
     return (
         deliveries(report_events(Tables(spark, data_dir), reports_dir))

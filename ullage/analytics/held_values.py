@@ -18,7 +18,11 @@ def _piece_seconds() -> Column:
 
 
 def time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each tag per hour by the time its values held, so that bursts do not bias it."""
+    """Average each tag per hour by the time its values held, so that bursts do not bias it.
+
+    A clean number holds until the tag's next one, even through hours without samples.
+    `covered_seconds` is below 3600 only in a tag's first and last hour.
+    """
     samples, series = clean_histories(Tables(spark, data_dir).samples)
     held, seconds = series.scan(only_numbers(samples), until=held_until()), _piece_seconds()
     return (
@@ -35,7 +39,11 @@ def time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pump_duty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each unload pump's starts and its seconds on, off and in other states, per day."""
+    """Count each unload pump's starts and its seconds on, off and in other states, per day.
+
+    Maintenance is due by starts and running time. Both are taken from the raw samples, since the
+    two-minute grid misses short runs. A start is a change from 0 to 1.
+    """
     tables, state = Tables(spark, data_dir), F.col("number")
     tags = tank_tags(tables.registry, "pump")
     samples, series = clean_histories(select_tags(tables.samples, tags))

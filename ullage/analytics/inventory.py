@@ -1,4 +1,7 @@
-"""What the tanks hold, and what passes through them."""
+"""What the tanks hold, and what passes through them.
+
+Jobs with a `reports_dir` read published reports from there instead of working the events out.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +44,11 @@ def daily_stock(readings: DataFrame) -> DataFrame:
 
 
 def material_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each day's closing stock per material, and count the tanks that gave no mass."""
+    """Total each day's closing stock per material, and count the tanks that gave no mass.
+
+    A tank counts with its last mass and last material code of that day; nothing is carried over
+    from other days. `n_unmeasured` warns that a total is too low.
+    """
     stock = daily_stock(Tables(spark, data_dir).readings).fillna({"material": UNKNOWN_MATERIAL})
     return stock.groupBy("data_date", "material").agg(
         F.count("*").alias("n_tanks"),
@@ -53,7 +60,11 @@ def material_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_mass_balance(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
 ) -> DataFrame:
-    """Compare each tank-day's change in measured mass with the movements that were reported."""
+    """Compare each tank-day's change in measured mass with the movements that were reported.
+
+    `imbalance` is the tonnes that the report does not explain. Apart from leaks, it comes from
+    events that were dropped and from a wrong factor or density.
+    """
     tables = Tables(spark, data_dir)
     stock = select_configured_tanks(daily_stock(tables.readings).drop("material"), tables.config)
     moved = report_events(tables, reports_dir).groupBy("tank", "data_date").agg(*_tonnes_moved())
@@ -68,7 +79,11 @@ def daily_mass_balance(
 def weekly_tank_throughput(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
 ) -> DataFrame:
-    """Sum each tank's deliveries, railcar loads and consumption per report week."""
+    """Sum each tank's deliveries, railcar loads and consumption per report week.
+
+    Weeks begin on Sunday and are cut at the new year. `n_unmeasured` counts the events that the
+    sums lack because they have no quantity.
+    """
     events = report_events(Tables(spark, data_dir), reports_dir)
     is_unloading = F.col("event_type") == UNLOADING
     tonnes_in, tonnes_out = _tonnes_moved()
@@ -98,7 +113,11 @@ def attach_material(events: DataFrame, readings: DataFrame) -> DataFrame:
 def material_throughput_rollup(
     spark: SparkSession, data_dir: str, reports_dir: str | None = None
 ) -> DataFrame:
-    """Total the tonnes received and drawn per material and day, per material, and overall."""
+    """Total the tonnes received and drawn per material and day, per material, and overall.
+
+    Tanks change material, so each event counts for what its tank held when it began. `grain` tells
+    the three levels apart: 'day', 'material' and 'total'.
+    """
     tables = Tables(spark, data_dir)
     needed = ["tank", "data_date", "time_first", "event_type", "quantity"]
     grain = (
@@ -120,7 +139,11 @@ def material_throughput_rollup(
 
 
 def material_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each tank's history of contents: which material it held, from when until when."""
+    """Build each tank's history of contents: which material it held, from when until when.
+
+    Each unbroken run of one code in the material tag is a period, valid until the next begins; the
+    present one has no end. `previous_material` shows the changeovers that call for cleaning.
+    """
     tables = Tables(spark, data_dir)
     tags = tank_tags(tables.registry, "gcas")
     samples, series = clean_histories(select_tags(tables.samples, tags))

@@ -1,10 +1,10 @@
 """Finding sensors that cannot be trusted."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.functions.times import HOUR, MINUTE, elapsed, utc_date, whole_second
-from ullage.functions.values import finite, is_bad_text
+from ullage.functions.times import HOUR, MINUTE, elapsed, utc_date
+from ullage.functions.values import exceeds, finite, is_bad_text
 from ullage.operators import events
 from ullage.operators.gaps import local_median
 from ullage.operators.intervals import value_runs
@@ -16,35 +16,28 @@ from ullage.operators.series import Term, derived, following, previous, running_
 from ullage.signals import BAD_QUALITY, DISCHARGE, GOOD_QUALITY, NUMERIC_COLUMNS
 from ullage.sources.tables import Tables
 
-# Differences are compared with their thresholds at this many decimals, to ignore float noise.
-_DECIMALS = 6
-
 
 def tag_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each tag's day: bad, late, repeated and unreadable samples, and the longest silence."""
-    is_good = F.col("quality") == GOOD_QUALITY
-    counts = {
-        "n_samples": F.count("*"),
-        "n_good": F.count_if(is_good),
-        "n_bad": F.count_if(F.col("quality") == BAD_QUALITY),
-        "n_bad_text": F.count_if(is_good & is_bad_text("raw_value")),
-        "n_repeats": F.count("*") - 1,
-        "n_late": F.count_if(elapsed("ts", "received_at", HOUR) > 1),
-    }
-    # Counting per second first leaves at most 86,400 rows for any tag's day.
-    seconds = (
-        Tables(spark, data_dir)
-        .samples.groupBy("tag", whole_second("ts").alias("ts"))
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .withColumn("data_date", utc_date("ts"))
+    """Score each tag's day: bad, late, repeated and unreadable samples, and the longest silence.
+
+    A sample is late if it arrived over an hour after it was measured, and a repeat if its second
+    already had one. Silence is the time between good samples of the same day.
+    """
+    is_good, second = F.col("quality") == GOOD_QUALITY, F.unix_seconds("ts")
+    samples = Tables(spark, data_dir).samples.withColumn("data_date", utc_date("ts"))
+    # However often a tag reports, its day has at most 86,400 seconds to collect.
+    days = samples.groupBy("tag", "data_date").agg(
+        F.count("*").alias("n_samples"),
+        F.count_if(is_good).alias("n_good"),
+        F.count_if(F.col("quality") == BAD_QUALITY).alias("n_bad"),
+        F.count_if(is_good & is_bad_text("raw_value")).alias("n_bad_text"),
+        (F.count("*") - F.array_size(F.collect_set(second))).alias("n_repeats"),
+        F.count_if(elapsed("ts", "received_at", HOUR) > 1).alias("n_late"),
+        F.sort_array(F.collect_set(F.when(is_good, second))).alias("heard"),
     )
-    tag_day = Window.partitionBy("tag", "data_date").orderBy("ts")
-    heard = F.when(F.col("n_good") > 0, F.unix_seconds("ts"))
-    last_heard = F.max(heard).over(tag_day.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.coalesce(heard - last_heard, F.when(F.col("n_good") > 1, 0))
-    totals = [F.sum(name).alias(name) for name in counts]
-    days = seconds.withColumn("gap", gap).groupBy("tag", "data_date")
-    return days.agg(*totals, F.max("gap").alias("longest_gap_seconds"))
+    gaps = F.transform("heard", lambda heard, place: heard - F.get("heard", place - 1))
+    longest = F.when(F.col("n_good") > 1, F.coalesce(F.array_max(gaps), F.lit(0)))
+    return days.withColumn("longest_gap_seconds", longest).drop("heard")
 
 
 def _gap_around(column: str) -> Term:
@@ -85,7 +78,11 @@ def reading_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensors(
     spark: SparkSession, data_dir: str, min_samples: int = 10, min_hours: float = 6
 ) -> DataFrame:
-    """Find level, temperature and mass sensors that repeat one value for hours."""
+    """Find level, temperature and mass sensors that repeat one value for hours.
+
+    A frozen sensor still reports good quality, so nothing else catches it. Each row is one run of
+    equal numbers that has at least `min_samples` and lasts at least `min_hours`.
+    """
     tables = Tables(spark, data_dir)
     tags = tank_tags(tables.registry, "level", "temperature", "kilos")
     samples, series = clean_histories(select_tags(tables.samples, tags))
@@ -98,17 +95,25 @@ def stuck_sensors(
 def level_spikes(
     spark: SparkSession, data_dir: str, neighbours: int = 3, min_jump: float = 10
 ) -> DataFrame:
-    """Find levels far from the median of the readings around them, which distort an event."""
+    """Find levels far from the median of the readings around them, which distort an event.
+
+    An event's quantity goes by its highest and lowest level, so one spike inflates it, or gets it
+    dropped. Readings too near the ends of a history to have all their neighbours are not judged.
+    """
     readings, level = Tables(spark, data_dir).readings, F.col("level_pct")
     levels = readings.select("reading_id", "tank", "ts", level).where(finite(level).isNotNull())
     series = events.TANK_HISTORIES.measured_on(readings)
     rows = local_median(series.arrange(levels), series, "level_pct", neighbours)
-    jump = F.round(F.abs(level - F.col("local_median")), _DECIMALS)
-    return rows.where(jump > min_jump).select(*levels.columns, "local_median")
+    jump = F.abs(level - F.col("local_median"))
+    return rows.where(exceeds(jump, min_jump)).select(*levels.columns, "local_median")
 
 
 def unexplained_fills(spark: SparkSession, data_dir: str, min_rise: float = 5) -> DataFrame:
-    """Find reported drainings in which the level rose: an unlisted pump, or a faulty gauge."""
+    """Find reported drainings in which the level rose: an unlisted pump, or a faulty gauge.
+
+    The report takes a range of levels without its direction, so it books such a rise as
+    consumption. `max_rise` is the largest climb from an earlier low, in level points.
+    """
     tables, level = Tables(spark, data_dir), F.col("level_pct")
     readings, series = events.daily_series(tables.readings)
     labelled = events.label_readings(combine_pumps(readings, tables.config, series), series)
@@ -121,5 +126,5 @@ def unexplained_fills(spark: SparkSession, data_dir: str, min_rise: float = 5) -
         F.max(level - F.col("lowest")).alias("max_rise"),
         (F.max_by(level, place) - F.min_by(level, place)).alias("net_change"),
     )
-    rising = events.reported_phases(phases).where(F.round("max_rise", _DECIMALS) > min_rise)
+    rising = events.reported_phases(phases).where(exceeds("max_rise", min_rise))
     return rising.select("tank", "event_id", "max_rise", "net_change")

@@ -44,6 +44,13 @@ def is_valid_level(level: Column | str) -> Column:
     return as_column(level).between(EMPTY_LEVEL, FULL_LEVEL)
 
 
+def exceeds(value: Column | str, threshold: float) -> Column:
+    """Whether a value is above a threshold even at six decimals, which ignores float noise."""
+    value = as_column(value)
+    # Rounding goes through decimal text, so it is left for the few values that pass without it.
+    return (value > threshold) & (F.round(value, 6) > threshold)
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that rounds down, exact for large numbers where `/` is not."""
     divisor = F.lit(divisor)

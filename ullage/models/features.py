@@ -14,6 +14,8 @@ from ullage.signals import READING_INTERVAL_MS
 SLOT = timedelta(milliseconds=READING_INTERVAL_MS)
 SLOT_DAYS = Series(["tank", "data_date"], ["ts"])
 HOURS = range(24)
+# Slopes that differ by less, in level points per hour, are equal but for floating-point error.
+SLOPE_NOISE = 5e-7
 
 
 def slot_readings(readings: DataFrame) -> DataFrame:

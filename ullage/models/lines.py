@@ -40,7 +40,11 @@ def _readings_by_material(tables: Tables) -> DataFrame:
 
 
 def fit_mass_level_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each tank's mass per level point and its heel, per material, beside today's factor."""
+    """Learn each tank's mass per level point and its heel, per material, beside today's factor.
+
+    The heel is the mass left at level 0, which a plain ratio of mass to level spreads over all
+    points. A fit with a small `rmse_kg` can replace the hand-kept factor.
+    """
     tables = Tables(spark, data_dir)
     gauged = is_valid_level("level_pct") & (F.col("level_pct") > 0)
     readings = _readings_by_material(tables).where(gauged)
@@ -50,7 +54,10 @@ def fit_mass_level_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_density_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how each material's density changes with temperature, across all its tanks."""
+    """Learn how each material's density changes with temperature, across all its tanks.
+
+    With this line, a temperature can stand in for a density sensor that a tank lacks or has lost.
+    """
     readings = _readings_by_material(Tables(spark, data_dir))
     n_tanks = F.count_distinct("tank").alias("n_tanks")
     return fit_lines(readings, ["material"], "temperature", "density", n_tanks).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ullage import defaults
 from ullage.functions.times import HOUR, elapsed, floor_time, midnight
-from ullage.models.features import SLOT, SLOT_DAYS, daily_slots
+from ullage.models.features import SLOPE_NOISE, SLOT, SLOT_DAYS, daily_slots
 from ullage.operators.keyed import join_large
 from ullage.operators.series import Term, derived, following, previous
 from ullage.signals import FULL_LEVEL
@@ -21,25 +21,31 @@ from ullage.sources.tables import Tables
 # Slopes, in level points per hour, are graded by how many of these edges they exceed.
 SLOPE_EDGES = (-1.5, 1.5, 4, 100)
 _UNKNOWN_GRADE = -1
-_PATTERN = ["level_grades", "mass_grades"]
+_GRADED_SLOPES = {
+    f"{signal}_grade_{side}": f"{signal}_slopes.{side}"
+    for signal in ("level", "mass")
+    for side in ("into", "out_of")
+}
+_PATTERN = list(_GRADED_SLOPES)
 
 
-def _slope_grades(column: str) -> Term:
-    """The graded slopes into and out of a slot. In a gap, both are the slope across it."""
+def _slopes(column: str) -> Term:
+    """The slopes into and out of a slot. In a gap, both are the slope across it."""
     value, ts = F.col(column), F.col("ts")
 
-    def grade(slope: Column) -> Column:
-        exceeded = sum((F.round(slope, 6) > edge).cast("int") for edge in SLOPE_EDGES)
-        return F.coalesce(exceeded, F.lit(_UNKNOWN_GRADE))
-
-    def grades(t0: Column, before: Column, t1: Column, after: Column) -> Column:
+    def slopes(t0: Column, before: Column, t1: Column, after: Column) -> Column:
         across = (after - before) / elapsed(t0, t1, HOUR)
         into = F.coalesce((value - before) / elapsed(t0, ts, HOUR), across)
         out_of = F.coalesce((after - value) / elapsed(ts, t1, HOUR), across)
-        return F.struct(grade(into).alias("into"), grade(out_of).alias("out_of"))
+        return F.struct(into.alias("into"), out_of.alias("out_of"))
 
     known = F.when(value.isNotNull(), ts)
-    return derived(grades, previous(known), previous(value), following(known), following(value))
+    return derived(slopes, previous(known), previous(value), following(known), following(value))
+
+
+def _grade(slope: Column) -> Column:
+    exceeded = sum((slope > edge + SLOPE_NOISE).cast("int") for edge in SLOPE_EDGES)
+    return F.coalesce(exceeded, F.lit(_UNKNOWN_GRADE))
 
 
 def slope_patterns(readings: DataFrame) -> DataFrame:
@@ -48,11 +54,10 @@ def slope_patterns(readings: DataFrame) -> DataFrame:
     top_level = F.coalesce(F.max("level_pct").over(day), F.lit(FULL_LEVEL))
     # Mass is put on the scale of level points, so that tanks of any size share one model.
     mass = F.try_divide("kilos", F.max("kilos").over(day)) * top_level
-    return SLOT_DAYS.scan(
-        daily_slots(readings).withColumn("mass", mass),
-        level_grades=_slope_grades("level_pct"),
-        mass_grades=_slope_grades("mass"),
-    )
+    slots = daily_slots(readings).sortWithinPartitions(*SLOT_DAYS.keys, *SLOT_DAYS.order)
+    slopes = {"level_slopes": _slopes("level_pct"), "mass_slopes": _slopes("mass")}
+    grades = {name: _grade(F.col(slope)) for name, slope in _GRADED_SLOPES.items()}
+    return SLOT_DAYS.scan(slots.withColumn("mass", mass), **slopes).withColumns(grades)
 
 
 def train_pump_model(readings: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def train_pump_model(readings: DataFrame) -> DataFrame:
 
 def predict_pump(readings: DataFrame, model: DataFrame) -> DataFrame:
     """Score every reading. An unseen pattern goes by the share of its slopes that clearly rise."""
-    grades = [F.col(signal)[side] for signal in _PATTERN for side in ("into", "out_of")]
+    grades = [F.col(name) for name in _PATTERN]
     rising = sum((grade == len(SLOPE_EDGES) - 1).cast("int") for grade in grades) / len(grades)
     # Four slopes with six grades each make at most 1,296 patterns to broadcast.
     scored = slope_patterns(readings).join(F.broadcast(model), _PATTERN, "left")
@@ -85,6 +90,10 @@ def predict_pump(readings: DataFrame, model: DataFrame) -> DataFrame:
 def infer_pump_state(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.PREDICTION_DATE
 ) -> DataFrame:
-    """Learn from the days before the cutoff, and estimate the pump state of all later readings."""
+    """Learn from the days before the cutoff, and estimate the pump state of all later readings.
+
+    A tank whose pump signal is lost gives no events. `p_running` stands in for that signal, from
+    the way level and mass move around each reading; no later pump value goes into it.
+    """
     readings, is_history = Tables(spark, data_dir).readings, F.col("ts") < midnight(cutoff)
     return predict_pump(readings.where(~is_history), train_pump_model(readings.where(is_history)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.times import HOUR, MINUTE, elapsed
-from ullage.models.features import slot_readings
+from ullage.models.features import SLOPE_NOISE, slot_readings
 from ullage.operators.gaps import local_median
 from ullage.operators.intervals import value_runs
 from ullage.operators.series import Series
@@ -30,7 +30,7 @@ def level_trends(readings: DataFrame, idle_points_per_hour: float) -> DataFrame:
     near = [F.col("near")[place] for place in range(1, 2 * _SLOPE_REACH + 1)]
     start, end, successor = F.coalesce(*near), F.coalesce(*reversed(near)), near[_SLOPE_REACH]
     slope = (end["level"] - start["level"]) / elapsed(start["ts"], end["ts"], HOUR)
-    moves = F.round(F.abs(slope), 6) > idle_points_per_hour
+    moves = F.abs(slope) > idle_points_per_hour + SLOPE_NOISE
     steps = points.where(successor.isNotNull()).withColumns(
         {
             "direction": F.when(moves, F.signum(slope)).otherwise(0),

@@ -55,7 +55,11 @@ def forecast_hourly_draw(
     day: date = defaults.PREDICTION_DATE,
     smoothing_hours: float = 2.5,
 ) -> DataFrame:
-    """Forecast each tank's draw per hour of a day from the days before, beside the actual draw."""
+    """Forecast each tank's draw per hour of a day from the days before, beside the actual draw.
+
+    The draw is the fall in level points within the hour, and the forecast helps to time deliveries.
+    Nothing from the day itself goes into `predicted_draw`.
+    """
     return forecast_draws(hourly_draws(Tables(spark, data_dir).readings), day, smoothing_hours)
 
 
@@ -95,7 +99,11 @@ def _distance(one: str, other: str) -> Column:
 
 
 def cluster_usage_profiles(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> DataFrame:
-    """Group tank-days by the hours in which they draw, with k-means on their 24 shares."""
+    """Group tank-days by the hours in which they draw, with k-means on their 24 shares.
+
+    Shares make large and small tanks comparable, so the clusters show patterns of use: continuous,
+    by shift or in batches. A large `distance` from its cluster's mean marks an unusual day.
+    """
     profiles = materialize(usage_profiles(hourly_draws(Tables(spark, data_dir).readings)))
     if profiles.isEmpty():
         clustered = profiles.withColumn("cluster_no", F.lit(0))

@@ -229,23 +229,21 @@ class Series:
     def scan(self, rows: DataFrame, **terms: Term) -> DataFrame:
         """Add or replace one column per term, in one pass. Terms see the columns as they were."""
         functions = [function for term in terms.values() for function in term.functions]
+        named = {f"_result_{place}": function for place, function in enumerate(functions)}
+        # Results get columns first: Spark would compute one again for each use in a formula.
         window = self.block_window
-        if self.is_long is None:
-            results = (function.in_block(window) for function in functions)
-            return rows.withColumns({name: term.evaluate(results) for name, term in terms.items()})
-
-        local = {f"_local_{n}": function.in_block(window) for n, function in enumerate(functions)}
-        carried = {f"_carried_{n}": function for n, function in enumerate(functions)}
-        results = (
-            function.combine(F.col(in_block), F.col(from_others))
-            for function, in_block, from_others in zip(functions, local, carried)
-        )
-        return (
-            rows.withColumns(local)
-            .join(self._carries(rows, carried), [*self.keys, _BLOCK], "left")
-            .withColumns({name: term.evaluate(results) for name, term in terms.items()})
-            .drop(*local, *carried)
-        )
+        scanned = rows.withColumns({name: each.in_block(window) for name, each in named.items()})
+        if self.is_long is not None:
+            carried = {f"{name}_carried": function for name, function in named.items()}
+            combined = {
+                name: function.combine(F.col(name), F.col(from_others))
+                for (name, function), from_others in zip(named.items(), carried)
+            }
+            scanned = scanned.join(self._carries(rows, carried), [*self.keys, _BLOCK], "left")
+            scanned = scanned.withColumns(combined).drop(*carried)
+        results = map(F.col, named)
+        columns = {name: term.evaluate(results) for name, term in terms.items()}
+        return scanned.withColumns(columns).drop(*named)
 
     def surroundings(self, rows: DataFrame, name: str, column: str, reach: int) -> DataFrame:
         """Add an array of a never-null column over the row and `reach` rows on either side.

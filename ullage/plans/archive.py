@@ -114,7 +114,11 @@ def label_samples_by_tank(
 
 
 def align_signals_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up each tank's six clean series on their own seconds, without filling anything."""
+    """Line up each tank's six clean series on their own seconds, without filling anything.
+
+    A tank has a row for each second in which any of its tags has a good sample. This shows what the
+    sensors really sent, where the two-minute readings show only what was held.
+    """
     tables = Tables(spark, data_dir)
     samples = lookup(clean_samples(tables.samples), tank_tags(tables.registry), "tag")
     aligned = signals_side_by_side(samples, ["ts", "tank"])

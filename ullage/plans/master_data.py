@@ -69,7 +69,12 @@ def _findings(mentions: Mapping[str, DataFrame], rules: Mapping[str, Column]) ->
 
 
 def audit_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tanks and tags that the nightly run would lose because the sheets do not agree."""
+    """Find tanks and tags that the nightly run would lose because the sheets do not agree.
+
+    Each row is a `finding` and the tank, pump or tag `name` that it concerns: lines that repeat,
+    tanks in one sheet but not the other, empty cells, unknown pumps, unused factors, and tags that
+    are shared, have no samples or belong to no tank.
+    """
     tables = Tables(spark, data_dir)
     registry, config = tables.registry, tables.config
     cells = master_data.registry_cells(registry)
@@ -123,7 +128,11 @@ def extra_pump_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pump_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the tanks that shared pumps connect, which must be rerun or shut down together."""
+    """Group the tanks that shared pumps connect, which must be rerun or shut down together.
+
+    Links count in both directions and through chains of any length. Every configured tank and every
+    listed pump gets a row, with its group's size and smallest name.
+    """
     config = Tables(spark, data_dir).config
     links = master_data.pump_links(config).where(F.trim("pump_tank") != "")
     tanks = config.select("tank", F.lit(True)).where(F.col("tank").isNotNull())

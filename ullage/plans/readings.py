@@ -11,28 +11,46 @@ _READING = ("reading_id", "tank", "ts")
 
 
 def fill_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the sensor gaps in each tank's day: measures by interpolation, the pump by holding."""
+    """Fill the sensor gaps in each tank's day: measures by interpolation, the pump by holding.
+
+    Without this, a dropout would shrink an event's range of levels or break a pump run in two. A
+    gap is bridged in equal steps per row, whatever the times. Nothing is invented before a day's
+    first value, and its last value holds to the end.
+    """
     stored = Tables(spark, data_dir).readings
     readings, series = daily_series(stored)
     return fill_gaps(series.arrange(readings), series).select(*stored.columns)
 
 
 def level_rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reading the previous level, the level's rate of change and the previous rate."""
+    """Give each reading the previous level, the level's rate of change and the previous rate.
+
+    `roc` is 100 times the change from one row to the next, within a tank's day. It is taken from
+    measured levels only and then interpolated, so it shows what the gauge did around a gap.
+    """
     readings, series = daily_series(Tables(spark, data_dir).readings)
     rows = level_changes(series.arrange(readings), series)
     return rows.select(*_READING, "prev_level", "roc", "prev_roc")
 
 
 def combine_extra_pumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reading of a configured tank a pump state that covers its extra pumps too."""
+    """Give each reading of a configured tank a pump state that covers its extra pumps too.
+
+    A tank with several unloading spots fills whenever any of their pumps runs. Going by its own
+    pump alone would report those deliveries as drainings.
+    """
     tables = Tables(spark, data_dir)
     readings, series = daily_series(tables.readings)
     return combine_pumps(readings, tables.config, series).select(*_READING, "pump")
 
 
 def assign_pump_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every reading with the cycle and phase of its tank's own pump, day by day."""
+    """Label every reading with the cycle and phase of its tank's own pump, day by day.
+
+    `is_start` marks the day's first reading and each pump start, and `event_id` is the time of the
+    latest one. A pump stop only changes `event_type`, so a delivery and the draining that follows
+    it share their id.
+    """
     readings, series = daily_series(Tables(spark, data_dir).readings)
     rows = label_phases(series.scan(own_pumps(readings, series), event_id=cycle_start()))
     return rows.select(*_READING, "pump", "is_start", "event_id", "event_type")

@@ -51,7 +51,11 @@ def tank_event_report(
 
 
 def continuous_events(spark: SparkSession, data_dir: str, plant: Plant = Plant()) -> DataFrame:
-    """Report events over each tank's whole history, so that none is split at midnight."""
+    """Report events over each tank's whole history, so that none is split at midnight.
+
+    The columns and filters are those of the daily report, but gaps are filled and capacity is
+    averaged across days. Use it where a night delivery has to count as one.
+    """
     tables = Tables(spark, data_dir)
     readings = finite_readings(tables.readings)
     series = TANK_HISTORIES.measured_on(readings)
@@ -59,7 +63,11 @@ def continuous_events(spark: SparkSession, data_dir: str, plant: Plant = Plant()
 
 
 def phase_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every pump phase, with a `verdict` on why the report keeps or drops it."""
+    """Describe every pump phase, with a `verdict` on why the report keeps or drops it.
+
+    This is the place to look when an event is missing from the report. The verdict is 'too_short',
+    'bad_level' or 'reported', and masses are still in kilograms.
+    """
     tables = Tables(spark, data_dir)
     readings, series = daily_series(tables.readings)
     pumped = combine_pumps(readings, tables.config, series)

@@ -122,7 +122,12 @@ def extract_payload_readings(
 
 
 def align_signals_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zip each tank's fetched series row by row, and flag the rows whose times disagree."""
+    """Zip each tank's fetched series row by row, and flag the rows whose times disagree.
+
+    Zipping is how spreadsheets of historian data are usually put together, and it goes wrong
+    without notice when one series is shifted, short or reversed. `misaligned` shows where. The
+    reports match samples by time instead.
+    """
     tables = Tables(spark, data_dir)
     usable = latest_held_responses(tables.payloads).where(F.col("status") == "ok")
     return zip_signals(lookup(usable, tank_tags(tables.registry), "tag"), ["tank", "data_date"])

@@ -75,7 +75,11 @@ def _tanks_lacking_columns(wide: DataFrame, absent: list[tuple[str, str]]) -> Da
 def wide_to_readings(
     spark: SparkSession, data_dir: str, depot: Depot = STANDARD_DEPOT
 ) -> DataFrame:
-    """Import wide frames as numeric readings, marking those that held bad text."""
+    """Import wide frames as numeric readings, marking those that held bad text.
+
+    Each timed row of a frame gives one reading per tank, even an empty one, because gaps are filled
+    by row position. Text that is no number becomes null and sets `bad_text`.
+    """
     wide = Tables(spark, data_dir).wide_readings
     if absent := absent_columns(wide, depot.tanks, depot.column_names):
         raise ValueError(f"The frames lack the columns {[name for _, name in absent]}")
@@ -145,7 +149,11 @@ def csv_frame_report(
 
 
 def readings_to_wide(spark: SparkSession, data_dir: str, slots: Sequence[str] = SLOTS) -> DataFrame:
-    """Export readings as wide sheets, dealing the configured tanks in order into their slots."""
+    """Export readings as wide sheets, dealing the configured tanks in order into their slots.
+
+    One frame for the whole fleet would grow by seven columns per tank. Sheets keep a fixed width
+    and grow in number instead. A sheet has a row for every time at which one of its tanks was read.
+    """
     tables = Tables(spark, data_dir)
     place = F.col("tank_position") - 1
     seats = number_tanks(tables.config).select(

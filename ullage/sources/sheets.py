@@ -1,10 +1,13 @@
-"""The two hand-kept CSV sheets: the tag registry and the tank config."""
+"""The hand-kept CSV sheets: the tag registry, the tank config and the fixed factors."""
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ullage.functions.values import is_bad_text, to_number
+from ullage.operators.master_data import tank_lines
 from ullage.sources.csv_files import CSV_OPTIONS, read_declared
 
 # Our column names and the headers that the sheets give them.
@@ -21,6 +24,28 @@ CONFIG_HEADERS = {
     "tank": "Tank",
     "extra_pumps": "Extra Pumps",
 }
+FACTOR_HEADERS = {
+    "tank": "Tank",
+    "factor": "Factor",
+}
+
+# Kilograms per level point of the default plant's underground tanks.
+UNDERGROUND_FACTORS = {
+    "12": 122506,
+    "30C": 25815,
+    "30E": 21822,
+    "30W": 21585,
+    "40E": 35015,
+    "40W": 34858,
+    "2230E": 25374,
+    "2230W": 25965,
+    "2232E": 29767,
+    "2232W": 26286,
+    "2633E": 32914,
+    "2633W": 32914,
+    "8944": 156692,
+    "8945": 217054,
+}
 
 
 def write_sheet(lines: DataFrame, path: str, headers: Mapping[str, str]) -> None:
@@ -34,3 +59,17 @@ def read_sheet(spark: SparkSession, path: str, headers: Mapping[str, str]) -> Da
     lines = read_declared(spark, path, required=headers.values())
     cells = [F.col(header).alias(column) for column, header in headers.items()]
     return lines.select("line_no", *cells)
+
+
+def read_factor_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Each tank's factor, from its first line. A typo fails the job, or it would change tonnes."""
+    text = F.col("factor")
+    typo = F.raise_error(F.format_string("Tank %s has the unreadable factor '%s'", "tank", text))
+    factor = F.when(is_bad_text(text), typo).otherwise(to_number(text)).alias("factor")
+    return tank_lines(read_sheet(spark, path, FACTOR_HEADERS)).select("tank", factor).dropna()
+
+
+def underground_factors(spark: SparkSession) -> DataFrame:
+    """The default plant's factors as a table."""
+    factors = pa.array(UNDERGROUND_FACTORS.values(), pa.float64())
+    return spark.createDataFrame(pa.table({"tank": list(UNDERGROUND_FACTORS), "factor": factors}))

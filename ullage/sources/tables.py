@@ -1,5 +1,6 @@
 """The input tables and their declared schemas."""
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ullage.sources import files, sheets
 
+logger = logging.getLogger(__name__)
+
 SCHEMAS = {
     "tag_samples": """
         sample_id bigint, tag string, ts timestamp, raw_value string, quality int,
@@ -32,7 +35,7 @@ SCHEMAS = {
 class Tables:
     """A data folder, which holds each table as a Parquet file or folder named `<table>.parquet`.
 
-    The registry and the config may instead lie there as the CSV sheets that people edit.
+    Registry, config and factors may instead lie there as the CSV sheets that people edit.
     """
 
     spark: SparkSession
@@ -51,8 +54,11 @@ class Tables:
         folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(self.data_dir))
         return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
+    def _has(self, file_name: str) -> bool:
+        return files.exists(self.spark, f"{self.data_dir}/{file_name}")
+
     def _sheet(self, name: str, headers: dict[str, str]) -> DataFrame:
-        if files.exists(self.spark, f"{self.data_dir}/{name}.parquet"):
+        if self._has(f"{name}.parquet"):
             return self.read(name)
         return sheets.read_sheet(self.spark, f"{self.data_dir}/{name}.csv", headers)
 
@@ -94,4 +100,9 @@ class Tables:
     @property
     def factors(self) -> DataFrame:
         """Fixed kilograms per level point, for the tanks that have one."""
-        return self.read("quantity_factors")
+        if self._has("quantity_factors.parquet"):
+            return self.read("quantity_factors")
+        if self._has("quantity_factors.csv"):
+            return sheets.read_factor_sheet(self.spark, f"{self.data_dir}/quantity_factors.csv")
+        logger.warning("%s has no quantity_factors; using the default plant's", self.data_dir)
+        return sheets.underground_factors(self.spark)
