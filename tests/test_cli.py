@@ -32,6 +32,12 @@ def test_dates_and_output_folders_are_never_assumed(given):
         arguments(f"daily_report_job --data-dir in {given}")
 
 
+def test_an_optional_date_may_be_left_out():
+    line = "payload_report_job --data-dir in --output-dir out"
+    assert "since" not in arguments(line)
+    assert arguments(f"{line} --since 2025-03-01")["since"] == date(2025, 3, 1)
+
+
 def test_a_job_runs_and_writes_its_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ullage.cli.build_session", lambda name: spark)
     data = write_tables(tmp_path / "data", tag_samples=[sample("t", "00:01", "10")])

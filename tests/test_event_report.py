@@ -58,6 +58,13 @@ def test_a_draining_and_a_filling(spark, tmp_path):
     assert filling.discharge_pump_pct is None
 
 
+def test_a_plant_can_set_the_shortest_event_and_the_railcar_load(spark, tmp_path):
+    data = all_configured(tmp_path, readings("a", PUMPS, LEVELS))
+    report = continuous_events(spark, data, Plant(min_event_minutes=15, railcar_kg=48_000))
+    assert column(report, "minutes", "time_first") == [30, 30, 20]
+    assert column(report, "railcars", "time_first") == pytest.approx([0, 0.5, 0])
+
+
 def test_the_rate_of_change_is_interpolated_rather_than_recomputed(spark, tmp_path):
     rates = level_rate_of_change(spark, all_configured(tmp_path, readings("a", PUMPS, LEVELS)))
     assert column(rates, "roc") == [-200, -200, -100, 0, 100, 1000, 1000, 1000, -100, -100, -100]

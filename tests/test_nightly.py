@@ -11,10 +11,10 @@ from ullage.analytics.deliveries import largest_unloadings
 from ullage.analytics.inventory import weekly_tank_throughput
 from ullage.plans import nightly
 from ullage.plans.report import export_report_csv
-from ullage.sources import files
 from ullage.sources.openings import OpeningSamples
 from ullage.sources.report_files import DASHBOARD_HEADERS
 from ullage.sources.tables import Tables
+from ullage.storage import files
 
 JAN_7, JAN_8, JAN_9 = (date(2024, 1, day) for day in (7, 8, 9))
 

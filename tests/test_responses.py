@@ -119,3 +119,11 @@ def test_reconciling_shows_from_when_the_archive_lacks_a_sample(spark, tmp_path)
     compared = fetching.reconcile_held_responses(spark, data)
     assert compared.select("n_points", "n_mismatches").collect() == [(4, 2)]
     assert column(compared, "first_mismatch_at", "tag") == [at("00:04")]
+
+
+def test_days_before_a_given_one_are_not_reported_again(spark, tmp_path):
+    landed = [response(GOOD), {**response(GOOD), "data_date": date(2024, 1, 6)}]
+    data = write_tables(tmp_path / "data", sample_payloads=landed)
+    nightly.payload_report_job(spark, data, str(tmp_path), since=date(2024, 1, 7))
+    published = [folder.name for folder in (tmp_path / "reports").glob("run_date=*")]
+    assert published == ["run_date=2024-01-08"]

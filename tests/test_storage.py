@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.comparing import files_under
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize, scratch_scope
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import materialize, scratch_scope
 
 SCHEMA = "key string, value int, data_date date"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)

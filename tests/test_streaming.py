@@ -10,7 +10,7 @@ from tests.building import at, column, land, registry_line, sample, write_tables
 from tests.comparing import assert_matches_sql, files_under
 from ullage.catalog import all_jobs
 from ullage.functions.times import MINUTE
-from ullage.sources.partitioned import PartitionedTable
+from ullage.storage.partitioned import PartitionedTable
 from ullage.streaming.alarms import stream_level_faults, stream_silent_gauges
 from ullage.streaming.grid_readings import stream_grid_readings
 from ullage.streaming.runner import Schedule

@@ -13,8 +13,8 @@ from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_configured_tanks, select_tags, tank_tags
 from ullage.operators.quality import clean_numbers
 from ullage.operators.series import Series, previous
-from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize
 
 # A capacity is an outlier beyond this many standard deviations plus this many kilograms.
 OUTLIER_DEVIATIONS = 3
@@ -55,7 +55,8 @@ def calibration_drift(spark: SparkSession, data_dir: str, baseline_days: int = 7
     A `baseline_ratio` away from 1 means that a gauge drifted or the material changed. A
     `factor_ratio` that stays away from 1 means that the hand-kept factor is out of date.
     """
-    tables, mean = Tables(spark, data_dir), F.col("kg_per_pct_mean")
+    tables = Tables(spark, data_dir)
+    mean = F.col("kg_per_pct_mean")
     by_day = Window.partitionBy("tank").orderBy(F.unix_date("data_date"))
     days_before = by_day.rangeBetween(-baseline_days, -1)
     days = _calibrate_days(tables).select(
@@ -84,13 +85,15 @@ def raw_capacity_ratios(
     tags = tank_tags(tables.registry, "level", "kilos")
     numbers = lookup(clean_numbers(select_tags(tables.samples, tags)), tags, "tag")
     # Days are matched apart; a level that is still fresh after midnight goes to that day as well.
-    is_mass, max_age = F.col("signal") == "kilos", timedelta(seconds=max_age_seconds)
+    is_mass = F.col("signal") == "kilos"
+    max_age = timedelta(seconds=max_age_seconds)
     expiry = F.timestamp_micros(F.unix_micros("ts") + F.when(is_mass, 0).otherwise(micros(max_age)))
     days = F.sequence(period_number("ts", DAY), period_number(expiry, DAY))
     rows = numbers.select(
         "tank", "ts", "number", is_mass.alias("is_mass"), F.explode(days).alias("day")
     )
-    series, is_level = Series(["tank", "day"], ["ts", "is_mass"]), ~F.col("is_mass")
+    series = Series(["tank", "day"], ["ts", "is_mass"])
+    is_level = ~F.col("is_mass")
     matched = series.scan(
         series.arrange(rows),
         level_ts=previous(F.when(is_level, F.col("ts"))),
@@ -110,7 +113,8 @@ def _is_outlier(capacity: str) -> Column:
 def _clip_in_windows(capacities: DataFrame, max_passes: int) -> DataFrame:
     """For ordinary tanks: all passes share one shuffle and one sort."""
     rows = capacities.withColumn("removed_in", F.lit(None).cast("int"))
-    tank, kept = Window.partitionBy("tank"), F.when(F.col("removed_in").isNull(), F.col("capacity"))
+    tank = Window.partitionBy("tank")
+    kept = F.when(F.col("removed_in").isNull(), F.col("capacity"))
     spread = {"robust_mean": F.avg(kept).over(tank), "deviation": F.stddev_pop(kept).over(tank)}
     is_outlier = _is_outlier("capacity")
     for number in range(1, max_passes + 1):

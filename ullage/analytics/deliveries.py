@@ -12,8 +12,8 @@ from ullage.operators.keyed import lookup
 from ullage.operators.master_data import pump_links
 from ullage.plans.report import continuous_events, report_events
 from ullage.signals import UNLOADING
-from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize
 
 # Smaller differences in level, and in rate, are floating-point noise.
 _LEVEL_NOISE = 1e-6
@@ -60,7 +60,8 @@ def delivery_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
             "points_used": F.lag("level_max").over(in_order) - F.col("level_min"),
         }
     )
-    hours, used = F.col("hours_since"), F.col("points_used")
+    hours = F.col("hours_since")
+    used = F.col("points_used")
     cover = F.when(used > _LEVEL_NOISE, F.col("level_min") * hours / used).alias("cover_hours")
     return intervals.select("tank", "event_id", "quantity", hours, used, cover)
 
@@ -133,7 +134,9 @@ def unloading_rate_outliers(
     A run of low scores points to a weak pump or a blocked line. Medians are used because the faulty
     deliveries would pull a mean towards themselves.
     """
-    rate, median, tank = F.col("rate_approx"), F.col("median_rate"), Window.partitionBy("tank")
+    rate = F.col("rate_approx")
+    median = F.col("median_rate")
+    tank = Window.partitionBy("tank")
     return (
         deliveries(report_events(Tables(spark, data_dir), reports_dir))
         .select("tank", "event_id", rate)

@@ -24,7 +24,8 @@ def time_weighted_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     `covered_seconds` is below 3600 only in a tag's first and last hour.
     """
     samples, series = clean_histories(Tables(spark, data_dir).samples)
-    held, seconds = series.scan(only_numbers(samples), until=held_until()), _piece_seconds()
+    held = series.scan(only_numbers(samples), until=held_until())
+    seconds = _piece_seconds()
     return (
         split_by_period(held, "ts", "until", HOUR)
         .where(seconds > 0)
@@ -44,7 +45,8 @@ def pump_duty_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Maintenance is due by starts and running time. Both are taken from the raw samples, since the
     two-minute grid misses short runs. A start is a change from 0 to 1.
     """
-    tables, state = Tables(spark, data_dir), F.col("number")
+    tables = Tables(spark, data_dir)
+    state = F.col("number")
     tags = tank_tags(tables.registry, "pump")
     samples, series = clean_histories(select_tags(tables.samples, tags))
     held = series.scan(only_numbers(samples), until=held_until(), before=previous(state))

@@ -35,7 +35,8 @@ def daily_stock(readings: DataFrame) -> DataFrame:
     def order_if_known(value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(*READING_ORDER))
 
-    tonnes, material = finite("kilos") / KG_PER_TONNE, F.col("gcas")
+    tonnes = finite("kilos") / KG_PER_TONNE
+    material = F.col("gcas")
     return readings.groupBy("tank", utc_date("ts").alias("data_date")).agg(
         F.min_by(tonnes, order_if_known(tonnes)).alias("opening_tonnes"),
         F.max_by(tonnes, order_if_known(tonnes)).alias("closing_tonnes"),

@@ -23,7 +23,8 @@ def tag_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     A sample is late if it arrived over an hour after it was measured, and a repeat if its second
     already had one. Silence is the time between good samples of the same day.
     """
-    is_good, second = F.col("quality") == GOOD_QUALITY, F.unix_seconds("ts")
+    is_good = F.col("quality") == GOOD_QUALITY
+    second = F.unix_seconds("ts")
     samples = Tables(spark, data_dir).samples.withColumn("data_date", utc_date("ts"))
     # However often a tag reports, its day has at most 86,400 seconds to collect.
     days = samples.groupBy("tag", "data_date").agg(
@@ -60,7 +61,8 @@ def reading_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def coverage(signal: str) -> Column:
         gap = F.col(signal)
-        since, until = gap["since"], gap["until"]
+        since = gap["since"]
+        until = gap["until"]
         return F.struct(
             F.lit(signal).alias("signal"),
             F.count_if(gap.isNull()).alias("n_measured"),
@@ -100,7 +102,8 @@ def level_spikes(
     An event's quantity goes by its highest and lowest level, so one spike inflates it, or gets it
     dropped. Readings too near the ends of a history to have all their neighbours are not judged.
     """
-    readings, level = Tables(spark, data_dir).readings, F.col("level_pct")
+    readings = Tables(spark, data_dir).readings
+    level = F.col("level_pct")
     levels = readings.select("reading_id", "tank", "ts", level).where(finite(level).isNotNull())
     series = events.TANK_HISTORIES.measured_on(readings)
     rows = local_median(series.arrange(levels), series, "level_pct", neighbours)
@@ -114,7 +117,8 @@ def unexplained_fills(spark: SparkSession, data_dir: str, min_rise: float = 5) -
     The report takes a range of levels without its direction, so it books such a rise as
     consumption. `max_rise` is the largest climb from an earlier low, in level points.
     """
-    tables, level = Tables(spark, data_dir), F.col("level_pct")
+    tables = Tables(spark, data_dir)
+    level = F.col("level_pct")
     readings, series = events.daily_series(tables.readings)
     labelled = events.label_readings(combine_pumps(readings, tables.config, series), series)
     draining = labelled.where(F.col("event_type") == DISCHARGE)

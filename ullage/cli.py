@@ -27,7 +27,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, r
     has_plain_default = isinstance(parameter.default, int | float | str)
     parser.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        required=required or kind in (date, datetime),
+        required=required or parameter.annotation in (date, datetime),
         default=argparse.SUPPRESS,
         help=f"default: {parameter.default}" if has_plain_default else None,
         **reading,
@@ -55,7 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def job_arguments(options: argparse.Namespace) -> dict:
     """The keyword arguments for the chosen job."""
-    given, arguments = vars(options), {}
+    given = vars(options)
+    arguments = {}
     for parameter in _parameters(options.job):
         if dataclasses.is_dataclass(parameter.annotation):
             names = given.keys() & {field.name for field in _parameters(parameter.annotation)}

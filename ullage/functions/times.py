@@ -86,6 +86,7 @@ def sunday_week(day: Column | str) -> Column:
 def duration_label(seconds: Column | str) -> Column:
     """A duration as the dashboard expects it: '1 hours 30 minutes', or ' 30 minutes'."""
     seconds = as_column(seconds)
-    hours, minutes = F.floor(seconds / 3600), F.floor(seconds / 60) % 60
+    hours = F.floor(seconds / 3600)
+    minutes = F.floor(seconds / 60) % 60
     hours_part = F.when(hours > 0, F.concat(hours.cast("string"), F.lit(" hours"))).otherwise("")
     return F.concat(hours_part, F.lit(" "), minutes.cast("string"), F.lit(" minutes"))

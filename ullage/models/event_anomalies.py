@@ -9,8 +9,8 @@ from ullage.operators import events
 from ullage.operators.pumps import combine_pumps
 from ullage.operators.series import Series, position
 from ullage.signals import UNLOADING
-from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize
 
 _EVENT = ["tank", "event_id", "event_type"]
 # The interquartile range of a normal distribution, in standard deviations.
@@ -46,7 +46,8 @@ def event_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
         _net_change("kilos").alias("mass_change"),
         (-F.min("roc") / 100).alias("largest_fall"),
     )
-    fills, change = F.col("event_type") == UNLOADING, F.col("level_change")
+    fills = F.col("event_type") == UNLOADING
+    change = F.col("level_change")
     mass_as_points = F.try_divide(100 * F.col("mass_change"), "tank_capacity")
     symptoms = {
         "fast_draw": F.when(~fills, F.try_divide(-change, "hours")),
@@ -62,7 +63,8 @@ def event_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
 
 def _usual(symptoms: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The median and robust spread of each key's values, from a summary of bounded size."""
-    quartiles, n = F.percentile_approx(F.log1p("value"), [0.25, 0.5, 0.75]), F.count("value")
+    quartiles = F.percentile_approx(F.log1p("value"), [0.25, 0.5, 0.75])
+    n = F.count("value")
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
     usual = F.struct(quartiles[1].alias("median"), spread.alias("spread"), n.alias("n"))
     return symptoms.groupBy(*keys).agg(usual.alias(name))
@@ -76,7 +78,8 @@ def score_event_anomalies(spark: SparkSession, data_dir: str, min_history: int =
     """
     tables = Tables(spark, data_dir)
     symptoms = materialize(event_symptoms(tables.readings, tables.config))
-    kind, has_history = ["event_type", "symptom"], F.col("own.n") >= min_history
+    kind = ["event_type", "symptom"]
+    has_history = F.col("own.n") >= min_history
     usual = F.when(has_history, F.col("own")).otherwise(F.col("fleet"))
     finding = F.struct(
         ((F.log1p("value") - usual["median"]) / usual["spread"]).alias("score"),

@@ -15,8 +15,8 @@ from ullage.models.features import SLOPE_NOISE, SLOT, SLOT_DAYS, daily_slots
 from ullage.operators.keyed import join_large
 from ullage.operators.series import Term, derived, following, previous
 from ullage.signals import FULL_LEVEL
-from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize
 
 # Slopes, in level points per hour, are graded by how many of these edges they exceed.
 SLOPE_EDGES = (-1.5, 1.5, 4, 100)
@@ -31,7 +31,8 @@ _PATTERN = list(_GRADED_SLOPES)
 
 def _slopes(column: str) -> Term:
     """The slopes into and out of a slot. In a gap, both are the slope across it."""
-    value, ts = F.col(column), F.col("ts")
+    value = F.col(column)
+    ts = F.col("ts")
 
     def slopes(t0: Column, before: Column, t1: Column, after: Column) -> Column:
         across = (after - before) / elapsed(t0, t1, HOUR)
@@ -67,7 +68,8 @@ def train_pump_model(readings: DataFrame) -> DataFrame:
     all_on, all_off = (total or 1 for total in counts.agg(*totals).first())
     # One imaginary reading keeps rare patterns from looking certain.
     doubt = 1 / (all_on + all_off)
-    if_on, if_off = F.col("n_on") / all_on + doubt, F.col("n_off") / all_off + doubt
+    if_on = F.col("n_on") / all_on + doubt
+    if_off = F.col("n_off") / all_off + doubt
     labelled = counts.where(F.col("n_on") + F.col("n_off") > 0)
     return labelled.select(*_PATTERN, (if_on / (if_on + if_off)).alias("p_running"))
 
@@ -95,5 +97,6 @@ def infer_pump_state(
     A tank whose pump signal is lost gives no events. `p_running` stands in for that signal, from
     the way level and mass move around each reading; no later pump value goes into it.
     """
-    readings, is_history = Tables(spark, data_dir).readings, F.col("ts") < midnight(cutoff)
+    readings = Tables(spark, data_dir).readings
+    is_history = F.col("ts") < midnight(cutoff)
     return predict_pump(readings.where(~is_history), train_pump_model(readings.where(is_history)))

@@ -19,8 +19,8 @@ from ullage.operators.keyed import lookup
 from ullage.operators.master_data import pump_links
 from ullage.operators.pumps import combine_pumps
 from ullage.operators.series import derived, previous
-from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize
 
 # A delivery lifts the level at least this fast, for at least this many slots.
 MIN_POINTS_PER_HOUR = 3
@@ -48,7 +48,8 @@ def pump_episodes(readings: DataFrame) -> DataFrame:
 
 def unexplained_rises(pumped: DataFrame) -> DataFrame:
     """Each steady rise during which the tank's own and listed pumps were mostly off."""
-    level, ts = F.col("level_pct"), F.col("ts")
+    level = F.col("level_pct")
+    ts = F.col("ts")
 
     def rises(before: Column, since: Column) -> Column:
         return (level - before) / elapsed(since, ts, HOUR) > MIN_POINTS_PER_HOUR
@@ -61,7 +62,8 @@ def unexplained_rises(pumped: DataFrame) -> DataFrame:
 
 def _possible_runs(rises: DataFrame) -> DataFrame:
     """The pump episodes that could cause each `rise`, which may trail by a slot at either end."""
-    first, last = F.col("episode.first"), F.col("episode.last")
+    first = F.col("episode.first")
+    last = F.col("episode.last")
     causes = [
         F.struct((first - late_start).alias("first"), (last - late_end).alias("last"))
         for late_start in (0, 1)

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.functions.times import HOUR, MINUTE, elapsed
-from ullage.models.features import SLOPE_NOISE, slot_readings
+from ullage.functions.times import HOUR, MINUTE, elapsed, period_number
+from ullage.models.features import SLOPE_NOISE, SLOT, slot_readings
 from ullage.operators.gaps import local_median
 from ullage.operators.intervals import value_runs
 from ullage.operators.series import Series
@@ -15,12 +15,15 @@ from ullage.sources.tables import Tables
 # Nothing is claimed about a stretch without levels that is longer than this.
 MAX_GAP = timedelta(minutes=30)
 # Slots on either side: for the median that removes spikes, the slope, and the vote on the trend.
-_DESPIKE_REACH, _SLOPE_REACH, _VOTE_REACH = 2, 2, 2
+_DESPIKE_REACH = 2
+_SLOPE_REACH = 2
+_VOTE_REACH = 2
 
 
 def level_trends(readings: DataFrame, idle_points_per_hour: float) -> DataFrame:
     """Segments that tile each tank's history, each with one `trend` and its change in level."""
-    series = Series(["tank"], ["ts"]).measured_on(readings)
+    n_slots = period_number(F.max("ts"), SLOT) - period_number(F.min("ts"), SLOT) + 1
+    series = Series(["tank"], ["ts"]).measured_on(readings, at_most=n_slots)
     levels = slot_readings(readings).select("tank", "ts", "level_pct").dropna()
     despiked = local_median(series.arrange(levels), series, "level_pct", _DESPIKE_REACH)
     point = F.struct("ts", F.coalesce("local_median", "level_pct").alias("level"))
@@ -28,7 +31,9 @@ def level_trends(readings: DataFrame, idle_points_per_hour: float) -> DataFrame:
 
     # Each row stands for the step to the next, whose slope is taken over a slightly wider span.
     near = [F.col("near")[place] for place in range(1, 2 * _SLOPE_REACH + 1)]
-    start, end, successor = F.coalesce(*near), F.coalesce(*reversed(near)), near[_SLOPE_REACH]
+    start = F.coalesce(*near)
+    end = F.coalesce(*reversed(near))
+    successor = near[_SLOPE_REACH]
     slope = (end["level"] - start["level"]) / elapsed(start["ts"], end["ts"], HOUR)
     moves = F.abs(slope) > idle_points_per_hour + SLOPE_NOISE
     steps = points.where(successor.isNotNull()).withColumns(

@@ -14,8 +14,8 @@ from ullage.functions.values import is_valid_level
 from ullage.models.features import HOURS, hourly_draws
 from ullage.operators.events import READING_ORDER
 from ullage.operators.resampling import Grid
-from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize
 
 # A tank's overall mean draw weighs as much in a forecast as this many draws of the very hour.
 _MEAN_WEIGHT = 1.0

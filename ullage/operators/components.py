@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ullage.operators.keyed import lookup
-from ullage.sources.scratch import materialize
+from ullage.storage.scratch import materialize
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:

@@ -57,10 +57,12 @@ REPORT_COLUMNS = {
 
 @dataclass(frozen=True)
 class Plant:
-    """The site name and plant code that are stamped on every event."""
+    """A plant's report settings: the name and code stamped on every event, and its measures."""
 
     site: str = "Lima"
     plant_code: int = 1702
+    min_event_minutes: float = MIN_EVENT_MINUTES
+    railcar_kg: float = RAILCAR_KG
 
 
 def daily_series(readings: DataFrame) -> tuple[DataFrame, Series]:
@@ -82,7 +84,8 @@ def label_readings(pumped: DataFrame, series: Series, with_roc: bool = False) ->
     """
     filled = {column: interpolated(column) for column in MEASURES}
     if with_roc:
-        pumped, filled["roc"] = series.scan(pumped, roc=level_roc()), interpolated("roc")
+        pumped = series.scan(pumped, roc=level_roc())
+        filled["roc"] = interpolated("roc")
     return capacity_ratios(label_phases(series.scan(pumped, event_id=cycle_start(), **filled)))
 
 
@@ -144,7 +147,9 @@ def reported_phases(phases: DataFrame, min_minutes: float = MIN_EVENT_MINUTES) -
     return phases.where(verdict(min_minutes) == "reported")
 
 
-def event_quantities(phases: DataFrame, factors: DataFrame) -> DataFrame:
+def event_quantities(
+    phases: DataFrame, factors: DataFrame, railcar_kg: float = RAILCAR_KG
+) -> DataFrame:
     """Add what each phase moved and how fast, in tonnes, and deliveries as railcar loads.
 
     These are the dashboard's established figures, which is why density is multiplied into a mass
@@ -161,7 +166,7 @@ def event_quantities(phases: DataFrame, factors: DataFrame) -> DataFrame:
         "rate_per_minute": F.try_divide(measured, "minutes"),
     }
     tonnes = {name: value / KG_PER_TONNE for name, value in kilograms.items()}
-    loads = F.when(F.col("event_type") == UNLOADING, moved / RAILCAR_KG)
+    loads = F.when(F.col("event_type") == UNLOADING, moved / railcar_kg)
     return phases.join(factors, "tank", "left").withColumns(
         {**tonnes, "railcars": F.coalesce(loads, F.lit(0.0))}
     )
@@ -195,7 +200,8 @@ def tank_events(
     `combine_pumps`.
     """
     labelled = label_readings(combine_pumps(readings, config, series, shared_times), series)
-    events = event_quantities(reported_phases(phase_stats(labelled, series)), factors)
+    phases = reported_phases(phase_stats(labelled, series), plant.min_event_minutes)
+    events = event_quantities(phases, factors, plant.railcar_kg)
     return project_report(events, plant, [key for key in series.keys if key != "tank"])
 
 

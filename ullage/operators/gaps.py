@@ -33,7 +33,8 @@ def interpolated(column: str, along: str = "row_no") -> Term:
 
     Nulls before the first value stay, and nulls after the last one take that value.
     """
-    x, y = F.col(along), F.col(column)
+    x = F.col(along)
+    y = F.col(column)
     x_if_known = F.when(y.isNotNull(), x)
     return derived(
         lambda *ends: F.coalesce(y, on_line(x, *ends)),

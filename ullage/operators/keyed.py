@@ -40,7 +40,8 @@ def _join_splitting_hot_keys(left: DataFrame, right: DataFrame, on: Keys, how: s
     Neither side may bring a partitioning of its own, and no later step may rely on the join's.
     Joining on a hash of the keys as well, and dropping it afterwards, rules out both.
     """
-    keys, types = [on] if isinstance(on, str) else on, dict(left.dtypes)
+    keys = [on] if isinstance(on, str) else on
+    types = dict(left.dtypes)
     hashed = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
     left, right = (side.withColumn("_key_hash", hashed) for side in (left, right))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
@@ -72,7 +73,9 @@ def expand_range(
     Ranges are unfolded in chunks, so none has to fit in one array. With `spread`, the chunks are
     shuffled first, for a few rows that unfold into very many.
     """
-    first, last, chunk = as_column(first), as_column(last), F.col("_chunk")
+    first = as_column(first)
+    last = as_column(last)
+    chunk = F.col("_chunk")
     starts = F.when(first <= last, F.sequence(first, last, F.lit(_RANGE_CHUNK)))
     chunks = rows.withColumn("_chunk", F.explode(starts))
     if spread:

@@ -125,7 +125,8 @@ def combine_pumps(
 
     # Extra states ride along as rows of their own, each sorted just ahead of its reading.
     # A join would shuffle all the readings once more.
-    is_reading, interleaved = F.col("has_extra").isNotNull(), series.then_by("has_extra")
+    is_reading = F.col("has_extra").isNotNull()
+    interleaved = series.then_by("has_extra")
     context = {
         "held": previous(F.col("pump")),
         "starts_known": opening(F.when(is_reading, F.col("pump").isNotNull())),

@@ -92,7 +92,8 @@ def cast_measures(readings: DataFrame) -> DataFrame:
     """
     if "discharge" not in readings.columns:
         readings = readings.withColumn("discharge", F.lit(None).cast("string"))
-    parsed, bad = {}, {}
+    parsed = {}
+    bad = {}
     for signal, column in NUMERIC_COLUMNS.items():
         text = BAD_TEXT_COLUMNS[signal]
         parsed |= {column: to_number(column), text: F.col(column)}

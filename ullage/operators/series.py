@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ullage.functions.values import floor_div
 from ullage.operators.keyed import lookup
-from ullage.sources.scratch import materialize
+from ullage.storage.scratch import materialize
 
 # Series with more rows than this setting are split. Unless it is set, the limit is an even share
 # of all rows per shuffle partition, but at least a number that any task handles in moments.
@@ -30,7 +30,8 @@ _ALWAYS_SHORT_ROWS = 200_000
 _MAX_LONG_SERIES = 20_000
 _MIN_BLOCK_ROWS = 4000
 
-_BLOCK, _ROW = "_block", "_block_row"
+_BLOCK = "_block"
+_ROW = "_block_row"
 _UNSPLIT = -1
 
 
@@ -173,15 +174,15 @@ class Series:
     is_long: Column | None = None
     block_rows: int = _MIN_BLOCK_ROWS
 
-    def measured_on(self, rows: DataFrame, at_most: int | None = None) -> "Series":
+    def measured_on(self, rows: DataFrame, at_most: Column | int | None = None) -> "Series":
         """Find the series that are too long for one task, in a job that reads only the keys.
 
         `rows` may be an earlier, cheaper table, if its series are no shorter than those to come.
-        `at_most` is a known bound on their length.
+        `at_most` is a known bound on their length: a number, or an aggregate over `rows`.
         """
         conf = rows.sparkSession.conf
         fixed_limit = int(conf.get(MAX_ROWS_SETTING, "0"))
-        if at_most is not None and at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
+        if isinstance(at_most, int) and at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
             return self
         length = F.least(F.count("*"), F.lit(at_most))
         lengths = rows.groupBy(*self.keys).agg(length.alias("length"))
@@ -218,7 +219,8 @@ class Series:
         if self.is_long is None:
             # Without this, a window would reuse a coarser partitioning left by an earlier join.
             return rows.repartition(*self.keys) if self.keys else rows
-        long, columns = thin_long(rows.where(self.is_long)), [*self.keys, *self.order]
+        long = thin_long(rows.where(self.is_long))
+        columns = [*self.keys, *self.order]
         ranges = long.repartitionByRange(*columns).sortWithinPartitions(*columns)
         # Range bounds come from a sample, so the numbering is written down to keep it fixed.
         numbered = materialize(ranges.withColumn(_ROW, F.monotonically_increasing_id()))
@@ -258,7 +260,8 @@ class Series:
         # Blocks may be shorter than the reach, so values are handed on one row per pass.
         at = {step: f"_at_{step + reach}" if step else column for step in offsets}
         for step in range(1, reach + 1):
-            before, after = previous(F.col(at[1 - step])), following(F.col(at[step - 1]))
+            before = previous(F.col(at[1 - step]))
+            after = following(F.col(at[step - 1]))
             rows = self.scan(rows, **{at[-step]: before, at[step]: after})
         return rows.withColumn(name, F.array(*at.values())).drop(*set(at.values()) - {column})
 
@@ -267,13 +270,15 @@ class Series:
         if self.is_long is None:
             whole = Window.partitionBy(*self.keys)
             return rows.withColumns({name: each.over(whole) for name, each in aggregates.items()})
-        rows, named = materialize(rows), [each.alias(name) for name, each in aggregates.items()]
+        rows = materialize(rows)
+        named = [each.alias(name) for name, each in aggregates.items()]
         return lookup(rows, rows.groupBy(*self.keys).agg(*named), list(self.keys))
 
     def _carries(self, rows: DataFrame, functions: dict[str, _WindowFunction]) -> DataFrame:
         """One row per block of a long series: what each function needs from the other blocks."""
         blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        summaries, carries = [], {}
+        summaries = []
+        carries = {}
         for name, function in functions.items():
             summaries.append(function.block_summary(F.col(_ROW)).alias(name))
             carries[name] = function.from_other_blocks(F.col(name), blocks)

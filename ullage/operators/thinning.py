@@ -23,7 +23,8 @@ def _next_corner(x: np.ndarray, y: np.ndarray, start: int, tolerance: float) ->
     lookahead = _FIRST_LOOKAHEAD
     while True:
         ahead = slice(start + 1, start + 1 + lookahead)
-        run, rise = x[ahead] - x[start], y[ahead] - y[start]
+        run = x[ahead] - x[start]
+        rise = y[ahead] - y[start]
         lowest = np.maximum.accumulate((rise - tolerance) / run)
         highest = np.minimum.accumulate((rise + tolerance) / run)
         if lowest[-1] > highest[-1] or ahead.stop >= len(x):
@@ -48,12 +49,17 @@ def thin_series(points: DataFrame, keys: Sequence[str], value: str, tolerance: f
     therefore handed to numpy whole, and `keys` must bound it, for example to one day of seconds.
     """
 
-    def thin(series: pa.Table) -> pa.Table:
-        series = series.sort_by("ts")
-        x, y = series["ts"].to_numpy(), series[value].to_numpy()
-        return series.take(corner_positions(x, y, tolerance))
+    @F.arrow_udf("array<int>")
+    def find_corners(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        pairs = ((x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(xs, ys))
+        return pa.array([corner_positions(x, y, tolerance) for x, y in pairs], pa.list_(pa.int32()))
 
-    # Times travel as integers: Spark refuses its own Arrow timestamps back unless the zone is UTC.
-    numeric = points.withColumn("ts", F.unix_micros("ts"))
-    corners = numeric.groupBy(*keys).applyInArrow(thin, numeric.schema)
-    return corners.withColumn("ts", F.timestamp_micros("ts"))
+    # As arrays, thousands of series cross to Python in one batch; as groups, each would go alone.
+    point = F.struct(F.unix_micros("ts").alias("x"), F.col(value).alias("y"))
+    series = points.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    corners = F.transform("places", lambda place: F.get("points", place))
+    return (
+        series.withColumn("places", find_corners("points.x", "points.y"))
+        .select(*keys, F.inline(corners))
+        .select(*keys, F.timestamp_micros("x").alias("ts"), F.col("y").alias(value))
+    )

@@ -1,5 +1,7 @@
 """Keeping the clean sample table, and viewing the archive by tank."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from ullage.operators.master_data import tank_tags
 from ullage.operators.quality import clean_samples, filter_good_quality, mask_bad_quality
 from ullage.plans.responses import parse_distinct
 from ullage.signals import SIGNAL_COLUMNS
-from ullage.sources import files, payloads
-from ullage.sources.partitioned import PartitionedTable, distinct_values
-from ullage.sources.scratch import materialize, output_folder, store
+from ullage.sources import payloads
 from ullage.sources.tables import Tables
+from ullage.storage import files
+from ullage.storage.partitioned import PartitionedTable, distinct_values
+from ullage.storage.scratch import materialize, output_folder, store
 
 _CLEAN_SCHEMA = """
     tag string, ts timestamp, sample_id bigint, raw_value string, number double, data_date date"""
@@ -73,19 +76,21 @@ def clean_raw_samples(
 
 
 def merge_payloads_into_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Upsert fetched raw samples into `clean_samples`, and show what became of each stored row.
 
     The table is first built from the archive if it is not there yet. Only days that change are
     rewritten. Failed responses contribute nothing and go to `quarantined_responses`.
+    With `since`, responses about earlier days are not read again.
     """
-    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output_dir)
     table = CleanSampleTable(spark, f"{output}/clean_samples")
     if not table.is_built:
         table.build(tables.samples)
 
-    raw = tables.payloads.where(payloads.in_mode(*payloads.RAW_MODES))
+    raw = tables.payloads_since(since).where(payloads.in_mode(*payloads.RAW_MODES))
     responses = materialize(parse_distinct(raw))
     store(payloads.failed_responses(responses), f"{output}/quarantined_responses")
     usable = responses.where(~payloads.has_failed())
@@ -106,7 +111,8 @@ def label_samples_by_tank(
     Samples of tags that no tank names are written to `unlabelled_samples`.
     """
     tables = Tables(spark, data_dir)
-    samples, tags = tables.samples, tank_tags(tables.registry)
+    samples = tables.samples
+    tags = tank_tags(tables.registry)
     unlabelled = lookup(samples, tags.select("tag").distinct(), "tag", "left_anti")
     store(unlabelled, f"{output_folder(spark, output_dir)}/unlabelled_samples")
     labelled = lookup(mask_bad_quality(samples), tags, "tag")

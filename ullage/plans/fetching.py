@@ -14,8 +14,8 @@ from ullage.operators.resampling import resample_at
 from ullage.plans.responses import latest_held_responses
 from ullage.signals import READING_INTERVAL_MS
 from ullage.sources import payloads
-from ullage.sources.scratch import materialize
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize
 
 
 def _request_time(moment: datetime) -> Column:
@@ -31,7 +31,8 @@ def plan_historian_fetches(
     in the form the historian takes. A request `is_due` until a usable response has landed, and
     `n_tanks` is the number of tanks that lose their day without it.
     """
-    tables, day = Tables(spark, data_dir), run_date - DAY
+    tables = Tables(spark, data_dir)
+    day = run_date - DAY
     n_tanks = F.count_distinct("tank").alias("n_tanks")
     needed = tank_tags(tables.registry).groupBy("tag").agg(n_tanks)
     landed = latest_held_responses(tables.payloads.where(F.col("data_date") == day))
@@ -66,7 +67,8 @@ def reconcile_held_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = points.groupBy("tag").agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
     both = resample_at(points, tables.samples, spans, SECOND, tie="place")
 
-    fetched, archived = F.col("fetched"), F.col("raw_value")
+    fetched = F.col("fetched")
+    archived = F.col("raw_value")
     agrees = (
         fetched.eqNullSafe(archived)
         | (is_missing(fetched) & is_missing(archived))

@@ -13,8 +13,8 @@ from ullage.operators.keyed import join_large, lookup
 from ullage.operators.pumps import shared_pump_value
 from ullage.operators.quality import finite_readings
 from ullage.sources import sheets
-from ullage.sources.scratch import output_folder, store
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import output_folder, store
 
 
 def _load_sheet(lines: DataFrame, headers: Mapping[str, str], output: str, name: str) -> DataFrame:
@@ -32,7 +32,8 @@ def load_tag_registry(
 
     Writes `registry_sheet` as CSV, and void lines with a reason to `registry_ignored_lines`.
     """
-    lines, output = Tables(spark, data_dir).registry, output_folder(spark, output_dir)
+    lines = Tables(spark, data_dir).registry
+    output = output_folder(spark, output_dir)
     registry = _load_sheet(lines, sheets.REGISTRY_HEADERS, output, "registry")
     return master_data.registry_cells(registry).select(
         "tank", "signal", "line_no", "tag", master_data.lookup_name("tag").alias("lookup_tag")
@@ -46,7 +47,8 @@ def load_tank_config(
 
     Writes `config_sheet` as CSV, and void lines with a reason to `config_ignored_lines`.
     """
-    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output_dir)
     config = _load_sheet(tables.config, sheets.CONFIG_HEADERS, output, "config")
     tanks = master_data.number_tanks(config).join(tables.factors, "tank", "left")
     extra_pumps = master_data.split_extra_pumps().alias("extra_pumps")
@@ -76,9 +78,11 @@ def audit_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     are shared, have no samples or belong to no tank.
     """
     tables = Tables(spark, data_dir)
-    registry, config = tables.registry, tables.config
+    registry = tables.registry
+    config = tables.config
     cells = master_data.registry_cells(registry)
-    in_registry, in_config = F.col("registry"), F.col("config")
+    in_registry = F.col("registry")
+    in_config = F.col("config")
     about_tanks = _findings(
         {
             "registry": registry.select("tank"),
@@ -114,7 +118,8 @@ def extra_pump_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     An entry that never matches is misspelt or on another grid; one that never runs can go.
     """
     tables = Tables(spark, data_dir)
-    links, is_running = master_data.pump_links(tables.config), F.col("pump") == 1
+    links = master_data.pump_links(tables.config)
+    is_running = F.col("pump") == 1
     per_time = finite_readings(tables.readings).groupBy("tank", "ts")
     values = per_time.agg(shared_pump_value()).withColumnRenamed("tank", "pump_tank")
     wanted = lookup(per_time.count(), links, "tank")

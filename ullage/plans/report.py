@@ -9,10 +9,10 @@ from ullage.operators.events import TANK_HISTORIES, Plant, daily_series, tank_ev
 from ullage.operators.master_data import tank_lines
 from ullage.operators.pumps import combine_pumps
 from ullage.operators.quality import finite_readings
-from ullage.sources.partitioned import distinct_values
 from ullage.sources.report_files import ReportFiles, write_report_csv
-from ullage.sources.scratch import output_folder, store
 from ullage.sources.tables import Tables
+from ullage.storage.partitioned import distinct_values
+from ullage.storage.scratch import output_folder, store
 
 
 def daily_events(tables: Tables, plant: Plant = Plant()) -> DataFrame:
@@ -43,7 +43,8 @@ def tank_event_report(
     Writes the events to `event_report` as CSV, and the configured tanks for which there is
     nothing to go by to `tanks_without_readings`.
     """
-    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output_dir)
     with_readings = tables.readings.select("tank").distinct()
     without = tank_lines(tables.config).join(with_readings, "tank", "left_anti")
     store(without.select("tank", "line_no"), f"{output}/tanks_without_readings")

@@ -12,9 +12,9 @@ from ullage.operators.master_data import tank_tags
 from ullage.operators.quality import mask_bad_quality
 from ullage.signals import GOOD_QUALITY, SIGNAL_COLUMNS
 from ullage.sources import payloads
-from ullage.sources.partitioned import PartitionedTable, distinct_values
-from ullage.sources.scratch import materialize, output_folder, store
 from ullage.sources.tables import Tables
+from ullage.storage.partitioned import PartitionedTable, distinct_values
+from ullage.storage.scratch import materialize, output_folder, store
 
 _FAILED_TAGS = "tank string, signal string, tag string, reason string, data_date date"
 

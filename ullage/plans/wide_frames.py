@@ -28,8 +28,8 @@ from ullage.operators.wide import (
 )
 from ullage.sources.csv_files import read_declared
 from ullage.sources.report_files import write_report_csv
-from ullage.sources.scratch import materialize, output_folder, store
 from ullage.sources.tables import Tables
+from ullage.storage.scratch import materialize, output_folder, store
 
 SLOTS = ("a", "b", "c", "d")
 
@@ -117,9 +117,11 @@ def wide_event_report(
     Writes the events to `frame_report` as CSV. A tank with bad text or without one of its columns
     is left out of that frame's report and recorded in `skipped_frames`.
     """
-    wide, output = Tables(spark, data_dir).wide_readings, output_folder(spark, output_dir)
+    wide = Tables(spark, data_dir).wide_readings
+    output = output_folder(spark, output_dir)
     sheet = depot.sheet(spark)
-    config, factors = sheet.drop("factor"), sheet.select("tank", "factor")
+    config = sheet.drop("factor")
+    factors = sheet.select("tank", "factor")
     report = _frame_events(wide, depot, config, factors, plant, output)
     return write_report_csv(report, f"{output}/frame_report")
 
@@ -136,7 +138,8 @@ def csv_frame_report(
     Config and factors come from the data folder, and times without a zone are UTC. The outputs
     are those of `wide_event_report`, and `tanks_without_readings` for tanks not in the frame.
     """
-    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output_dir)
     lines = read_declared(spark, frame_csv, ["Time"], {"Time": TimestampType()})
     tanks = labelled_tanks(name for name in lines.columns if name not in ("line_no", "Time"))
     unseen = tank_lines(tables.config).where(~F.col("tank").isin(tanks))

@@ -1 +1 @@
-"""Reading and writing: input tables, hand-kept sheets, historian responses and job outputs."""
+"""File formats: input tables, hand-kept sheets, historian responses, snapshots and reports."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ullage.operators.events import REPORT_COLUMNS, order_report
 from ullage.sources.csv_files import CSV_OPTIONS, number_lines
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import materialize
 
 # The report's columns and the headers under which the dashboard reads them.
 DASHBOARD_HEADERS = {

@@ -3,10 +3,13 @@
 import logging
 import re
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ullage.sources import files, sheets
+from ullage.sources import sheets
+from ullage.storage import files
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +75,10 @@ class Tables:
         """Landed JSON responses of the historian: one row per fetch of a tag and day."""
         return self.read("sample_payloads")
 
+    def payloads_since(self, day: date | None) -> DataFrame:
+        """The responses about a day and those after it; all of them without a day."""
+        return self.payloads if day is None else self.payloads.where(F.col("data_date") >= day)
+
     @property
     def requests(self) -> DataFrame:
         """Users' requests for series from the archive."""

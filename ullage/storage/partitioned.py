@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ullage.sources import files
-from ullage.sources.scratch import materialize
+from ullage.storage import files
+from ullage.storage.scratch import materialize
 
 _FINISHED = "_FINISHED"
 

@@ -11,9 +11,9 @@ from ullage.operators.intervals import bucket_instants, merge_stretches
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
 from ullage.operators.quality import filter_good_quality
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize, output_folder
 from ullage.sources.tables import Tables
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import materialize, output_folder
 from ullage.streaming.runner import Schedule, follow
 
 _STRETCH = "time_first timestamp, time_last timestamp"
@@ -52,7 +52,8 @@ def stream_silent_gauges(
     All that is remembered are the stretches in which each gauge was heard, one more than its
     alerts. Late samples join stretches up, which shortens or withdraws the alert between them.
     """
-    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/silent_gauges"
+    tables = Tables(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/silent_gauges"
     alerts = PartitionedTable(spark, path, _ALERTS)
     heard = PartitionedTable(spark, f"{path}_heard", _HEARD)
     clock = PartitionedTable(spark, f"{path}_clock", _CLOCK)
@@ -90,7 +91,8 @@ def stream_level_faults(
     Each batch's faults are kept as counts per short stretch, marked with the batch so that a
     replay adds nothing. A late fault can thus join two stored episodes into one.
     """
-    path, gap = f"{output_folder(spark, output_dir)}/level_faults", timedelta(minutes=gap_minutes)
+    path = f"{output_folder(spark, output_dir)}/level_faults"
+    gap = timedelta(minutes=gap_minutes)
     episodes = PartitionedTable(spark, path, _EPISODES)
     pieces = PartitionedTable(spark, f"{path}_pieces", f"batch_id bigint, {_EPISODES}")
 

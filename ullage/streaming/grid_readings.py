@@ -8,9 +8,9 @@ from ullage.operators.extraction import hold_signals, signal_changes, unfold_sta
 from ullage.operators.quality import SAMPLE_ORDER
 from ullage.operators.resampling import Grid
 from ullage.signals import SIGNAL_COLUMNS
-from ullage.sources.partitioned import PartitionedTable, distinct_values
-from ullage.sources.scratch import materialize, output_folder
 from ullage.sources.tables import Tables
+from ullage.storage.partitioned import PartitionedTable, distinct_values
+from ullage.storage.scratch import materialize, output_folder
 from ullage.streaming.runner import Journal, Schedule, follow
 
 _GRID = Grid()
@@ -82,7 +82,8 @@ def stream_grid_readings(
     Only stale tank-days are extracted again, from that day's journal and from the samples they
     open with. Those come from a table with one row per signal and day, not from older journals.
     """
-    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/grid_readings"
+    tables = Tables(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/grid_readings"
     readings = PartitionedTable(spark, path, _READINGS)
     day_ends = PartitionedTable(spark, f"{path}_day_ends", _DAY_ENDS)
     journal = Journal(spark, f"{path}_input", _CHANGES)

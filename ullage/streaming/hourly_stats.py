@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ullage.functions.times import HOUR, floor_time, utc_date
 from ullage.operators.events import mean_min_max
 from ullage.operators.quality import good_numbers
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import output_folder
 from ullage.sources.tables import Tables
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import output_folder
 from ullage.streaming.runner import Journal, Schedule, follow
 
 _NUMBERS = "tag string, ts timestamp, raw_value string, number double, hour_start timestamp"

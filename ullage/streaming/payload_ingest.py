@@ -9,9 +9,9 @@ from ullage.operators.quality import mask_bad_quality
 from ullage.plans.responses import parse_distinct
 from ullage.signals import GOOD_QUALITY
 from ullage.sources import payloads
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize, output_folder
 from ullage.sources.tables import SCHEMAS, Tables
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import materialize, output_folder
 from ullage.streaming.runner import Schedule, follow
 
 _SAMPLES = """

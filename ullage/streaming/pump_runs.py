@@ -13,9 +13,9 @@ from ullage.operators.quality import (
     first_per_second,
 )
 from ullage.operators.series import Series, following, previous
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize, output_folder
 from ullage.sources.tables import Tables
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import materialize, output_folder
 from ullage.streaming.runner import Journal, Schedule, follow
 
 _SAMPLES = "sample_id bigint, tag string, ts timestamp, raw_value string, quality int"
@@ -33,7 +33,8 @@ def daily_switches(samples: DataFrame) -> DataFrame:
 
 def pump_runs(states: DataFrame) -> DataFrame:
     """Per tag, each run from a 1 that follows a 0 to the next state that is not 1, if any."""
-    series, state = TAG_HISTORIES.measured_on(states), F.col("number")
+    series = TAG_HISTORIES.measured_on(states)
+    state = F.col("number")
     rows = series.scan(
         series.arrange(states),
         before=previous(state),
@@ -56,7 +57,8 @@ def stream_pump_runs(
     A late sample can alter a run that began days earlier. So each touched day is reduced to its
     few switches, and runs are derived from those instead of from the samples.
     """
-    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/pump_runs"
+    tables = Tables(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/pump_runs"
     runs = PartitionedTable(spark, path, _RUNS)
     switches = PartitionedTable(spark, f"{path}_switches", _SWITCHES)
     journal = Journal(spark, f"{path}_input", _SAMPLES)

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.sources import files
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize, scratch_scope
+from ullage.operators.keyed import lookup
+from ullage.storage import files
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,9 @@ from ullage.operators.events import REPORT_COLUMNS, TANK_DAYS, Plant, tank_event
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import pump_links
 from ullage.operators.quality import finite_readings
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import materialize, output_folder
 from ullage.sources.tables import SCHEMAS, Tables
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import materialize, output_folder
 from ullage.streaming.runner import Journal, Schedule, follow
 
 _TANK_DAY = list(TANK_DAYS.keys)
@@ -34,14 +34,16 @@ def stream_tank_events(
     One reading can reshape its tank's whole day, and that of tanks which list its pump. Those
     tank-days are reported again from the journal, and their stored events replaced.
     """
-    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/live_events"
+    tables = Tables(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/live_events"
     events = PartitionedTable(spark, path, _EVENTS)
     journal = Journal(spark, f"{path}_input", SCHEMAS["tank_readings"])
 
     def apply_batch(readings: DataFrame, batch_id: int) -> None:
         dated = finite_readings(readings).withColumn("data_date", utc_date("ts"))
         arrival = journal.append(dated, batch_id)
-        touched, links = arrival.rows.select(*_TANK_DAY).distinct(), pump_links(tables.config)
+        touched = arrival.rows.select(*_TANK_DAY).distinct()
+        links = pump_links(tables.config)
         stale = materialize(_with_linked(touched, links, "pump_tank", "tank"))
         known = arrival.with_history(_with_linked(stale, links, "tank", "pump_tank"))
         series = TANK_DAYS.measured_on(known)

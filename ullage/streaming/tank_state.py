@@ -7,9 +7,9 @@ from ullage.functions.values import is_missing
 from ullage.operators.keyed import last_per_key, lookup
 from ullage.operators.master_data import tank_tags
 from ullage.operators.quality import SAMPLE_ORDER, filter_good_quality
-from ullage.sources.partitioned import PartitionedTable
-from ullage.sources.scratch import output_folder
 from ullage.sources.tables import Tables
+from ullage.storage.partitioned import PartitionedTable
+from ullage.storage.scratch import output_folder
 from ullage.streaming.runner import Schedule, follow
 
 _STATE = "tank string, signal string, ts timestamp, sample_id bigint, raw_value string, shard int"
@@ -31,7 +31,8 @@ def stream_tank_state(
 
     The stream's own state is one sample per tag, however long it runs.
     """
-    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/tank_state"
+    tables = Tables(spark, data_dir)
+    path = f"{output_folder(spark, output_dir)}/tank_state"
     state = PartitionedTable(spark, path, _STATE, partition="shard")
 
     def apply_batch(updated_tags: DataFrame, batch_id: int) -> None:
