@@ -1,12 +1,33 @@
 """Jobs that apply each corpus operator to the whole tables of a data folder."""
 
+import math
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.llm import exact_dedup, line_dedup, ppm, sharding
-from ullage.llm.frames import text_or_empty
+from ullage.llm import (
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    ppm,
+    quality,
+    sharding,
+    tokenization,
+    toxicity,
+)
+from ullage.llm.frames import saved, text_or_empty
+from ullage.llm.piece_model import PieceModel
 from ullage.operators.keyed import join_large
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+# Sources and topics get equal shares of half the tokens, and small languages are lifted.
+MIX_MARGINS = (mixing.Margin("source"), mixing.Margin("lang", power=0.7), mixing.Margin("topic"))
+MIX_BUDGET = 0.5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `documents`, `labels` or `embeddings` of a data folder."""
@@ -17,6 +38,58 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Resample documents towards those labelled good, keeping no fewer than the labels vouch for."""
+    is_good = F.col("quality") == 1
+    n_good, n_labelled = labels.agg(F.count_if(is_good), F.count("quality")).first()
+    share = n_good / max(n_labelled, 1)
+    standard_error = math.sqrt(share * (1 - share) / max(n_labelled, 1))
+    least = share - 3 * standard_error
+    return quality.resample_by_importance(docs, labels.where(is_good), min_share=least)
+
+
+def mix_sources(docs: DataFrame) -> DataFrame:
+    """Draw the standard mix of sources, languages and topics."""
+    profiles = mixing.profile_documents(docs.select("doc_id", "source", "lang", "text"))
+    return mixing.mix_to_targets(saved(profiles), MIX_MARGINS, MIX_BUDGET)
+
+
+def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether they decode to its text again.
+
+    The model is by default `PIECE_MODEL_FILE` in the folder that `TOKENIZER_DIR` names.
+    """
+    model = PieceModel.load(model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}")
+    texts = docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("text_hash"))
+    decoded = tokenization.decode_documents(tokenization.encode_documents(texts, model), model)
+    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", round_trip)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the component that they put it in."""
+    return embedding_dedup.cosine_components(read_table(spark, data_dir, "embeddings"))
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.8 or more on 5-word shingles."""
+    return jaccard_join.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, with a fifth held out of training.
+
+    Labels only name the confirmed documents and, by their share, the class prior.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    is_toxic = F.col("toxic") == 1
+    prior = labels.agg(F.avg(is_toxic.cast("double"))).first()[0] or 0.0
+    model = toxicity.train_toxicity(docs.where(~held_out), labels.where(is_toxic), prior)
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
     """Each document's shard and slot, under the law that shards have near equal bytes."""
     docs = read_table(spark, data_dir, "documents")
@@ -51,6 +124,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight against the documents labelled good, and whether it stays."""
+    return judge_quality(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated probability in the standard mix, and whether it is drawn."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    return encode_and_check(read_table(spark, data_dir, "documents"), model_path)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document has and loses, with the SHA-256 of the text that stays."""
     cleaned = line_dedup.drop_repeated_lines(
