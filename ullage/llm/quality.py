@@ -32,7 +32,7 @@ from ullage.llm.key_counts import count_keys
 BUCKETS = 10_000
 
 # Counts added to each bucket on both sides of a ratio, which draws thinly filled ones towards 1.
-_SMOOTHING = 2.0
+_SMOOTHING = 25.0
 _MAX_FETCHED = 100_000
 _QUANTILE_ERROR = 1e-4
 _CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", string.punctuation)
