@@ -46,10 +46,22 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+def _generated_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def plant_dir() -> str:
     """The tables of a plant with about thirty tanks."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables ten times that size, for models that need more to learn from."""
+    return _generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
