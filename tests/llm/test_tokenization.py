@@ -1,7 +1,9 @@
 import os
+from dataclasses import replace
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -45,6 +47,19 @@ def test_an_endless_word_comes_back_whole(spark, model):
     assert by_id(decode_documents(encoded, model))["text"] == texts
 
 
+def test_a_space_mark_reads_as_a_space_and_fails_the_round_trip(spark, model):
+    encoded = by_id(encode_documents(documents(spark, ["a b", "a▁b", None]), model, verify=True))
+    assert encoded["piece_ids"][0] == encoded["piece_ids"][1]
+    assert encoded["round_trip"] == [True, False, True]
+
+
+def test_the_librarys_normaliser_gives_the_same_words(model, model_path):
+    general = replace(model, normalise=SentencePieceProcessor(model_file=model_path).normalize)
+    texts = pa.array([*ODD_TEXTS[1:], "a▁b"])
+    assert model.normalise is None
+    assert model.splitter()(texts).to_arrow() == general.splitter()(texts).to_arrow()
+
+
 def test_decoding_odd_ids(spark, model):
     word, cut_short = model.pieces[" a"][0], model.byte_ids[0xC3]
     rows = enumerate([None, [], [1, word, 2], [word, -1, None, 10**6], [word, cut_short]])

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 import xxhash
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_STRING = 32
 
 
 def running_totals(amounts: np.ndarray, dtype: type = np.int64) -> np.ndarray:
@@ -106,11 +108,22 @@ def split_words(texts: pa.Array) -> Ragged:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string, computed once for each distinct one."""
-    coded = pc.dictionary_encode(strings.cast(pa.binary()))
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()]
+    """A 64-bit hash of each string. Short ones are mixed eight bytes at a time, all at once."""
+    spelled = bytes_of(strings)
+    starts, lengths = spelled.offsets[:-1], spelled.lengths
+    padded = np.concatenate([spelled.values, np.zeros(8, np.uint8)])
+    windows = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+    def chunk(rows: np.ndarray | slice, done: int) -> np.ndarray:
+        return windows[starts[rows] + done] & _FIRST_BYTES.take(lengths[rows] - done, mode="clip")
+
+    hashes = scramble(lengths.view(np.uint64) * _GOLDEN_RATIO ^ chunk(slice(None), 0))
+    for done in range(8, _SHORT_STRING, 8):
+        rows = np.flatnonzero(lengths > done)
+        hashes[rows] = scramble(hashes[rows] ^ chunk(rows, done))
+    for row in np.flatnonzero(lengths > _SHORT_STRING):
+        hashes[row] = xxhash.xxh3_64_intdigest(padded[starts[row] : starts[row] + lengths[row]])
+    return hashes
 
 
 def hashed_words(texts: pa.Array) -> Ragged:

@@ -21,18 +21,19 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the jobs that run within a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to shared storage and read them back, which frees the shuffles behind them."""
-    with _releasing_shuffle_files(rows.sparkSession):
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return store(rows, f"{folder or scratch_folder(rows.sparkSession)}/rows")
 
 
@@ -71,6 +72,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def power_of_two(exponent: Column) -> Column:
+    """Two to a power from 0 to 63, as a long with that one bit."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent.cast("int"))
+
+
 def row_keys(id_name: str, version_name: str) -> dict[str, Column]:
     """Two join keys that tell apart different rows even if their ids are null or equal."""
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
@@ -91,16 +97,18 @@ def map_partitions(
     """Turn each partition's Arrow batches into batches given as sequences of columns.
 
     Working arrays are tens of times larger than the text they come from, so this lowers the
-    session's Arrow batch size to 2 MB unless a size has been chosen.
+    session's Arrow batch size to 1 MB unless a size has been chosen.
     """
     conf = rows.sparkSession.conf
-    conf.set(_BATCH_BYTES, conf.get(_BATCH_BYTES, "2m"))
+    conf.set(_BATCH_BYTES, conf.get(_BATCH_BYTES, "1m"))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=fields)
+        # Workers outlive their tasks, and would otherwise keep the most memory they ever used.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

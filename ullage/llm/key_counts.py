@@ -23,6 +23,13 @@ KeysOf = Callable[[pa.Array], Ragged]
 _TASK_KEYS = 1 << 19
 
 
+def _counted(keys: np.ndarray | pa.Array) -> Sequence:
+    """The distinct keys and their counts. For numbers, sorting is much faster than hashing."""
+    if isinstance(keys, np.ndarray):
+        return np.unique(keys, return_counts=True)
+    return pc.value_counts(keys).flatten()
+
+
 def _merged(tables: list[pa.Table]) -> pa.Table:
     grouped = pa.concat_tables(tables).group_by("key", use_threads=False)
     sums = grouped.aggregate([("occurrences", "sum"), ("marked", "sum")])
@@ -42,7 +49,7 @@ def count_keys(
         for batch in batches:
             for mark in pc.unique(batch["marked"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["marked"], mark))
-                keys, counts = pc.value_counts(keys_of(texts).values).flatten()
+                keys, counts = _counted(keys_of(texts).values)
                 marks = pc.multiply(counts, int(mark))
                 tables.append(pa.table({"key": keys, "occurrences": counts, "marked": marks}))
             if sum(map(len, tables[1:])) > _TASK_KEYS:

@@ -9,26 +9,24 @@ path whose merges, sorted by rank and position, come first in dictionary order.
 extended piece by piece just like sums, so the same fold finds it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ullage.llm.frames import power_of_two
 from ullage.llm.piece_model import PieceModel
 
+_NO_PIECE = -1
 # Ends every list of merges, so that going on merging sorts before stopping.
 _NO_MORE_MERGES = 2**31 - 1
 # What an unknown character costs a unigram model beyond its dearest piece.
 _UNKNOWN_PENALTY = 10.0
-
-
-def _spelled_out(character: Column, model: PieceModel) -> Column:
-    if not model.byte_ids:
-        return F.array(F.lit(model.unknown_id))
-    digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(digits, lambda byte: model.byte_ids[0] + F.conv(byte, 16, 10).cast("int"))
+_MAX_PACKED_EDGES = 61
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Each word's `edge`s: one per piece that it holds, and one per character that is no piece."""
+    """Each word's edges: one per piece that it holds, and one per character that is no piece."""
     pieces = words.sparkSession.createDataFrame(model.piece_table())
     longest = max(map(len, model.pieces))
     start, end = F.col("start"), F.col("end")
@@ -38,32 +36,94 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("piece", F.substring("word", start + 1, end - start))
     )
     matched = substrings.join(F.broadcast(pieces), "piece", "left")
-    ids = F.when(F.isnull("id"), _spelled_out(F.col("piece"), model)).otherwise(F.array("id"))
     unknown = [] if model.is_bpe else _UNKNOWN_PENALTY - min(s for _, s in model.pieces.values())
-    edge = F.struct(end, start, ids.alias("ids"), F.coalesce("cost", F.lit(unknown)).alias("cost"))
-    return matched.where(F.isnotnull("id") | (end - start == 1)).withColumn("edge", edge)
+    known = {"id": F.coalesce("id", F.lit(_NO_PIECE)), "cost": F.coalesce("cost", F.lit(unknown))}
+    return matched.where(F.isnotnull("id") | (end - start == 1)).withColumns(known)
 
 
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """Fold edges, by their ends, into the best path to each position; give the last one's ids."""
+def _viterbi(origin: Column, extend: Callable[[Column, Column], Column]) -> Column:
+    """The least path through sorted `edges`, where a path is any value that can be compared.
 
-    def extended(cost: Column, edge: Column) -> Column:
-        if model.is_bpe:
-            return F.sort_array(F.concat(cost, F.transform(edge["cost"], lambda x: x + edge["start"])))
-        return cost + edge["cost"]
+    The fold keeps the best path to each position so far. Of the edges into a position, the one
+    character long comes last, and settles it.
+    """
+
+    def relax(state: Column, edge: Column) -> Column:
+        settled = state["settled"]
+        best = F.least(state["best"], extend(F.get(settled, edge["start"]), edge))
+        moved_on = F.struct(F.array_append(settled, best).alias("settled"), F.lit(None).alias("best"))
+        waiting = F.struct(settled.alias("settled"), best.alias("best"))
+        return F.when(edge["end"] - edge["start"] == 1, moved_on).otherwise(waiting)
+
+    start = F.struct(F.array(origin).alias("settled"), F.when(F.lit(False), origin).alias("best"))
+    return F.aggregate("edges", start, relax, lambda state: F.element_at(state["settled"], -1))
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        cost, ids = extended(before["cost"], edge), F.concat(before["ids"], edge["ids"])
-        better = F.least(F.get(best, edge["end"]), F.struct(cost.alias("cost"), ids.alias("ids")))
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(better))
+
+def _listed_path(model: PieceModel) -> Column:
+    """The edges of the best path, for any lattice. A path is its cost and its edges."""
+
+    def extend(path: Column, edge: Column) -> Column:
+        if model.is_bpe:
+            placed = F.transform(edge["cost"], lambda merge: merge + edge["start"])
+            cost = F.sort_array(F.concat(path["cost"], placed))
+        else:
+            cost = path["cost"] + edge["cost"]
+        return F.struct(cost.alias("cost"), F.array_append(path["edges"], edge).alias("edges"))
 
     nothing = F.lit([_NO_MORE_MERGES] if model.is_bpe else 0.0).alias("cost")
-    origin = F.array(F.struct(nothing, F.array().cast("array<int>").alias("ids")))
-    return F.aggregate(F.sort_array(edges), origin, relax, lambda best: F.element_at(best, -1)["ids"])
+    return _viterbi(F.struct(nothing, F.slice("edges", 1, 0).alias("edges")), extend)["edges"]
+
+
+def _packed_path() -> Column:
+    """The same for a small BPE lattice, several times faster. A path is minus a set of bits.
+
+    The word's possible merges have a bit each, the better the higher, so that one outweighs all
+    worse ones together. Below them, a bit for each position marks the ends of the path's pieces.
+    """
+
+    def extend(path: Column, edge: Column) -> Column:
+        def with_merge(rest: Column, merge: Column) -> Column:
+            place = F.array_position("merges", merge + edge["start"])
+            return rest - power_of_two(_MAX_PACKED_EDGES + 1 - place)
+
+        return F.aggregate(edge["cost"], path - power_of_two(edge["end"]), with_merge)
+
+    def edges_of(bits: Column) -> Column:
+        def is_taken(edge: Column) -> Column:
+            from_start = F.call_function("shiftright", bits, edge["start"])
+            length = edge["end"] - edge["start"]
+            return from_start % power_of_two(length + 1) == power_of_two(length) + 1
+
+        return F.filter("edges", is_taken)
+
+    # Passing the bits through a function of an array computes them only once.
+    return F.transform(F.array(-_viterbi(F.lit(-1).cast("long"), extend)), edges_of)[0]
+
+
+def _ids(path: Column, model: PieceModel) -> Column:
+    """The ids along a path, with unknown characters spelled out in bytes if the model can."""
+
+    def spelled(edge: Column) -> Column:
+        unknown = F.array(F.lit(model.unknown_id))
+        if model.byte_ids:
+            digits = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
+            unknown = F.transform(digits, lambda x: model.byte_ids[0] + F.conv(x, 16, 10).cast("int"))
+        return F.when(edge["id"] == _NO_PIECE, unknown).otherwise(F.array(edge["id"]))
+
+    has_unknown = F.array_contains(path["id"], _NO_PIECE)
+    return F.when(has_unknown, F.flatten(F.transform(path, spelled))).otherwise(path["id"])
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece `ids` of each `word`. Rows must be distinct, and words neither empty nor long."""
-    lattices = _edges(words, model).groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
-    return lattices.select(*words.columns, _viterbi(F.col("edges"), model).alias("ids"))
+    edges = F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost"))).alias("edges")
+    by_word = _edges(words, model).groupBy(*words.columns)
+    if model.is_bpe:
+        last_merges = F.collect_list(F.try_element_at("cost", F.lit(-1)) + F.col("start"))
+        lattices = by_word.agg(edges, F.sort_array(last_merges).alias("merges"))
+        is_small = F.size("edges") <= _MAX_PACKED_EDGES
+        path = F.when(is_small, _packed_path()).otherwise(_listed_path(model))
+    else:
+        lattices, path = by_word.agg(edges), _listed_path(model)
+    solved = lattices.select(*words.columns, path.alias("path"))
+    return solved.select(*words.columns, _ids(F.col("path"), model).alias("ids"))

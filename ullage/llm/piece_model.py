@@ -1,5 +1,6 @@
 """What the lattice needs from a SentencePiece model: its pieces, and its way to normalise text."""
 
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,6 +16,7 @@ from ullage.llm.arrays import Ragged, bytes_of
 MAX_WORD_CHARS = 256
 
 _SPACE_MARK = "▁"
+_SURROGATES = range(0xD800, 0xE000)
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,8 @@ class PieceModel:
     """A vocabulary in which, as in normalised text, a plain space stands for the space mark.
 
     `pieces` maps each ordinary piece to its id and score, `surfaces` gives the bytes that each id
-    decodes to, and `byte_ids` spell out unknown characters if the model has them.
+    decodes to, and `byte_ids` spell out unknown characters if the model has them. `adds_space`
+    says that a space goes before each text, and `normalise` is only set if more than that happens.
     """
 
     pieces: Mapping[str, tuple[int, float]]
@@ -30,7 +33,8 @@ class PieceModel:
     is_bpe: bool
     unknown_id: int = 0
     byte_ids: Sequence[int] = ()
-    normalise: Callable[[bytes], bytes] = bytes
+    adds_space: bool = True
+    normalise: Callable[[bytes], bytes] | None = None
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -52,12 +56,9 @@ class PieceModel:
         except RuntimeError:
             # Only unigram models can list alternatives.
             is_bpe = True
-        return cls(pieces, surfaces, is_bpe, processor.unk_id(), byte_ids, processor.normalize)
-
-    @property
-    def adds_space(self) -> bool:
-        """Whether normalising puts a space before a text, which decoding has to take away."""
-        return len(self.normalise(b"a")) > 1
+        adds_space = processor.normalize("a") != "a"
+        normalise = None if _only_marks_spaces(processor, adds_space) else processor.normalize
+        return cls(pieces, surfaces, is_bpe, processor.unk_id(), byte_ids, adds_space, normalise)
 
     def piece_table(self) -> pa.Table:
         """Each usable `piece` with its `id` and its `cost` on a path.
@@ -76,13 +77,23 @@ class PieceModel:
         return pa.table({"piece": list(self.pieces), "id": ids, "cost": costs}).drop_null()
 
     def splitter(self) -> "WordSplitter":
-        """The part of the model that tasks need."""
+        """The part of the model that tasks need for encoding."""
         is_break = np.ones((256, 256), bool)
         is_break[:, 0x80:0xC0] = False
         bridged = {pair for piece in self.pieces for pair in pairwise(piece.encode())}
         for before, after in bridged:
             is_break[before, after] = False
-        return WordSplitter(self.normalise, is_break.ravel())
+        return WordSplitter(b" " * self.adds_space, self.normalise, is_break.ravel())
+
+    def speller(self) -> "Speller":
+        """The part of the model that tasks need for decoding."""
+        return Speller(b" " * self.adds_space, pa.array(self.surfaces, pa.binary()), self.unknown_id)
+
+
+def _only_marks_spaces(processor: SentencePieceProcessor, adds_space: bool) -> bool:
+    every_character = "".join(chr(code) for code in range(sys.maxunicode) if code not in _SURROGATES)
+    text = f"  {every_character}  e\N{COMBINING ACUTE ACCENT}  "
+    return processor.normalize(text) == (" " * adds_space + text).replace(" ", _SPACE_MARK)
 
 
 def _merge_keys(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
@@ -102,18 +113,21 @@ def _merge_keys(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
 class WordSplitter:
     """Cuts text into words that can be encoded apart: wherever no piece spans two characters."""
 
-    normalise: Callable[[bytes], bytes]
+    prefix: bytes
+    normalise: Callable[[bytes], bytes] | None
     is_break: np.ndarray
 
-    def normalised(self, texts: pa.Array) -> pa.Array:
-        """The texts as the model sees them."""
-        raw = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        marked = pa.array(map(self.normalise, raw), pa.binary(), size=len(raw))
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        raw = texts.cast(pa.binary())
+        if self.normalise:
+            marked = pa.array(list(map(self.normalise, raw.to_pylist())), pa.binary())
+        else:
+            marked = pc.if_else(pc.equal(raw, b""), raw, pc.binary_replace_slice(raw, 0, 0, self.prefix))
         return pc.replace_substring(marked, _SPACE_MARK, " ")
 
-    def words(self, normalised: pa.Array) -> Ragged:
-        """Each normalised text's words, which put end to end are the text again."""
-        texts = bytes_of(normalised)
+    def __call__(self, texts: pa.Array) -> Ragged:
+        """Each text's words, which put end to end are the normalised text."""
+        texts = bytes_of(self._normalised(texts))
         data = texts.values
         is_start = np.ones(len(data) + 1, bool)
         is_start[1:-1] = self.is_break[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -127,5 +141,21 @@ class WordSplitter:
         words = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
         return Ragged(words, np.searchsorted(bounds, texts.offsets))
 
-    def __call__(self, texts: pa.Array) -> Ragged:
-        return self.words(self.normalised(texts))
+
+@dataclass(frozen=True)
+class Speller:
+    """Turns lists of ids into the bytes that they spell."""
+
+    prefix: bytes
+    surfaces: pa.Array
+    unknown_id: int
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        listed = Ragged.from_arrow(lists)
+        ids = listed.values.fill_null(self.unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        pieces = bytes_of(self.surfaces.take(ids))
+        buffers = map(pa.py_buffer, (pieces.offsets[listed.offsets].astype(np.int32), pieces.values))
+        spelled = pa.Array.from_buffers(pa.binary(), len(listed), [None, *buffers])
+        stripped = pc.binary_replace_slice(spelled, 0, len(self.prefix), "")
+        return pc.if_else(pc.starts_with(spelled, self.prefix), stripped, spelled)

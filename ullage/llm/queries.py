@@ -60,10 +60,8 @@ def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFram
     The model is by default `PIECE_MODEL_FILE` in the folder that `TOKENIZER_DIR` names.
     """
     model = PieceModel.load(model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}")
-    texts = docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("text_hash"))
-    decoded = tokenization.decode_documents(tokenization.encode_documents(texts, model), model)
-    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", round_trip)
+    encoded = tokenization.encode_documents(docs.select("doc_id", "text"), model, verify=True)
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

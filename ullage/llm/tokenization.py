@@ -5,17 +5,19 @@ of their words: frequent words come from a broadcast of bounded size, and the ot
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ullage.llm.arrays import Ragged
+from ullage.llm.arrays import Ragged, hash_strings
 from ullage.llm.frames import (
     derive_columns,
     row_keys,
     saved,
+    setting,
     text_or_empty,
     unused_name,
 )
@@ -27,17 +29,32 @@ from ullage.operators.keyed import join_large
 FREQUENT_WORDS = 1 << 19
 
 _MAX_FREQUENT_BYTES = 32
+_WORDS_PER_TASK = 16_000
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
+
+def _lexicon(docs: DataFrame, model: PieceModel, splitter: WordSplitter) -> DataFrame:
+    """Each distinct `word` with its `occurrences` and `ids`.
+
+    A word's lattice is a hundred times its size, which adaptive execution cannot foresee. So tasks
+    get a fixed number of words, whose edges they can group in memory instead of sorting them.
+    """
+    spark = docs.sparkSession
+    counts = count_keys(docs, splitter, key_type="string")
+    words = saved(counts.select(F.col("key").alias("word"), "occurrences"))
+    n_tasks = max(words.count() // _WORDS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    with setting(spark, _GROUPS_IN_MEMORY, 2 * _WORDS_PER_TASK):
+        return saved(segment_words(words.repartition(n_tasks, "word"), model))
 
 
 def _rare_ids(
-    docs: DataFrame, lexicon: DataFrame, splitter: WordSplitter, frequent: pa.Array
+    docs: DataFrame, lexicon: DataFrame, splitter: WordSplitter, frequent: pd.Index
 ) -> DataFrame:
     """Under each row's keys, the ids of its words that are not frequent, in order."""
 
     def rare_words(batch: pa.RecordBatch) -> list:
         words = splitter(batch["text"])
-        is_frequent = pc.is_in(words.values, frequent).to_numpy(zero_copy_only=False)
-        return [words.where(~is_frequent).to_arrow()]
+        return [words.where(frequent.get_indexer(hash_strings(words.values)) < 0).to_arrow()]
 
     texts = docs.withColumns(row_keys("id", "version")).select("id", "version", "text")
     listed = derive_columns(texts, rare_words, "words array<string>", dropping=["text"])
@@ -47,48 +64,49 @@ def _rare_ids(
 
 
 def encode_documents(
-    docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WORDS
+    docs: DataFrame, model: PieceModel, frequent_words: int = FREQUENT_WORDS, verify: bool = False
 ) -> DataFrame:
     """Replace each document's `text` by its `piece_ids`, without start or end marks.
 
     The ids are those of the SentencePiece library. The one exception is a run of more than
     `MAX_WORD_CHARS` characters that pieces can span throughout: it is encoded in stretches of that
-    length, which loses nothing but may choose other pieces where they meet.
+    length, which loses nothing but may choose other pieces where they meet. With `verify`, the ids
+    are decoded on the spot, and `round_trip` tells whether that gives the text again.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like others.
     Other columns are passed on, and an empty table gives no rows. `frequent_words` bounds a
-    broadcast and does not change the result.
+    broadcast, which is looked up by 64-bit hashes, and does not change the result.
     """
     docs = docs.withColumn("text", text_or_empty())
-    splitter = model.splitter()
-    words = count_keys(docs, splitter, key_type="string").select("key", "occurrences")
-    # A word's lattice is a hundred times its size, which adaptive execution cannot foresee.
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = saved(words.withColumnRenamed("key", "word")).repartition(n_tasks, "word")
-    lexicon = saved(segment_words(words, model))
+    splitter, speller = model.splitter(), model.speller()
+    lexicon = _lexicon(docs, model, splitter)
     short = lexicon.where(F.octet_length("word") <= _MAX_FREQUENT_BYTES)
     head = most_frequent(short, frequent_words)
-    frequent, frequent_ids = head["word"].combine_chunks(), head["ids"].combine_chunks()
+    frequent = pd.Index(hash_strings(head["word"].combine_chunks()))
+    frequent_ids = head["ids"].combine_chunks()
     key, version, rare = (unused_name(docs, name) for name in ("key", "version", "rare"))
 
     def compress(batch: pa.RecordBatch) -> list:
         compressor = zstandard.ZstdCompressor(level=1)
-        return [list(map(compressor.compress, splitter.normalised(batch["text"]).to_pylist()))]
+        return [list(map(compressor.compress, batch["text"].cast(pa.binary()).to_pylist()))]
 
     def assemble(batch: pa.RecordBatch) -> list:
-        texts = map(zstandard.ZstdDecompressor().decompress, batch["text"].to_pylist())
-        words = splitter.words(pa.array(list(texts), pa.binary()))
-        rows = pc.index_in(words.values, frequent).fill_null(-1).to_numpy().copy()
+        unpacked = map(zstandard.ZstdDecompressor().decompress, batch["text"].to_pylist())
+        texts = pa.array(list(unpacked), pa.binary())
+        words = splitter(texts)
+        rows = frequent.get_indexer(hash_strings(words.values))
         rows[rows < 0] = len(frequent) + np.arange(np.count_nonzero(rows < 0))
         known = pa.concat_arrays([frequent_ids, batch[rare].flatten().cast(frequent_ids.type)])
-        ids = Ragged.from_arrow(known.take(rows))
-        return [Ragged(ids.values, ids.offsets[words.offsets]).to_arrow()]
+        by_word = Ragged.from_arrow(known.take(rows))
+        ids = Ragged(by_word.values, by_word.offsets[words.offsets]).to_arrow()
+        return [ids, pc.equal(speller(ids), texts)] if verify else [ids]
 
     # The texts are by far the largest side of the join, so they travel compressed.
     packed = derive_columns(docs.withColumns(row_keys(key, version)), compress, "text binary")
     rare_ids = saved(_rare_ids(docs, lexicon, splitter, frequent).toDF(key, version, rare))
     joined = join_large(packed, rare_ids, [key, version], "left")
-    return derive_columns(joined, assemble, "piece_ids array<int>", ["text", key, version, rare])
+    schema = "piece_ids array<int>, round_trip boolean" if verify else "piece_ids array<int>"
+    return derive_columns(joined, assemble, schema, dropping=["text", key, version, rare])
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -98,16 +116,6 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     comes back as a space. Null or no ids give an empty text, an id outside the vocabulary reads as
     the unknown piece, and bytes that are not UTF-8 become replacement characters.
     """
-    surfaces, unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
-    prefix = " " if model.adds_space else ""
-
-    def spell(batch: pa.RecordBatch) -> list:
-        listed = Ragged.from_arrow(batch["piece_ids"])
-        ids = listed.values.fill_null(unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
-        spelled = pc.binary_join(Ragged(surfaces.take(ids), listed.offsets).to_arrow(), b"")
-        stripped = pc.binary_replace_slice(spelled, 0, len(prefix), "")
-        return [pc.if_else(pc.starts_with(spelled, prefix), stripped, spelled)]
-
-    spelled = derive_columns(encoded, spell, "text binary")
+    speller = model.speller()
+    spelled = derive_columns(encoded, lambda batch: [speller(batch["piece_ids"])], "text binary")
     return spelled.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
