@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from tests.building import column, registry_line, sample, write_tables
 from ullage.plans.archive import label_samples_by_tank
 from ullage.plans.master_data import load_tank_config, pump_sharing_groups
-from ullage.sources.sheets import CONFIG_HEADERS, UNDERGROUND_FACTORS, read_sheet
+from ullage.sources.sheets import CONFIG_HEADERS, read_sheet
 from ullage.sources.tables import Tables
 
 
@@ -28,14 +28,17 @@ def test_a_sheet_without_one_of_its_columns_is_refused(spark, tmp_path):
         read_sheet(spark, str(tmp_path / "sheet.csv"), CONFIG_HEADERS)
 
 
-def test_factors_come_from_a_sheet_or_else_are_the_default_plants(spark, tmp_path):
-    tables, sheet = Tables(spark, str(tmp_path)), tmp_path / "quantity_factors.csv"
-    assert dict(tables.factors.collect()) == UNDERGROUND_FACTORS
+def test_factors_come_from_a_sheet_and_without_one_no_tank_has_any(spark, tmp_path):
+    def factors():
+        return Tables(spark, str(tmp_path)).factors.collect()
+
+    sheet = tmp_path / "quantity_factors.csv"
+    assert factors() == []
     sheet.write_text("Factor,Tank\n 2.5e3 ,007\n9,007\n,blank\n")
-    assert tables.factors.collect() == [("007", 2500)]
+    assert factors() == [("007", 2500)]
     sheet.write_text('Factor,Tank\n"2,5",007\n')
     with pytest.raises(SparkRuntimeException, match="007 has the unreadable factor"):
-        tables.factors.collect()
+        factors()
 
 
 def test_void_lines_are_set_aside_with_a_reason(spark, tmp_path):

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,24 +28,6 @@ FACTOR_HEADERS = {
     "factor": "Factor",
 }
 
-# Kilograms per level point of the default plant's underground tanks.
-UNDERGROUND_FACTORS = {
-    "12": 122506,
-    "30C": 25815,
-    "30E": 21822,
-    "30W": 21585,
-    "40E": 35015,
-    "40W": 34858,
-    "2230E": 25374,
-    "2230W": 25965,
-    "2232E": 29767,
-    "2232W": 26286,
-    "2633E": 32914,
-    "2633W": 32914,
-    "8944": 156692,
-    "8945": 217054,
-}
-
 
 def write_sheet(lines: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     """Save a sheet as CSV under its headers, with the values unchanged."""
@@ -67,9 +48,3 @@ def read_factor_sheet(spark: SparkSession, path: str) -> DataFrame:
     typo = F.raise_error(F.format_string("Tank %s has the unreadable factor '%s'", "tank", text))
     factor = F.when(is_bad_text(text), typo).otherwise(to_number(text)).alias("factor")
     return tank_lines(read_sheet(spark, path, FACTOR_HEADERS)).select("tank", factor).dropna()
-
-
-def underground_factors(spark: SparkSession) -> DataFrame:
-    """The default plant's factors as a table."""
-    factors = pa.array(UNDERGROUND_FACTORS.values(), pa.float64())
-    return spark.createDataFrame(pa.table({"tank": list(UNDERGROUND_FACTORS), "factor": factors}))

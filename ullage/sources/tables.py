@@ -1,9 +1,9 @@
 """The input tables and their declared schemas."""
 
-import logging
 import re
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from ullage.sources import sheets
 from ullage.storage import files
 
-logger = logging.getLogger(__name__)
-
 SCHEMAS = {
     "tag_samples": """
         sample_id bigint, tag string, ts timestamp, raw_value string, quality int,
@@ -30,6 +28,7 @@ SCHEMAS = {
         line_no bigint, tank string, temperature_tag string, level_tag string, pump_tag string,
         density_tag string, kilos_tag string, gcas_tag string""",
     "tank_config": "line_no bigint, tank string, extra_pumps string",
+    "csv_frame_lines": "line_no bigint, frame_id bigint, csv_line string",
     "quantity_factors": "tank string, factor double",
 }
 
@@ -38,7 +37,8 @@ SCHEMAS = {
 class Tables:
     """A data folder, which holds each table as a Parquet file or folder named `<table>.parquet`.
 
-    Registry, config and factors may instead lie there as the CSV sheets that people edit.
+    Registry, config and factors may instead lie there as the CSV sheets that people edit. An
+    instance goes by the first version of these that it sees.
     """
 
     spark: SparkSession
@@ -54,8 +54,19 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        return reader.parquet(self._pattern(f"{name}.parquet"))
+
+    def file_versions(self, *names: str) -> dict[str, str]:
+        """The size and time of writing of each file of these tables, by its path."""
+        stored = [f"{name}.{kind}" for name in names for kind in ("parquet", "csv")]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        version = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
+        listed = reader.load(self._pattern(*stored)).select("_metadata.file_path", version)
+        return dict(sorted(listed.collect()))
+
+    def _pattern(self, *file_names: str) -> str:
         folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(self.data_dir))
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return f"{folder}/{{{','.join(file_names)}}}"
 
     def _has(self, file_name: str) -> bool:
         return files.exists(self.spark, f"{self.data_dir}/{file_name}")
@@ -95,21 +106,25 @@ class Tables:
         return self.spark.read.parquet(f"{self.data_dir}/wide_readings.parquet")
 
     @property
+    def frame_lines(self) -> DataFrame:
+        """The lines of wide CSV files, each of which is a frame with a header of its own."""
+        return self.read("csv_frame_lines")
+
+    @cached_property
     def registry(self) -> DataFrame:
         """The sheet that names each tank's six tags."""
         return self._sheet("tag_registry", sheets.REGISTRY_HEADERS)
 
-    @property
+    @cached_property
     def config(self) -> DataFrame:
         """The sheet of tanks to report on, with their extra pumps."""
         return self._sheet("tank_config", sheets.CONFIG_HEADERS)
 
-    @property
+    @cached_property
     def factors(self) -> DataFrame:
-        """Fixed kilograms per level point, for the tanks that have one."""
+        """Fixed kilograms per level point, for the tanks that have one: none without a table."""
         if self._has("quantity_factors.parquet"):
             return self.read("quantity_factors")
         if self._has("quantity_factors.csv"):
             return sheets.read_factor_sheet(self.spark, f"{self.data_dir}/quantity_factors.csv")
-        logger.warning("%s has no quantity_factors; using the default plant's", self.data_dir)
-        return sheets.underground_factors(self.spark)
+        return self.spark.createDataFrame([], SCHEMAS["quantity_factors"]).limit(0)
