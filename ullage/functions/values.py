@@ -16,6 +16,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def evaluated_once(value: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into every filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def finite(number: Column | str) -> Column:
     """Turn NaN and the infinities into null, so that aggregates skip them."""
     number = as_column(number)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.functions.times import parse_timestamp
+from ullage.functions.values import evaluated_once
 
 # Retrieval modes: the held value at each grid point, or the samples as they were stored.
 # Any other mode means interpolated values.
@@ -15,35 +16,41 @@ HELD_MODE = "lab"
 RAW_MODES = ("rawbytime", "rawwithgaps")
 
 _SAMPLE = "struct<TimeStamp: string, Value: string, Quality: int>"
-_ENVELOPE = f"""
-    items array<struct<Data: array<struct<Samples: array<{_SAMPLE}>>>, is_end: boolean>>,
-    rejected string"""
+_RESPONSE = f"struct<Data: array<struct<Samples: array<{_SAMPLE}>>>, is_end: boolean>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_NUMBER = r'("Value"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
-def _parse_envelope(payload: Column) -> Column:
+def _parse_envelope(payload: Column, item_type: str = _RESPONSE) -> Column:
     """Parse a payload with an end mark after it, since `from_json` overlooks trailing text."""
     wrapped = F.concat(F.lit('{"items":['), payload, F.lit(',{"is_end":true}]}'))
-    return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
+    return F.from_json(wrapped, f"items array<{item_type}>, rejected string", _STRICT_JSON)
+
+
+def _objects_in(parent: Column, name: str) -> Column:
+    """The elements of a JSON object's array as text, and null for those that are no objects.
+
+    The result is null if the field is no array. Read as text, a string looks like the JSON that it
+    holds, so the kinds of elements are taken from a copy in which all strings are empty.
+    """
+    elements = F.from_json(parent, f"{name} array<string>")[name]
+    emptied = F.regexp_replace(F.from_json(parent, f"{name} string")[name], _JSON_STRING, '""')
+    kinds = F.from_json(emptied, "array<string>")
+    return F.zip_with(elements, kinds, lambda element, kind: F.when(kind.startswith("{"), element))
 
 
 def _parse_sample_by_sample(payload: Column) -> Column:
     """The slow way to the samples, for valid JSON in which something has an unexpected type."""
     is_one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
-    elements = F.from_json(F.get_json_object(payload, "$.Data[0].Samples"), "array<string>")
+    is_strict = F.array_size(_parse_envelope(payload, "string")["items"]) == 2
+    samples = _objects_in(F.get(_objects_in(payload, "Data"), 0), "Samples")
     return F.when(
-        is_one_value & F.try_parse_json(payload).isNotNull(),
-        F.transform(elements, lambda element: F.from_json(element, _SAMPLE)),
+        is_one_value & is_strict, F.transform(samples, lambda text: F.from_json(text, _SAMPLE))
     )
 
 
@@ -77,8 +84,8 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        payloads.withColumn("envelope", _evaluated_once(_parse_envelope(payload)))
-        .withColumn("samples", _evaluated_once(F.transform(listed, _typed_sample)))
+        payloads.withColumn("envelope", evaluated_once(_parse_envelope(payload)))
+        .withColumn("samples", evaluated_once(F.transform(listed, _typed_sample)))
         .withColumns({"status": status, "retrieval_mode": F.lower("retrieval_mode")})
         .withColumn("payload", F.when(has_failed(), F.col("payload")))
         .drop("envelope")
