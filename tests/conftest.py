@@ -9,11 +9,12 @@ from ullage.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "ullage tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
             "spark.driver.memory": "6g",
             # Small jobs end before the optimizing compiler pays off.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "

@@ -42,7 +42,7 @@ def test_a_job_runs_and_writes_its_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ullage.cli.build_session", lambda name: spark)
     data = write_tables(tmp_path / "data", tag_samples=[sample("t", "00:01", "10")])
     options = "--tags t --mode lab --start 2024-01-07T00:00 --end 2024-01-07T01:02+01:00".split()
-    main(["tag_frame", "--data-dir", data, "--result", str(tmp_path / "frame"), *options])
+    main(["fetch_tags", "--data-dir", data, "--result", str(tmp_path / "frame"), *options])
     frame = spark.read.parquet(str(tmp_path / "frame"))
     assert column(frame, "ts") == [at("00:00"), at("00:02")]
     assert column(frame, "t") == [None, "10"]

@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import at, write_tables
 from ullage.catalog import all_jobs
+from ullage.operators import resampling
 from ullage.operators.keyed import expand_range, lookup
+from ullage.operators.master_data import tank_tags
+from ullage.signals import SIGNAL_COLUMNS
 
 
 def plan_of(rows) -> str:
@@ -41,10 +45,10 @@ def test_extraction_reduces_a_flooding_tag_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit \[point.*Partial", plan("extract_daily_readings"))
 
 
-def test_extraction_pushes_its_time_range_down_and_prunes_columns(plan):
-    lines = plan("extract_daily_readings", lookback_days=3).splitlines()
+def test_extraction_pushes_its_time_range_down_and_prunes_columns(plan, tmp_path):
+    lines = plan("extract_daily_readings", output_dir=str(tmp_path)).splitlines()
     (scan,) = (line for line in lines if "tag_samples" in line)
-    assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts.*GreaterThanOrEqual\(ts", scan)
+    assert re.search(r"PushedFilters: .*GreaterThan\(ts.*LessThanOrEqual\(ts", scan)
     assert "received_at" not in scan
 
 
@@ -85,3 +89,41 @@ def test_a_long_range_is_unfolded_by_many_tasks(spark):
     total, tasks = placed.agg(F.sum("n"), F.count_distinct("task")).first()
     assert total == 100_000 * 100_001 // 2
     assert tasks == min(10, spark.sparkContext.defaultParallelism)
+
+
+def test_a_registry_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    tags = [F.lit(f"plant.yard.{signal}").alias(f"{signal}_tag") for signal in SIGNAL_COLUMNS]
+    samples = spark.range(10).select(F.col("id").cast("string").alias("tag"))
+
+    def is_broadcast(n_tanks):
+        lines = spark.range(n_tanks).toDF("line_no")
+        lines = lines.select("line_no", F.col("line_no").cast("string").alias("tank"), *tags)
+        lines.write.parquet(str(tmp_path / str(n_tanks)), compression="zstd")
+        registry = spark.read.parquet(str(tmp_path / str(n_tanks)))
+        return "Broadcast" in plan_of(lookup(samples, tank_tags(registry), "tag"))
+
+    assert is_broadcast(600) and not is_broadcast(600_000)
+
+
+def test_the_report_scans_twice_after_counting_and_deals_pumps_out_by_link(plan):
+    text = plan("continuous_events")
+    assert text.count("tank_readings.parquet") == 2
+    assert re.search(r"hashpartitioning\(tank#\d+, pump_tank#\d+, \d+\)", text)
+
+
+def test_requests_bound_their_scans_and_a_split_second_slows_no_other(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans, materialize = [], resampling.materialize
+    monkeypatch.setattr(
+        resampling, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
+    )
+    asked = {"tag_names": ["t"], "interval_ms": 1000, "start_ts": at("01:00"), "end_ts": at("02:00")}
+    requests = [asked | {"retrieval_mode": mode} for mode in ("lab", "rawbytime")]
+    requests.append(requests[1] | {"start_ts": at("01:59:00.25")})
+    samples = [{"tag": "t", "ts": at("00:00")}]
+    data = write_tables(tmp_path, frame_requests=requests, tag_samples=samples)
+    plans.append(plan_of(all_jobs()["serve_frame_requests"](spark, data)))
+
+    scans = [line for text in plans for line in text.splitlines() if "tag_samples" in line]
+    starts = [re.search(r"GreaterThanOrEqual\(ts,(.*?)\), LessThanOrEqual\(ts", line)[1] for line in scans]
+    assert len(starts) == len(set(starts)) == 3

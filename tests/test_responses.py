@@ -1,8 +1,9 @@
 """Decoding responses and merging them into the archive. All payloads here are made up."""
 
+import json
 from datetime import date
 
-from tests.building import at, column, payload, registry_line, sample, write_tables
+from tests.building import at, column, land, payload, registry_line, sample, write_tables
 from tests.comparing import assert_same_rows, files_under
 from ullage.plans import archive, fetching, nightly, responses
 
@@ -28,7 +29,13 @@ def test_statuses_and_what_is_set_aside(spark, tmp_path):
         GOOD: "ok",
         GOOD[:-2] + ", 5]}": "ok",
         f" {GOOD}\n": "ok",
+        GOOD.replace('"Quality": 3', '"Quality": "3", "note": 1, "note": 2'): "ok",
         payload(): "empty",
+        payload(json.dumps({"TimeStamp": TIME})): "bad_time",
+        '{"Data": [{"Samples": "[]"}]}': "malformed",
+        json.dumps({"Data": [{"Samples": json.dumps([{"TimeStamp": TIME}])}]}): "malformed",
+        json.dumps({"Data": ['{"Samples": []}']}): "malformed",
+        json.dumps({"Data": '[{"Samples": []}]'}): "malformed",
         payload(7): "bad_time",
         GOOD.replace(TIME, "yesterday"): "bad_time",
         GOOD + " trailing": "malformed",
@@ -44,10 +51,10 @@ def test_statuses_and_what_is_set_aside(spark, tmp_path):
     triage = responses.triage_responses(spark, data, output)
     assert column(triage, "status", "response_id") == list(statuses.values())
     refetch = spark.read.parquet(f"{output}/refetch")
-    assert set(column(refetch, "tag", "tag")) == {row["tag"] for row in landed[4:]}
+    assert set(column(refetch, "tag", "tag")) == {row["tag"] for row in landed[5:]}
     responses.decode_sample_payloads(spark, data, output)
     quarantined = spark.read.parquet(f"{output}/quarantined_responses")
-    assert column(quarantined, "payload", "response_id") == list(statuses)[4:]
+    assert column(quarantined, "payload", "response_id") == list(statuses)[5:]
 
 
 def test_a_failed_or_absent_tag_costs_its_tank_the_day(spark, tmp_path):
@@ -127,3 +134,46 @@ def test_days_before_a_given_one_are_not_reported_again(spark, tmp_path):
     nightly.payload_report_job(spark, data, str(tmp_path), since=date(2024, 1, 7))
     published = [folder.name for folder in (tmp_path / "reports").glob("run_date=*")]
     assert published == ["run_date=2024-01-08"]
+
+
+def test_a_day_with_only_raw_responses_is_not_touched(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        tag_samples=[sample("a.pump", "00:00", "0")],
+        sample_payloads=[response(GOOD, "a.pump", "rawbytime")],
+        tag_registry=[registry_line("a")],
+        tank_config=[{"tank": "a"}],
+    )
+    output = tmp_path / "output"
+    assert nightly.daily_report_job(spark, data, date(2024, 1, 8), str(output)).count() == 1
+    published = files_under(output)
+    assert nightly.payload_report_job(spark, data, str(output)).isEmpty()
+    assert files_under(output) == published
+    responses.extract_payload_readings(spark, data, str(output))
+    assert not list(output.glob("failed_tags/data_date=*"))
+
+
+def test_bad_text_between_a_tanks_times_counts_and_only_refetched_days_are_redone(spark, tmp_path):
+    def fetched(tag, values, day=7):
+        times = [at(f"2024-01-0{day} {time}").isoformat() for time in values]
+        points = [{"TimeStamp": ts, "Value": value} for ts, value in zip(times, values.values())]
+        return {**response(payload(*points), tag), "data_date": date(2024, 1, day)}
+
+    idle = {"00:00": "0", "00:30": "0"}
+    faulty = {"00:00": "1", "00:10": "No Signal", "00:30": "1"}
+    data = write_tables(
+        tmp_path / "data",
+        sample_payloads=[fetched("a", idle, 6), fetched("a", idle), fetched("spot", faulty)],
+        tag_registry=[{"tank": name, "pump_tag": name} for name in ("a", "spot")],
+        tank_config=[{"tank": "a", "extra_pumps": "spot"}],
+    )
+
+    def events():
+        report = nightly.payload_report_job(spark, data, str(tmp_path), days_per_pass=1)
+        return column(report, "event_type", "run_date")
+
+    assert events() == ["Discharge", "Discharge"]
+    other_day = files_under(tmp_path / "reports" / "run_date=2024-01-07")
+    land(data, "sample_payloads", [fetched("spot", faulty | {"00:10": "1"})])
+    assert events() == ["Discharge", "Unloading"]
+    assert files_under(tmp_path / "reports" / "run_date=2024-01-07") == other_day

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.comparing import files_under
-from ullage.storage.partitioned import PartitionedTable
+from ullage.plans.archive import clean_raw_samples
+from ullage.storage.partitioned import BUCKETS_SETTING, PartitionedTable
 from ullage.storage.scratch import materialize, scratch_scope
 
 SCHEMA = "key string, value int, data_date date"
@@ -58,5 +59,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert file.exists()
     assert not file.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert file.is_relative_to(urlparse(shared).path)
+
+
+def test_files_per_day_follow_the_buckets_and_not_the_shuffle(spark, configure, plant_dir, tmp_path):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure(BUCKETS_SETTING, 2)
+    clean_raw_samples(spark, plant_dir, str(tmp_path))
+    days = list((tmp_path / "clean_samples").glob("data_date=*"))
+    assert days and all(len(list(day.glob("*/*.parquet"))) <= 2 for day in days)

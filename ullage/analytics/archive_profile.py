@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.times import utc_date
-from ullage.operators.keyed import lookup
+from ullage.operators.keyed import join_large
 from ullage.operators.quality import filter_good_quality, good_numbers
 from ullage.sources.tables import Tables
 
@@ -76,4 +76,4 @@ def approx_chatty_tags(spark: SparkSession, data_dir: str, min_percent: float =
     per_tag = samples.groupBy("data_date", "tag").agg(F.count("*").alias("approx_samples"))
     per_day = per_tag.groupBy("data_date").agg(F.sum("approx_samples").alias("day_samples"))
     is_chatty = 100 * F.col("approx_samples") >= min_percent * F.col("day_samples")
-    return lookup(per_tag, per_day, "data_date").where(is_chatty)
+    return join_large(per_tag, per_day, "data_date").where(is_chatty)

@@ -119,7 +119,7 @@ def unexplained_fills(spark: SparkSession, data_dir: str, min_rise: float = 5) -
     """
     tables = Tables(spark, data_dir)
     level = F.col("level_pct")
-    readings, series = events.daily_series(tables.readings)
+    readings, series = events.daily_series(tables.readings, counted=True)
     labelled = events.label_readings(combine_pumps(readings, tables.config, series), series)
     draining = labelled.where(F.col("event_type") == DISCHARGE)
     rows = series.within("event_id").scan(draining, lowest=running_min(level))

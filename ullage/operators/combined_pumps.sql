@@ -5,10 +5,13 @@ WITH own AS (
 ), sources AS (
     SELECT batch, tank, ts, reading_id, extra_pumps, NULL AS pump_tank, pump, bad_pump FROM own
     UNION ALL
-    SELECT o.batch, o.tank, o.ts, o.reading_id, o.extra_pumps, l.pump_tank, e.pump, e.bad_pump
+    SELECT o.batch, o.tank, o.ts, o.reading_id, o.extra_pumps, l.pump_tank, e.pump,
+           b.tank IS NOT NULL
     FROM own o
     JOIN (${pump_links}) l ON l.tank = o.tank
     LEFT JOIN first_at_time e ON e.tank = l.pump_tank AND e.batch = o.batch AND e.ts = o.ts
+    LEFT JOIN (SELECT DISTINCT batch, tank FROM readings WHERE bad_pump) b
+        ON b.tank = l.pump_tank AND b.batch = o.batch
 ), carried AS (
     SELECT *,
            coalesce(last_value(pump IGNORE NULLS) OVER past,

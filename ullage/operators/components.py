@@ -7,7 +7,7 @@ half or more with each pair of steps, and no step gathers a node's neighbours in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ullage.operators.keyed import lookup
+from ullage.operators.keyed import join_large
 from ullage.storage.scratch import materialize
 
 
@@ -17,13 +17,13 @@ def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's smallest neighbour."""
-    moved = lookup(edges, _smallest_neighbours(edges, "low"), "low", "left")
+    moved = join_large(edges, _smallest_neighbours(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and all its lower neighbours to the smallest of them."""
-    joined = lookup(edges, _smallest_neighbours(edges, "high"), "high")
+    joined = join_large(edges, _smallest_neighbours(edges, "high"), "high")
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
 

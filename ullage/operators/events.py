@@ -65,10 +65,13 @@ class Plant:
     railcar_kg: float = RAILCAR_KG
 
 
-def daily_series(readings: DataFrame) -> tuple[DataFrame, Series]:
-    """Stored readings with their `data_date` and without NaN, and their measured tank-days."""
+def daily_series(readings: DataFrame, counted: bool = False) -> tuple[DataFrame, Series]:
+    """Stored readings with their `data_date` and without NaN, and their measured tank-days.
+
+    With `counted`, the series also knows which tanks have readings, which `combine_pumps` uses.
+    """
     rows = finite_readings(readings).withColumn("data_date", utc_date("ts"))
-    return rows, TANK_DAYS.measured_on(rows)
+    return rows, TANK_DAYS.counted_on(rows) if counted else TANK_DAYS.measured_on(rows)
 
 
 def capacity_ratios(rows: DataFrame) -> DataFrame:
@@ -167,7 +170,7 @@ def event_quantities(
     }
     tonnes = {name: value / KG_PER_TONNE for name, value in kilograms.items()}
     loads = F.when(F.col("event_type") == UNLOADING, moved / railcar_kg)
-    return phases.join(factors, "tank", "left").withColumns(
+    return lookup(phases, factors, "tank", "left").withColumns(
         {**tonnes, "railcars": F.coalesce(loads, F.lit(0.0))}
     )
 

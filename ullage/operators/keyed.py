@@ -5,12 +5,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ullage.functions.values import as_column
 
 Keys = str | list[str]
 
 _RANGE_CHUNK = 10_000
+_SLOT_BYTES = 8
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -28,41 +30,57 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return first_per_key(rows, keys, [as_column(column).desc() for column in order])
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """What a value takes in a row: a slot, and its own length if that is not fixed."""
+    if isinstance(kind, ArrayType | MapType | StructType):
+        value, kind = F.to_json(value), StringType()
+    is_fixed = not isinstance(kind, StringType | BinaryType)
+    return F.lit(_SLOT_BYTES) if is_fixed else _SLOT_BYTES + F.zeroifnull(F.octet_length(value))
 
 
-def _join_splitting_hot_keys(left: DataFrame, right: DataFrame, on: Keys, how: str) -> DataFrame:
-    """A shuffled join in the one shape in which adaptive execution will split a hot key.
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows, as measured, are within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Neither side may bring a partitioning of its own, and no later step may rely on the join's.
-    Joining on a hash of the keys as well, and dropping it afterwards, rules out both.
+    The optimizer's estimate goes by compressed files, and can be a hundredth of the true size.
     """
-    keys = [on] if isinstance(on, str) else on
-    types = dict(left.dtypes)
-    hashed = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    left, right = (side.withColumn("_key_hash", hashed) for side in (left, right))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if limit < 0:
+        return False
+    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
+    too_many = limit // (_SLOT_BYTES * len(table.columns)) + 1
+    return table.select(row_bytes).limit(too_many).toArrow()[0].to_numpy().sum() <= limit
+
+
+def pinned(table: DataFrame) -> DataFrame:
+    """A table for several lookups: computed now and kept in the plan if it is small enough."""
+    if not _fits_broadcast(table):
+        return table
+    return table.sparkSession.createDataFrame(table.toArrow(), table.schema)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table that grows with the fleet.
 
-    The table is broadcast while it is small. Beyond that, the join shuffles and splits hot keys.
+    The table is measured, which evaluates it, and broadcast while it is small. Beyond that, this
+    is `join_large`.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
-    return _join_splitting_hot_keys(rows, table, on, how)
+    return join_large(rows, table, on, how)
 
 
 def join_large(rows: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Like `lookup`, for two tables that both grow with the samples. Neither is ever broadcast.
+    """Join two tables that both grow with the data. Neither is ever broadcast.
 
-    Spark would go by their size on disk, which can be a hundredth of that in memory.
+    Adaptive execution splits a hot key only if neither side brings a partitioning of its own and
+    no later step relies on the join's. Joining on a hash of the keys as well, and dropping it
+    afterwards, rules out both.
     """
-    return _join_splitting_hot_keys(rows.hint("merge"), other, on, how)
+    keys = [on] if isinstance(on, str) else on
+    types = dict(rows.dtypes)
+    hashed = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+    left, right = (side.withColumn("_key_hash", hashed) for side in (rows.hint("merge"), other))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def expand_range(

@@ -1,16 +1,26 @@
 """What the hand-kept sheets say, once lines without a tank and repeated tanks are set aside."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ullage.operators.keyed import first_per_key, lookup
+from ullage.operators.keyed import first_per_key, lookup, pinned
 from ullage.operators.series import Series, position
 from ullage.signals import SIGNAL_COLUMNS
 
+_tank_lines: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
+
 
 def tank_lines(sheet: DataFrame) -> DataFrame:
-    """One line per tank of the registry or the config: the first that names it."""
-    return first_per_key(sheet.where(F.col("tank").isNotNull()), ["tank"], ["line_no"])
+    """One line per tank of the registry or the config: the first that names it.
+
+    A job asks for these lines at many steps, so they are worked out once per sheet.
+    """
+    if sheet not in _tank_lines:
+        named = sheet.where(F.col("tank").isNotNull())
+        _tank_lines[sheet] = pinned(first_per_key(named, ["tank"], ["line_no"]))
+    return _tank_lines[sheet]
 
 
 def ignored_lines(sheet: DataFrame) -> DataFrame:
@@ -30,7 +40,7 @@ def number_tanks(config: DataFrame) -> DataFrame:
 
 def select_configured_tanks(rows: DataFrame, config: DataFrame) -> DataFrame:
     """Keep the rows of tanks that the config names."""
-    return lookup(rows, config.select("tank").distinct(), "tank", "left_semi")
+    return lookup(rows, config.select("tank"), "tank", "left_semi")
 
 
 def registry_cells(registry: DataFrame) -> DataFrame:
@@ -50,7 +60,7 @@ def tank_tags(registry: DataFrame, *signals: str) -> DataFrame:
 
 def select_tags(samples: DataFrame, tags: DataFrame) -> DataFrame:
     """Keep the samples whose tag is in the `tag` column of another table."""
-    return lookup(samples, tags.select("tag").distinct(), "tag", "left_semi")
+    return lookup(samples, tags.select("tag"), "tag", "left_semi")
 
 
 def lookup_name(tag: Column | str) -> Column:

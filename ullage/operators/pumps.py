@@ -1,12 +1,13 @@
 """One pump state per tank, and the cycles and phases that it cuts a series into."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.operators.gaps import backward_filled
-from ullage.operators.keyed import join_large, lookup
+from ullage.operators.keyed import lookup, pinned
 from ullage.operators.master_data import pump_links, tank_lines
 from ullage.operators.quality import BAD_TEXT_COLUMNS
 from ullage.operators.series import (
@@ -21,12 +22,12 @@ from ullage.operators.series import (
 )
 from ullage.signals import DISCHARGE, UNLOADING
 
-# What a reading's extra pumps show, and what they showed at the reading before it.
+# What a tank's extra pumps show at one of its times, and what they showed at its time before.
 _EXTRA_STATES = ("extra_now", "extra_before")
 
 
 def _mark_unreadable_pumps(readings: DataFrame) -> DataFrame:
-    """Make bad pump text a value that is no integer, so that it spoils its series like one."""
+    """Make bad pump text infinite: no other reading is, and it spoils a series like any non-integer."""
     if "bad_pump" not in readings.columns:
         return readings
     pump = F.when(F.col("bad_pump").isNotNull(), math.inf).otherwise(F.col("pump"))
@@ -49,43 +50,56 @@ def shared_pump_value() -> Column:
     return F.min_by("pump", "reading_id").alias("pump")
 
 
-def _listed_pumps(readings: DataFrame, links: DataFrame) -> DataFrame:
-    names = links.select(F.col("pump_tank").alias("tank")).distinct()
-    return lookup(readings, names, "tank", "left_semi")
+def _pump_moments(readings: DataFrame, tanks: DataFrame, series: Series) -> DataFrame:
+    """One row per time of some tanks: the `pump` that others go by, and whether any was bad text."""
+    involved = lookup(readings, tanks, "tank", "left_semi").groupBy("ts", *series.keys)
+    return involved.agg(shared_pump_value(), (F.max("pump") == math.inf).alias("has_bad_text"))
 
 
-def attach_extra_pumps(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
-    """One row per reading and extra pump of its tank, with that pump's value at the same time."""
-    moment = ["pump_tank", "ts", *[key for key in series.keys if key != "tank"]]
-    listed = _listed_pumps(readings, links).withColumnRenamed("tank", "pump_tank")
-    wanted = lookup(readings.select(*series.keys, *series.order), links, "tank")
-    return join_large(wanted, listed.groupBy(*moment).agg(shared_pump_value()), moment, "left")
-
-
-def _active_states(pumps: DataFrame, series: Series) -> DataFrame:
+def _active_states(moments: DataFrame, series: Series) -> DataFrame:
     """Fill arranged pumps forward, then backward, and keep the rows where one is or just was on."""
     rows = series.scan(
-        pumps, held=previous(F.col("pump")), coming=backward_filled("pump"), is_spoilt=_is_spoilt()
+        moments,
+        held=previous(F.col("pump")),
+        coming=backward_filled("pump"),
+        is_spoilt=_is_spoilt(),
+        has_bad_text=anywhere(F.col("has_bad_text")),
     )
-    now = _bits(F.coalesce("pump", "held", "coming"), ~F.col("is_spoilt"))
-    before = _bits(F.coalesce("held", "coming"), ~F.col("is_spoilt"))
+    counts = ~F.col("is_spoilt") & ~F.col("has_bad_text")
+    now = _bits(F.coalesce("pump", "held", "coming"), counts)
+    before = _bits(F.coalesce("held", "coming"), counts)
     states = rows.withColumns({"extra_now": now, "extra_before": before})
     return states.where((F.col("extra_now") != 0) | (F.col("extra_before") != 0))
 
 
 def _states_by_own_times(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
-    """Every tank reads its extra pumps at its own times, so each link is filled on its own."""
-    rows = series.arrange(attach_extra_pumps(readings, links, series))
-    return _active_states(rows, series.within("pump_tank"))
+    """Every tank reads its extra pumps at its own times, so each link is a series of its own.
+
+    A long list thus spreads over tasks. Names without readings are dropped first, where known.
+    """
+    if series.lengths is not None:
+        known = series.lengths.select(F.col("tank").alias("pump_tank")).distinct()
+        links = pinned(lookup(known, links, "pump_tank"))
+    link = F.struct("tank", "pump_tank").alias("link")
+    ends = links.select(link, F.posexplode(F.array("pump_tank", "tank")).alias("end", "tank"))
+    moments = lookup(_pump_moments(readings, ends.select("tank"), series), ends, "tank")
+    pairs = series.paired("tank", "pump_tank", ["ts", "end"])
+    is_offered = F.col("end") == 0
+    rows = pairs.scan(
+        pairs.arrange(moments.drop("tank").select("*", "link.*").drop("link")),
+        offered=previous(F.when(is_offered, F.struct("ts", "pump"))),
+        has_bad_text=anywhere(is_offered & F.col("has_bad_text")),
+    )
+    matched = F.when(F.col("offered.ts") == F.col("ts"), F.col("offered.pump"))
+    return _active_states(rows.where(~is_offered).withColumn("pump", matched), pairs)
 
 
 def _states_by_shared_times(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
     """All tanks see a pump alike, so it is filled once and only its active rows are handed on."""
-    ts = F.col("ts")
-    rows = series.scan(series.arrange(_listed_pumps(readings, links)), ts_before=previous(ts))
-    firsts = rows.withColumn("pump", F.when(~ts.eqNullSafe(F.col("ts_before")), F.col("pump")))
-    states = _active_states(firsts, series).withColumnRenamed("tank", "pump_tank")
-    return lookup(states, links, "pump_tank")
+    moments = _pump_moments(readings, links.select(F.col("pump_tank").alias("tank")), series)
+    by_time = replace(series, order=["ts"])
+    states = _active_states(by_time.arrange(moments), by_time)
+    return lookup(states.withColumnRenamed("tank", "pump_tank"), links, "pump_tank")
 
 
 def _mark_starts(rows: DataFrame, pump: Column, pump_before: Column) -> DataFrame:
@@ -107,42 +121,44 @@ def combine_pumps(
 
     If the config lists extra pumps, the state is the bitwise OR of the tank's own pump and of
     those tanks' pumps, which need not be configured. The own pump then only counts if it is known
-    from the first reading on.
+    from the first reading on. Bad text anywhere in a pump's series turns all of it off.
 
-    `shared_times` promises that all tanks of a batch have the same times and reading ids, as on a
-    grid or in a wide frame. That spares matching the tanks' readings with each other.
+    `shared_times` promises that all tanks of a batch have the same times, as on a grid or in a wide
+    frame. That spares matching the tanks' readings with each other.
     """
     readings = _mark_unreadable_pumps(readings)
     pumps = readings.select(*series.keys, *series.order, "pump")
     extra_states = _states_by_shared_times if shared_times else _states_by_own_times
     extra = (
         extra_states(pumps, pump_links(config), series)
-        .groupBy(*series.keys, *series.order)
-        .agg(*[F.bit_or(name).alias(name) for name in _EXTRA_STATES])
+        .groupBy(*series.keys, "ts")
+        .agg(F.struct("ts", *[F.bit_or(name).alias(name) for name in _EXTRA_STATES]).alias("extra"))
     )
     tanks = tank_lines(config).select("tank", F.col("extra_pumps").isNotNull().alias("has_extra"))
-    own = lookup(readings, tanks, "tank").withColumns(dict.fromkeys(_EXTRA_STATES, F.lit(0)))
+    own = lookup(readings, tanks, "tank")
 
-    # Extra states ride along as rows of their own, each sorted just ahead of its reading.
+    # Extra states ride along as rows of their own, sorted ahead of the readings of their time.
     # A join would shuffle all the readings once more.
     is_reading = F.col("has_extra").isNotNull()
-    interleaved = series.then_by("has_extra")
     context = {
         "held": previous(F.col("pump")),
         "starts_known": opening(F.when(is_reading, F.col("pump").isNotNull())),
         "is_spoilt": _is_spoilt(),
-        **{name: previous(F.col(name)) for name in _EXTRA_STATES},
+        "ts_before": previous(F.when(is_reading, F.col("ts"))),
+        "extra": previous(F.col("extra")),
     }
-    rows = interleaved.arrange(own.unionByName(extra, allowMissingColumns=True))
-    rows = interleaved.scan(rows, row_no=running_count(is_reading), **context).where(is_reading)
+    rows = series.arrange(own.unionByName(extra, allowMissingColumns=True))
+    rows = series.scan(rows, row_no=running_count(is_reading), **context).where(is_reading)
 
-    def state(own_pump: Column, extra_state: str) -> Column:
+    def state(own_pump: Column, extra_bits: Column) -> Column:
         own_bits = _bits(own_pump, F.col("starts_known") & ~F.col("is_spoilt"))
-        any_pump = own_bits.bitwiseOR(F.coalesce(extra_state, F.lit(0))).cast("double")
-        return F.when(F.col("has_extra"), any_pump).otherwise(own_pump)
+        any_pump = own_bits.bitwiseOR(_bits(extra_bits, F.col("extra.ts") == F.col("ts")))
+        return F.when(F.col("has_extra"), any_pump.cast("double")).otherwise(own_pump)
 
-    now = state(F.coalesce("pump", "held"), "extra_now")
-    before = state(F.col("held"), "extra_before")
+    extra_now, extra_before = (F.col("extra")[name] for name in _EXTRA_STATES)
+    repeats_time = F.col("ts_before") == F.col("ts")
+    now = state(F.coalesce("pump", "held"), extra_now)
+    before = state(F.col("held"), F.when(repeats_time, extra_now).otherwise(extra_before))
     return _mark_starts(rows, now, before).drop("has_extra", *context)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ullage.functions.values import floor_div
-from ullage.operators.keyed import lookup
+from ullage.operators.keyed import join_large
 from ullage.storage.scratch import materialize
 
 # Series with more rows than this setting are split. Unless it is set, the limit is an even share
@@ -161,6 +161,10 @@ def position() -> Term:
     return running_count(F.lit(True))
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by `keys` and sorted by `order`, which must tell the rows of a series apart.
@@ -171,8 +175,10 @@ class Series:
 
     keys: Sequence[str]
     order: Sequence[str]
+    long_keys: Sequence[int] = ()
     is_long: Column | None = None
     block_rows: int = _MIN_BLOCK_ROWS
+    lengths: DataFrame | None = None
 
     def measured_on(self, rows: DataFrame, at_most: Column | int | None = None) -> "Series":
         """Find the series that are too long for one task, in a job that reads only the keys.
@@ -180,23 +186,40 @@ class Series:
         `rows` may be an earlier, cheaper table, if its series are no shorter than those to come.
         `at_most` is a known bound on their length: a number, or an aggregate over `rows`.
         """
-        conf = rows.sparkSession.conf
-        fixed_limit = int(conf.get(MAX_ROWS_SETTING, "0"))
+        fixed_limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, "0"))
         if isinstance(at_most, int) and at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
             return self
         length = F.least(F.count("*"), F.lit(at_most))
-        lengths = rows.groupBy(*self.keys).agg(length.alias("length"))
+        return self._with_lengths(rows.groupBy(*self.keys).agg(length.alias("length")))
+
+    def counted_on(self, rows: DataFrame) -> "Series":
+        """Like `measured_on`, but keep each series' `length` in `lengths`, to spare later scans."""
+        lengths = materialize(rows.groupBy(*self.keys).agg(F.count("*").alias("length")))
+        return replace(self._with_lengths(lengths), lengths=lengths)
+
+    def _with_lengths(self, lengths: DataFrame) -> "Series":
+        conf = lengths.sparkSession.conf
+        fixed_limit = int(conf.get(MAX_ROWS_SETTING, "0"))
         longest, total = (n or 0 for n in lengths.agg(F.max("length"), F.sum("length")).first())
         even_share = total // int(conf.get("spark.sql.shuffle.partitions"))
         limit = max(fixed_limit or max(_ALWAYS_SHORT_ROWS, even_share), total // _MAX_LONG_SERIES)
         if longest <= limit:
             return self
         # A filter reaches the scan where a join would not. A hash collision only splits needlessly.
-        key = F.xxhash64(F.lit(0), *self.keys)
+        key = _key_hash(self.keys)
         long_keys = lengths.where(F.col("length") > limit).agg(F.collect_list(key)).first()[0]
         # With the square root, both a block and a series' list of blocks fit one task.
         block_rows = min(limit, max(_MIN_BLOCK_ROWS, math.isqrt(longest)))
-        return replace(self, is_long=key.isin(long_keys), block_rows=block_rows)
+        is_long = key.isin(long_keys)
+        return replace(self, long_keys=long_keys, is_long=is_long, block_rows=block_rows)
+
+    def paired(self, key: str, other: str, order: Sequence[str]) -> "Series":
+        """Series that each merge two of these: the one named by `key`, and that named by `other`."""
+        pairs = replace(self, keys=[*self.keys, other], order=order, lengths=None)
+        if self.is_long is None:
+            return pairs
+        other_hash = _key_hash([other if name == key else name for name in self.keys])
+        return replace(pairs, is_long=self.is_long | other_hash.isin(self.long_keys))
 
     def within(self, *keys: str) -> "Series":
         """Finer series, none of them longer than the one it lies in."""
@@ -272,7 +295,7 @@ class Series:
             return rows.withColumns({name: each.over(whole) for name, each in aggregates.items()})
         rows = materialize(rows)
         named = [each.alias(name) for name, each in aggregates.items()]
-        return lookup(rows, rows.groupBy(*self.keys).agg(*named), list(self.keys))
+        return join_large(rows, rows.groupBy(*self.keys).agg(*named), list(self.keys))
 
     def _carries(self, rows: DataFrame, functions: dict[str, _WindowFunction]) -> DataFrame:
         """One row per block of a long series: what each function needs from the other blocks."""

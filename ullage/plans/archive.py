@@ -25,11 +25,11 @@ _CLEAN_KEY = ["ts", "tag", "data_date"]
 
 
 class CleanSampleTable:
-    """The stored clean samples: one per tag and second, in a folder per day."""
+    """The stored clean samples: one per tag and second, in a folder per day and tag bucket."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = PartitionedTable(spark, path, _CLEAN_SCHEMA)
+        self._table = PartitionedTable(spark, path, _CLEAN_SCHEMA, bucket_by="tag")
         self._built_marker = f"{path}/_BUILT"
 
     @property
@@ -113,7 +113,7 @@ def label_samples_by_tank(
     tables = Tables(spark, data_dir)
     samples = tables.samples
     tags = tank_tags(tables.registry)
-    unlabelled = lookup(samples, tags.select("tag").distinct(), "tag", "left_anti")
+    unlabelled = lookup(samples, tags.select("tag"), "tag", "left_anti")
     store(unlabelled, f"{output_folder(spark, output_dir)}/unlabelled_samples")
     labelled = lookup(mask_bad_quality(samples), tags, "tag")
     return labelled.select("sample_id", "tank", "signal", "ts", "raw_value", "quality")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage import defaults
-from ullage.functions.times import DAY, SECOND, midnight
+from ullage.functions.times import DAY, SECOND, micros, midnight
 from ullage.functions.values import is_missing, to_number
 from ullage.operators.master_data import lookup_name, tank_tags
 from ullage.operators.quality import masked_value
@@ -65,7 +65,8 @@ def reconcile_held_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         masked_value(F.col("raw_value"), F.col("quality")).alias("fetched"),
     )
     spans = points.groupBy("tag").agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
-    both = resample_at(points, tables.samples, spans, SECOND, tie="place")
+    spans = spans.withColumns({"tick": F.lit(micros(SECOND)), "is_interpolated": F.lit(False)})
+    both = resample_at(points, tables.samples, materialize(spans), tie="place")
 
     fetched = F.col("fetched")
     archived = F.col("raw_value")

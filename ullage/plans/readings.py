@@ -40,7 +40,7 @@ def combine_extra_pumps(spark: SparkSession, data_dir: str) -> DataFrame:
     pump alone would report those deliveries as drainings.
     """
     tables = Tables(spark, data_dir)
-    readings, series = daily_series(tables.readings)
+    readings, series = daily_series(tables.readings, counted=True)
     return combine_pumps(readings, tables.config, series).select(*_READING, "pump")
 
 

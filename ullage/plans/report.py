@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ullage.functions.times import utc_date
 from ullage.operators import events
 from ullage.operators.events import TANK_HISTORIES, Plant, daily_series, tank_events
+from ullage.operators.keyed import join_large
 from ullage.operators.master_data import tank_lines
 from ullage.operators.pumps import combine_pumps
 from ullage.operators.quality import finite_readings
@@ -17,7 +18,7 @@ from ullage.storage.scratch import output_folder, store
 
 def daily_events(tables: Tables, plant: Plant = Plant()) -> DataFrame:
     """The events of every tank-day, after their `data_date`. Nothing is written."""
-    readings, series = daily_series(tables.readings)
+    readings, series = daily_series(tables.readings, counted=True)
     return tank_events(readings, tables.config, tables.factors, series, plant)
 
 
@@ -45,10 +46,11 @@ def tank_event_report(
     """
     tables = Tables(spark, data_dir)
     output = output_folder(spark, output_dir)
-    with_readings = tables.readings.select("tank").distinct()
-    without = tank_lines(tables.config).join(with_readings, "tank", "left_anti")
+    readings, series = daily_series(tables.readings, counted=True)
+    without = join_large(tank_lines(tables.config), series.lengths, "tank", "left_anti")
     store(without.select("tank", "line_no"), f"{output}/tanks_without_readings")
-    return write_report_csv(daily_events(tables, plant).drop("data_date"), f"{output}/event_report")
+    report = tank_events(readings, tables.config, tables.factors, series, plant)
+    return write_report_csv(report.drop("data_date"), f"{output}/event_report")
 
 
 def continuous_events(spark: SparkSession, data_dir: str, plant: Plant = Plant()) -> DataFrame:
@@ -59,7 +61,7 @@ def continuous_events(spark: SparkSession, data_dir: str, plant: Plant = Plant()
     """
     tables = Tables(spark, data_dir)
     readings = finite_readings(tables.readings)
-    series = TANK_HISTORIES.measured_on(readings)
+    series = TANK_HISTORIES.counted_on(readings)
     return tank_events(readings, tables.config, tables.factors, series, plant)
 
 
@@ -70,7 +72,7 @@ def phase_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     'bad_level' or 'reported', and masses are still in kilograms.
     """
     tables = Tables(spark, data_dir)
-    readings, series = daily_series(tables.readings)
+    readings, series = daily_series(tables.readings, counted=True)
     pumped = combine_pumps(readings, tables.config, series)
     labelled = events.label_readings(pumped, series, with_roc=True)
     return events.phase_stats(labelled, series, *events.mean_min_max("roc", "roc")).select(
@@ -95,5 +97,5 @@ def export_report_csv(
     days = tables.readings.select(F.date_add(utc_date("ts"), 1).alias("run_date"))
     run_dates = distinct_values(days, "run_date")
     report = daily_events(tables, plant).withColumn("run_date", F.date_add("data_date", 1))
-    reports.write(report, tables.config, run_dates)
+    reports.write(report, tables.config, dict.fromkeys(run_dates, ""))
     return reports.read_numbered(run_dates)

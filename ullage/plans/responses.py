@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.operators.alignment import signals_side_by_side, zip_signals
-from ullage.operators.keyed import for_each_date, last_per_key, lookup
+from ullage.operators.keyed import for_each_date, join_large, last_per_key, lookup
 from ullage.operators.master_data import tank_tags
 from ullage.operators.quality import mask_bad_quality
 from ullage.signals import GOOD_QUALITY, SIGNAL_COLUMNS
@@ -24,17 +24,21 @@ def parse_distinct(landed: DataFrame) -> DataFrame:
     return payloads.parse_responses(landed.dropDuplicates(["response_id"]))
 
 
+def held_responses(landed: DataFrame) -> DataFrame:
+    """The responses with held values, which are the only ones that readings are made of."""
+    return landed.where(payloads.in_mode(payloads.HELD_MODE))
+
+
 def latest_held_responses(landed: DataFrame) -> DataFrame:
     """Parse the last response with held values for each tag and day, which supersedes others."""
-    held = landed.where(payloads.in_mode(payloads.HELD_MODE))
-    parsed = payloads.parse_responses(last_per_key(held, ["data_date", "tag"], ["response_id"]))
-    return parsed.select("tag", "data_date", "status", "samples")
+    latest = last_per_key(held_responses(landed), ["data_date", "tag"], ["response_id"])
+    return payloads.parse_responses(latest).select("tag", "data_date", "status", "samples")
 
 
 def failed_tags(responses: DataFrame, registry: DataFrame, days: Iterable[date]) -> DataFrame:
     """Each tank's tags that have a failed response on a day, or none, with that as `reason`."""
     expected = for_each_date(tank_tags(registry), "data_date", days)
-    fetched = lookup(expected, responses.drop("samples"), ["tag", "data_date"], "left")
+    fetched = join_large(expected, responses.drop("samples"), ["tag", "data_date"], "left")
     reason = F.coalesce("status", F.lit("no_response")).alias("reason")
     failed = fetched.where(F.col("status").isNull() | payloads.has_failed())
     return failed.select("tank", "signal", "tag", reason, "data_date")
@@ -97,7 +101,7 @@ def triage_responses(
     responses = parse_distinct(landed).select("response_id", *fetch, "status", *counts)
     is_latest = F.col("response_id") == F.col("latest_id")
     triage = materialize(
-        lookup(responses, latest, fetch).select(
+        join_large(responses, latest, fetch).select(
             *responses.columns,
             is_latest.alias("is_latest"),
             (is_latest & payloads.has_failed()).alias("refetch"),
@@ -116,7 +120,7 @@ def extract_payload_readings(
     Those tank-days are recorded in `failed_tags`, with the tags at fault.
     """
     tables = Tables(spark, data_dir)
-    days = distinct_values(tables.payloads, "data_date")
+    days = distinct_values(held_responses(tables.payloads), "data_date")
     readings, _ = readings_from_responses(tables, days, output_folder(spark, output_dir))
     return readings
 

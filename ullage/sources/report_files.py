@@ -1,6 +1,6 @@
 """The published event report: ordered CSV files under the dashboard's headers, by run date."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -58,12 +58,15 @@ class ReportFiles:
         schema = ", ".join([*fields, "run_date date"])
         self._table = PartitionedTable(spark, path, schema, "run_date", "csv", _WRITE_OPTIONS)
 
-    def write(self, report: DataFrame, config: DataFrame, run_dates: Iterable[date]) -> None:
-        """Replace the reports of these run dates. A date without events gets just the header."""
+    def write(self, report: DataFrame, config: DataFrame, sources: Mapping[date, str]) -> None:
+        """Replace the reports of some run dates, each with a note on the input that it covers.
+
+        A date without events gets just the header.
+        """
         cells = [F.col(name).alias(header) for name, header in DASHBOARD_HEADERS.items()]
         # Sorting reads its input twice: once to sample the range bounds.
         ordered = order_report(materialize(report), config, per=["run_date"])
-        self._table.publish(ordered.select(*cells, "run_date"), list(run_dates))
+        self._table.publish(ordered.select(*cells, "run_date"), sources)
 
     def finished(self) -> list[date]:
         """All run dates with a complete report."""
@@ -74,6 +77,10 @@ class ReportFiles:
         """The run dates without a complete report."""
         return [day for day in run_dates if not self._table.is_finished(day)]
 
+    def outdated(self, sources: Mapping[date, str]) -> dict[date, str]:
+        """The run dates, with their notes, that have no complete report made from that input."""
+        return {day: note for day, note in sources.items() if self._table.source_of(day) != note}
+
     def read(self, run_dates: Iterable[date] | None = None) -> DataFrame:
         """Published events under the report's own column names, after their `run_date`."""
         return self._scan(run_dates).select("run_date", *self._named_columns())

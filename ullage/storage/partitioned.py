@@ -1,15 +1,22 @@
 """Stored tables with one folder per day, so that a day can be read or replaced alone."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ullage.storage import files
 from ullage.storage.scratch import materialize
 
+# The number of key buckets per day. An output folder keeps the number that it was started with.
+BUCKETS_SETTING = "spark.ullage.keyBuckets"
+_DEFAULT_BUCKETS = 8
+
 _FINISHED = "_FINISHED"
 
 
@@ -18,6 +25,11 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _matching(rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+    """A scope can be as large as the rows, so it is never broadcast."""
+    return rows.join(scope.hint("merge"), scope.columns, how)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """Plain files in `<partition>=<value>` folders, changed by one writer at a time.
@@ -25,6 +37,9 @@ class PartitionedTable:
     Every change touches only the partitions it concerns. One that builds on stored rows is staged
     in full and noted as pending before anything is overwritten. If it is interrupted, `recover`
     finishes it, so stored rows are never lost.
+
+    With `bucket_by`, each value's folder holds a folder per hash bucket of that key. Those are then
+    the partitions that changes name, as `<value>/bucket=<number>`.
     """
 
     spark: SparkSession
@@ -33,6 +48,7 @@ class PartitionedTable:
     partition: str = "data_date"
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     def folder(self, value) -> str:
         """The folder of one partition."""
@@ -44,33 +60,61 @@ class PartitionedTable:
         names = files.list_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def partition_name(self) -> Column:
+        """The partition that a row falls in."""
+        name = F.col(self.partition).cast("string")
+        return F.concat_ws("/bucket=", name, self._bucket) if self.bucket_by else name
+
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows fall in."""
+        return distinct_values(rows.select(self.partition_name().alias("name")), "name")
+
     def read(self, values: Iterable | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
-        stored = set(self.partitions())
-        wanted = stored if values is None else stored & {str(value) for value in values}
-        if not wanted:
-            return self._no_rows()
-        return self._load(self.path, [self.folder(value) for value in sorted(wanted)])
+        folders = sorted(set(map(self.folder, self.partitions() if values is None else values)))
+        stored = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._load(self.path, stored) if stored else self._no_rows()
+
+    def read_buckets(self, keys: DataFrame, since: date | None = None) -> DataFrame:
+        """The stored rows in the buckets of some keys, from a day on."""
+        values = [value for value in self.partitions() if since is None or value >= str(since)]
+        if self.bucket_by and values:
+            buckets = distinct_values(keys.select(self._bucket.alias("bucket")), "bucket")
+            values = [f"{value}/bucket={bucket}" for value in values for bucket in buckets]
+        return self.read(values)
+
+    def read_keys(self, keys: DataFrame, since: date | None = None) -> DataFrame:
+        """The stored rows that match a row of `keys`, from a day on."""
+        return _matching(self.read_buckets(keys, since), keys, "left_semi")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files."""
+        self._partition_writer(rows).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty any other among `values`."""
         before = {value: files.list_names(self.spark, self.folder(value)) for value in values}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).save(self.path)
+        self._partition_writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
         for value, names in before.items():
-            if files.list_names(self.spark, self.folder(value)) == names:
+            needs_folder = names or not self.bucket_by
+            if needs_folder and files.list_names(self.spark, self.folder(value)) == names:
                 self._writer(self._no_rows().drop(self.partition)).save(self.folder(value))
 
-    def publish(self, rows: DataFrame, values: Sequence) -> None:
-        """Like `overwrite`, and then mark these partitions as complete."""
-        self.overwrite(rows, values)
-        for value in values:
-            files.write_note(self.spark, f"{self.folder(value)}/{_FINISHED}")
+    def publish(self, rows: DataFrame, sources: Mapping) -> None:
+        """Overwrite some partitions, and mark each as complete with a note on its source."""
+        self.overwrite(rows, sources)
+        for value, source in sources.items():
+            files.write_note(self.spark, f"{self.folder(value)}/{_FINISHED}", f"{source}\n")
 
     def is_finished(self, value) -> bool:
         """Whether a partition was published in full. A rewrite takes the mark with the folder."""
         return files.exists(self.spark, f"{self.folder(value)}/{_FINISHED}")
 
+    def source_of(self, value) -> str | None:
+        """The note that a partition was published with, unless that is absent or cut short."""
+        note = files.read_note(self.spark, f"{self.folder(value)}/{_FINISHED}")
+        return note[:-1] if note.endswith("\n") else None
+
     def upsert(
         self,
         rows: DataFrame,
@@ -82,8 +126,8 @@ class PartitionedTable:
             self.overwrite(merge(rows))
             return
         rows = materialize(merge(rows))
-        values = distinct_values(rows, self.partition)
-        self._rewrite(merge(self.read(values).unionByName(rows)), values)
+        values = self.touched_by(rows)
+        self.rewrite(merge(self.read(values).unionByName(rows)), values)
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `scope`.
@@ -94,21 +138,21 @@ class PartitionedTable:
         if not self.partitions():
             self.overwrite(rows)
             return
-        values = distinct_values(scope, self.partition)
-        kept = self.read(values).join(scope, scope.columns, "left_anti")
-        self._rewrite(kept.unionByName(rows), values)
+        values = self.touched_by(scope)
+        kept = _matching(self.read(values), scope, "left_anti")
+        self.rewrite(kept.unionByName(rows), values)
 
-    def sync(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Make `rows` all that is stored for `keys`, rewriting only partitions that differ."""
+    def sync(self, rows: DataFrame, keys: DataFrame, since: date | None = None) -> None:
+        """Make `rows` all that is stored for `keys` from a day on. Equal partitions are left."""
         self.recover()
         if not self.partitions():
             self.overwrite(rows)
             return
         rows = materialize(rows)
-        stored = self.read().join(keys, keys.columns, "left_semi").select(*rows.columns)
+        stored = self.read_keys(keys, since).select(*rows.columns)
         differing = rows.exceptAll(stored).union(stored.exceptAll(rows))
         scope = materialize(differing.select(self.partition, *keys.columns).distinct())
-        self.replace(rows.join(scope, scope.columns, "left_semi"), scope)
+        self.replace(_matching(rows, scope, "left_semi"), scope)
 
     def recover(self) -> None:
         """Publish the staged change that is noted as pending, if there is one."""
@@ -120,7 +164,8 @@ class PartitionedTable:
             self.overwrite(self._load(staged, [staged]), pending["partitions"])
             files.write_note(self.spark, self._pending_note)
 
-    def _rewrite(self, rows: DataFrame, values: list) -> None:
+    def rewrite(self, rows: DataFrame, values: list) -> None:
+        """Like `overwrite`, for rows that are computed from the partitions which they replace."""
         if not values:
             return
         staging = files.OwnFolder(self.spark, self.path, "_staging")
@@ -130,6 +175,23 @@ class PartitionedTable:
         self.recover()
         staging.remove()
 
+    @cached_property
+    def _bucket(self) -> Column:
+        note = f"{self.path.rpartition('/')[0]}/_BUCKETS"
+        if not (count := files.read_note(self.spark, note)):
+            count = self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS))
+            files.write_note(self.spark, note, count)
+        return F.pmod(F.xxhash64(self.bucket_by), int(count))
+
+    def _partition_writer(self, rows: DataFrame):
+        if not self.bucket_by:
+            return self._writer(rows).partitionBy(self.partition)
+        # Only a folder's size decides its number of files, and sorted files let scans skip.
+        folders = [self.partition, "bucket"]
+        order = [*folders, self.bucket_by, *{"ts"} & set(rows.columns)]
+        gathered = rows.withColumn("bucket", self._bucket).hint("rebalance", *folders)
+        return self._writer(gathered.sortWithinPartitions(*order)).partitionBy(*folders)
+
     @property
     def _pending_note(self) -> str:
         return f"{self.path}/_PENDING"
@@ -142,4 +204,4 @@ class PartitionedTable:
 
     def _load(self, base: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.options(basePath=base, **self.options).load(folders)
+        return reader.options(basePath=base, **self.options).load(folders).drop("bucket")
