@@ -170,9 +170,11 @@ def test_trends_find_the_fillings_without_seeing_the_pump(spark, plant_dir):
     assert (trends["trend"] == "filling").mean() > 0.85
 
 
-def test_a_pump_is_suggested_only_after_two_matches_and_unless_listed(spark, tmp_path):
+@pytest.mark.parametrize("pause", [90, 7 * 720])
+def test_every_unlisted_pump_with_two_matches_is_suggested_however_far_apart(spark, tmp_path, pause):
     def day(rise, first_pump, second_pump):
-        return [(50, 0, 0), (20, rise, first_pump), (90, 0, 0), (35, rise, second_pump), (40, 0, 0)]
+        deliveries = [(20, rise, first_pump), (pause, 0, 0), (35, rise, second_pump)]
+        return [(50, 0, 0), *deliveries, (40, 0, 0)]
 
     scripts = {
         "fed": day(0.4, 0, 0),
@@ -187,7 +189,10 @@ def test_a_pump_is_suggested_only_after_two_matches_and_unless_listed(spark, tmp
         tank_config=[{"tank": "fed"}, {"tank": "listing", "extra_pumps": "spot"}],
     )
     suggestions = suggest_extra_pumps(spark, data).drop("last_matched_at")
-    assert suggestions.collect() == [("fed", "spot", 2, 2, 1.0, 1)]
+    assert sorted(suggestions.collect()) == [
+        ("fed", "spot", 2, 2, 1.0, 1),
+        ("fed", "spot twin", 2, 2, 1.0, 1),
+    ]
 
 
 def test_erased_pump_lists_are_found_again(spark, plant_dir, tmp_path):

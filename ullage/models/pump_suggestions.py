@@ -1,21 +1,18 @@
 """Finding the pumps behind level rises that the config does not explain.
 
-In a large fleet, some pump starts and stops with any one rise by chance, and comparing every rise
-with every run of that time would be quadratic. So an episode is paired with its tank's episodes
-of the next two days, and the four times of such a pair form a fingerprint that chance rarely
-repeats (as in Wang, "An Industrial-Strength Audio Search Algorithm", 2003).
+Rises and pump runs are joined on their first and last slot, so a rise meets only the runs that
+could have caused it. In a large fleet some pump fits any one rise by chance, which is why a
+suggestion takes two.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.times import HOUR, elapsed, period_number, period_start
 from ullage.models.features import SLOT, SLOT_DAYS, daily_slots
 from ullage.operators.events import daily_series
 from ullage.operators.intervals import value_runs
-from ullage.operators.keyed import lookup
+from ullage.operators.keyed import join_large, lookup
 from ullage.operators.master_data import pump_links
 from ullage.operators.pumps import combine_pumps
 from ullage.operators.series import derived, previous
@@ -25,10 +22,7 @@ from ullage.storage.scratch import materialize
 # A delivery lifts the level at least this fast, for at least this many slots.
 MIN_POINTS_PER_HOUR = 3
 MIN_SLOTS = 5
-# Two episodes of a tank form a fingerprint if they begin within this time of each other.
-FINGERPRINT_SPAN = timedelta(days=2)
-
-_FINGERPRINT = ["episode", "later"]
+MIN_MATCHES = 2
 
 
 def _episodes(slots: DataFrame, *aggregates: Column) -> DataFrame:
@@ -72,44 +66,34 @@ def _possible_runs(rises: DataFrame) -> DataFrame:
     return rises.select("tank", first.alias("rise"), F.explode(F.array(*causes)).alias("episode"))
 
 
-def _fingerprints(episodes: DataFrame) -> DataFrame:
-    """Pair each episode with the `later` ones of its span, in which at most 288 fit."""
-    by_start = Window.partitionBy("tank").orderBy(F.col("episode.first"))
-    soon_after = by_start.rangeBetween(MIN_SLOTS, FINGERPRINT_SPAN // SLOT)
-    paired = episodes.withColumn("later", F.collect_list("episode").over(soon_after))
-    return paired.withColumn("later", F.explode("later"))
-
-
 def suggest_extra_pumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a `pump_tank` for a configured tank if its pump ran with two or more of its rises.
 
-    `n_lookalikes` counts other pumps that ran at the same times and so fit just as well. Of such
-    a group, the first name stands for all.
+    The rises may be any time apart, and every unlisted pump that fits is named. `n_lookalikes`
+    counts the other such pumps that fit the very same rises. Over a long history, chance alone
+    gives some pairs two matches; `share_explained` tells those from real links.
     """
     tables = Tables(spark, data_dir)
-    readings, series = daily_series(tables.readings)
-    runs = materialize(pump_episodes(readings))
+    readings, series = daily_series(tables.readings, counted=True)
+    runs = pump_episodes(readings).withColumnRenamed("tank", "pump_tank")
     rises = materialize(unexplained_rises(combine_pumps(readings, tables.config, series)))
-    causes = _possible_runs(rises)
-
-    owners = _fingerprints(runs).groupBy(*_FINGERPRINT)
-    owners = owners.agg(F.min("tank").alias("pump_tank"), (F.count("*") - 1).alias("n_others"))
-    candidates = (
-        lookup(_fingerprints(causes), owners, _FINGERPRINT)
-        .where(F.col("tank") != F.col("pump_tank"))
-        .groupBy("tank", "pump_tank")
-        .agg(F.min("n_others").alias("n_lookalikes"))
-        .join(pump_links(tables.config), ["tank", "pump_tank"], "left_anti")
-    )
+    link = ["tank", "pump_tank"]
     evidence = (
-        candidates.join(causes, "tank")
-        .join(runs.withColumnRenamed("tank", "pump_tank"), ["pump_tank", "episode"])
-        .groupBy("tank", "pump_tank", "n_lookalikes")
-        .agg(F.count("*").alias("n_matched"), F.max("rise").alias("latest_rise"))
-        .join(rises.groupBy("tank").agg(F.count("*").alias("n_unexplained")), "tank")
+        join_large(_possible_runs(rises), runs, "episode")
+        .where(F.col("tank") != F.col("pump_tank"))
+        .groupBy(*link)
+        .agg(
+            F.count("*").alias("n_matched"),
+            F.max("rise").alias("latest_rise"),
+            F.bit_xor(F.xxhash64("rise")).alias("rises"),
+        )
+        .where(F.col("n_matched") >= MIN_MATCHES)
     )
-    return evidence.select(
-        *("tank", "pump_tank", "n_matched", "n_unexplained"),
+    unlisted = materialize(lookup(evidence, pump_links(tables.config), link, "left_anti"))
+    alike = unlisted.groupBy("tank", "rises").agg((F.count("*") - 1).alias("n_lookalikes"))
+    totals = rises.groupBy("tank").agg(F.count("*").alias("n_unexplained"))
+    return join_large(join_large(unlisted, alike, ["tank", "rises"]), totals, "tank").select(
+        *(*link, "n_matched", "n_unexplained"),
         (F.col("n_matched") / F.col("n_unexplained")).alias("share_explained"),
         "n_lookalikes",
         period_start("latest_rise", SLOT).alias("last_matched_at"),

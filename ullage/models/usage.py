@@ -5,12 +5,12 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ullage import defaults
-from ullage.functions.times import HOUR, midnight, utc_date
-from ullage.functions.values import is_valid_level
+from ullage.functions.times import HOUR, elapsed, midnight, period_number, utc_date
+from ullage.functions.values import exceeds, is_valid_level, sum_where
 from ullage.models.features import HOURS, hourly_draws
 from ullage.operators.events import READING_ORDER
 from ullage.operators.resampling import Grid
@@ -19,6 +19,8 @@ from ullage.storage.scratch import materialize
 
 # A tank's overall mean draw weighs as much in a forecast as this many draws of the very hour.
 _MEAN_WEIGHT = 1.0
+# A level that rises by more than gauge noise, in level points, shows a filling by any pump.
+_NOISE_POINTS = 0.5
 
 
 def forecast_draws(draws: DataFrame, day: date, smoothing_hours: float) -> DataFrame:
@@ -68,20 +70,33 @@ def forecast_run_out(
 ) -> DataFrame:
     """Estimate in how many hours each tank reaches its reserve if no delivery comes.
 
-    The tank's latest valid level falls by the mean hourly draw of its most recent days.
+    The draw is the tank's total fall over its most recent days, divided by the time that it took.
+    Both leave out the hours in which its pump ran or its level rose. A tank at or below its reserve
+    has 0 hours left, and one above it that is not drawn from has no estimate.
     """
     readings = Tables(spark, data_dir).readings.where(is_valid_level("level_pct"))
-    latest = readings.groupBy("tank").agg(
-        F.max("ts").alias("measured_at"),
-        F.max_by("level_pct", F.struct(*READING_ORDER)).alias("level_pct"),
+    is_pumping = F.col("pump").eqNullSafe(1)
+    reading = F.struct(*READING_ORDER, "level_pct", is_pumping.alias("is_pumping"))
+    hours = readings.groupBy("tank", period_number("ts", HOUR).alias("hour")).agg(
+        F.min(reading).alias("first"), F.max(reading).alias("last"), F.max(is_pumping).alias("pumped")
     )
-    is_recent = F.datediff(utc_date("measured_at"), "data_date") < recent_days
-    recent = hourly_draws(readings).join(latest, "tank").where(is_recent)
-    usable_points = F.greatest(F.col("level_pct") - reserve_level, F.lit(0.0))
-    return recent.groupBy(*latest.columns).agg(
-        F.avg("draw").alias("draw_per_hour"),
-        F.try_divide(usable_points, F.avg("draw")).alias("hours_to_reserve"),
+    # However often a tank reports, its window holds one row an hour.
+    newest_first = Window.partitionBy("tank").orderBy(F.desc("hour"))
+    start = F.coalesce(F.lead("last").over(newest_first), "first")
+    steps = hours.withColumns({"start": start, "latest": F.first("last").over(newest_first)})
+
+    fall = F.col("start.level_pct") - F.col("last.level_pct")
+    is_filling = F.col("pumped") | F.col("start.is_pumping") | exceeds(-fall, _NOISE_POINTS)
+    counts = ~is_filling & (F.datediff(utc_date("latest.ts"), utc_date("last.ts")) < recent_days)
+    total_fall = F.greatest(F.round(sum_where(counts, fall), 6), F.lit(0.0))
+    draw = F.try_divide(total_fall, sum_where(counts, elapsed("start.ts", "last.ts", HOUR)))
+    usable_points = F.col("latest.level_pct") - reserve_level
+    hours_left = F.when(usable_points <= 0, 0.0).otherwise(F.try_divide(usable_points, draw))
+    forecast = steps.groupBy("tank", "latest").agg(
+        draw.alias("draw_per_hour"), hours_left.alias("hours_to_reserve")
     )
+    measured = F.col("latest.ts").alias("measured_at"), "latest.level_pct"
+    return forecast.select("tank", *measured, "draw_per_hour", "hours_to_reserve")
 
 
 def usage_profiles(draws: DataFrame) -> DataFrame:
