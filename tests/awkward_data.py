@@ -3,6 +3,8 @@
 The corrupted values and broken responses in here are invented for the tests.
 """
 
+import csv
+import io
 import itertools
 import math
 from collections.abc import Iterator
@@ -202,8 +204,33 @@ def _wide_readings(random: Random) -> list[dict]:
     return random.sample(rows, len(rows))
 
 
+def _csv_line(cells: list) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="").writerow(cells)
+    return line.getvalue()
+
+
+def _frame_lines(random: Random) -> list[dict]:
+    labels = {"level": "Level ", "temperature": "Temp. ", "density": "Density ", "kilos": "Kilos "}
+    labels |= {"gcas": "GCAS ", "pump": "", "discharge": "Discharge "}
+    rows, start = [], at("2024-01-10 12:00")
+    for frame_id in range(5):
+        tanks = random.sample(TANKS, 6)
+        columns = random.sample(list(itertools.product(tanks, labels)), 41)
+        columns.append((tanks[0], "level"))
+        header = [*(labels[signal] + tank for tank, signal in columns), "Time" * (frame_id > 0)]
+        lines = [_csv_line(header)] * 2
+        for moments in zip(*[_history(random, start, start + DAY) for _ in tanks]):
+            values = [moments[tanks.index(tank)][signal] for tank, signal in columns]
+            times = [f"{moments[0]['ts']:%F %T}"] * 30 + ["", "2024-02-30 00:00:00", "2024-01-11"]
+            line = _csv_line([*(_as_text(random, each, 0.001) for each in values), random.choice(times)])
+            lines.append(random.choice([line] * 30 + ["", f"{line},", f'"{line}', f'5"{line}']))
+        rows += [{"frame_id": frame_id, "csv_line": line} for line in lines]
+    return [*rows, {"frame_id": 5, "csv_line": 'Time,"7'}, {"frame_id": 5, "csv_line": "1,2"}]
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all eight tables."""
+    """The rows of all tables."""
     random = Random(seed)
     samples = _samples(random)
     return {
@@ -213,4 +240,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "sample_payloads": _payloads(random),
         "frame_requests": _requests(random, samples),
         "wide_readings": _wide_readings(random),
+        "csv_frame_lines": _frame_lines(random),
     }

@@ -11,6 +11,7 @@ from ullage.analytics.deliveries import largest_unloadings
 from ullage.analytics.inventory import weekly_tank_throughput
 from ullage.plans import nightly
 from ullage.plans.report import export_report_csv
+from ullage.plans.run_log import nightly_run_log
 from ullage.sources.openings import OpeningSamples
 from ullage.sources.report_files import DASHBOARD_HEADERS
 from ullage.sources.tables import Tables
@@ -110,13 +111,31 @@ def test_a_repair_replaces_only_the_dates_that_late_samples_reach(spark, data, t
     assert stored == {at("00:00"), at("07:00")}
     assert [files_under(report_folder(tmp_path, day)) for day in (JAN_7, JAN_9)] == untouched
 
+    repaired = files_under(tmp_path / "reports")
+    again = nightly.rerun_late_days(spark, data, JAN_7, JAN_9, str(tmp_path))
+    assert set(column(again, "status", "event_id")) == {"kept"}
+    assert files_under(tmp_path / "reports") == repaired
 
-def test_a_lookback_ignores_older_samples(spark, data):
-    def levels(lookback_days):
-        readings = nightly.extract_daily_readings(spark, data, JAN_8, lookback_days)
-        return set(column(readings.where("tank = 'b'"), "level_pct"))
 
-    assert (levels(None), levels(6), levels(5)) == ({"50"}, {"50"}, {None})
+def test_extraction_gives_the_same_readings_from_a_snapshot(spark, data, tmp_path):
+    nightly.snapshot_opening_samples(spark, data, JAN_7, str(tmp_path))
+    readings = nightly.extract_daily_readings(spark, data, JAN_8, str(tmp_path))
+    assert set(column(readings.where("tank = 'b'"), "level_pct")) == {"50"}
+    assert_same_rows(readings, nightly.extract_daily_readings(spark, data, JAN_8))
+
+
+def test_the_log_tells_a_failed_run_and_replaces_only_its_own_row(spark, data, tmp_path):
+    logged = nightly_run_log(spark, data, JAN_7, JAN_8, str(tmp_path))
+    assert sorted(logged.collect()) == [
+        (JAN_7, "partial", 4, 1, 3, 0, 0, 3, 12),
+        (JAN_8, "partial", 4, 2, 2, 0, 2, 4, 12),
+    ]
+    land(data, "tag_samples", [sample(f"{tank}.kilos", "03:00", "####") for tank in ("b", "007")])
+    logged = nightly_run_log(spark, data, JAN_8, JAN_8, str(tmp_path))
+    assert logged.collect() == [(JAN_8, "failed", 4, 4, 0, 0, 0, 0, 10)]
+    stored = spark.read.parquet(str(tmp_path / "run_log"))
+    assert column(stored, "status", "run_date") == ["partial", "failed"]
+    assert min(column(stored, "extraction_seconds", "run_date")) > 0
 
 
 def test_screening_keeps_the_numeric_readings_of_all_other_tank_days(spark, data, tmp_path):
@@ -129,22 +148,34 @@ def test_screening_keeps_the_numeric_readings_of_all_other_tank_days(spark, data
 
 def test_a_snapshot_builds_on_an_earlier_one_and_still_sees_late_samples(spark, tmp_path):
     history = [sample(tag, f"2024-01-0{day} 12:00", str(day)) for day in (1, 3) for tag in "abcd"]
-    data = write_tables(tmp_path / "data", tag_samples=[sample("d", "06:00", "early"), *history])
+    data = write_tables(tmp_path / "our data", tag_samples=[sample("d", "06:00", "early"), *history])
 
     def held(run_date):
         snapshot = nightly.snapshot_opening_samples(spark, data, run_date, str(tmp_path))
         return column(snapshot, "raw_value", "tag")
 
     assert held(JAN_7) == ["3"] * 4
-    late = [sample("a", "2024-01-02 00:00", "outdated"), sample("b", "2024-01-04 00:00", "late")]
+    late = [sample("a", "2024-01-02 00:00", "outdated")]
+    late += [sample("b", "2024-01-04 00:00", "late", sample_id=-1)]
     land(data, "tag_samples", [*late, sample("e", "2024-01-08 00:00", "at midnight")])
     assert held(JAN_9) == ["3", "late", "3", "early", "at midnight"]
 
-    openings = OpeningSamples(spark, str(tmp_path / "opening_samples"))
-    searched = openings.candidates(Tables(spark, data).samples, JAN_8)
+    tables = Tables(spark, data)
+    openings = OpeningSamples(tables, str(tmp_path / "opening_samples"))
+    searched = openings.candidates(JAN_8, tables.file_versions("tag_samples"))
     assert "1" not in column(searched, "raw_value")
 
 
+def test_a_snapshot_of_a_rewritten_archive_is_not_built_on(spark, tmp_path):
+    data = write_tables(tmp_path / "data", tag_samples=[sample("a", "2024-01-02 00:00", "withdrawn")])
+    nightly.snapshot_opening_samples(spark, data, JAN_7, str(tmp_path))
+    write_tables(tmp_path / "other", tag_samples=[sample("a", "2024-01-01 00:00", "right")])
+    file = "tag_samples.parquet/0.parquet"
+    (tmp_path / "data" / file).write_bytes((tmp_path / "other" / file).read_bytes())
+    snapshot = nightly.snapshot_opening_samples(spark, data, JAN_8, str(tmp_path))
+    assert column(snapshot, "raw_value") == ["right"]
+
+
 def test_a_half_written_snapshot_is_not_built_on(spark, data, tmp_path):
     (tmp_path / "opening_samples" / "data_date=2024-01-05").mkdir(parents=True)
     (tmp_path / "opening_samples" / "data_date=2024-01-05" / "part-0.parquet").write_text("PAR")

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from tests.building import at, column, sample, write_tables
 from tests.comparing import assert_same_rows
 from ullage.operators.wide import LABELLED_COLUMNS, merge_tanks, split_tanks
-from ullage.plans.retrieval import serve_frame_requests, tag_frame
-from ullage.plans.wide_frames import csv_frame_report, wide_event_report, wide_to_readings
+from ullage.plans.retrieval import fetch_tags, request_frame, serve_frame_requests, tag_frame
+from ullage.plans.wide_frames import (
+    csv_file_report,
+    csv_frame_report,
+    wide_event_report,
+    wide_to_readings,
+)
 from ullage.sources.tables import Tables
 
 TAG = "yard.12#LT.PV"
@@ -29,7 +34,7 @@ SAMPLES = [
 )
 def test_a_frame_has_a_column_per_tag(spark, tmp_path, mode, expected):
     data = write_tables(tmp_path, tag_samples=SAMPLES)
-    frame = tag_frame(spark, data, [TAG, "silent", TAG], mode, at("00:00"), at("00:10"))
+    frame = fetch_tags(spark, data, [TAG, "silent", TAG], mode, at("00:00"), at("00:10"))
     assert frame.columns == ["ts", TAG, "silent"]
     assert column(frame, TAG) == expected
     assert set(column(frame, "silent")) == {None}
@@ -37,7 +42,7 @@ def test_a_frame_has_a_column_per_tag(spark, tmp_path, mode, expected):
 
 def test_a_frame_cannot_end_before_it_starts(spark, tmp_path):
     with pytest.raises(ValueError, match="start <= end"):
-        tag_frame(spark, str(tmp_path), [TAG], "lab", at("00:10"), at("00:00"))
+        fetch_tags(spark, str(tmp_path), [TAG], "lab", at("00:10"), at("00:00"))
 
 
 def test_invalid_requests_are_set_aside_with_a_reason(spark, tmp_path):
@@ -90,9 +95,80 @@ def test_a_labelled_csv_frame_is_reported_by_the_config(spark, tmp_path):
     config = [{"tank": "012", "extra_pumps": "spot"}, {"tank": "30C"}, {"tank": "gone"}]
     data = write_tables(tmp_path / "data", tank_config=config)
 
-    report = csv_frame_report(spark, data, str(tmp_path / "frame.csv"), str(tmp_path))
+    report = csv_file_report(spark, data, str(tmp_path / "frame.csv"), str(tmp_path))
     assert column(report, "event_id", "tank") == [at("00:00")]
     events = report.select("tank", "event_type", "minutes", "level_mean", "quantity")
     assert events.collect() == [("012", "Unloading", 30, 50, 20)]
     for record, tank in {"skipped_frames": "30C", "tanks_without_readings": "gone"}.items():
         assert set(column(spark.read.parquet(str(tmp_path / record)), "tank", "tank")) == {tank}
+
+
+def test_stored_frames_are_read_by_their_own_headers(spark, tmp_path):
+    # The broken lines are made up.
+    frames = [
+        (1, 'spot,"Level a,b","a,b",Time,"Kilos a,b","Temp. a,b","GCAS a,b","Density a,b",Level c,spot'),
+        (1, '1,40,0,2024-01-07 00:00:00,40000,20,"say ""m""",1,5,0'),
+        (1, '1,"60",0,2024-01-07 00:30:00,60000,20,m,1,5,0'),
+        (1, '1,99,0,2024-01-07 00:40:00,60000,20,"m,1,5,0'),
+        (1, "1,99,0,2024-01-07 00:40:00,60000,20,m,1,5"),
+        (1, "1,99,0,2024-01-07T00:40:00,60000,20,m,1,5,0"),
+        (2, "Time,c"),
+    ]
+    data = write_tables(
+        tmp_path / "data",
+        csv_frame_lines=[{"frame_id": frame, "csv_line": line} for frame, line in frames],
+        tank_config=[{"tank": "a,b", "extra_pumps": "spot"}, {"tank": "c"}, {"tank": "gone"}],
+    )
+    report = csv_frame_report(spark, data, str(tmp_path))
+    events = report.select("frame_id", "tank", "event_type", "minutes", "level_mean", "quantity")
+    assert events.collect() == [(1, "a,b", "Unloading", 30, 50, 20)]
+    dropped = spark.read.parquet(str(tmp_path / "dropped_lines"))
+    assert column(dropped, "reason", "line_no") == ["broken_quoting", "cell_count", "no_time"]
+    skipped = spark.read.parquet(str(tmp_path / "skipped_frames")).select("frame_id", "tank")
+    assert set(skipped.collect()) == {(1, "c"), (2, "c")}
+
+
+def request(mode, start, end, tags=(TAG,)):
+    bounds = {"start_ts": at(start), "end_ts": at(end)}
+    return {"tag_names": tags, "retrieval_mode": mode, "interval_ms": 120_000, **bounds}
+
+
+def test_a_requests_frame_keeps_its_tags_in_order_of_first_mention(spark, tmp_path):
+    asked = request("rawbytime", "00:00", "00:05", ["z", None, TAG, "z", "silent"])
+    samples = [*SAMPLES, sample("z", "00:04:00.5", "off")]
+    data = write_tables(tmp_path, tag_samples=samples, frame_requests=[asked])
+    frames = tag_frame(spark, data)
+    assert column(frames, "tags") == [["z", TAG, "silent"]] * 2
+    assert column(frames, "raw_values") == [[None, "10", None], ["off", "16", None]]
+    assert column(frames, "numbers") == [[None, 10, None], [None, 16, None]]
+
+    frame = request_frame(spark, data, 1)
+    assert frame.columns == ["TimeStamp", "z", TAG, "silent"]
+    assert column(frame, "z", "TimeStamp") == [None, "off"]
+    with pytest.raises(ValueError, match="unknown_request"):
+        request_frame(spark, data, 2)
+
+
+def test_neighbours_count_however_far_they_are(spark, tmp_path):
+    samples = [
+        sample(TAG, "2023-01-07 00:00", "0"),
+        sample(TAG, "2024-01-06 23:00", "near, but no number"),
+        sample(TAG, "2025-01-06 00:00", "100"),
+        sample("old", "2020-01-01 00:00", "7"),
+    ]
+    requests = [request(mode, "00:00", "00:00", [TAG, "old"]) for mode in ("linear", "lab")]
+    data = write_tables(tmp_path, tag_samples=samples, frame_requests=requests)
+    assert set(serve_frame_requests(spark, data).drop("ts").collect()) == {
+        (1, TAG, None, 50),
+        (1, "old", None, 7),
+        (2, TAG, "near, but no number", None),
+        (2, "old", "7", 7),
+    }
+
+
+@pytest.mark.parametrize("texts", [("No Signal", "1"), ("1", "No Signal")])
+def test_bad_text_on_a_repeated_time_turns_an_extra_pump_off(spark, tmp_path, texts):
+    pumps = zip(["00:00", "00:15", "00:15", "00:30"], ["1", *texts, "1"])
+    lines = [{"frame_id": 1, "ts": at(time), "pump_b": "0", "pump_c": text} for time, text in pumps]
+    report = wide_event_report(spark, write_tables(tmp_path, wide_readings=lines))
+    assert report.select("tank", "event_type").collect() == [("b", "Discharge")]

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from ullage.operators.events import READING_ORDER, Plant, tank_events
-from ullage.operators.keyed import lookup
-from ullage.operators.master_data import number_tanks, select_configured_tanks, tank_lines
+from ullage.operators.keyed import join_large, lookup
+from ullage.operators.master_data import (
+    number_tanks,
+    pump_links,
+    select_configured_tanks,
+    tank_lines,
+)
 from ullage.operators.quality import (
     cast_measures,
     finite_readings,
@@ -26,6 +31,7 @@ from ullage.operators.wide import (
     merge_tanks,
     split_tanks,
 )
+from ullage.sources import frame_lines
 from ullage.sources.csv_files import read_declared
 from ullage.sources.report_files import write_report_csv
 from ullage.sources.tables import Tables
@@ -88,21 +94,34 @@ def wide_to_readings(
     )
 
 
-def _frame_events(
-    wide: DataFrame, depot: Depot, config: DataFrame, factors: DataFrame, plant: Plant, output: str
+def _report_frames(
+    readings: DataFrame,
+    lacking: DataFrame | None,
+    config: DataFrame,
+    factors: DataFrame,
+    plant: Plant,
+    output: str,
 ) -> DataFrame:
     """The events of each frame, once its unusable tanks are recorded in `skipped_frames`."""
     keys = ["frame_id", "tank"]
-    readings = materialize(_cast_frames(wide, depot).withColumnRenamed("line_no", "reading_id"))
+    readings = materialize(readings.drop("gcas").withColumnRenamed("line_no", "reading_id"))
     skipped = unreadable_signals(readings, config, keys)
-    if absent := absent_columns(wide, depot.tanks, depot.column_names):
-        lacking = select_configured_tanks(_tanks_lacking_columns(wide, absent), config)
+    if lacking is not None:
+        lacking = select_configured_tanks(lacking, config)
         skipped = skipped.unionByName(lacking, allowMissingColumns=True)
     skipped = store(skipped, f"{output}/skipped_frames")
 
     series = Series(keys, READING_ORDER).measured_on(readings)
     report = tank_events(readings, config, factors, series, plant, shared_times=True)
-    return report.join(skipped, keys, "left_anti").select(*report.columns)
+    return join_large(report, skipped, keys, "left_anti").select(*report.columns)
+
+
+def _frame_events(
+    wide: DataFrame, depot: Depot, config: DataFrame, factors: DataFrame, plant: Plant, output: str
+) -> DataFrame:
+    absent = absent_columns(wide, depot.tanks, depot.column_names)
+    lacking = _tanks_lacking_columns(wide, absent) if absent else None
+    return _report_frames(_cast_frames(wide, depot), lacking, config, factors, plant, output)
 
 
 def wide_event_report(
@@ -127,13 +146,44 @@ def wide_event_report(
 
 
 def csv_frame_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, plant: Plant = Plant()
+) -> DataFrame:
+    """Report the events of all stored CSV frames, finding each one's tanks from its header.
+
+    A tank `12` needs the columns `Level 12`, `Temp. 12`, `Density 12`, `Kilos 12`, `GCAS 12` and
+    `12`, in any order, and any column can serve as an extra pump. Writes the events to
+    `frame_report` as CSV, lines that cannot be read to `dropped_lines`, and configured tanks with
+    bad text or only some of their columns to `skipped_frames`, both with a reason.
+    """
+    tables = Tables(spark, data_dir)
+    output = output_folder(spark, output_dir)
+    headers = materialize(frame_lines.frame_headers(tables.frame_lines))
+    wanted = tables.config.select("tank").union(pump_links(tables.config).select("pump_tank"))
+    tanks = materialize(lookup(frame_lines.column_positions(headers), wanted, "tank", "left_semi"))
+    parsed = frame_lines.parse_lines(tables.frame_lines, headers, tanks)
+    dropped = parsed.select("frame_id", "line_no", "csv_line", "reason").dropna()
+    store(dropped, f"{output}/dropped_lines")
+
+    gaps = [
+        F.when(F.isnull(column), F.concat(F.lit(f"no column {pattern.format('')}"), "tank"))
+        for column, pattern in LABELLED_COLUMNS.items()
+        if column != "discharge"
+    ]
+    reason = F.explode(F.array_compact(F.array(*gaps))).alias("reason")
+    lacking = tanks.select("frame_id", "tank", reason)
+    readings = cast_measures(frame_lines.line_readings(parsed))
+    report = _report_frames(readings, lacking, tables.config, tables.factors, plant, output)
+    return write_report_csv(report, f"{output}/frame_report")
+
+
+def csv_file_report(
     spark: SparkSession,
     data_dir: str,
     frame_csv: str,
     output_dir: str | None = None,
     plant: Plant = Plant(),
 ) -> DataFrame:
-    """Report the events of one CSV frame with the columns `Time`, `Level 12`, `Temp. 12` and so on.
+    """Report the events of one CSV file with the columns `Time`, `Level 12`, `Temp. 12` and so on.
 
     Config and factors come from the data folder, and times without a zone are UTC. The outputs
     are those of `wide_event_report`, and `tanks_without_readings` for tanks not in the frame.
