@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the order of arrival, and across stops."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -9,11 +10,12 @@ from tests.awkward_data import awkward_tables
 from tests.building import at, column, land, registry_line, sample, write_tables
 from tests.comparing import assert_matches_sql, files_under
 from ullage.catalog import all_jobs
-from ullage.functions.times import MINUTE
+from ullage.functions.times import DAY, MINUTE
 from ullage.storage.partitioned import PartitionedTable
+from ullage.streaming import runner
 from ullage.streaming.alarms import stream_level_faults, stream_silent_gauges
 from ullage.streaming.grid_readings import stream_grid_readings
-from ullage.streaming.runner import Schedule
+from ullage.streaming.runner import Journal, Schedule
 from ullage.streaming.tank_events import stream_tank_events
 
 # Each stream's input table and the table that it keeps.
@@ -113,3 +115,57 @@ def test_a_late_fault_joins_two_episodes_and_an_empty_file_does_no_harm(spark, t
     episodes = stream_level_faults(spark, data, str(tmp_path), Schedule(files_per_batch=1))
     assert column(episodes, "n_faults", "tank") == [3]
     assert len(list((tmp_path / "level_faults_checkpoint" / "commits").glob("[0-9]"))) == 4
+
+
+def test_a_late_sample_rewrites_one_bucket_of_its_day(spark, tmp_path):
+    tanks = [f"t{number}" for number in range(12)]
+    samples = [sample(f"{tank}.level", time, "1") for tank in tanks for time in ("00:00", "01:00")]
+    data = write_tables(tmp_path / "data", tag_samples=samples, tag_registry=map(registry_line, tanks))
+    stream_grid_readings(spark, data, str(tmp_path))
+    day = tmp_path / "grid_readings" / "data_date=2024-01-07"
+    before = files_under(day)
+
+    land(data, "tag_samples", [sample("t0.level", "00:30", "late")])
+    assert_matches_sql(stream_grid_readings(spark, data, str(tmp_path)), "stream_grid_readings", data)
+    rewritten = {file.parent for file, _ in files_under(day).items() ^ before.items()}
+    assert len(rewritten) == 1 < len(list(day.iterdir()))
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_grid_readings", "stream_level_faults", "stream_pump_runs", "stream_silent_gauges"]
+)
+def test_a_batch_does_not_read_the_distant_past(spark, tmp_path, name):
+    def rows_of(day, pump):
+        time = str(at("2024-01-01 12:00") + day * DAY)[:16]
+        return {
+            "tag_samples": [sample("a.level", time, "5"), sample("a.pump", time, pump)],
+            "tank_readings": [{"tank": "a", "ts": at(time), "level_pct": 101}],
+        }[source]
+
+    job, (source, result) = all_jobs()[name], STREAMS[name]
+    history = [row for day, pump in enumerate("001111") for row in rows_of(day, pump)]
+    data = write_tables(tmp_path / "data", tag_registry=[registry_line("a")], **{source: history})
+    job(spark, data, str(tmp_path))
+
+    # The early files are spoilt on purpose while the next batch runs.
+    early = {file: file.read_bytes() for file in tmp_path.glob(f"{result}*/*=2024-01-0[1-4]/*/*.parquet")}
+    assert early
+    for file in early:
+        file.write_bytes(b"unreadable")
+    land(data, source, rows_of(7, "0"))
+    updated = job(spark, data, str(tmp_path))
+    for file, content in early.items():
+        file.write_bytes(content)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / result)).select(*updated.columns), name, data)
+
+
+def test_a_journal_is_compacted_and_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_JOURNAL_WRITES", 3)
+    journal = Journal(spark, str(tmp_path / "journal"), "tag string, value int", "tag")
+    for batch_id in (0, 1, 1, 2, 3, 4, 5):
+        rows = spark.createDataFrame(
+            [("t", batch_id, date(2024, 1, 7))], "tag string, value int, data_date date"
+        )
+        journal.append(rows, batch_id)
+    assert column(journal.matching(rows.drop("value")), "value", "value") == list(range(6))
+    assert len(list(tmp_path.glob("journal/data_date=*/*/*.parquet"))) <= 3

@@ -2,5 +2,8 @@
 
 Samples can be days late and must still count, so no watermark is set. History is kept in tables
 next to the result instead, and each micro-batch recomputes only the keys and days it affects.
+Those tables have a folder per day and key bucket. A row that stays in force until something follows
+it is filed under the day of that successor, so a batch never reads further back than its own
+earliest day.
 Every step can be repeated without harm, which lets a stopped job resume from its checkpoint.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ullage.functions.times import micros, utc_date
-from ullage.functions.values import finite, is_valid_level
+from ullage.functions.values import finite, is_valid_level, sum_where
 from ullage.operators.intervals import bucket_instants, merge_stretches
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
@@ -14,18 +14,15 @@ from ullage.operators.quality import filter_good_quality
 from ullage.sources.tables import Tables
 from ullage.storage.partitioned import PartitionedTable
 from ullage.storage.scratch import materialize, output_folder
-from ullage.streaming.runner import Schedule, follow
+from ullage.streaming.runner import Schedule, earliest_day, filed_by_end, follow
 
 _STRETCH = "time_first timestamp, time_last timestamp"
-_HEARD = f"tag string, {_STRETCH}, data_date date"
+_HEARD = f"tag string, {_STRETCH}, resumed_at timestamp, data_date date"
 _CLOCK = "latest_ts timestamp, data_date date"
 _ALERTS = "tank string, last_seen timestamp, resumed_at timestamp, data_date date"
 _EPISODES = f"""
-    tank string, {_STRETCH}, n_faults bigint, level_min double, level_max double, data_date date"""
-
-
-def _filed_by(rows: DataFrame, ts: str) -> DataFrame:
-    return rows.withColumn("data_date", utc_date(ts))
+    tank string, {_STRETCH}, n_faults bigint, level_min double, level_max double, batch_id bigint,
+    data_date date"""
 
 
 def _latest_per_day(clock: DataFrame) -> DataFrame:
@@ -34,8 +31,7 @@ def _latest_per_day(clock: DataFrame) -> DataFrame:
 
 def silences(heard: DataFrame, now_micros: int | None, gap: timedelta) -> DataFrame:
     """The holes between a tag's stretches, and after its last if that ended over `gap` ago."""
-    resumed_at = F.lead("time_first").over(Window.partitionBy("tag").orderBy("time_first"))
-    holes = heard.select("tag", "time_last", resumed_at).toDF("tag", "last_seen", "resumed_at")
+    holes = heard.select("tag", F.col("time_last").alias("last_seen"), "resumed_at", "data_date")
     is_overdue = F.lit(now_micros) - F.unix_micros("last_seen") > micros(gap)
     return holes.where(F.col("resumed_at").isNotNull() | is_overdue)
 
@@ -52,30 +48,33 @@ def stream_silent_gauges(
     All that is remembered are the stretches in which each gauge was heard, one more than its
     alerts. Late samples join stretches up, which shortens or withdraws the alert between them.
     """
-    tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/silent_gauges"
-    alerts = PartitionedTable(spark, path, _ALERTS)
-    heard = PartitionedTable(spark, f"{path}_heard", _HEARD)
+    alerts = PartitionedTable(spark, path, _ALERTS, bucket_by="tank")
+    heard = PartitionedTable(spark, f"{path}_heard", _HEARD, bucket_by="tag")
     clock = PartitionedTable(spark, f"{path}_clock", _CLOCK)
     gap = timedelta(hours=silent_hours)
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
         latest = samples.agg(F.max("ts").alias("latest_ts")).dropna()
-        clock.upsert(_filed_by(latest, "latest_ts"), _latest_per_day)
-        now_micros = clock.read().agg(F.unix_micros(F.max("latest_ts"))).first()[0]
+        clock.upsert(filed_by_end(latest, "latest_ts"), _latest_per_day)
+        today = clock.read(clock.partitions()[-1:])
+        now_micros = today.agg(F.unix_micros(F.max("latest_ts"))).first()[0]
 
-        gauges = tank_tags(tables.registry, "level").drop("signal")
+        gauges = tank_tags(Tables(spark, data_dir).registry, "level").drop("signal")
         good = select_tags(filter_good_quality(samples), gauges)
         arrived = materialize(bucket_instants(good, "tag", gap))
+        tags, since = arrived.select("tag").distinct(), earliest_day(arrived, utc_date("time_first"))
         heard.recover()
-        known = select_tags(heard.read().drop("data_date"), arrived).unionByName(arrived)
-        stretches = _filed_by(merge_stretches(known, "tag", gap), "time_last")
-        heard.sync(stretches, arrived.select("tag").distinct())
+        known = heard.read_keys(tags, since).select(*arrived.columns).union(arrived)
+        resumed_at = F.lead("time_first").over(Window.partitionBy("tag").orderBy("time_first"))
+        stretches = merge_stretches(known, "tag", gap).withColumn("resumed_at", resumed_at)
+        heard.sync(filed_by_end(stretches, "resumed_at"), tags, since)
 
-        found = lookup(silences(heard.read(), now_micros, gap), gauges, "tag").drop("tag")
-        alerts.sync(_filed_by(found, "last_seen"), gauges.select("tank"))
+        found = silences(heard.read_buckets(gauges, since), now_micros, gap)
+        alerts.sync(lookup(found, gauges, "tag").drop("tag"), gauges.select("tank"), since)
 
-    follow(tables.stream("tag_samples", schedule.files_per_batch), apply_batch, path, schedule)
+    stream = Tables(spark, data_dir).stream("tag_samples", schedule.files_per_batch)
+    follow(stream, apply_batch, path, schedule)
     return alerts.read().drop("data_date")
 
 
@@ -88,32 +87,32 @@ def stream_level_faults(
 ) -> DataFrame:
     """Keep `level_faults`: episodes of out-of-range levels, which cost the report its events.
 
-    Each batch's faults are kept as counts per short stretch, marked with the batch so that a
-    replay adds nothing. A late fault can thus join two stored episodes into one.
+    A batch's faults are merged with the stored episodes that they can reach, so a late fault can
+    join two into one. An episode remembers the last batch that it includes, and a replay of that
+    batch adds nothing.
     """
     path = f"{output_folder(spark, output_dir)}/level_faults"
     gap = timedelta(minutes=gap_minutes)
-    episodes = PartitionedTable(spark, path, _EPISODES)
-    pieces = PartitionedTable(spark, f"{path}_pieces", f"batch_id bigint, {_EPISODES}")
+    episodes = PartitionedTable(spark, path, _EPISODES, bucket_by="tank")
 
     def apply_batch(readings: DataFrame, batch_id: int) -> None:
         level = finite("level_pct")
-        totals = [
-            F.sum("n_faults").alias("n_faults"),
-            F.min("level_min").alias("level_min"),
-            F.max("level_max").alias("level_max"),
-        ]
-        faults = readings.where(~is_valid_level(level)).withColumns(
-            {"n_faults": F.lit(1), "level_min": level, "level_max": level}
-        )
-        counted = _filed_by(bucket_instants(faults, "tank", gap, *totals), "time_first")
-        arrived = materialize(counted.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        pieces.upsert(arrived)
-
-        tanks = arrived.select("tank").distinct()
-        merged = merge_stretches(pieces.read().join(tanks, "tank"), "tank", gap, *totals)
-        episodes.sync(_filed_by(merged, "time_first"), tanks)
+        extremes = F.min("level_min").alias("level_min"), F.max("level_max").alias("level_max")
+        faults = readings.where(~is_valid_level(level))
+        faults = faults.withColumns({"level_min": level, "level_max": level})
+        counted = bucket_instants(faults, "tank", gap, F.count("*").alias("n_faults"), *extremes)
+        arrived = materialize(counted)
+        reach = F.timestamp_micros(F.unix_micros("time_first") - micros(gap))
+        tanks, since = arrived.select("tank").distinct(), earliest_day(arrived, utc_date(reach))
+
+        episodes.recover()
+        known = episodes.read_keys(tanks, since).unionByName(arrived, allowMissingColumns=True)
+        stored = sum_where(F.col("batch_id").isNotNull(), "n_faults")
+        n_faults = F.when(F.max("batch_id") == batch_id, stored).otherwise(F.sum("n_faults"))
+        merged = merge_stretches(known, "tank", gap, n_faults.alias("n_faults"), *extremes)
+        stamped = merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        episodes.sync(filed_by_end(stamped, "time_last"), tanks, since)
 
     stream = Tables(spark, data_dir).stream("tank_readings", schedule.files_per_batch)
     follow(stream, apply_batch, path, schedule)
-    return episodes.read().drop("data_date")
+    return episodes.read().drop("batch_id", "data_date")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from ullage.functions.times import DAY, utc_date
 from ullage.operators.extraction import hold_signals, signal_changes, unfold_states
+from ullage.operators.keyed import lookup
 from ullage.operators.quality import SAMPLE_ORDER
 from ullage.operators.resampling import Grid
 from ullage.signals import SIGNAL_COLUMNS
 from ullage.sources.tables import Tables
-from ullage.storage.partitioned import PartitionedTable, distinct_values
+from ullage.storage.partitioned import PartitionedTable
 from ullage.storage.scratch import materialize, output_folder
-from ullage.streaming.runner import Journal, Schedule, follow
+from ullage.streaming.runner import STILL_OPEN, Journal, Schedule, earliest_day, follow
 
 _GRID = Grid()
 _POINTS_PER_DAY = DAY // _GRID.interval
@@ -20,55 +21,47 @@ _TANK_DAY = ["tank", "data_date"]
 _SAMPLE = "ts timestamp, sample_id bigint, raw_value string"
 _CHANGES = f"tank string, signal string, point bigint, {_SAMPLE}"
 _DAY_ENDS = f"""
-    tank string, signal string, {_SAMPLE}, batch_id bigint, first_batch_id bigint, data_date date"""
+    tank string, signal string, {_SAMPLE}, batch_id bigint, first_batch_id bigint,
+    data_date date, next_day date"""
 _SIGNALS = ", ".join(f"{column} string" for column in SIGNAL_COLUMNS.values())
 _READINGS = f"tank string, ts timestamp, {_SIGNALS}, data_date date"
 
 
 def _day_ends(changes: DataFrame) -> DataFrame:
-    """Each signal's last sample of a day, the batch it came in, and the day's first batch."""
+    """Each signal's last sample of a day, its batch, the day's first batch, and the next such day."""
+    next_day = F.lead("data_date").over(Window.partitionBy("tank", "signal").orderBy("data_date"))
     sample = F.struct(*SAMPLE_ORDER, "raw_value", "batch_id")
     return (
         changes.groupBy("data_date", "tank", "signal")
         .agg(F.max(sample).alias("sample"), F.min("first_batch_id").alias("first_batch_id"))
         .select("tank", "signal", "sample.*", "first_batch_id", "data_date")
-    )
-
-
-def _extents(ends: DataFrame, batch_id: int) -> DataFrame:
-    """Where each tank's readings end now, and on which day they ended before this batch."""
-    known_before = F.when(F.col("first_batch_id") < batch_id, F.col("data_date"))
-    return ends.groupBy("tank").agg(
-        _GRID.point_at_or_before(F.max("ts")).alias("last_point"),
-        F.max("data_date").alias("last_day"),
-        F.max(known_before).alias("previous_last_day"),
+        .withColumn("next_day", F.coalesce(next_day, F.lit(STILL_OPEN)))
     )
 
 
 def _openings(ends: DataFrame) -> DataFrame:
     """The sample that each signal holds at the start of each later day of its tank."""
-    next_day = F.lead("data_date").over(Window.partitionBy("tank", "signal").orderBy("data_date"))
     last_day = F.max("data_date").over(Window.partitionBy("tank"))
     days = F.sequence(F.date_add("data_date", 1), "until")
     return (
-        ends.repartition("tank")
-        .withColumn("until", F.coalesce(next_day, last_day))
+        ends.withColumn("until", F.least("next_day", last_day))
         .where(F.col("until") > F.col("data_date"))
         .withColumn("data_date", F.explode(days))
         .withColumn("point", F.unix_date("data_date").cast("bigint") * _POINTS_PER_DAY)
     )
 
 
-def _stale_days(
-    touched: DataFrame, openings: DataFrame, extents: DataFrame, batch_id: int
-) -> DataFrame:
+def _stale_days(touched: DataFrame, ends: DataFrame, batch_id: int) -> DataFrame:
     """The tank-days that got samples, that open with a new one, or that have grown longer."""
-    carried_into = openings.where(F.col("batch_id") == batch_id).select(*_TANK_DAY)
+    carried_into = _openings(ends).where(F.col("batch_id") == batch_id).select(*_TANK_DAY)
+    known_before = F.when(F.col("first_batch_id") < batch_id, F.col("data_date"))
+    extents = ends.groupBy("tank").agg(
+        F.max(known_before).alias("previous_last_day"), F.max("data_date").alias("last_day")
+    )
     grown = extents.where(F.col("previous_last_day") < F.col("last_day")).select(
         "tank", F.explode(F.sequence("previous_last_day", "last_day"))
     )
-    stale = touched.select(*_TANK_DAY).union(carried_into).union(grown).distinct()
-    return stale.join(extents.select("tank", "last_point"), "tank")
+    return touched.union(carried_into).union(grown).distinct()
 
 
 def stream_grid_readings(
@@ -79,31 +72,41 @@ def stream_grid_readings(
 ) -> DataFrame:
     """Keep `grid_readings`: each tank's held signals from its first sample to its latest.
 
-    Only stale tank-days are extracted again, from that day's journal and from the samples they
-    open with. Those come from a table with one row per signal and day, not from older journals.
+    Only a day's buckets with a stale tank are extracted again, and written once, from their journal
+    and from the samples that they open with. Those come from a table with one row per signal and
+    day, not from older journals.
     """
-    tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/grid_readings"
-    readings = PartitionedTable(spark, path, _READINGS)
-    day_ends = PartitionedTable(spark, f"{path}_day_ends", _DAY_ENDS)
-    journal = Journal(spark, f"{path}_input", _CHANGES)
+    readings = PartitionedTable(spark, path, _READINGS, bucket_by="tank")
+    day_ends = PartitionedTable(spark, f"{path}_day_ends", _DAY_ENDS, "next_day", bucket_by="tank")
+    journal = Journal(spark, f"{path}_input", _CHANGES, "tank")
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        changes = signal_changes(samples, tables.registry, _GRID.point_at_or_after("ts"))
+        registry = Tables(spark, data_dir).registry
+        changes = signal_changes(samples, registry, _GRID.point_at_or_after("ts"))
         dated = changes.withColumn("data_date", utc_date(_GRID.time_of("point")))
-        arrived = journal.append(dated, batch_id).rows
         stamps = dict.fromkeys(["batch_id", "first_batch_id"], F.lit(batch_id).cast("bigint"))
-        touched = materialize(_day_ends(arrived.withColumns(stamps)))
-        day_ends.upsert(touched, _day_ends)
-
-        ends = day_ends.read().join(touched, "tank", "left_semi")
-        openings = _openings(ends)
-        stale = materialize(_stale_days(touched, openings, _extents(ends, batch_id), batch_id))
-        stored = journal.read(distinct_values(stale, "data_date"))
-        known = stored.unionByName(openings.select(*stored.columns)).join(stale, _TANK_DAY)
+        arrived = journal.append(dated, batch_id).withColumns(stamps)
+        touched = materialize(arrived.select(*_TANK_DAY).distinct())
+        tanks, since = touched.select("tank").distinct(), earliest_day(touched, "data_date")
+        day_ends.recover()
+        known = day_ends.read_keys(tanks, since).unionByName(arrived, allowMissingColumns=True)
+        ends = materialize(_day_ends(known))
+        day_ends.sync(ends, tanks, since)
+        extract_again(materialize(_stale_days(touched, ends, batch_id)))
+
+    def extract_again(stale: DataFrame) -> None:
+        partitions = readings.touched_by(stale)
+        ends = day_ends.read_buckets(stale, earliest_day(stale, "data_date"))
+        openings = _openings(ends).where(readings.partition_name().isin(partitions))
+        stored = journal.read(partitions)
+        last_point = _GRID.point_at_or_before(F.max("ts")).alias("last_point")
+        extents = materialize(ends.groupBy("tank").agg(last_point))
+        known = lookup(stored.unionByName(openings.select(*stored.columns)), extents, "tank")
         day_end = (F.unix_date("data_date").cast("bigint") + 1) * _POINTS_PER_DAY - 1
         states = hold_signals(known, _TANK_DAY, F.least("last_point", day_end))
-        readings.replace(unfold_states(states, _GRID).drop("reading_id"), stale.select(*_TANK_DAY))
+        readings.overwrite(unfold_states(states, _GRID).drop("reading_id"), partitions)
 
-    follow(tables.stream("tag_samples", schedule.files_per_batch), apply_batch, path, schedule)
+    stream = Tables(spark, data_dir).stream("tag_samples", schedule.files_per_batch)
+    follow(stream, apply_batch, path, schedule)
     return readings.read().drop("data_date")

@@ -8,7 +8,7 @@ from ullage.operators.events import mean_min_max
 from ullage.operators.quality import good_numbers
 from ullage.sources.tables import Tables
 from ullage.storage.partitioned import PartitionedTable
-from ullage.storage.scratch import output_folder
+from ullage.storage.scratch import materialize, output_folder
 from ullage.streaming.runner import Journal, Schedule, follow
 
 _NUMBERS = "tag string, ts timestamp, raw_value string, number double, hour_start timestamp"
@@ -30,16 +30,16 @@ def stream_hourly_tag_stats(
     the journal rather than added to.
     """
     path = f"{output_folder(spark, output_dir)}/hourly_tag_stats"
-    hours = PartitionedTable(spark, path, _HOURS)
-    journal = Journal(spark, f"{path}_input", _NUMBERS)
+    hours = PartitionedTable(spark, path, _HOURS, bucket_by="tag")
+    journal = Journal(spark, f"{path}_input", _NUMBERS, "tag")
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
         numbers = good_numbers(samples).select("tag", "ts", "raw_value", "number")
         periods = {"hour_start": floor_time("ts", HOUR), "data_date": utc_date("ts")}
-        arrival = journal.append(numbers.withColumns(periods), batch_id)
-        touched = arrival.rows.select(*_TAG_HOUR).distinct()
+        arrived = journal.append(numbers.withColumns(periods), batch_id)
+        touched = materialize(arrived.select(*_TAG_HOUR).distinct())
         stats = (
-            arrival.with_history(touched)
+            journal.matching(touched)
             .distinct()
             .groupBy(*_TAG_HOUR)
             .agg(F.count("*").alias("n_samples"), *mean_min_max("number", "number"))

@@ -45,7 +45,7 @@ def stream_payload_ingest(
     Failed responses change nothing and are kept in `failed_responses`.
     """
     output = output_folder(spark, output_dir)
-    samples = PartitionedTable(spark, f"{output}/fetched_samples", _SAMPLES)
+    samples = PartitionedTable(spark, f"{output}/fetched_samples", _SAMPLES, bucket_by="tag")
     quarantine = PartitionedTable(spark, f"{output}/failed_responses", _QUARANTINE)
 
     def apply_batch(landed: DataFrame, batch_id: int) -> None:

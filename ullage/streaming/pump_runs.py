@@ -1,9 +1,11 @@
 """Unload pump runs, detected in the live sample stream."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ullage.functions.times import utc_date
+from ullage.functions.times import midnight, utc_date
 from ullage.operators.keyed import lookup
 from ullage.operators.master_data import select_tags, tank_tags
 from ullage.operators.quality import (
@@ -12,14 +14,16 @@ from ullage.operators.quality import (
     filter_good_quality,
     first_per_second,
 )
-from ullage.operators.series import Series, following, previous
+from ullage.operators.series import Series, following, latest, previous
 from ullage.sources.tables import Tables
 from ullage.storage.partitioned import PartitionedTable
 from ullage.storage.scratch import materialize, output_folder
-from ullage.streaming.runner import Journal, Schedule, follow
+from ullage.streaming.runner import Journal, Schedule, earliest_day, filed_by_end, follow
 
 _SAMPLES = "sample_id bigint, tag string, ts timestamp, raw_value string, quality int"
-_SWITCHES = "tag string, ts timestamp, number double, data_date date"
+_SWITCHES = """
+    tag string, ts timestamp, number double, started_at timestamp, next_ts timestamp,
+    next_number double, data_date date"""
 _RUNS = "tank string, started_at timestamp, stopped_at timestamp, seconds bigint, data_date date"
 _TAG_DAYS = Series(["tag", "data_date"], ["ts"])
 
@@ -31,19 +35,34 @@ def daily_switches(samples: DataFrame) -> DataFrame:
     return rows.where(~F.col("number").eqNullSafe(F.col("before"))).select(*states.columns)
 
 
-def pump_runs(states: DataFrame) -> DataFrame:
-    """Per tag, each run from a 1 that follows a 0 to the next state that is not 1, if any."""
-    series = TAG_HISTORIES.measured_on(states)
-    state = F.col("number")
+def link_switches(switches: DataFrame, since: date) -> DataFrame:
+    """Give each switch the one after it, and the start of the run that it belongs to, if any.
+
+    A run begins with a 1 that follows a 0. A switch from before `since` keeps its `started_at`,
+    because those before it are not at hand.
+    """
+    series = TAG_HISTORIES.measured_on(switches)
+    state, ts = F.col("number"), F.col("ts")
     rows = series.scan(
-        series.arrange(states),
+        series.arrange(switches),
         before=previous(state),
-        stopped_at=following(F.when(state != 1, F.col("ts"))),
-    )
-    seconds = F.unix_seconds("stopped_at") - F.unix_seconds("ts")
-    return rows.where((state == 1) & (F.col("before") == 0)).select(
-        "tag", F.col("ts").alias("started_at"), "stopped_at", seconds.alias("seconds"), "data_date"
+        next_ts=following(ts),
+        next_number=following(state),
     )
+    is_old = ts < midnight(since)
+    start = F.when(is_old, F.col("started_at")).when((state == 1) & (F.col("before") == 0), ts)
+    is_change = ~state.eqNullSafe(F.col("before"))
+    rows = series.scan(rows, run=latest(F.when(is_change, F.struct(start.alias("started_at")))))
+    linked = rows.select("tag", "ts", "number", "run.started_at", "next_ts", "next_number")
+    return filed_by_end(linked, "next_ts")
+
+
+def pump_runs(switches: DataFrame) -> DataFrame:
+    """The runs whose last linked switch is given, each up to the next state that is not 1."""
+    is_last = F.col("started_at").isNotNull() & ~F.col("next_number").eqNullSafe(1)
+    seconds = (F.unix_seconds("next_ts") - F.unix_seconds("started_at")).alias("seconds")
+    stopped_at = F.col("next_ts").alias("stopped_at")
+    return switches.where(is_last).select("tag", "started_at", stopped_at, seconds, "data_date")
 
 
 def stream_pump_runs(
@@ -57,23 +76,28 @@ def stream_pump_runs(
     A late sample can alter a run that began days earlier. So each touched day is reduced to its
     few switches, and runs are derived from those instead of from the samples.
     """
-    tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/pump_runs"
-    runs = PartitionedTable(spark, path, _RUNS)
-    switches = PartitionedTable(spark, f"{path}_switches", _SWITCHES)
-    journal = Journal(spark, f"{path}_input", _SAMPLES)
+    runs = PartitionedTable(spark, path, _RUNS, bucket_by="tank")
+    switches = PartitionedTable(spark, f"{path}_switches", _SWITCHES, bucket_by="tag")
+    journal = Journal(spark, f"{path}_input", _SAMPLES, "tag")
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        pumps = tank_tags(tables.registry, "pump").drop("signal")
+        pumps = tank_tags(Tables(spark, data_dir).registry, "pump").drop("signal")
         good = select_tags(filter_good_quality(samples), pumps).drop("received_at")
         dated = first_per_second(good).withColumn("data_date", utc_date("ts"))
-        arrival = journal.append(dated, batch_id)
-        touched = materialize(arrival.rows.select(*_TAG_DAYS.keys).distinct())
-        switches.replace(daily_switches(arrival.with_history(touched)), touched)
+        touched = materialize(journal.append(dated, batch_id).select(*_TAG_DAYS.keys).distinct())
+        tags, since = touched.select("tag").distinct(), earliest_day(touched, "data_date")
 
-        tanks = select_tags(pumps, touched)
-        found = lookup(pump_runs(select_tags(switches.read(), touched)), tanks, "tag")
-        runs.sync(found.drop("tag"), tanks.select("tank"))
+        switches.recover()
+        stored = switches.read_keys(tags, since).withColumn("data_date", utc_date("ts"))
+        known = lookup(stored, touched, touched.columns, "left_anti").unionByName(
+            daily_switches(journal.matching(touched)), allowMissingColumns=True
+        )
+        linked = materialize(link_switches(materialize(known), since))
+        switches.sync(linked, tags, since)
+        tanks = select_tags(pumps, tags)
+        runs.sync(lookup(pump_runs(linked), pumps, "tag").drop("tag"), tanks.select("tank"), since)
 
-    follow(tables.stream("tag_samples", schedule.files_per_batch), apply_batch, path, schedule)
+    stream = Tables(spark, data_dir).stream("tag_samples", schedule.files_per_batch)
+    follow(stream, apply_batch, path, schedule)
     return runs.read().drop("data_date")

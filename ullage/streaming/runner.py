@@ -2,15 +2,22 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ullage.functions.times import utc_date
 from ullage.operators.keyed import lookup
 from ullage.storage import files
 from ullage.storage.partitioned import PartitionedTable
 from ullage.storage.scratch import materialize, scratch_scope
 
+# The day under which rows are filed while nothing has followed them.
+STILL_OPEN = date(9999, 1, 1)
+# A journal's folder is compacted when this many batches have added files to it.
+MAX_JOURNAL_WRITES = 16
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -52,46 +59,55 @@ def follow(
         query.stop()
 
 
-@dataclass(frozen=True)
-class Arrival:
-    """A batch's rows as the journal stored them, and any earlier input of the same days."""
+def filed_by_end(rows: DataFrame, end: Column | str) -> DataFrame:
+    """Set `data_date` to the day on which a row stops being in force, or to `STILL_OPEN`."""
+    return rows.withColumn("data_date", F.coalesce(utc_date(end), F.lit(STILL_OPEN)))
 
-    rows: DataFrame
-    earlier: DataFrame | None
 
-    def with_history(self, scope: DataFrame) -> DataFrame:
-        """The batch's rows, and the earlier ones that match a row of `scope`."""
-        if self.earlier is None:
-            return self.rows
-        matching = lookup(self.earlier, materialize(scope), scope.columns, "left_semi")
-        return self.rows.unionByName(matching)
+def earliest_day(rows: DataFrame, day: Column | str) -> date:
+    """The first day that a batch's rows concern, or `STILL_OPEN` if there are none."""
+    return rows.agg(F.min(day)).first()[0] or STILL_OPEN
 
 
 class Journal:
-    """Past input, filed by `data_date` and batch. Appending a batch again replaces it."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        self._table = PartitionedTable(spark, path, f"{columns}, data_date date, batch_id bigint")
-
-    def append(self, rows: DataFrame, batch_id: int) -> Arrival:
-        """Store a batch."""
-        table = self._table
-        (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("data_date", "batch_id")
-            .parquet(table.path)
-        )
-        stored = table.read(
-            day
-            for day in table.partitions()
-            if files.exists(table.spark, f"{table.folder(day)}/batch_id={batch_id}")
-        )
-        arrived = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
-        return Arrival(arrived, earlier if batch_id > 0 else None)
-
-    def read(self, days: Iterable) -> DataFrame:
-        """Everything stored for some days."""
-        return self._table.read(days).drop("batch_id")
+    """Past input, filed by `data_date` and key bucket. Appending a batch again replaces it."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: str):
+        schema = f"{columns}, batch_id bigint, data_date date"
+        self._table = PartitionedTable(spark, path, schema, bucket_by=key)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, and return its rows as stored.
+
+        Folders that are crowded, or that may hold part of an interrupted attempt at this batch,
+        are first rewritten without it.
+        """
+        table, batch = self._table, F.col("batch_id")
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if batch_id == 0:
+            table.overwrite(rows)
+            return table.read().drop("batch_id")
+        table.recover()
+        rows = materialize(rows)
+        begun = f"{table.path}/_BEGUN"
+        is_replay = files.read_note(table.spark, begun) == str(batch_id)
+        untidy = [name for name in table.touched_by(rows) if is_replay or self._is_crowded(name)]
+        table.rewrite(table.read(untidy).where(batch != batch_id), untidy)
+        files.write_note(table.spark, begun, str(batch_id))
+        table.append(rows)
+        return rows.drop("batch_id")
+
+    def read(self, partitions: Iterable[str]) -> DataFrame:
+        """Everything stored in some partitions."""
+        return self._table.read(partitions).drop("batch_id")
+
+    def matching(self, scope: DataFrame) -> DataFrame:
+        """The stored rows that match a row of `scope`, which has the key and `data_date`."""
+        stored = self.read(self._table.touched_by(scope))
+        return lookup(stored, scope, scope.columns, "left_semi")
+
+    def _is_crowded(self, partition: str) -> bool:
+        # The files of one write, however many its size calls for, have the same id in their names.
+        names = files.list_names(self._table.spark, self._table.folder(partition))
+        writes = {name.split("-")[2] for name in names if name.startswith("part-")}
+        return len(writes) >= MAX_JOURNAL_WRITES

@@ -34,21 +34,25 @@ def stream_tank_events(
     One reading can reshape its tank's whole day, and that of tanks which list its pump. Those
     tank-days are reported again from the journal, and their stored events replaced.
     """
-    tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/live_events"
-    events = PartitionedTable(spark, path, _EVENTS)
-    journal = Journal(spark, f"{path}_input", SCHEMAS["tank_readings"])
+    events = PartitionedTable(spark, path, _EVENTS, bucket_by="tank")
+    journal = Journal(spark, f"{path}_input", SCHEMAS["tank_readings"], "tank")
+
+    def report_on(known: DataFrame, tables: Tables) -> DataFrame:
+        return tank_events(known, tables.config, tables.factors, TANK_DAYS.counted_on(known), plant)
 
     def apply_batch(readings: DataFrame, batch_id: int) -> None:
+        tables = Tables(spark, data_dir)
         dated = finite_readings(readings).withColumn("data_date", utc_date("ts"))
-        arrival = journal.append(dated, batch_id)
-        touched = arrival.rows.select(*_TANK_DAY).distinct()
-        links = pump_links(tables.config)
+        arrived = journal.append(dated, batch_id)
+        if batch_id == 0:
+            events.overwrite(report_on(arrived, tables))
+            return
+        touched, links = arrived.select(*_TANK_DAY).distinct(), pump_links(tables.config)
         stale = materialize(_with_linked(touched, links, "pump_tank", "tank"))
-        known = arrival.with_history(_with_linked(stale, links, "tank", "pump_tank"))
-        series = TANK_DAYS.measured_on(known)
-        report = tank_events(known, tables.config, tables.factors, series, plant)
-        events.replace(report.join(stale, _TANK_DAY, "left_semi"), stale)
+        known = journal.matching(materialize(_with_linked(stale, links, "tank", "pump_tank")))
+        events.replace(lookup(report_on(known, tables), stale, _TANK_DAY, "left_semi"), stale)
 
-    follow(tables.stream("tank_readings", schedule.files_per_batch), apply_batch, path, schedule)
+    stream = Tables(spark, data_dir).stream("tank_readings", schedule.files_per_batch)
+    follow(stream, apply_batch, path, schedule)
     return events.read().drop("data_date")

@@ -36,7 +36,8 @@ def stream_tank_state(
     state = PartitionedTable(spark, path, _STATE, partition="shard")
 
     def apply_batch(updated_tags: DataFrame, batch_id: int) -> None:
-        signals = lookup(updated_tags, tank_tags(tables.registry), "tag").drop("tag")
+        tags = tank_tags(Tables(spark, data_dir).registry)
+        signals = lookup(updated_tags, tags, "tag").drop("tag")
         state.upsert(signals.withColumn("shard", F.pmod(F.hash("tank"), _SHARDS)), _latest)
 
     good = filter_good_quality(tables.stream("tag_samples", schedule.files_per_batch))
