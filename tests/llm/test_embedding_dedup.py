@@ -52,11 +52,12 @@ def test_links_are_true_symmetric_and_all_but_complete(spark):
 def test_odd_vectors_link_with_nothing_and_magnitude_does_not_count(spark):
     unusable = [None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [math.inf, 1]]
     usable = [[1e200, 1e200], [1e-200, 1e-200], [3, 3], [3, 3], [-3, -3], [3, 3, 0], [2], [5]]
-    rows = embeddings(spark, [*unusable, *usable, [3, 3], [3, 3]], [*range(16), 11, None], kept=[0] * 18)
+    ids = [*range(16), 11, None]
+    rows = embeddings(spark, [*unusable, *usable, [3, 3], [3, 3]], ids, kept=[0] * 18)
     found = by_id(cosine_components(rows), "vec_id")
     assert found["n_links"] == [0] * 8 + [3, 3, 3, 3, 3, 0, 0, 1, 1, 0]
     assert found["component_id"] == [*range(8), 8, 8, 8, 8, 8, 12, 13, 14, 14, None]
-    assert found["kept"] == [one == other for one, other in zip(found["vec_id"], found["component_id"])]
+    assert found["kept"] == [True] * 9 + [False] * 4 + [True, True, True, False, True]
 
 
 def test_an_empty_table_gives_no_rows(spark):

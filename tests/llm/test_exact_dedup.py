@@ -38,7 +38,7 @@ def test_the_filter_holds_back_every_copy_and_hardly_anything_else(spark):
 
 
 def test_whole_documents_keep_their_own_columns(spark):
-    docs = documents(spark, ["a", "a", "a", "b"], doc_id=[1, 1, None, None], word=[1] * 4, bits=[2] * 4)
+    docs = documents(spark, list("aaab"), doc_id=[1, 1, None, None], word=[1] * 4, bits=[2] * 4)
     marked = mark_exact_duplicates(docs).select("text", "word", "bits", "group_size", "kept")
     assert sorted(map(tuple, marked.collect())) == [
         ("a", 1, 2, 3, False),

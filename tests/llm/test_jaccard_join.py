@@ -30,7 +30,7 @@ def test_any_allocation_finds_a_partner_right_at_the_threshold(n_shared, percent
         return np.stack([1000 * np.isin(signatures, index) + noise for index in (whole, deletions)])
 
     probes = [cut.cheapest_probes(avoiding_the_partner) for cut in asking]
-    assert any(np.isin(one, whole).any() or np.isin(other, deletions).any() for one, other in probes)
+    assert any(np.isin(a, whole).any() or np.isin(b, deletions).any() for a, b in probes)
 
 
 def edited(random, words, n_edits):

@@ -39,7 +39,8 @@ def test_the_sample_meets_all_three_margins(spark):
 
 
 def test_fitting_in_spark_jobs_gives_the_same_probabilities(spark):
-    rows, margins = skewed_rows(spark, 500), [Margin("source", power=0.5), Margin("lang", LANGUAGES)]
+    rows = skewed_rows(spark, 500)
+    margins = [Margin("source", power=0.5), Margin("lang", LANGUAGES)]
     in_memory, in_jobs = (
         by_id(mix_to_targets(rows, margins, 0.4, raking=Raking(0.02, max_local_cells=limit)))
         for limit in (100, 0)

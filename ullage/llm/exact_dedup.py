@@ -8,7 +8,7 @@ passes straight through. Only the others are grouped and joined.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ullage.llm.frames import saved, text_or_empty, unused_name
+from ullage.llm.frames import power_of_two, saved, text_or_empty, unused_name
 from ullage.operators.keyed import join_large
 
 MAX_FILTER_WORDS = 1 << 22
@@ -34,8 +34,7 @@ def _word(n_words: int) -> Column:
 
 
 def _bits() -> list[Column]:
-    places = [(_hex_digits(quarter + 1, 1) + 16 * quarter).cast("int") for quarter in _QUARTERS]
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    return [power_of_two(_hex_digits(quarter + 1, 1) + 16 * quarter) for quarter in _QUARTERS]
 
 
 def _repeat_filter(digests: DataFrame, max_words: int) -> tuple[DataFrame, int]:
@@ -45,9 +44,9 @@ def _repeat_filter(digests: DataFrame, max_words: int) -> tuple[DataFrame, int]:
     """
     counted_words = 1 << (digests.count() // _ROWS_PER_WORD).bit_length()
     n_words = min(counted_words, 1 << max_words.bit_length() - 1)
-    bits = digests.select(_word(counted_words).alias("word"), F.explode(F.array(*_bits())))
-    twice = bits.groupBy("word", "col").count().where(F.col("count") > 1)
-    words = twice.groupBy("word").agg(F.bit_or("col").alias("bits"))
+    bits = digests.select(_word(counted_words), F.explode(F.array(*_bits()))).toDF("word", "bit")
+    twice = bits.groupBy("word", "bit").count().where(F.col("count") > 1)
+    words = twice.groupBy("word").agg(F.bit_or("bit").alias("bits"))
     usable = words.where(F.bit_count("bits") >= len(_QUARTERS))
     folded = usable.groupBy((F.col("word") % n_words).alias("word"))
     return saved(folded.agg(F.bit_or("bits").alias("bits"))), n_words

@@ -125,7 +125,8 @@ def _leader_checks(sets: DataFrame, threshold: Threshold) -> DataFrame:
     typical = F.min(F.struct("oddness", "doc_id"))["doc_id"].alias("leader")
     offers = join_large(anchors, anchors.groupBy("anchor").agg(typical), "anchor")
     votes = offers.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id", "leader").count()
-    chosen = votes.groupBy("doc_id").agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
+    most_voted = F.max(F.struct("count", "leader"))["leader"].alias("leader")
+    chosen = votes.groupBy("doc_id").agg(most_voted)
     leaders = sets.select("doc_id", "size", "tokens").toDF("leader", "leader_size", "leader_tokens")
     followers = join_large(sets.select("doc_id", "size", "tokens"), chosen, "doc_id")
 
@@ -218,7 +219,8 @@ def _candidate_blocks(blocks: DataFrame, threshold: Threshold) -> DataFrame:
     """
     index = saved(_index(blocks, threshold))
     ahead = index.where(F.col("family") < F.col("top_family")).groupBy("block")
-    costs = ahead.agg(F.collect_list(F.struct("signature", "n_whole", "n_deletions")).alias("costs"))
+    cost = F.struct("signature", "n_whole", "n_deletions")
+    asking = join_large(blocks, ahead.agg(F.collect_list(cost).alias("costs")), "block")
 
     def probes_of(block, family, sizes, tokens, costs) -> list:
         signatures, *lengths = (part.to_numpy() for part in costs.values.flatten())
@@ -234,7 +236,7 @@ def _candidate_blocks(blocks: DataFrame, threshold: Threshold) -> DataFrame:
         home = [pa.repeat(block, count), pa.repeat(family, count)]
         return [np.concatenate([whole, deletions]), np.arange(count) < len(whole), *home]
 
-    asking = join_large(blocks, costs, "block").select("block", "family", "sizes", "tokens", "costs")
+    asking = asking.select("block", "family", "sizes", "tokens", "costs")
     schema = "signature long, whole boolean, guest long, guest_family long"
     hits = join_large(map_rows(asking, probes_of, schema), index, ["signature", "whole"])
     across = hits.where(F.col("guest_family") < F.col("family")).select("guest", "block").distinct()

@@ -48,14 +48,16 @@ def _viterbi(origin: Column, extend: Callable[[Column, Column], Column]) -> Colu
     character long comes last, and settles it.
     """
 
+    def state_of(settled: Column, best: Column) -> Column:
+        return F.struct(settled.alias("settled"), best.alias("best"))
+
     def relax(state: Column, edge: Column) -> Column:
         settled = state["settled"]
         best = F.least(state["best"], extend(F.get(settled, edge["start"]), edge))
-        moved_on = F.struct(F.array_append(settled, best).alias("settled"), F.lit(None).alias("best"))
-        waiting = F.struct(settled.alias("settled"), best.alias("best"))
-        return F.when(edge["end"] - edge["start"] == 1, moved_on).otherwise(waiting)
+        moved_on = state_of(F.array_append(settled, best), F.lit(None))
+        return F.when(edge["end"] - edge["start"] == 1, moved_on).otherwise(state_of(settled, best))
 
-    start = F.struct(F.array(origin).alias("settled"), F.when(F.lit(False), origin).alias("best"))
+    start = state_of(F.array(origin), F.when(F.lit(False), origin))
     return F.aggregate("edges", start, relax, lambda state: F.element_at(state["settled"], -1))
 
 
@@ -103,11 +105,14 @@ def _packed_path() -> Column:
 def _ids(path: Column, model: PieceModel) -> Column:
     """The ids along a path, with unknown characters spelled out in bytes if the model can."""
 
+    def byte_id(digits: Column) -> Column:
+        return model.byte_ids[0] + F.conv(digits, 16, 10).cast("int")
+
     def spelled(edge: Column) -> Column:
         unknown = F.array(F.lit(model.unknown_id))
         if model.byte_ids:
-            digits = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
-            unknown = F.transform(digits, lambda x: model.byte_ids[0] + F.conv(x, 16, 10).cast("int"))
+            character = F.substring("word", edge["end"], 1)
+            unknown = F.transform(F.regexp_extract_all(F.hex(character), F.lit(".."), 0), byte_id)
         return F.when(edge["id"] == _NO_PIECE, unknown).otherwise(F.array(edge["id"]))
 
     has_unknown = F.array_contains(path["id"], _NO_PIECE)
@@ -115,7 +120,7 @@ def _ids(path: Column, model: PieceModel) -> Column:
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the piece `ids` of each `word`. Rows must be distinct, and words neither empty nor long."""
+    """Add the piece `ids` of each `word`. Rows must be distinct, and words short but not empty."""
     edges = F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost"))).alias("edges")
     by_word = _edges(words, model).groupBy(*words.columns)
     if model.is_bpe:

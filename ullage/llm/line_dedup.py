@@ -88,7 +88,8 @@ def _line_index(docs: DataFrame, min_length: int, shard_keys: int) -> DataFrame:
         high, low, owners = np.unique(np.column_stack([hashes, lines.owners[numbers]]), axis=0).T
         return [high, low, _ids(batch)[owners]]
 
-    held = map_batches(docs.select("doc_id", "text"), distinct_lines, "high long, low long, id long")
+    texts = docs.select("doc_id", "text")
+    held = map_batches(texts, distinct_lines, "high long, low long, id long")
     counted = held.groupBy("high", "low").agg(
         F.count("*").alias("documents"), F.max("id").alias("keeper")
     )

@@ -76,7 +76,7 @@ def profile_documents(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> list:
         words = hashed_words(batch["text"])
         distinct = words.distinct()
-        votes = [distinct.sums((distinct.values >> bit) & 1, np.uint64) for bit in range(topic_bits)]
+        votes = [distinct.sums(distinct.values >> bit & 1, np.uint64) for bit in range(topic_bits)]
         sides = [(2 * ayes > distinct.lengths) << bit for bit, ayes in enumerate(votes)]
         return [words.lengths, sum(sides, np.zeros(len(words), np.int32))]
 
@@ -86,7 +86,7 @@ def profile_documents(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
 
 def _with_goals(cells: DataFrame, margins: Sequence[Margin], budget: float) -> DataFrame:
     """Add the tokens due to each cell's value of each margin, and make the values fixed-width."""
-    keys = [F.xxhash64(f"value_{number}").alias(f"value_{number}") for number in range(len(margins))]
+    keys = [F.xxhash64(f"value_{n}").alias(f"value_{n}") for n in range(len(margins))]
     with_goals = cells.select("cell", "tokens", *keys)
     for number, (margin, key) in enumerate(zip(margins, keys)):
         name = f"value_{number}"
@@ -95,7 +95,8 @@ def _with_goals(cells: DataFrame, margins: Sequence[Margin], budget: float) -> D
         claims = saved(totals.select(key, "total", claim))
         all_tokens, all_claims = claims.agg(F.sum("total"), F.sum("claim")).first()
         goal = F.col("claim") * (budget * all_tokens / all_claims if all_claims else 0.0)
-        with_goals = join_by_size(with_goals, claims.select(name, goal.alias(f"goal_{number}")), name)
+        goals = claims.select(name, goal.alias(f"goal_{number}"))
+        with_goals = join_by_size(with_goals, goals, name)
     return with_goals
 
 
@@ -148,11 +149,13 @@ def _cell(margins: Sequence[Margin]) -> Column:
 def _probabilities(
     rows: DataFrame, margins: Sequence[Margin], budget: float, raking: Raking
 ) -> DataFrame:
-    filled = rows.where(F.col("n_tokens") > 0).groupBy(_cell(margins).alias("cell"), *_values(margins))
-    cells = saved(filled.agg(F.sum("n_tokens").alias("tokens")))
+    filled = rows.where(F.col("n_tokens") > 0)
+    by_cell = filled.groupBy(_cell(margins).alias("cell"), *_values(margins))
+    cells = saved(by_cell.agg(F.sum("n_tokens").alias("tokens")))
     rake = _rake_in_memory if cells.count() <= raking.max_local_cells else _rake_in_jobs
     start = _with_goals(cells, margins, budget).withColumn("weight", F.lit(float(budget)))
-    return rake(start, len(margins), raking).select("cell", F.least("weight", F.lit(1.0)).alias("p"))
+    probability = F.least("weight", F.lit(1.0)).alias("probability")
+    return rake(start, len(margins), raking).select("cell", probability)
 
 
 def mix_to_targets(

@@ -87,12 +87,13 @@ class PieceModel:
 
     def speller(self) -> "Speller":
         """The part of the model that tasks need for decoding."""
-        return Speller(b" " * self.adds_space, pa.array(self.surfaces, pa.binary()), self.unknown_id)
+        surfaces = pa.array(self.surfaces, pa.binary())
+        return Speller(b" " * self.adds_space, surfaces, self.unknown_id)
 
 
 def _only_marks_spaces(processor: SentencePieceProcessor, adds_space: bool) -> bool:
-    every_character = "".join(chr(code) for code in range(sys.maxunicode) if code not in _SURROGATES)
-    text = f"  {every_character}  e\N{COMBINING ACUTE ACCENT}  "
+    alphabet = "".join(chr(code) for code in range(sys.maxunicode) if code not in _SURROGATES)
+    text = f"  {alphabet}  e\N{COMBINING ACUTE ACCENT}  "
     return processor.normalize(text) == (" " * adds_space + text).replace(" ", _SPACE_MARK)
 
 
@@ -122,7 +123,8 @@ class WordSplitter:
         if self.normalise:
             marked = pa.array(list(map(self.normalise, raw.to_pylist())), pa.binary())
         else:
-            marked = pc.if_else(pc.equal(raw, b""), raw, pc.binary_replace_slice(raw, 0, 0, self.prefix))
+            prefixed = pc.binary_replace_slice(raw, 0, 0, self.prefix)
+            marked = pc.if_else(pc.equal(raw, b""), raw, prefixed)
         return pc.replace_substring(marked, _SPACE_MARK, " ")
 
     def __call__(self, texts: pa.Array) -> Ragged:
@@ -155,7 +157,8 @@ class Speller:
         ids = listed.values.fill_null(self.unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
         pieces = bytes_of(self.surfaces.take(ids))
-        buffers = map(pa.py_buffer, (pieces.offsets[listed.offsets].astype(np.int32), pieces.values))
+        bounds = pieces.offsets[listed.offsets].astype(np.int32)
+        buffers = map(pa.py_buffer, (bounds, pieces.values))
         spelled = pa.Array.from_buffers(pa.binary(), len(listed), [None, *buffers])
         stripped = pc.binary_replace_slice(spelled, 0, len(self.prefix), "")
         return pc.if_else(pc.starts_with(spelled, self.prefix), stripped, spelled)

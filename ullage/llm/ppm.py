@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ullage.llm.arrays import Ragged, bytes_of, hashed_words, split_words
-from ullage.llm.frames import saved, saves_only_its_result
+from ullage.llm.frames import power_of_two, saved, saves_only_its_result
 from ullage.llm.key_counts import count_keys, sum_values
 from ullage.operators.keyed import join_large
 
@@ -50,7 +50,7 @@ def _count_grams(docs: DataFrame, order: int, training: Column | bool) -> DataFr
 
 
 def _last_bytes(number: Column, n_bytes: Column) -> Column:
-    return number % F.call_function("shiftleft", F.lit(1).cast("long"), 8 * n_bytes)
+    return number % power_of_two(8 * n_bytes)
 
 
 def _at_depths(grams: DataFrame, first: int, last: int) -> DataFrame:
@@ -169,7 +169,8 @@ def unigram_baseline(
         "n_known": (count > 0).cast("double"),
         "base_score": F.log10((count + 1) / (total + distinct + 1)),
     }
-    return sum_values(docs, _tokens, tokens.withColumns(values), list(values), frequent_keys).select(
+    sums = sum_values(docs, _tokens, tokens.withColumns(values), list(values), frequent_keys)
+    return sums.select(
         "doc_id",
         F.col("n_keys").alias("n_tokens"),
         F.col("n_known").cast("long"),

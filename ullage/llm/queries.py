@@ -39,7 +39,7 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Resample documents towards those labelled good, keeping no fewer than the labels vouch for."""
+    """Resample documents towards those labelled good, keeping no fewer than labels vouch for."""
     is_good = F.col("quality") == 1
     n_good, n_labelled = labels.agg(F.count_if(is_good), F.count("quality")).first()
     share = n_good / max(n_labelled, 1)
@@ -61,7 +61,8 @@ def encode_and_check(docs: DataFrame, model_path: str | None = None) -> DataFram
     """
     model = PieceModel.load(model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}")
     encoded = tokenization.encode_documents(docs.select("doc_id", "text"), model, verify=True)
-    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
+    n_pieces = F.size("piece_ids").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "piece_ids", "round_trip")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's importance weight against the documents labelled good, and whether it stays."""
+    """Each document's importance weight towards those labelled good, and whether it stays."""
     return judge_quality(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
 
 

@@ -1,12 +1,16 @@
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM split),
 keyed AS (
-    SELECT *, regexp_replace(${ascii_lower(line)}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS line_key
+    SELECT *, regexp_replace(${ascii_lower(line)}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')
+              AS line_key
     FROM lines),
 common AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
     GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3),
-judged AS (SELECT *, coalesce(keeper <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (line_key))
+judged AS (
+    SELECT *, coalesce(keeper <> doc_id, false) AS dropped
+    FROM keyed LEFT JOIN common USING (line_key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (WHERE dropped) AS n_dropped,
-       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT dropped), '')) AS kept_sha256
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE NOT dropped), ''))
+           AS kept_sha256
 FROM judged GROUP BY doc_id

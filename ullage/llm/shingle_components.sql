@@ -2,7 +2,8 @@ WITH RECURSIVE starts AS (
     SELECT doc_id, words, unnest(range(1, greatest(len(words) - 4, 1) + 1)) AS first_word
     FROM (${document_words}) WHERE len(words) > 0),
 shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[first_word:first_word + 4], ' ') AS shingle FROM starts),
+    SELECT DISTINCT doc_id, array_to_string(words[first_word:first_word + 4], ' ') AS shingle
+    FROM starts),
 sizes AS (SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id),
 shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared

@@ -99,11 +99,12 @@ def _fit(sample: pa.Table, cues: pd.Index, prior: float, training: Training) ->
     held = Ragged(listed.values.to_numpy(), listed.offsets)
     strength, stands_for = sample["strength"].to_numpy(), sample["stands_for"].to_numpy()
     confirmed = stands_for * sample["confirmed"].to_numpy()
-    rows = prior * confirmed / confirmed.sum(), stands_for / stands_for.sum(), held.lengths.clip(0, 1)
+    confirmed, unlabelled = prior * confirmed / confirmed.sum(), stands_for / stands_for.sum()
+    has_cues = held.lengths.clip(max=1)
     parameters, momentum, scale = np.zeros((3, len(cues) + 1))
     for step in range(1, training.steps + 1):
         margins = held.sums(parameters[held.values]) * strength + parameters[-1]
-        slopes = non_negative_slopes(margins, *rows)
+        slopes = non_negative_slopes(margins, confirmed, unlabelled, has_cues)
         by_cue = np.bincount(held.values, held.spread(slopes * strength), len(cues))
         gradient = np.append(by_cue + training.decay * parameters[:-1], slopes.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
@@ -171,6 +172,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     cues. Repeated rows and rows without an id are scored like others. Other columns are ignored,
     and an empty table gives no rows.
     """
-    texts = docs.select("doc_id", text_or_empty())
-    scored = derive_columns(texts, lambda batch: [model.scores(batch["text"])], "score double", ["text"])
+
+    def score(batch: pa.RecordBatch) -> list:
+        return [model.scores(batch["text"])]
+
+    scored = derive_columns(docs.select("doc_id", text_or_empty()), score, "score double", ["text"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
