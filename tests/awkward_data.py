@@ -223,7 +223,8 @@ def _frame_lines(random: Random) -> list[dict]:
         for moments in zip(*[_history(random, start, start + DAY) for _ in tanks]):
             values = [moments[tanks.index(tank)][signal] for tank, signal in columns]
             times = [f"{moments[0]['ts']:%F %T}"] * 30 + ["", "2024-02-30 00:00:00", "2024-01-11"]
-            line = _csv_line([*(_as_text(random, each, 0.001) for each in values), random.choice(times)])
+            texts = [_as_text(random, value, bad_share=0.001) for value in values]
+            line = _csv_line([*texts, random.choice(times)])
             lines.append(random.choice([line] * 30 + ["", f"{line},", f'"{line}', f'5"{line}']))
         rows += [{"frame_id": frame_id, "csv_line": line} for line in lines]
     return [*rows, {"frame_id": 5, "csv_line": 'Time,"7'}, {"frame_id": 5, "csv_line": "1,2"}]

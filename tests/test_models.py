@@ -171,7 +171,7 @@ def test_trends_find_the_fillings_without_seeing_the_pump(spark, plant_dir):
 
 
 @pytest.mark.parametrize("pause", [90, 7 * 720])
-def test_every_unlisted_pump_with_two_matches_is_suggested_however_far_apart(spark, tmp_path, pause):
+def test_every_unlisted_pump_with_two_matches_is_suggested(spark, tmp_path, pause):
     def day(rise, first_pump, second_pump):
         deliveries = [(20, rise, first_pump), (pause, 0, 0), (35, rise, second_pump)]
         return [(50, 0, 0), *deliveries, (40, 0, 0)]

@@ -148,7 +148,8 @@ def test_screening_keeps_the_numeric_readings_of_all_other_tank_days(spark, data
 
 def test_a_snapshot_builds_on_an_earlier_one_and_still_sees_late_samples(spark, tmp_path):
     history = [sample(tag, f"2024-01-0{day} 12:00", str(day)) for day in (1, 3) for tag in "abcd"]
-    data = write_tables(tmp_path / "our data", tag_samples=[sample("d", "06:00", "early"), *history])
+    history.insert(0, sample("d", "06:00", "early"))
+    data = write_tables(tmp_path / "our data", tag_samples=history)
 
     def held(run_date):
         snapshot = nightly.snapshot_opening_samples(spark, data, run_date, str(tmp_path))
@@ -167,13 +168,13 @@ def test_a_snapshot_builds_on_an_earlier_one_and_still_sees_late_samples(spark,
 
 
 def test_a_snapshot_of_a_rewritten_archive_is_not_built_on(spark, tmp_path):
-    data = write_tables(tmp_path / "data", tag_samples=[sample("a", "2024-01-02 00:00", "withdrawn")])
+    data = write_tables(tmp_path / "data", tag_samples=[sample("a", "2024-01-02 00:00", "wrong")])
     nightly.snapshot_opening_samples(spark, data, JAN_7, str(tmp_path))
-    write_tables(tmp_path / "other", tag_samples=[sample("a", "2024-01-01 00:00", "right")])
+    write_tables(tmp_path / "other", tag_samples=[sample("a", "2024-01-01 00:00", "mended")])
     file = "tag_samples.parquet/0.parquet"
     (tmp_path / "data" / file).write_bytes((tmp_path / "other" / file).read_bytes())
     snapshot = nightly.snapshot_opening_samples(spark, data, JAN_8, str(tmp_path))
-    assert column(snapshot, "raw_value") == ["right"]
+    assert column(snapshot, "raw_value") == ["mended"]
 
 
 def test_a_half_written_snapshot_is_not_built_on(spark, data, tmp_path):

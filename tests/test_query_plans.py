@@ -111,13 +111,16 @@ def test_the_report_scans_twice_after_counting_and_deals_pumps_out_by_link(plan)
     assert re.search(r"hashpartitioning\(tank#\d+, pump_tank#\d+, \d+\)", text)
 
 
-def test_requests_bound_their_scans_and_a_split_second_slows_no_other(spark, configure, monkeypatch, tmp_path):
+def test_requests_bound_their_scans_and_a_split_second_slows_no_other(
+    spark, configure, monkeypatch, tmp_path
+):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plans, materialize = [], resampling.materialize
     monkeypatch.setattr(
         resampling, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
     )
-    asked = {"tag_names": ["t"], "interval_ms": 1000, "start_ts": at("01:00"), "end_ts": at("02:00")}
+    bounds = {"start_ts": at("01:00"), "end_ts": at("02:00")}
+    asked = {"tag_names": ["t"], "interval_ms": 1000, **bounds}
     requests = [asked | {"retrieval_mode": mode} for mode in ("lab", "rawbytime")]
     requests.append(requests[1] | {"start_ts": at("01:59:00.25")})
     samples = [{"tag": "t", "ts": at("00:00")}]
@@ -125,5 +128,6 @@ def test_requests_bound_their_scans_and_a_split_second_slows_no_other(spark, con
     plans.append(plan_of(all_jobs()["serve_frame_requests"](spark, data)))
 
     scans = [line for text in plans for line in text.splitlines() if "tag_samples" in line]
-    starts = [re.search(r"GreaterThanOrEqual\(ts,(.*?)\), LessThanOrEqual\(ts", line)[1] for line in scans]
+    pushed = re.compile(r"PushedFilters: .*GreaterThanOrEqual\(ts,(.*?)\), LessThanOrEqual\(ts")
+    starts = [pushed.search(line)[1] for line in scans]
     assert len(starts) == len(set(starts)) == 3

@@ -104,9 +104,10 @@ def test_a_labelled_csv_frame_is_reported_by_the_config(spark, tmp_path):
 
 
 def test_stored_frames_are_read_by_their_own_headers(spark, tmp_path):
+    of_tank = '"Level a,b","a,b",Time,"Kilos a,b","Temp. a,b","GCAS a,b","Density a,b"'
     # The broken lines are made up.
     frames = [
-        (1, 'spot,"Level a,b","a,b",Time,"Kilos a,b","Temp. a,b","GCAS a,b","Density a,b",Level c,spot'),
+        (1, f"spot,{of_tank},Level c,spot"),
         (1, '1,40,0,2024-01-07 00:00:00,40000,20,"say ""m""",1,5,0'),
         (1, '1,"60",0,2024-01-07 00:30:00,60000,20,m,1,5,0'),
         (1, '1,99,0,2024-01-07 00:40:00,60000,20,"m,1,5,0'),

@@ -63,7 +63,7 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert file.is_relative_to(urlparse(shared).path)
 
 
-def test_files_per_day_follow_the_buckets_and_not_the_shuffle(spark, configure, plant_dir, tmp_path):
+def test_files_per_day_follow_the_buckets_not_the_shuffle(spark, configure, plant_dir, tmp_path):
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure(BUCKETS_SETTING, 2)

@@ -120,19 +120,22 @@ def test_a_late_fault_joins_two_episodes_and_an_empty_file_does_no_harm(spark, t
 def test_a_late_sample_rewrites_one_bucket_of_its_day(spark, tmp_path):
     tanks = [f"t{number}" for number in range(12)]
     samples = [sample(f"{tank}.level", time, "1") for tank in tanks for time in ("00:00", "01:00")]
-    data = write_tables(tmp_path / "data", tag_samples=samples, tag_registry=map(registry_line, tanks))
+    registry = map(registry_line, tanks)
+    data = write_tables(tmp_path / "data", tag_samples=samples, tag_registry=registry)
     stream_grid_readings(spark, data, str(tmp_path))
     day = tmp_path / "grid_readings" / "data_date=2024-01-07"
     before = files_under(day)
 
     land(data, "tag_samples", [sample("t0.level", "00:30", "late")])
-    assert_matches_sql(stream_grid_readings(spark, data, str(tmp_path)), "stream_grid_readings", data)
+    readings = stream_grid_readings(spark, data, str(tmp_path))
+    assert_matches_sql(readings, "stream_grid_readings", data)
     rewritten = {file.parent for file, _ in files_under(day).items() ^ before.items()}
     assert len(rewritten) == 1 < len(list(day.iterdir()))
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_grid_readings", "stream_level_faults", "stream_pump_runs", "stream_silent_gauges"]
+    "name",
+    ["stream_grid_readings", "stream_level_faults", "stream_pump_runs", "stream_silent_gauges"],
 )
 def test_a_batch_does_not_read_the_distant_past(spark, tmp_path, name):
     def rows_of(day, pump):
@@ -148,7 +151,8 @@ def test_a_batch_does_not_read_the_distant_past(spark, tmp_path, name):
     job(spark, data, str(tmp_path))
 
     # The early files are spoilt on purpose while the next batch runs.
-    early = {file: file.read_bytes() for file in tmp_path.glob(f"{result}*/*=2024-01-0[1-4]/*/*.parquet")}
+    early_files = tmp_path.glob(f"{result}*/*=2024-01-0[1-4]/*/*.parquet")
+    early = {file: file.read_bytes() for file in early_files}
     assert early
     for file in early:
         file.write_bytes(b"unreadable")
@@ -156,7 +160,8 @@ def test_a_batch_does_not_read_the_distant_past(spark, tmp_path, name):
     updated = job(spark, data, str(tmp_path))
     for file, content in early.items():
         file.write_bytes(content)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / result)).select(*updated.columns), name, data)
+    stored = spark.read.parquet(str(tmp_path / result))
+    assert_matches_sql(stored.select(*updated.columns), name, data)
 
 
 def test_a_journal_is_compacted_and_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch):

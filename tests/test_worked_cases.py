@@ -7,7 +7,6 @@ import pytest
 
 from tests.building import at, payload, registry_line, sample, write_tables
 from ullage.catalog import all_jobs
-from ullage.functions.times import MINUTE
 
 JOBS = all_jobs()
 JAN_7, JAN_8 = date(2024, 1, 7), date(2024, 1, 8)
@@ -252,8 +251,8 @@ def test_tag_health_daily(run):
 
 
 def test_reading_coverage_daily(run):
-    levels = {"00:00": None, "00:02": 5, "00:04": math.nan, "00:06": None, "00:11": 6, "00:12": None}
-    readings = [reading("a", time, level, pump=0) for time, level in levels.items()]
+    levels = {0: None, 2: 5, 4: math.nan, 6: None, 11: 6, 12: None}
+    readings = [reading("a", f"00:{minute:02}", level, pump=0) for minute, level in levels.items()]
     absent = ("temperature", "density", "kilos", "discharge")
     assert run("reading_coverage_daily", tank_readings=readings) == {
         ("a", JAN_7, "level", 2, 2, 1, 1, 9),
@@ -309,7 +308,7 @@ def test_fit_density_temperature(run):
 
 def test_forecast_run_out(run):
     readings = [
-        {"tank": f"every {step}", "ts": at("00:00") + minute * MINUTE, "level_pct": 60 - minute / 60}
+        reading(f"every {step}", f"{minute // 60:02}:{minute % 60:02}", 60 - minute / 60)
         for step in (2, 30, 60)
         for minute in range(0, 601, step)
     ]

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,16 @@ def _is_job(function: Callable) -> bool:
     return leading == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if _is_job(function)}
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every job by name, package by package."""
+    """Every tank job by name, package by package."""
     jobs = {}
     for package in (plans, analytics, models, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            jobs |= {name: function for name, function in functions if _is_job(function)}
+            jobs |= jobs_of(importlib.import_module(module.name))
     return jobs

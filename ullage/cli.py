@@ -10,7 +10,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
-from ullage.catalog import all_jobs
+from ullage.catalog import Job, all_jobs
 from ullage.session import build_session
 
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping: json.loads}
@@ -34,11 +34,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, r
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. A settings object, such as the plant, gives an option per field."""
-    parser = argparse.ArgumentParser("ullage", description="Storage-tank sensor jobs on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for some jobs, or all. A settings object gives an option per field."""
+    parser = argparse.ArgumentParser("ullage", description="Data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -67,9 +67,9 @@ def job_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then write its rows if `--result` is given, or else show the first few."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ullage").setLevel(logging.INFO)
     rows = options.job(build_session(f"ullage {options.job.__name__}"), **job_arguments(options))

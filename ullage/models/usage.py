@@ -78,7 +78,9 @@ def forecast_run_out(
     is_pumping = F.col("pump").eqNullSafe(1)
     reading = F.struct(*READING_ORDER, "level_pct", is_pumping.alias("is_pumping"))
     hours = readings.groupBy("tank", period_number("ts", HOUR).alias("hour")).agg(
-        F.min(reading).alias("first"), F.max(reading).alias("last"), F.max(is_pumping).alias("pumped")
+        F.min(reading).alias("first"),
+        F.max(reading).alias("last"),
+        F.max(is_pumping).alias("pumped"),
     )
     # However often a tank reports, its window holds one row an hour.
     newest_first = Window.partitionBy("tank").orderBy(F.desc("hour"))

@@ -27,7 +27,7 @@ _EXTRA_STATES = ("extra_now", "extra_before")
 
 
 def _mark_unreadable_pumps(readings: DataFrame) -> DataFrame:
-    """Make bad pump text infinite: no other reading is, and it spoils a series like any non-integer."""
+    """Make bad pump text infinite: no other value is, and it is no integer."""
     if "bad_pump" not in readings.columns:
         return readings
     pump = F.when(F.col("bad_pump").isNotNull(), math.inf).otherwise(F.col("pump"))
@@ -51,7 +51,7 @@ def shared_pump_value() -> Column:
 
 
 def _pump_moments(readings: DataFrame, tanks: DataFrame, series: Series) -> DataFrame:
-    """One row per time of some tanks: the `pump` that others go by, and whether any was bad text."""
+    """One row per time of some tanks: the `pump` that others go by, and `has_bad_text`."""
     involved = lookup(readings, tanks, "tank", "left_semi").groupBy("ts", *series.keys)
     return involved.agg(shared_pump_value(), (F.max("pump") == math.inf).alias("has_bad_text"))
 

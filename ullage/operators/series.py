@@ -214,7 +214,7 @@ class Series:
         return replace(self, long_keys=long_keys, is_long=is_long, block_rows=block_rows)
 
     def paired(self, key: str, other: str, order: Sequence[str]) -> "Series":
-        """Series that each merge two of these: the one named by `key`, and that named by `other`."""
+        """Series that each merge two of these: those that `key` and `other` name."""
         pairs = replace(self, keys=[*self.keys, other], order=order, lengths=None)
         if self.is_long is None:
             return pairs

@@ -5,17 +5,20 @@ WITH split AS (
     FROM csv_frame_lines
 ), cells AS (
     SELECT frame_id, line_no, is_header, width, place,
-           CASE WHEN starts_with(part, '"') THEN replace(part[2:-2], '""', '"') ELSE part END AS cell
+           CASE WHEN starts_with(part, '"') THEN replace(part[2:-2], '""', '"')
+                ELSE part END AS cell
     FROM (SELECT frame_id, line_no, is_header, len(parts) AS width,
                  unnest(range(len(parts))) AS place, unnest(parts) AS part FROM split)
 ), headers AS (
-    SELECT frame_id, width, cell AS header, min(place) AS place FROM cells WHERE is_header GROUP BY ALL
+    SELECT frame_id, width, cell AS header, min(place) AS place
+    FROM cells WHERE is_header GROUP BY ALL
 ), named AS (
     SELECT frame_id, line_no, header, cell FROM cells JOIN headers USING (frame_id, width, place)
     WHERE NOT is_header
 ), timed AS (
     SELECT line_no, TRY_CAST(cell AS TIMESTAMPTZ) AS ts FROM named
-    WHERE header = 'Time' AND regexp_full_match(cell, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d')
+    WHERE header = 'Time'
+      AND regexp_full_match(cell, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d')
 ), labelled AS (
     SELECT *, unnest(['Level ', 'Temp. ', 'Density ', 'Kilos ', 'GCAS ', '', 'Discharge ']) AS label
     FROM named JOIN timed USING (line_no) WHERE ts IS NOT NULL

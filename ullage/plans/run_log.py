@@ -28,6 +28,7 @@ _COUNTS = [
 _LOG = f"""
     status string, {", ".join(f"{name} bigint" for name in _COUNTS)},
     extraction_seconds double, transformation_seconds double, run_date date"""
+_EMPTY_TAGS = "tag string, run_date date"
 
 
 def _extract(run: NightlyRun, days: Sequence[date]) -> DataFrame:
@@ -81,13 +82,13 @@ def nightly_run_log(
     """Publish the reports of a range of run dates, and log each run's outcome and counts.
 
     A run is 'complete', 'partial' if it skipped a tank, or 'failed' if it skipped all. Quiet tanks
-    were read but had no event. Beside the outputs of `daily_report_job`, `empty_tags` lists the tags
-    without a value all day, and `run_log` also holds how long extraction and transformation took;
-    the dates of one pass share these times. Running a date again replaces its rows only.
+    were read but had no event. Beside the outputs of `daily_report_job`, `empty_tags` lists the
+    tags without a value all day, and `run_log` also holds how long extraction and transformation
+    took; the dates of one pass share these times. Running a date again replaces its rows only.
     """
     run = NightlyRun(Tables(spark, data_dir), output_folder(spark, output_dir), plant)
     log = PartitionedTable(spark, f"{run.output}/run_log", _LOG, "run_date")
-    empty = PartitionedTable(spark, f"{run.output}/empty_tags", "tag string, run_date date", "run_date")
+    empty = PartitionedTable(spark, f"{run.output}/empty_tags", _EMPTY_TAGS, "run_date")
     run_dates = date_range(first_run_date, last_run_date)
     for dates in passes(run_dates, days_per_pass):
         with scratch_scope():

@@ -75,11 +75,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame, tanks: DataFrame) -> DataF
         .when(F.array_size("cells") != F.col("width"), "cell_count")
         .when(F.isnull("ts"), "no_time")
     )
-    return (
-        below.withColumn("cells", evaluated_once(split_cells(F.col("csv_line"))))
-        .withColumn("ts", F.when(time.rlike(_TIME), F.concat(time, F.lit("Z")).try_cast("timestamp")))
-        .withColumn("reason", reason)
-    )
+    ts = F.when(time.rlike(_TIME), F.concat(time, F.lit("Z")).try_cast("timestamp"))
+    split = below.withColumn("cells", evaluated_once(split_cells(F.col("csv_line"))))
+    return split.withColumn("ts", ts).withColumn("reason", reason)
 
 
 def line_readings(parsed: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def stream_silent_gauges(
         gauges = tank_tags(Tables(spark, data_dir).registry, "level").drop("signal")
         good = select_tags(filter_good_quality(samples), gauges)
         arrived = materialize(bucket_instants(good, "tag", gap))
-        tags, since = arrived.select("tag").distinct(), earliest_day(arrived, utc_date("time_first"))
+        tags = arrived.select("tag").distinct()
+        since = earliest_day(arrived, utc_date("time_first"))
         heard.recover()
         known = heard.read_keys(tags, since).select(*arrived.columns).union(arrived)
         resumed_at = F.lead("time_first").over(Window.partitionBy("tag").orderBy("time_first"))

@@ -28,7 +28,7 @@ _READINGS = f"tank string, ts timestamp, {_SIGNALS}, data_date date"
 
 
 def _day_ends(changes: DataFrame) -> DataFrame:
-    """Each signal's last sample of a day, its batch, the day's first batch, and the next such day."""
+    """Each signal's last sample of a day, its batch, the day's first batch, and its next day."""
     next_day = F.lead("data_date").over(Window.partitionBy("tank", "signal").orderBy("data_date"))
     sample = F.struct(*SAMPLE_ORDER, "raw_value", "batch_id")
     return (
