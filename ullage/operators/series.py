@@ -190,14 +190,15 @@ class Series:
         if isinstance(at_most, int) and at_most <= (fixed_limit or _ALWAYS_SHORT_ROWS):
             return self
         length = F.least(F.count("*"), F.lit(at_most))
-        return self._with_lengths(rows.groupBy(*self.keys).agg(length.alias("length")))
+        return self.with_lengths(rows.groupBy(*self.keys).agg(length.alias("length")))
 
     def counted_on(self, rows: DataFrame) -> "Series":
         """Like `measured_on`, but keep each series' `length` in `lengths`, to spare later scans."""
         lengths = materialize(rows.groupBy(*self.keys).agg(F.count("*").alias("length")))
-        return replace(self._with_lengths(lengths), lengths=lengths)
+        return replace(self.with_lengths(lengths), lengths=lengths)
 
-    def _with_lengths(self, lengths: DataFrame) -> "Series":
+    def with_lengths(self, lengths: DataFrame) -> "Series":
+        """Like `measured_on`, given a table of each series' keys and `length`."""
         conf = lengths.sparkSession.conf
         fixed_limit = int(conf.get(MAX_ROWS_SETTING, "0"))
         longest, total = (n or 0 for n in lengths.agg(F.max("length"), F.sum("length")).first())

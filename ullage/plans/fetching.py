@@ -64,7 +64,9 @@ def reconcile_held_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("data_date", "seq").alias("place"),
         masked_value(F.col("raw_value"), F.col("quality")).alias("fetched"),
     )
-    spans = points.groupBy("tag").agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    spans = points.groupBy("tag").agg(
+        F.count("*").alias("n_probes"), F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")
+    )
     spans = spans.withColumns({"tick": F.lit(micros(SECOND)), "is_interpolated": F.lit(False)})
     both = resample_at(points, tables.samples, materialize(spans), tie="place")
 
