@@ -29,7 +29,7 @@ from ullage.operators.keyed import join_large
 FREQUENT_WORDS = 1 << 19
 
 _MAX_FREQUENT_BYTES = 32
-_WORDS_PER_TASK = 16_000
+_WORDS_PER_TASK = 5000
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
