@@ -48,7 +48,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
         return False
     row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
     too_many = limit // (_SLOT_BYTES * len(table.columns)) + 1
-    return table.select(row_bytes).limit(too_many).toArrow()[0].to_numpy().sum() <= limit
+    return sum(size for (size,) in table.select(row_bytes).take(too_many)) <= limit
 
 
 def pinned(table: DataFrame) -> DataFrame:

@@ -34,10 +34,9 @@ def _mark_unreadable_pumps(readings: DataFrame) -> DataFrame:
     return readings.withColumn("pump", pump).drop(*BAD_TEXT_COLUMNS.values())
 
 
-def _is_spoilt() -> Term:
-    """Whether any pump value of the series does not fit an integer."""
+def _is_no_integer() -> Column:
     pump = F.col("pump")
-    return anywhere(pump.isNotNull() & pump.try_cast("int").isNull())
+    return pump.isNotNull() & pump.try_cast("int").isNull()
 
 
 def _bits(pump: Column, counts: Column) -> Column:
@@ -50,55 +49,58 @@ def shared_pump_value() -> Column:
     return F.min_by("pump", "reading_id").alias("pump")
 
 
-def _pump_moments(readings: DataFrame, tanks: DataFrame, series: Series) -> DataFrame:
-    """One row per time of some tanks: the `pump` that others go by, and `has_bad_text`."""
-    involved = lookup(readings, tanks, "tank", "left_semi").groupBy("ts", *series.keys)
-    return involved.agg(shared_pump_value(), (F.max("pump") == math.inf).alias("has_bad_text"))
+def _moment() -> list[Column]:
+    """Aggregates over one time: the `pump` that counts, and the `highest` to show bad text."""
+    return [shared_pump_value(), F.max("highest").alias("highest")]
 
 
-def _active_states(moments: DataFrame, series: Series) -> DataFrame:
+def _active_states(moments: DataFrame, series: Series, is_read: Column) -> DataFrame:
     """Fill arranged pumps forward, then backward, and keep the rows where one is or just was on."""
+    is_spoilt = anywhere(_is_no_integer() | (F.col("highest") == math.inf))
     rows = series.scan(
-        moments,
-        held=previous(F.col("pump")),
-        coming=backward_filled("pump"),
-        is_spoilt=_is_spoilt(),
-        has_bad_text=anywhere(F.col("has_bad_text")),
+        moments, held=previous(F.col("pump")), coming=backward_filled("pump"), is_spoilt=is_spoilt
     )
-    counts = ~F.col("is_spoilt") & ~F.col("has_bad_text")
-    now = _bits(F.coalesce("pump", "held", "coming"), counts)
-    before = _bits(F.coalesce("held", "coming"), counts)
-    states = rows.withColumns({"extra_now": now, "extra_before": before})
+    now = _bits(F.coalesce("pump", "held", "coming"), ~F.col("is_spoilt"))
+    before = _bits(F.coalesce("held", "coming"), ~F.col("is_spoilt"))
+    states = rows.where(is_read).withColumns({"extra_now": now, "extra_before": before})
     return states.where((F.col("extra_now") != 0) | (F.col("extra_before") != 0))
 
 
-def _states_by_own_times(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
+def _states_by_own_times(pumps: DataFrame, links: DataFrame, series: Series) -> DataFrame:
     """Every tank reads its extra pumps at its own times, so each link is a series of its own.
 
-    A long list thus spreads over tasks. Names without readings are dropped first, where known.
+    A long list thus spreads over tasks. Names without readings are dropped first, where known, and
+    if any tank floods the table, readings are reduced to one per time before they are dealt out.
     """
     if series.lengths is not None:
-        known = series.lengths.select(F.col("tank").alias("pump_tank")).distinct()
-        links = pinned(lookup(known, links, "pump_tank"))
+        known = series.lengths.select(F.col("tank").alias("pump_tank"))
+        links = pinned(lookup(known, links, "pump_tank").distinct())
     link = F.struct("tank", "pump_tank").alias("link")
     ends = links.select(link, F.posexplode(F.array("pump_tank", "tank")).alias("end", "tank"))
-    moments = lookup(_pump_moments(readings, ends.select("tank"), series), ends, "tank")
-    pairs = series.paired("tank", "pump_tank", ["ts", "end"])
+    if series.is_long is not None:
+        linked = lookup(pumps, ends.select("tank"), "tank", "left_semi")
+        first = F.min("reading_id").alias("reading_id")
+        pumps = linked.groupBy("ts", *series.keys).agg(first, *_moment())
+    rows = lookup(pumps, ends, "tank").drop("tank").select("*", "link.*")
     is_offered = F.col("end") == 0
-    rows = pairs.scan(
-        pairs.arrange(moments.drop("tank").select("*", "link.*").drop("link")),
-        offered=previous(F.when(is_offered, F.struct("ts", "pump"))),
-        has_bad_text=anywhere(is_offered & F.col("has_bad_text")),
+    offered = F.min_by("pump", F.when(is_offered, F.col("reading_id")))
+    is_read = F.max(~is_offered)
+    pairs = series.paired("tank", "pump_tank", ["ts"])
+    moments = pairs.arrange_grouped(
+        rows,
+        F.when(is_read, offered).alias("pump"),
+        F.max(F.when(is_offered, F.col("highest"))).alias("highest"),
+        is_read.alias("is_read"),
     )
-    matched = F.when(F.col("offered.ts") == F.col("ts"), F.col("offered.pump"))
-    return _active_states(rows.where(~is_offered).withColumn("pump", matched), pairs)
+    return _active_states(moments, pairs, F.col("is_read"))
 
 
-def _states_by_shared_times(readings: DataFrame, links: DataFrame, series: Series) -> DataFrame:
+def _states_by_shared_times(pumps: DataFrame, links: DataFrame, series: Series) -> DataFrame:
     """All tanks see a pump alike, so it is filled once and only its active rows are handed on."""
-    moments = _pump_moments(readings, links.select(F.col("pump_tank").alias("tank")), series)
+    listed = lookup(pumps, links.select(F.col("pump_tank").alias("tank")), "tank", "left_semi")
     by_time = replace(series, order=["ts"])
-    states = _active_states(by_time.arrange(moments), by_time)
+    moments = by_time.arrange_grouped(listed, *_moment())
+    states = _active_states(moments, by_time, F.lit(True))
     return lookup(states.withColumnRenamed("tank", "pump_tank"), links, "pump_tank")
 
 
@@ -127,12 +129,12 @@ def combine_pumps(
     frame. That spares matching the tanks' readings with each other.
     """
     readings = _mark_unreadable_pumps(readings)
-    pumps = readings.select(*series.keys, *series.order, "pump")
+    pumps = readings.select(*series.keys, *series.order, "pump", F.col("pump").alias("highest"))
     extra_states = _states_by_shared_times if shared_times else _states_by_own_times
     extra = (
         extra_states(pumps, pump_links(config), series)
         .groupBy(*series.keys, "ts")
-        .agg(F.struct("ts", *[F.bit_or(name).alias(name) for name in _EXTRA_STATES]).alias("extra"))
+        .agg(*[F.bit_or(name).alias(name) for name in _EXTRA_STATES])
     )
     tanks = tank_lines(config).select("tank", F.col("extra_pumps").isNotNull().alias("has_extra"))
     own = lookup(readings, tanks, "tank")
@@ -143,19 +145,20 @@ def combine_pumps(
     context = {
         "held": previous(F.col("pump")),
         "starts_known": opening(F.when(is_reading, F.col("pump").isNotNull())),
-        "is_spoilt": _is_spoilt(),
+        "is_spoilt": anywhere(_is_no_integer()),
         "ts_before": previous(F.when(is_reading, F.col("ts"))),
-        "extra": previous(F.col("extra")),
+        "extra_ts": previous(F.when(~is_reading, F.col("ts"))),
+        **{name: previous(F.col(name)) for name in _EXTRA_STATES},
     }
     rows = series.arrange(own.unionByName(extra, allowMissingColumns=True))
     rows = series.scan(rows, row_no=running_count(is_reading), **context).where(is_reading)
 
     def state(own_pump: Column, extra_bits: Column) -> Column:
         own_bits = _bits(own_pump, F.col("starts_known") & ~F.col("is_spoilt"))
-        any_pump = own_bits.bitwiseOR(_bits(extra_bits, F.col("extra.ts") == F.col("ts")))
+        any_pump = own_bits.bitwiseOR(_bits(extra_bits, F.col("extra_ts") == F.col("ts")))
         return F.when(F.col("has_extra"), any_pump.cast("double")).otherwise(own_pump)
 
-    extra_now, extra_before = (F.col("extra")[name] for name in _EXTRA_STATES)
+    extra_now, extra_before = map(F.col, _EXTRA_STATES)
     repeats_time = F.col("ts_before") == F.col("ts")
     now = state(F.coalesce("pump", "held"), extra_now)
     before = state(F.col("held"), F.when(repeats_time, extra_now).otherwise(extra_before))

@@ -252,6 +252,12 @@ class Series:
         short = rows.where(~self.is_long).withColumn(_BLOCK, F.lit(_UNSPLIT).cast("bigint"))
         return short.unionByName(blocks, allowMissingColumns=True)
 
+    def arrange_grouped(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate rows by their keys and order, and arrange them: short series in one shuffle."""
+        if self.is_long is None:
+            return self.arrange(rows).groupBy(*self.keys, *self.order).agg(*aggregates)
+        return self.arrange(rows.groupBy(*self.keys, *self.order).agg(*aggregates))
+
     def scan(self, rows: DataFrame, **terms: Term) -> DataFrame:
         """Add or replace one column per term, in one pass. Terms see the columns as they were."""
         functions = [function for term in terms.values() for function in term.functions]

@@ -16,6 +16,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A report run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Passes and batches repeat their stages, whose compiled code is only reused under one name.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No session has classes of its own, which executors would look for during each compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Only ASCII words are ever case-folded, and the ICU tables take seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows plan building down.
