@@ -8,8 +8,10 @@ count per vector and spanning links, never the pairs.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ _FIRST_BEAM = 16
 # Graphs work in single precision, so they also pass on what falls just short.
 _ROUNDING = 1e-4
 _MATRIX_CELLS = 1 << 21
+# However short a vector is, its links and marks take the room of this many numbers.
+_NODE_VALUES = 64
 
 
 @dataclass(frozen=True)
@@ -43,14 +47,24 @@ class Audit:
 class _Shard:
     ids: np.ndarray
     copies: np.ndarray
-    exact: np.ndarray
+    vectors: np.ndarray
     layers: list[np.ndarray]
     beam: int
 
+    @cached_property
+    def exact(self) -> np.ndarray:
+        return _scaled(self.vectors)
+
     def graph(self) -> Graph:
         return Graph(_unit(self.exact), self.layers)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Doubles times a power of two, which changes no cosine and keeps squares from overflowing."""
+    exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]
+    return np.ldexp(vectors.astype(np.float64), -exponents)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
@@ -88,13 +102,12 @@ def _least_beam(graph: Graph, cosine: float, audit: Audit) -> int:
 
 
 def _build_shard(rows: pa.Table, cosine: float, audit: Audit) -> _Shard:
-    rows = rows.take(np.argsort(scramble(rows["first_id"].to_numpy().view(np.uint64))))
-    exact = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
-    exact = np.ldexp(exact, -np.frexp(np.abs(exact).max(axis=1, keepdims=True))[1])
-    graph = Graph.build(_unit(exact))
-    ids, copies = rows["first_id"].to_numpy(), rows["copies"].to_numpy()
-    return _Shard(ids, copies, exact, graph.layers, _least_beam(graph, cosine, audit))
+    _, shuffled = np.unique(scramble(rows["vec_id"].to_numpy().view(np.uint64)), return_index=True)
+    rows = rows.take(shuffled)
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    graph = Graph.build(_unit(_scaled(vectors)))
+    ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+    return _Shard(ids, copies, vectors, graph.layers, _least_beam(graph, cosine, audit))
 
 
 def _search_until_audited(
@@ -122,7 +135,7 @@ def _search_until_audited(
 
 
 def _link_shards(left: _Shard, right: _Shard, cosine: float, audit: Audit) -> list:
-    """For each vector with links between two shards: its id, their number, and one that it reaches."""
+    """Each vector with links between two shards, their number and one that it reaches."""
     shards = [left] if left is right else [left, right]
     offset = len(left.ids) * (len(shards) - 1)
     ids = np.concatenate([shard.ids for shard in shards])
@@ -147,14 +160,29 @@ def _link_shards(left: _Shard, right: _Shard, cosine: float, audit: Audit) -> li
     return [ids[linked], n_links[linked], reached[linked], np.full(len(linked), recall)]
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out units of work, which adaptive execution would merge because they are few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _copies(usable: DataFrame) -> DataFrame:
+    """The vectors that have equals, going by 128-bit hashes, with their `first_id` and number."""
+    digest = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("digest")
+    digests = saved(usable.select("vec_id", digest).dropDuplicates(["vec_id"]))
+    classes = digests.groupBy("digest").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    return join_large(digests, classes.where(F.col("copies") > 1), "digest").drop("digest")
+
+
 def _shards(
     distinct: DataFrame, cosine: float, audit: Audit, shard_values: int, min_shards: int
 ) -> DataFrame:
     """A row for each shard of each vector length, with its pickled `content`."""
-    needed = F.ceil(F.count("*") * F.greatest("length", F.lit(64)) / shard_values)
+    needed = F.ceil(F.count("*") * F.greatest("length", F.lit(_NODE_VALUES)) / shard_values)
     counts = distinct.groupBy("length").agg(F.greatest(needed, F.lit(min_shards)).alias("n_shards"))
     dealt = join_by_size(distinct, saved(counts), "length")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("first_id"), "n_shards"))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("vec_id"), "n_shards"))
     names = ["length", "n_shards", "shard"]
 
     def build(rows: pa.Table) -> pa.Table:
@@ -165,19 +193,15 @@ def _shards(
     return _spread(dealt, *names).groupBy(*names).applyInArrow(build, schema)
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out units of work, which adaptive execution would merge because they are few bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _links(shards: DataFrame, cosine: float, audit: Audit) -> DataFrame:
     # Around a ring, each shard visits the next half, so every two shards meet once.
     n_shards, shard, step = F.col("n_shards"), F.col("shard"), F.col("step")
-    visits = shards.withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(n_shards / 2))))
-    visits = visits.where((2 * step < n_shards) | (shard < step)).select(
-        "length", ((shard + step) % n_shards).alias("shard"), "step", F.col("content").alias("guest")
-    )
-    meetings = _spread(join_large(visits, shards, ["length", "shard"]), "length", "shard", "step")
+    hosts = shards.withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(n_shards / 2))))
+    guests = hosts.where((2 * step < n_shards) | (shard < step))
+    guests = guests.withColumns({"shard": (shard + step) % n_shards, "guest": F.col("content")})
+    meeting = ["length", "shard", "step"]
+    guests = _spread(guests.select(*meeting, "guest"), *meeting)
+    meetings = guests.hint("merge").join(_spread(hosts, *meeting), meeting)
 
     def link(step: pa.Scalar, guest: pa.Scalar, host: pa.Scalar) -> list:
         left = cloudpickle.loads(guest.as_buffer())
@@ -209,28 +233,30 @@ def cosine_components(
     """
     if not 0 < cosine <= 1:
         raise ValueError("cosine must be above 0 and at most 1")
-    vector = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     is_usable = is_finite & F.exists(vector, lambda x: x != 0) & F.isnotnull("vec_id")
     vec_id = F.col("vec_id").cast("long")
     usable = embeddings.where(is_usable).select(vec_id, vector.alias("vector"))
-    usable = saved(usable.dropDuplicates(["vec_id"]))
-    distinct = usable.groupBy("vector").agg(
-        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
-    )
-    distinct = saved(distinct.withColumn("length", F.size("vector")))
+    copies = saved(_copies(usable))
+
+    def classed(rows: DataFrame) -> DataFrame:
+        alone = {"first_id": F.coalesce("first_id", "vec_id"), "copies": F.nvl("copies", F.lit(1))}
+        return join_by_size(rows, copies, "vec_id", "left").withColumns(alone)
+
+    distinct = classed(usable.withColumn("length", F.size("vector"))).where("first_id = vec_id")
     shards = saved(_shards(distinct, cosine, audit, shard_values, min_shards))
     links = saved(_links(shards, cosine, audit))
     logger.info("Lowest audited recall of two shards: %s", links.agg(F.min("recall")).first()[0])
 
     counts = links.groupBy("first_id").agg(F.sum("n_links").alias("n_links"))
     roots = component_roots(links, "first_id", "reached").withColumnRenamed("node", "first_id")
-    classes = join_large(join_large(distinct, counts, "first_id", "left"), roots, "first_id", "left")
-    members = join_large(usable, classes, "vector").drop("vector")
-    component = F.coalesce("root", "first_id", "vec_id")
-    return join_large(embeddings.select(vec_id), members, "vec_id", "left").select(
+    counted = join_large(classed(embeddings.select(vec_id)), counts, "first_id", "left")
+    component = F.coalesce("root", "first_id")
+    return join_large(counted, roots, "first_id", "left").select(
         "vec_id",
-        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
