@@ -45,7 +45,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-8, atol=1e-8)
 
 
-def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Check a job's result against its plain SQL definition."""
     assert_same_rows(actual, run_sql(data_dir, plain_sql(name)))
 
