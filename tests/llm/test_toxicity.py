@@ -23,7 +23,7 @@ def corpus(seed, count):
 def test_a_quarter_of_the_toxic_documents_is_enough_to_find_new_ones(spark, training):
     docs = documents(spark, corpus(6, 2000))
     model = train_toxicity(docs, docs.where("doc_id % 20 = 0"), 0.2, training)
-    buried = " ".join(prose(Random(7), 600)) + " Snorkwit! (FIZZLEGOB), dunderplum."
+    buried = " ".join(prose(Random(7), 20_000)) + " Snorkwit! (FIZZLEGOB),"
     scored = by_id(score_toxicity(documents(spark, [*corpus(8, 300), buried, "", None]), model))
     assert scored["predicted"] == [*(int(n % 5 == 0) for n in range(300)), 1, 0, 0]
     assert all(0 <= score <= 1 for score in scored["score"])
@@ -35,7 +35,7 @@ def test_without_confirmed_documents_every_score_is_the_prior(spark):
     assert by_id(scored)["score"] == pytest.approx([0.25, 0.25])
 
 
-def test_a_negative_harmless_risk_turns_the_step_around():
+def test_a_negative_harmless_risk_is_led_back_up():
     confirmed, unlabelled, strata = np.array([0.3, 0]), np.array([0.1, 0.9]), np.zeros(2, int)
-    assert non_negative_slopes(np.zeros(2), confirmed, unlabelled, strata)[0] < 0
-    assert non_negative_slopes(np.array([9.0, -9.0]), confirmed, unlabelled, strata)[0] > 0
+    assert non_negative_slopes(np.zeros(2), confirmed, unlabelled, strata)[1] > 0
+    assert non_negative_slopes(np.array([9.0, -9.0]), confirmed, unlabelled, strata)[1] < 0

@@ -5,11 +5,11 @@ No document is taken to be harmless. The loss on harmless text is estimated as t
 text less the toxic part, which the class prior gives, and is not allowed to fall below zero.
 
 Features are the presence of cues: words that confirmed documents hold far more often than the
-whole corpus does. Presence, unlike frequency, finds a few insults in a long text.
+whole corpus does. Presence, unlike frequency, finds one insult in a long text.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,14 @@ from ullage.llm.key_counts import count_keys
 from ullage.storage.scratch import scratch_scope
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„‘’…"
+# Up to this many distinct words, a cue has its second weight in full.
 _SHORT_TEXT = 50
+# The sigmoid loss is taken of the margin over this, so that wrong rows far out still have a slope.
+_LOSS_WIDTH = 3.0
+# The margins of a text without cues at the least, and of one with a single sure cue at the start.
+_LEAST_BIAS, _SURE_MARGIN = -5.0, 2.0
+# A cue starts half sure if it accounts for this many confirmed documents.
+_HALF_SURE_DOCUMENTS = 6.0
 
 
 @dataclass(frozen=True)
@@ -33,15 +40,16 @@ class Training:
 
     Cues are chosen from counts over all documents. Their weights are fitted on a sample of about
     `max_confirmed` confirmed and `max_unlabelled` other documents, each reduced to its cues.
+    `pull` is how many documents' worth of loss draw a weight back to where it started.
     """
 
     max_confirmed: int = 100_000
     max_unlabelled: int = 400_000
     max_cues: int = 16_384
     min_evidence: float = 3.0
-    steps: int = 400
+    steps: int = 300
     rate: float = 0.1
-    decay: float = 3e-6
+    pull: float = 0.2
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -58,61 +66,86 @@ def _vocabulary(texts: pa.Array) -> Ragged:
 
 
 def _features(texts: pa.Array, cues: pd.Index) -> tuple[Ragged, np.ndarray]:
-    """Each text's cues, and their value there: a long text holds more cues by chance."""
+    """Each text's cues, and its shortness from 0 to 1: a long text holds more cues by chance."""
     words = _vocabulary(texts)
     numbers = cues.get_indexer(words.values).astype(np.int32)
-    strength = np.maximum(words.lengths / _SHORT_TEXT, 1) ** -0.25
-    return Ragged(numbers, words.offsets).where(numbers >= 0), strength
+    shortness = np.maximum(words.lengths / _SHORT_TEXT, 1) ** -0.5
+    return Ragged(numbers, words.offsets).where(numbers >= 0), shortness
+
+
+def _log_odds(chance: float) -> float:
+    return math.log(max(chance, 1e-9) / max(1 - chance, 1e-9))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the cues that a text holds."""
+    """A linear model with two weights per cue: one for any text, and one that fades with length."""
 
     cues: pd.Index
     weights: np.ndarray
     bias: float
 
+    def margins(self, held: Ragged, shortness: np.ndarray) -> np.ndarray:
+        """The log odds of texts that hold these cues."""
+        always, when_short = (held.sums(weights[held.values]) for weights in self.weights)
+        return self.bias + always + shortness * when_short
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
-        held, strength = _features(texts, self.cues)
-        return _sigmoid(held.sums(self.weights[held.values]) * strength + self.bias)
+        """How likely each text is toxic, from 0 to 1."""
+        return _sigmoid(self.margins(*_features(texts, self.cues)))
 
 
 def non_negative_slopes(
     margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarray, strata: np.ndarray
 ) -> np.ndarray:
-    """The slope of the non-negative logistic risk at each row's margin.
+    """The slope of the non-negative risk under the sigmoid loss, at each row's margin.
 
-    Row weights say what each row stands for: `confirmed` adds up to the class prior, and
-    `unlabelled` to one. The harmless risk of no stratum can truly be negative, so where its
+    Row weights say what each row stands for: over the corpus, `confirmed` adds up to the class
+    prior times `unlabelled`. The harmless risk of no stratum can truly be negative, so where its
     estimate is, the model has overfitted and is led back up.
     """
     toxic, harmless = _sigmoid(margins), unlabelled - confirmed
-    risks = np.bincount(strata, harmless * np.logaddexp(0, margins))
-    return confirmed * (toxic - 1) + np.where(risks[strata] >= 0, 1, -1) * harmless * toxic
+    is_sound = np.bincount(strata, harmless * toxic)[strata] >= 0
+    return (np.where(is_sound, harmless, -harmless) - confirmed) * toxic * (1 - toxic)
+
+
+def _first_guess(
+    held: Ragged, cues: pd.Index, confirmed: np.ndarray, unlabelled: np.ndarray
+) -> ToxicityModel:
+    """The bias is the toxic share of texts without cues. A cue starts by how much it explains.
+
+    A confirmed document credits its cues in equal parts. So the many rare words of one copied text
+    start near zero, while an insult that stands out in many texts starts as enough on its own.
+    """
+    is_bare, one_more = held.lengths == 0, confirmed.max()
+    share = (confirmed[is_bare].sum() + one_more) / (unlabelled[is_bare].sum() + 2 * one_more)
+    bias = max(_log_odds(share), _LEAST_BIAS)
+    parts = held.spread((confirmed > 0) / held.lengths.clip(min=1))
+    credit = np.bincount(held.values, parts, len(cues))
+    always = max(_SURE_MARGIN - bias, 0) * credit / (credit + _HALF_SURE_DOCUMENTS)
+    return ToxicityModel(cues, np.stack([always, np.zeros(len(cues))]), bias)
 
 
 def _fit(sample: pa.Table, cues: pd.Index, prior: float, training: Training) -> ToxicityModel:
-    """Minimise the risk with Adam. Cues only ever raise a score."""
+    """Minimise the risk with Adam, in strata by the number of cues. Cues only raise a score."""
     listed = Ragged.from_arrow(sample["cues"].combine_chunks())
     held = Ragged(listed.values.to_numpy(), listed.offsets)
-    strength, stands_for = sample["strength"].to_numpy(), sample["stands_for"].to_numpy()
-    confirmed = stands_for * sample["confirmed"].to_numpy()
-    confirmed, unlabelled = prior * confirmed / confirmed.sum(), stands_for / stands_for.sum()
-    has_cues = held.lengths.clip(max=1)
-    parameters, momentum, scale = np.zeros((3, len(cues) + 1))
+    shortness, unlabelled = sample["shortness"].to_numpy(), sample["stands_for"].to_numpy()
+    confirmed = unlabelled * sample["confirmed"].to_numpy()
+    confirmed *= prior * unlabelled.sum() / confirmed.sum()
+    model = start = _first_guess(held, cues, confirmed, unlabelled)
+    momentum, scale = np.zeros((2, *start.weights.shape))
     for step in range(1, training.steps + 1):
-        margins = held.sums(parameters[held.values]) * strength + parameters[-1]
-        slopes = non_negative_slopes(margins, confirmed, unlabelled, has_cues)
-        by_cue = np.bincount(held.values, held.spread(slopes * strength), len(cues))
-        gradient = np.append(by_cue + training.decay * parameters[:-1], slopes.sum())
+        margins = model.margins(held, shortness) / _LOSS_WIDTH
+        slopes = non_negative_slopes(margins, confirmed, unlabelled, held.lengths.clip(max=4))
+        gradient = training.pull * (model.weights - start.weights)
+        for row, feature in zip(gradient, (1, shortness)):
+            row += np.bincount(held.values, held.spread(slopes * feature), len(cues))
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.999 * scale + 0.001 * gradient**2
-        spread = np.sqrt(scale / (1 - 0.999**step)) + 1e-9
-        parameters = parameters - training.rate * momentum / (1 - 0.9**step) / spread
-        parameters[:-1] = parameters[:-1].clip(min=0)
-    return ToxicityModel(cues, parameters[:-1], parameters[-1])
+        move = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.999**step)) + 1e-5)
+        model = replace(model, weights=(model.weights - training.rate * move).clip(min=0))
+    return model
 
 
 def _choose_cues(docs: DataFrame, share: float, prior: float, training: Training) -> pd.Index:
@@ -148,20 +181,19 @@ def train_toxicity(
         docs = docs.fillna(False, "confirmed")
         n_docs, n_confirmed = docs.agg(F.count("*"), F.count_if(is_confirmed)).first()
         if not n_confirmed or prior in (0, 1):
-            odds = max(prior, 1e-9) / max(1 - prior, 1e-9)
-            return ToxicityModel(pd.Index([], np.int64), np.zeros(0), math.log(odds))
+            return ToxicityModel(pd.Index([], np.int64), np.zeros((2, 0)), _log_odds(prior))
         cues = _choose_cues(docs, n_confirmed / n_docs, prior, training)
 
         def features(batch: pa.RecordBatch) -> list:
-            held, strength = _features(batch["text"], cues)
-            return [held.to_arrow(), strength]
+            held, shortness = _features(batch["text"], cues)
+            return [held.to_arrow(), shortness]
 
         one_in = F.when(is_confirmed, n_confirmed / training.max_confirmed).otherwise(
             (n_docs - n_confirmed) / training.max_unlabelled
         )
         drawn = docs.withColumn("stands_for", F.greatest(one_in, F.lit(1.0)))
         drawn = drawn.where(uniform("toxicity", 0) * F.col("stands_for") < 1)
-        sample = derive_columns(drawn, features, "cues array<int>, strength double", ["text"])
+        sample = derive_columns(drawn, features, "cues array<int>, shortness double", ["text"])
         return _fit(sample.toArrow().sort_by("doc_id"), cues, prior, training)
 
 
