@@ -41,10 +41,11 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, model, model_path, f
     assert found["text"] == whole
 
 
-def test_an_endless_word_comes_back_whole(spark, model):
-    texts = ["ab" * 20_000, "é" * 1000 + " " * 1000]
-    encoded = encode_documents(documents(spark, texts), model)
-    assert by_id(decode_documents(encoded, model))["text"] == texts
+def test_endless_words_are_encoded_exactly_too(spark, model, model_path):
+    texts = ["ab" * 20_000, "é" * 1000 + " " * 1000, *("1" + "=" * n for n in (255, 256, 257))]
+    encoded = by_id(encode_documents(documents(spark, texts), model, verify=True))
+    assert encoded["piece_ids"] == SentencePieceProcessor(model_file=model_path).encode(texts)
+    assert all(encoded["round_trip"])
 
 
 def test_a_space_mark_reads_as_a_space_and_fails_the_round_trip(spark, model):

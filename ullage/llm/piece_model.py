@@ -26,6 +26,7 @@ class PieceModel:
     `pieces` maps each ordinary piece to its id and score, `surfaces` gives the bytes that each id
     decodes to, and `byte_ids` spell out unknown characters if the model has them. `adds_space`
     says that a space goes before each text, and `normalise` is only set if more than that happens.
+    `encode` is the library's own encoder.
     """
 
     pieces: Mapping[str, tuple[int, float]]
@@ -35,6 +36,7 @@ class PieceModel:
     byte_ids: Sequence[int] = ()
     adds_space: bool = True
     normalise: Callable[[bytes], bytes] | None = None
+    encode: Callable[[str], list[int]] | None = None
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -58,7 +60,8 @@ class PieceModel:
             is_bpe = True
         adds_space = processor.normalize("a") != "a"
         normalise = None if _only_marks_spaces(processor, adds_space) else processor.normalize
-        return cls(pieces, surfaces, is_bpe, processor.unk_id(), byte_ids, adds_space, normalise)
+        unknown_id, encode = processor.unk_id(), processor.encode
+        return cls(pieces, surfaces, is_bpe, unknown_id, byte_ids, adds_space, normalise, encode)
 
     def piece_table(self) -> pa.Table:
         """Each usable `piece` with its `id` and its `cost` on a path.
@@ -134,11 +137,6 @@ class WordSplitter:
         is_start = np.ones(len(data) + 1, bool)
         is_start[1:-1] = self.is_break[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_start[texts.offsets] = True
-        bounds = np.flatnonzero(is_start)
-        for word in np.flatnonzero(np.diff(bounds) > MAX_WORD_CHARS):
-            start, end = bounds[word : word + 2]
-            characters = start + np.flatnonzero(data[start:end] & 0xC0 != 0x80)
-            is_start[characters[::MAX_WORD_CHARS]] = True
         bounds = np.flatnonzero(is_start).astype(np.int32)
         words = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
         return Ragged(words, np.searchsorted(bounds, texts.offsets))

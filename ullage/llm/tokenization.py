@@ -23,7 +23,7 @@ from ullage.llm.frames import (
 )
 from ullage.llm.key_counts import count_keys, most_frequent
 from ullage.llm.lattice import segment_words
-from ullage.llm.piece_model import PieceModel, WordSplitter
+from ullage.llm.piece_model import MAX_WORD_CHARS, PieceModel, WordSplitter
 from ullage.operators.keyed import join_large
 
 FREQUENT_WORDS = 1 << 19
@@ -31,6 +31,19 @@ FREQUENT_WORDS = 1 << 19
 _MAX_FREQUENT_BYTES = 32
 _WORDS_PER_TASK = 5000
 _GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+# No piece holds this character, so it keeps a word apart from the space that opens every text.
+_NON_CHARACTER = "\U0010ffff"
+
+
+def _segment_overlong(words: DataFrame, model: PieceModel) -> DataFrame:
+    """The fold's time grows with the square of a word's length, so these go to the library."""
+    encode = model.encode
+
+    def segment(batch: pa.RecordBatch) -> list:
+        opening = len(encode(_NON_CHARACTER))
+        return [[encode(_NON_CHARACTER + word)[opening:] for word in batch["word"].to_pylist()]]
+
+    return derive_columns(words, segment, "ids array<int>")
 
 
 def _lexicon(docs: DataFrame, model: PieceModel, splitter: WordSplitter) -> DataFrame:
@@ -43,8 +56,10 @@ def _lexicon(docs: DataFrame, model: PieceModel, splitter: WordSplitter) -> Data
     counts = count_keys(docs, splitter, key_type="string")
     words = saved(counts.select(F.col("key").alias("word"), "occurrences"))
     n_tasks = max(words.count() // _WORDS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    fits = F.length("word") <= MAX_WORD_CHARS
+    segmented = segment_words(words.where(fits).repartition(n_tasks, "word"), model)
     with setting(spark, _GROUPS_IN_MEMORY, 2 * _WORDS_PER_TASK):
-        return saved(segment_words(words.repartition(n_tasks, "word"), model))
+        return saved(segmented.unionByName(_segment_overlong(words.where(~fits), model)))
 
 
 def _rare_ids(
@@ -68,10 +83,9 @@ def encode_documents(
 ) -> DataFrame:
     """Replace each document's `text` by its `piece_ids`, without start or end marks.
 
-    The ids are those of the SentencePiece library. The one exception is a run of more than
-    `MAX_WORD_CHARS` characters that pieces can span throughout: it is encoded in stretches of that
-    length, which loses nothing but may choose other pieces where they meet. With `verify`, the ids
-    are decoded on the spot, and `round_trip` tells whether that gives the text again.
+    The ids are those of the SentencePiece library, which itself encodes only runs of more than
+    `MAX_WORD_CHARS` characters without a break. With `verify`, the ids are decoded on the spot, and
+    `round_trip` tells whether that gives the text again.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like others.
     Other columns are passed on, and an empty table gives no rows. `frequent_words` bounds a
