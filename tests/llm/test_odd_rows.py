@@ -9,19 +9,11 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose
+from tests.running import side_by_side
+from ullage.catalog import jobs_of
 from ullage.llm import queries
 
-JOBS = [
-    queries.shingle_components,
-    queries.toxicity_scores,
-    queries.document_shards,
-    queries.language_model_scores,
-    queries.quality_sample,
-    queries.source_mix,
-    queries.piece_ids,
-    queries.repeated_lines,
-    queries.exact_duplicates,
-]
+JOBS = {name: job for name, job in jobs_of(queries).items() if name != "embedding_duplicates"}
 CLASHING = """key id version cell word bits rare size shard slot score kept marked confirmed topic
     n_tokens n_lines piece_ids probability component_id text_sha256 quality toxic""".split()
 LONG_TEXT = " ".join(prose(Random(13), 2000) * 150)
@@ -51,18 +43,30 @@ def empty_dir(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("empty"), 0)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_every_row_gets_a_result_and_copies_get_the_same(spark, odd_dir, job):
-    rows = job(spark, odd_dir).drop("slot", "grown_shard", "lang", "source").collect()
-    assert Counter(row.doc_id for row in rows) == Counter(IDS)
-    assert all(None not in tuple(row) for row in rows if row.doc_id is not None)
-    one, other = (row for row in rows if row.doc_id == 2**62)
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    return side_by_side(request, lambda name: JOBS[name](spark.newSession(), odd_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return side_by_side(request, lambda name: JOBS[name](spark.newSession(), empty_dir))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_row_gets_a_result_and_copies_get_the_same(odd_results, name):
+    result = odd_results[name].result()
+    computed = set(result.column_names) - {"slot", "grown_shard", "lang", "source"}
+    rows = result.select(list(computed)).to_pylist()
+    assert Counter(row["doc_id"] for row in rows) == Counter(IDS)
+    assert all(None not in row.values() for row in rows if row["doc_id"] is not None)
+    one, other = (row for row in rows if row["doc_id"] == 2**62)
     assert one == other
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_an_empty_table_gives_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", JOBS)
+def test_an_empty_table_gives_no_rows(empty_results, name):
+    assert empty_results[name].result().num_rows == 0
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])

@@ -29,9 +29,9 @@ MIX_MARGINS = (mixing.Margin("source"), mixing.Margin("lang", power=0.7), mixing
 MIX_BUDGET = 0.5
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `documents`, `labels` or `embeddings` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
