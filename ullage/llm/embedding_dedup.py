@@ -70,14 +70,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _true_links(left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple]:
-    """The linked rows of two matrices, by brute force in slices of bounded size."""
+    """Slice by slice of the left rows, which right rows each links with, by brute force."""
     right_norms = np.linalg.norm(right, axis=1)
     step = _MATRIX_CELLS // len(right) + 1
     for start in range(0, len(left), step):
-        part = left[start : start + step]
-        norms = np.outer(np.linalg.norm(part, axis=1), right_norms)
-        rows, columns = np.nonzero(part @ right.T / norms >= cosine)
-        yield start + rows, columns
+        part = slice(start, start + step)
+        cosines = left[part] @ right.T
+        cosines /= np.outer(np.linalg.norm(left[part], axis=1), right_norms)
+        yield part, cosines >= cosine
 
 
 def _least_beam(graph: Graph, cosine: float, audit: Audit) -> int:
@@ -123,10 +123,11 @@ def _search_until_audited(
             for queries, nodes in asked.within(asking.vectors, cosine - _ROUNDING, beam):
                 labels = merge_labels(labels, first_query + queries, first_node + nodes)
         n_true = n_found = 0
-        for rows, columns in _true_links(left.exact[sample], right.exact, cosine):
-            one, other = sample[rows], offset + columns
-            n_true += np.count_nonzero(one != other)
-            n_found += np.count_nonzero((one != other) & (labels[one] == labels[other]))
+        for part, links in _true_links(left.exact[sample], right.exact, cosine):
+            audited = sample[part, None]
+            links &= audited != np.arange(offset, len(labels))
+            n_true += np.count_nonzero(links)
+            n_found += np.count_nonzero(links & (labels[audited] == labels[offset:]))
         if n_found >= audit.recall * n_true:
             return labels, n_found / n_true if n_true else 1.0
         beam *= 2
@@ -134,6 +135,14 @@ def _search_until_audited(
     return np.zeros_like(labels), 1.0
 
 
+def _connect(labels: np.ndarray, one: np.ndarray, other: np.ndarray, links: np.ndarray):
+    """Add a matrix of links to a labelling. In a dense group, each row's first is about enough."""
+    rows = np.flatnonzero(links.any(axis=1))
+    labels = merge_labels(labels, one[rows], other[links.argmax(axis=1)[rows]])
+    rows, columns = np.nonzero(links & (labels[one, None] != labels[other]))
+    return merge_labels(labels, one[rows], other[columns])
+
+
 def _link_shards(left: _Shard, right: _Shard, cosine: float, audit: Audit) -> list:
     """Each vector with links between two shards, their number and one that it reaches."""
     shards = [left] if left is right else [left, right]
@@ -148,13 +157,14 @@ def _link_shards(left: _Shard, right: _Shard, cosine: float, audit: Audit) -> li
         lefts, rights = group[group < len(left.ids)], group[group >= offset]
         if not (lefts.size and rights.size):
             continue
-        labels = np.arange(len(group))
-        for one, other in _true_links(left.exact[lefts], right.exact[rights - offset], cosine):
-            other += len(group) - len(rights)
-            one, other = one[one < other], other[one < other]
-            np.add.at(n_links, group[one], copies[group[other]])
-            np.add.at(n_links, group[other], copies[group[one]])
-            labels = merge_labels(labels, one, other)
+        labels = places = np.arange(len(group))
+        other = places[-len(rights) :]
+        for part, links in _true_links(left.exact[lefts], right.exact[rights - offset], cosine):
+            one = places[: len(lefts)][part]
+            links &= one[:, None] < other
+            n_links[lefts[part]] += links @ copies[rights]
+            n_links[rights] += copies[lefts[part]] @ links
+            labels = _connect(labels, one, other, links)
         reached[group] = ids[group[labels]]
     linked = np.flatnonzero(n_links)
     return [ids[linked], n_links[linked], reached[linked], np.full(len(linked), recall)]
