@@ -130,4 +130,5 @@ def test_requests_bound_their_scans_and_a_split_second_slows_no_other(
     scans = [line for text in plans for line in text.splitlines() if "tag_samples" in line]
     pushed = re.compile(r"PushedFilters: .*GreaterThanOrEqual\(ts,(.*?)\), LessThanOrEqual\(ts")
     starts = [pushed.search(line)[1] for line in scans]
-    assert len(starts) == len(set(starts)) == 3
+    # The grid's range is read twice, first only to count. Each raw request has a range of its own.
+    assert sorted(map(starts.count, set(starts))) == [1, 1, 2]

@@ -1,6 +1,6 @@
 """Relational building blocks that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,11 +51,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return sum(size for (size,) in table.select(row_bytes).take(too_many)) <= limit
 
 
-def pinned(table: DataFrame) -> DataFrame:
-    """A table for several lookups: computed now and kept in the plan if it is small enough."""
+def pinned(table: DataFrame, subset: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Some rows of a table, for several lookups. If it is small, they are kept in the plan."""
     if not _fits_broadcast(table):
-        return table
-    return table.sparkSession.createDataFrame(table.toArrow(), table.schema)
+        return subset(table)
+    rows = subset(table.coalesce(1))
+    return table.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:

@@ -19,7 +19,7 @@ def tank_lines(sheet: DataFrame) -> DataFrame:
     """
     if sheet not in _tank_lines:
         named = sheet.where(F.col("tank").isNotNull())
-        _tank_lines[sheet] = pinned(first_per_key(named, ["tank"], ["line_no"]))
+        _tank_lines[sheet] = pinned(named, lambda rows: first_per_key(rows, ["tank"], ["line_no"]))
     return _tank_lines[sheet]
 
 

@@ -74,7 +74,7 @@ def _states_by_own_times(pumps: DataFrame, links: DataFrame, series: Series) ->
     """
     if series.lengths is not None:
         known = series.lengths.select(F.col("tank").alias("pump_tank"))
-        links = pinned(lookup(known, links, "pump_tank").distinct())
+        links = pinned(links, lambda listed: lookup(known, listed, "pump_tank").distinct())
     link = F.struct("tank", "pump_tank").alias("link")
     ends = links.select(link, F.posexplode(F.array("pump_tank", "tank")).alias("end", "tank"))
     if series.is_long is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from ullage.operators.events import READING_ORDER, Plant, tank_events
-from ullage.operators.keyed import join_large, lookup
+from ullage.operators.keyed import lookup
 from ullage.operators.master_data import (
     number_tanks,
     pump_links,
@@ -113,7 +113,7 @@ def _report_frames(
 
     series = Series(keys, READING_ORDER).measured_on(readings)
     report = tank_events(readings, config, factors, series, plant, shared_times=True)
-    return join_large(report, skipped, keys, "left_anti").select(*report.columns)
+    return report.join(skipped.hint("merge"), keys, "left_anti").select(*report.columns)
 
 
 def _frame_events(
