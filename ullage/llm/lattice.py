@@ -41,6 +41,23 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     return matched.where(F.isnotnull("id") | (end - start == 1)).withColumns(known)
 
 
+def _edge() -> Column:
+    """An edge, with all that the fold asks about it worked out here, where code is compiled."""
+    start, end = F.col("start"), F.col("end")
+    ends = power_of_two(start).bitwiseOR(power_of_two(end))
+    from_start, past_end = (
+        F.call_function("shiftleft", F.lit(-1).cast("long"), place) for place in (start, end + 1)
+    )
+    return F.struct(
+        *(end, start, "id"),
+        (end - start == 1).alias("settles"),
+        power_of_two(end).alias("end_bit"),
+        ends.alias("end_bits"),
+        from_start.bitwiseXOR(past_end).alias("span_bits"),
+        "cost",
+    )
+
+
 def _viterbi(origin: Column, extend: Callable[[Column, Column], Column]) -> Column:
     """The least path through sorted `edges`, where a path is any value that can be compared.
 
@@ -54,10 +71,11 @@ def _viterbi(origin: Column, extend: Callable[[Column, Column], Column]) -> Colu
     def relax(state: Column, edge: Column) -> Column:
         settled = state["settled"]
         best = F.least(state["best"], extend(F.get(settled, edge["start"]), edge))
-        moved_on = state_of(F.array_append(settled, best), F.lit(None))
-        return F.when(edge["end"] - edge["start"] == 1, moved_on).otherwise(state_of(settled, best))
+        moved_on = state_of(F.array_append(settled, best), no_path)
+        return F.when(edge["settles"], moved_on).otherwise(state_of(settled, best))
 
-    start = state_of(F.array(origin), F.when(F.lit(False), origin))
+    no_path = F.when(F.lit(False), origin)
+    start = state_of(F.array(origin), no_path)
     return F.aggregate("edges", start, relax, lambda state: F.element_at(state["settled"], -1))
 
 
@@ -88,13 +106,13 @@ def _packed_path() -> Column:
             place = F.array_position("merges", merge + edge["start"])
             return rest - power_of_two(_MAX_PACKED_EDGES + 1 - place)
 
-        return F.aggregate(edge["cost"], path - power_of_two(edge["end"]), with_merge)
+        ended = path - edge["end_bit"]
+        merged = F.aggregate(edge["cost"], ended, with_merge)
+        return F.when(edge["settles"], ended).otherwise(merged)
 
     def edges_of(bits: Column) -> Column:
         def is_taken(edge: Column) -> Column:
-            from_start = F.call_function("shiftright", bits, edge["start"])
-            length = edge["end"] - edge["start"]
-            return from_start % power_of_two(length + 1) == power_of_two(length) + 1
+            return bits.bitwiseAND(edge["span_bits"]) == edge["end_bits"]
 
         return F.filter("edges", is_taken)
 
@@ -121,7 +139,7 @@ def _ids(path: Column, model: PieceModel) -> Column:
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece `ids` of each `word`. Rows must be distinct, and words short but not empty."""
-    edges = F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost"))).alias("edges")
+    edges = F.sort_array(F.collect_list(_edge())).alias("edges")
     by_word = _edges(words, model).groupBy(*words.columns)
     if model.is_bpe:
         last_merges = F.collect_list(F.try_element_at("cost", F.lit(-1)) + F.col("start"))
