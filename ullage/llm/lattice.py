@@ -29,13 +29,16 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """Each word's edges: one per piece that it holds, and one per character that is no piece."""
     pieces = words.sparkSession.createDataFrame(model.piece_table())
     longest = max(map(len, model.pieces))
-    start, end = F.col("start"), F.col("end")
+    start, end, part, piece = map(F.col, ("start", "end", "part", "piece"))
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        .withColumn("part", F.substring("word", start + 1, end - start))
     )
-    matched = substrings.join(F.broadcast(pieces), "piece", "left")
+    # A long key is looked up several times faster than a string. The strings must agree as well,
+    # which is stated as a range because an equality would become part of the key.
+    is_piece = (F.xxhash64(part) == F.xxhash64(piece)) & part.between(piece, piece)
+    matched = substrings.join(F.broadcast(pieces), is_piece, "left")
     unknown = [] if model.is_bpe else _UNKNOWN_PENALTY - min(s for _, s in model.pieces.values())
     known = {"id": F.coalesce("id", F.lit(_NO_PIECE)), "cost": F.coalesce("cost", F.lit(unknown))}
     return matched.where(F.isnotnull("id") | (end - start == 1)).withColumns(known)
@@ -94,6 +97,13 @@ def _listed_path(model: PieceModel) -> Column:
     return _viterbi(F.struct(nothing, F.slice("edges", 1, 0).alias("edges")), extend)["edges"]
 
 
+def _merge_bits(merges: Column) -> Column:
+    """A map from each of a word's merges to its bit: the better the merge, the higher the bit."""
+    best = F.slice(F.sort_array(F.array_distinct(merges)), 1, _MAX_PACKED_EDGES)
+    bits = F.lit([1 << place for place in range(_MAX_PACKED_EDGES, 0, -1)])
+    return F.map_from_arrays(best, F.slice(bits, 1, F.size(best)))
+
+
 def _packed_path() -> Column:
     """The same for a small BPE lattice, several times faster. A path is minus a set of bits.
 
@@ -103,8 +113,7 @@ def _packed_path() -> Column:
 
     def extend(path: Column, edge: Column) -> Column:
         def with_merge(rest: Column, merge: Column) -> Column:
-            place = F.array_position("merges", merge + edge["start"])
-            return rest - power_of_two(_MAX_PACKED_EDGES + 1 - place)
+            return rest - F.col("merge_bits")[merge + edge["start"]]
 
         ended = path - edge["end_bit"]
         merged = F.aggregate(edge["cost"], ended, with_merge)
@@ -139,14 +148,15 @@ def _ids(path: Column, model: PieceModel) -> Column:
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the piece `ids` of each `word`. Rows must be distinct, and words short but not empty."""
-    edges = F.sort_array(F.collect_list(_edge())).alias("edges")
-    by_word = _edges(words, model).groupBy(*words.columns)
+    matched = _edges(words, model).withColumn("edge", _edge())
+    edges = F.sort_array(F.collect_list("edge")).alias("edges")
     if model.is_bpe:
-        last_merges = F.collect_list(F.try_element_at("cost", F.lit(-1)) + F.col("start"))
-        lattices = by_word.agg(edges, F.sort_array(last_merges).alias("merges"))
+        last_merge = F.try_element_at("cost", F.lit(-1)) + F.col("start")
+        by_word = matched.withColumn("merge", last_merge).groupBy(*words.columns)
+        lattices = by_word.agg(edges, _merge_bits(F.collect_list("merge")).alias("merge_bits"))
         is_small = F.size("edges") <= _MAX_PACKED_EDGES
         path = F.when(is_small, _packed_path()).otherwise(_listed_path(model))
     else:
-        lattices, path = by_word.agg(edges), _listed_path(model)
+        lattices, path = matched.groupBy(*words.columns).agg(edges), _listed_path(model)
     solved = lattices.select(*words.columns, path.alias("path"))
     return solved.select(*words.columns, _ids(F.col("path"), model).alias("ids"))
