@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.comparing import files_under
+from ullage.operators.keyed import last_per_key
 from ullage.plans.archive import clean_raw_samples
 from ullage.storage.partitioned import BUCKETS_SETTING, PartitionedTable
 from ullage.storage.scratch import materialize, scratch_scope
@@ -54,6 +55,31 @@ def test_a_stop_after_a_partition_was_cleared_loses_nothing(spark, table, monkey
     assert sorted(table.read().collect()) == sorted([*STORED, ("c", 5, MONDAY)])
 
 
+def upsert_highest(table, rows):
+    def highest(candidates):
+        return last_per_key(candidates, ["key", "data_date"], ["value"])
+
+    table.upsert(table.spark.createDataFrame(rows, SCHEMA), highest, ["key", "data_date"])
+
+
+def test_new_keys_are_appended_and_only_stored_keys_cause_a_rewrite(table):
+    monday = files_under(Path(table.folder(MONDAY)))
+    upsert_highest(table, [(None, 5, MONDAY), ("a", 6, TUESDAY)])
+    assert monday.items() < files_under(Path(table.folder(MONDAY))).items()
+    upsert_highest(table, [(None, 7, MONDAY)])
+    expected = [*STORED[:2], ("a", 6, TUESDAY), (None, 7, MONDAY)]
+    assert table.read().orderBy("value").collect() == expected
+
+
+def test_appends_are_compacted_and_a_repeated_one_counts_once(table, monkeypatch):
+    monkeypatch.setattr("ullage.storage.partitioned.MAX_WRITES", 2)
+    added = [(key, value, TUESDAY) for value, key in enumerate("bcd", 4)]
+    for row in (added[0], *added):
+        upsert_highest(table, [row])
+        assert len(list(Path(table.folder(TUESDAY)).glob("*.parquet"))) <= 2
+    assert table.read().orderBy("value").collect() == [*STORED, *added]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)

@@ -12,7 +12,6 @@ from tests.comparing import assert_matches_sql, files_under
 from ullage.catalog import all_jobs
 from ullage.functions.times import DAY, MINUTE
 from ullage.storage.partitioned import PartitionedTable
-from ullage.streaming import runner
 from ullage.streaming.alarms import stream_level_faults, stream_silent_gauges
 from ullage.streaming.grid_readings import stream_grid_readings
 from ullage.streaming.runner import Journal, Schedule
@@ -165,7 +164,7 @@ def test_a_batch_does_not_read_the_distant_past(spark, tmp_path, name):
 
 
 def test_a_journal_is_compacted_and_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_JOURNAL_WRITES", 3)
+    monkeypatch.setattr("ullage.storage.partitioned.MAX_WRITES", 3)
     journal = Journal(spark, str(tmp_path / "journal"), "tag string, value int", "tag")
     for batch_id in (0, 1, 1, 2, 3, 4, 5):
         rows = spark.createDataFrame(

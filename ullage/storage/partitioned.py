@@ -1,7 +1,7 @@
 """Stored tables with one folder per day, so that a day can be read or replaced alone."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -17,6 +17,9 @@ from ullage.storage.scratch import materialize
 BUCKETS_SETTING = "spark.ullage.keyBuckets"
 _DEFAULT_BUCKETS = 8
 
+# A partition is compacted once this many appends have added files to it.
+MAX_WRITES = 16
+
 _FINISHED = "_FINISHED"
 
 
@@ -91,6 +94,12 @@ class PartitionedTable:
         """Add rows as new files."""
         self._partition_writer(rows).mode("append").save(self.path)
 
+    def is_crowded(self, value) -> bool:
+        """Whether a partition has had so many appends that the next change should compact it."""
+        # The files of one write, however many its size calls for, have the same id in their names.
+        names = files.list_names(self.spark, self.folder(value))
+        return len({name.split("-")[2] for name in names if name.startswith("part-")}) >= MAX_WRITES
+
     def overwrite(self, rows: DataFrame, values: Iterable = ()) -> None:
         """Replace the partitions that `rows` fall in, and empty any other among `values`."""
         before = {value: files.list_names(self.spark, self.folder(value)) for value in values}
@@ -119,15 +128,31 @@ class PartitionedTable:
         self,
         rows: DataFrame,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+        key: Sequence[str] = (),
     ) -> None:
-        """Add rows; `merge` reduces them and the stored rows to one row per key."""
+        """Add rows; `merge` reduces them and the stored rows to one row per key.
+
+        If the `key` columns are named, a partition that only gains new keys is appended to, and
+        its stored rows are not written again. After an interruption, repeat the call.
+        """
         self.recover()
         if not self.partitions():
             self.overwrite(merge(rows))
             return
         rows = materialize(merge(rows))
-        values = self.touched_by(rows)
-        self.rewrite(merge(self.read(values).unionByName(rows)), values)
+        touched = self.touched_by(rows)
+        merged = self._in_need_of_merging(rows, touched, key) if key else touched
+        is_merged = self.partition_name().isin(merged)
+        self.rewrite(merge(self.read(merged).unionByName(rows.where(is_merged))), merged)
+        if merged != touched:
+            self.append(rows.where(~is_merged))
+
+    def _in_need_of_merging(self, rows: DataFrame, touched: list, key: Sequence[str]) -> list:
+        # Hashes match null keys too, and a collision only costs a needless rewrite.
+        hashed = F.xxhash64(*key).alias("_key_hash")
+        stored = self.read(touched).select("*", hashed)
+        clashing = set(self.touched_by(_matching(stored, rows.select(hashed), "left_semi")))
+        return [value for value in touched if value in clashing or self.is_crowded(value)]
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `scope`.

@@ -17,6 +17,7 @@ from ullage.streaming.runner import Schedule, follow
 _SAMPLES = """
     tag string, retrieval_mode string, ts timestamp, raw_value string, response_id bigint, seq int,
     data_date date"""
+_SAMPLE_KEY = ("ts", "tag", "retrieval_mode", "data_date")
 _QUARANTINE = f"{SCHEMAS['sample_payloads']}, status string"
 
 
@@ -30,8 +31,7 @@ def _counting_samples(responses: DataFrame) -> DataFrame:
 
 
 def _newest(samples: DataFrame) -> DataFrame:
-    key = ["ts", "tag", "retrieval_mode", "data_date"]
-    return last_per_key(samples, key, payloads.precedence())
+    return last_per_key(samples, _SAMPLE_KEY, payloads.precedence())
 
 
 def stream_payload_ingest(
@@ -42,7 +42,8 @@ def stream_payload_ingest(
 ) -> DataFrame:
     """Upsert the samples of landing responses into `fetched_samples`; a retry replaces values.
 
-    Failed responses change nothing and are kept in `failed_responses`.
+    New samples are appended, so only a retry has stored ones written again. Failed responses
+    change nothing and are kept in `failed_responses`.
     """
     output = output_folder(spark, output_dir)
     samples = PartitionedTable(spark, f"{output}/fetched_samples", _SAMPLES, bucket_by="tag")
@@ -50,8 +51,8 @@ def stream_payload_ingest(
 
     def apply_batch(landed: DataFrame, batch_id: int) -> None:
         responses = materialize(parse_distinct(landed))
-        quarantine.upsert(payloads.failed_responses(responses))
-        samples.upsert(_counting_samples(responses), _newest)
+        quarantine.upsert(payloads.failed_responses(responses), key=["response_id"])
+        samples.upsert(_counting_samples(responses), _newest, _SAMPLE_KEY)
 
     stream = Tables(spark, data_dir).stream("sample_payloads", schedule.files_per_batch)
     follow(stream, apply_batch, samples.path, schedule)

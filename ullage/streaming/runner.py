@@ -15,8 +15,6 @@ from ullage.storage.scratch import materialize, scratch_scope
 
 # The day under which rows are filed while nothing has followed them.
 STILL_OPEN = date(9999, 1, 1)
-# A journal's folder is compacted when this many batches have added files to it.
-MAX_JOURNAL_WRITES = 16
 
 
 @dataclass(frozen=True)
@@ -91,7 +89,7 @@ class Journal:
         rows = materialize(rows)
         begun = f"{table.path}/_BEGUN"
         is_replay = files.read_note(table.spark, begun) == str(batch_id)
-        untidy = [name for name in table.touched_by(rows) if is_replay or self._is_crowded(name)]
+        untidy = [name for name in table.touched_by(rows) if is_replay or table.is_crowded(name)]
         table.rewrite(table.read(untidy).where(batch != batch_id), untidy)
         files.write_note(table.spark, begun, str(batch_id))
         table.append(rows)
@@ -105,9 +103,3 @@ class Journal:
         """The stored rows that match a row of `scope`, which has the key and `data_date`."""
         stored = self.read(self._table.touched_by(scope))
         return lookup(stored, scope, scope.columns, "left_semi")
-
-    def _is_crowded(self, partition: str) -> bool:
-        # The files of one write, however many its size calls for, have the same id in their names.
-        names = files.list_names(self._table.spark, self._table.folder(partition))
-        writes = {name.split("-")[2] for name in names if name.startswith("part-")}
-        return len(writes) >= MAX_JOURNAL_WRITES
