@@ -6,11 +6,11 @@ a splitter is still too uncertain get finer probes. The documents then move once
 exact row counts turn positions within a cell into gapless positions within a shard.
 """
 
+import json
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +22,7 @@ ROW_OVERHEAD = 8
 # A key has 44 bits from the text and 16 from the id. Probes of each pass lie 2 ** shift apart.
 _ID_BITS = 16
 _SHIFTS = (48, 40, 32, _ID_BITS, 8, 0)
+_LAYOUT = "array<struct<start: long, shard: int, slot: long>>"
 
 
 class _Cell(NamedTuple):
@@ -96,13 +97,14 @@ class _Histogram:
             cuts.append(cut if error <= allowed else self._nearer(goal, place, place + 1)[1])
         return sorted(cuts)
 
-    def layout(self, tolerance: float) -> list[list[int]]:
-        """Each cell's start, shard and first slot, as three columns."""
-        cuts = self.cuts(tolerance)
-        shards = [bisect_right(cuts, place) - 1 for place in range(len(self.cells))]
-        below = self.rows_below
-        slots = [below[place] - below[cuts[shard]] for place, shard in enumerate(shards)]
-        return [[cell.start for cell in self.cells], shards, slots]
+    def layout(self, tolerance: float) -> Column:
+        """Each cell's start, shard and first slot, as one literal array."""
+        cuts, placed = self.cuts(tolerance), []
+        for place, cell in enumerate(self.cells):
+            shard = bisect_right(cuts, place) - 1
+            slot = self.rows_below[place] - self.rows_below[cuts[shard]]
+            placed.append({"start": cell.start, "shard": shard, "slot": slot})
+        return F.from_json(F.lit(json.dumps(placed)), _LAYOUT)
 
 
 def _refine(keys: DataFrame, n_shards: int, tolerance: float) -> tuple[_Histogram, list[set[int]]]:
@@ -136,8 +138,7 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.002) -> D
         keys = saved(docs.select(_sort_key().alias("key"), _size().alias("size")))
         histogram, refined = _refine(keys, n_shards, tolerance)
     key, cell = unused_name(docs, "key"), unused_name(docs, "cell")
-    schema = pa.schema({cell: pa.int64(), "shard": pa.int32(), "slot": pa.int64()})
-    layout = docs.sparkSession.createDataFrame(pa.table(histogram.layout(tolerance), schema=schema))
+    layout = docs.sparkSession.tvf.inline(histogram.layout(tolerance)).toDF(cell, "shard", "slot")
     keyed = docs.drop("size", "shard", "slot").withColumns({"size": _size(), key: _sort_key()})
     placed = keyed.join(F.broadcast(layout), _cell_start(F.col(key), refined) == F.col(cell))
     position = F.row_number().over(Window.partitionBy(cell).orderBy(key, "doc_id"))
