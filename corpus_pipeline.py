@@ -35,8 +35,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, jaccard_components(docs).where(~F.col("kept")))
+    """Keep the document with the smallest id of each group of near copies, once if it repeats."""
+    judged = jaccard_components(docs)
+    counted = judged.where("kept").groupBy("doc_id").count()
+    repeated = saved(counted.where(F.col("count") > 1).select("doc_id"))
+    # Only the texts of repeated ids are shuffled, and each task sends one row of each.
+    once = join_by_size(docs.select(*DOCUMENT_COLUMNS), repeated, "doc_id", "left_semi").distinct()
+    rejected = judged.where(~F.col("kept")).select("doc_id")
+    return _without(docs, rejected.union(repeated)).unionByName(once)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
