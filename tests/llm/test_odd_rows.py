@@ -74,7 +74,8 @@ def test_a_stage_returns_documents_and_never_removes_a_row_without_id(spark, odd
     kept = stage(spark, queries.read_table(spark, odd_dir, "documents"), odd_dir)
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     ids = Counter(kept.toArrow()["doc_id"].to_pylist())
-    assert ids <= Counter(IDS) and ids[None] == 1 and ids[2**62] in (0, 2)
+    assert ids <= Counter(IDS) and ids[None] == 1
+    assert ids[2**62] in ([1] if name == "near_dedup" else [0, 2])
 
 
 def test_the_pipeline_runs_on_an_empty_table(spark, empty_dir):
