@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage import defaults
-from ullage.functions.times import DAY, date_range, utc_date
+from ullage.functions.times import DAY, date_range
 from ullage.operators.events import Plant
 from ullage.operators.keyed import for_each_date, join_large
 from ullage.operators.master_data import tank_lines, tank_tags
 from ullage.operators.quality import cast_measures
-from ullage.operators.resampling import Grid
 from ullage.plans.nightly import DAYS_PER_PASS, NightlyRun, passes
 from ullage.signals import DISCHARGE, SIGNAL_COLUMNS, UNLOADING
 from ullage.sources.tables import Tables
@@ -33,17 +32,17 @@ _EMPTY_TAGS = "tag string, run_date date"
 
 def _extract(run: NightlyRun, days: Sequence[date]) -> DataFrame:
     """The parsed and stored states, each with the signals that show any text as `filled`."""
-    shown = [F.when(F.isnotnull(column), signal) for signal, column in SIGNAL_COLUMNS.items()]
+    shown = [
+        F.when(F.exists(column, F.isnotnull), signal) for signal, column in SIGNAL_COLUMNS.items()
+    ]
     states = run.states(days).withColumn("filled", F.array_compact(F.array(*shown)))
     return materialize(cast_measures(states.drop("gcas")))
 
 
 def _empty_tags(states: DataFrame, registry: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """The registered tags that show no value at any reading of a run."""
-    grid = Grid.of_days(run_dates[0], run_dates[-1])
-    runs = F.sequence(utc_date(grid.time_of("point")), utc_date(grid.time_of("until")))
-    per_run = states.select("tank", "filled", F.explode(runs).alias("run_date")).distinct()
-    filled = per_run.select("tank", "run_date", F.explode("filled").alias("signal"))
+    run_date = F.date_add("data_date", 1).alias("run_date")
+    filled = states.select("tank", run_date, F.explode("filled").alias("signal"))
     expected = for_each_date(tank_tags(registry), "run_date", run_dates)
     empty = join_large(expected, filled, filled.columns, "left_anti")
     return empty.select("tag", "run_date").distinct()
