@@ -3,14 +3,21 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import column, registry_line, sample, write_tables
+from tests.building import at, column, registry_line, sample, write_tables
+from tests.comparing import assert_matches_sql
 from ullage.catalog import all_jobs
+from ullage.functions.times import DAY, MINUTE
 from ullage.operators.series import MAX_ROWS_SETTING, Series
 
 NIGHTLY_JOBS = [
     "rerun_late_days",
 ]
+READING_JOBS = [
+    "score_event_anomalies",
+]
+TASK_ROWS = 120
 
 
 @pytest.fixture
@@ -52,3 +59,53 @@ def test_a_flooding_tag_and_the_past_are_reduced_before_tags_are_gathered(
     assert column(readings, "level_pct") == [None] * 360 + ["299"] * 360
     assert column(readings, "kilos") == ["299"] * 720
     assert shuffled == [2]
+
+
+@pytest.fixture
+def largest_tasks(configure, monkeypatch):
+    """The most rows that one task gets in each shuffle by series, with small tasks asked for."""
+    configure("spark.ullage.rowsPerTask", TASK_ROWS)
+    counts, arrange = [], Series.arrange
+
+    def counting(series, rows, **options):
+        arranged = arrange(series, rows, **options)
+        if series.keys:
+            tasks = arranged.groupBy(F.spark_partition_id()).count()
+            counts.append(tasks.agg(F.max("count")).first()[0] or 0)
+        return arranged
+
+    monkeypatch.setattr(Series, "arrange", counting)
+    return counts
+
+
+def fleet(folder, n_tanks: int, n_extra_pumps: int = 1) -> str:
+    """Tanks with an hour of readings on two days, each listing the pumps of the next few."""
+    times = [at("08:00") + day * DAY + 2 * n * MINUTE for day in range(2) for n in range(30)]
+    readings = [
+        {"tank": f"t{tank}", "ts": ts, "level_pct": n, "pump": (n + tank) // 15 % 2}
+        for tank in range(n_tanks)
+        for n, ts in enumerate(times)
+    ]
+    ring = [f"t{tank % n_tanks}" for tank in range(n_tanks + n_extra_pumps)]
+    config = [
+        {"tank": ring[n], "extra_pumps": ", ".join(ring[n + 1 : n + 1 + n_extra_pumps])}
+        for n in range(n_tanks)
+    ]
+    return write_tables(folder, tank_readings=readings, tank_config=config)
+
+
+@pytest.mark.parametrize("name", READING_JOBS)
+def test_a_large_fleet_gets_more_tasks_rather_than_larger_ones(
+    spark, tmp_path, largest_tasks, name
+):
+    all_jobs()[name](spark, fleet(tmp_path, max(64, 8 * spark.sparkContext.defaultParallelism)))
+    # Whole series are dealt by hash, so tasks this small are uneven.
+    assert 0 < max(largest_tasks) <= 6 * TASK_ROWS
+
+
+@pytest.mark.parametrize("max_rows", [1000, 40])
+def test_small_tasks_give_the_same_events(spark, configure, tmp_path, max_rows):
+    configure("spark.ullage.rowsPerTask", TASK_ROWS)
+    configure(MAX_ROWS_SETTING, max_rows)
+    data = fleet(tmp_path, 3 * spark.sparkContext.defaultParallelism)
+    assert_matches_sql(all_jobs()["continuous_events"](spark, data), "continuous_events", data)

@@ -38,7 +38,7 @@ def event_symptoms(readings: DataFrame, config: DataFrame) -> DataFrame:
     - wrong_way: points moved against the pump's direction; a faulty pump signal or gauge.
     - mass_mismatch: points by which level and mass disagree on the change; a faulty sensor.
     """
-    rows, series = events.daily_series(readings)
+    rows, series = events.daily_series(readings, counted=True)
     phases = events.phase_stats(
         events.label_readings(combine_pumps(rows, config, series), series, with_roc=True),
         series,
