@@ -16,6 +16,7 @@ NIGHTLY_JOBS = [
 ]
 READING_JOBS = [
     "score_event_anomalies",
+    "combine_extra_pumps",
 ]
 TASK_ROWS = 120
 
@@ -109,3 +110,9 @@ def test_small_tasks_give_the_same_events(spark, configure, tmp_path, max_rows):
     configure(MAX_ROWS_SETTING, max_rows)
     data = fleet(tmp_path, 3 * spark.sparkContext.defaultParallelism)
     assert_matches_sql(all_jobs()["continuous_events"](spark, data), "continuous_events", data)
+
+
+def test_long_lists_of_extra_pumps_get_tasks_for_every_link(spark, tmp_path, largest_tasks):
+    data = fleet(tmp_path, max(16, spark.sparkContext.defaultParallelism), n_extra_pumps=15)
+    assert_matches_sql(all_jobs()["combine_extra_pumps"](spark, data), "combine_extra_pumps", data)
+    assert 0 < largest_tasks[0] <= 6 * TASK_ROWS
