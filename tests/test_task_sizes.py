@@ -17,6 +17,7 @@ NIGHTLY_JOBS = [
 READING_JOBS = [
     "score_event_anomalies",
     "combine_extra_pumps",
+    "phase_statistics",
 ]
 TASK_ROWS = 120
 
