@@ -18,6 +18,7 @@ READING_JOBS = [
     "score_event_anomalies",
     "combine_extra_pumps",
     "phase_statistics",
+    "suggest_extra_pumps",
 ]
 TASK_ROWS = 120
 

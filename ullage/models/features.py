@@ -1,5 +1,6 @@
 """Regular summaries of the readings, whose size does not depend on how often a tank reports."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,10 +19,10 @@ HOURS = range(24)
 SLOPE_NOISE = 5e-7
 
 
-def slot_readings(readings: DataFrame) -> DataFrame:
+def slot_readings(readings: DataFrame, keys: Sequence[str] = ("tank",)) -> DataFrame:
     """Per tank and two-minute slot `ts`: mean valid level and mass, and pump on and off counts."""
     level = F.when(is_valid_level("level_pct"), F.col("level_pct"))
-    return readings.groupBy("tank", floor_time("ts", SLOT).alias("ts")).agg(
+    return readings.groupBy(*keys, floor_time("ts", SLOT).alias("ts")).agg(
         F.avg(level).alias("level_pct"),
         F.avg(finite("kilos")).alias("kilos"),
         F.count_if(F.col("pump") == 1).alias("n_on"),
@@ -29,9 +30,17 @@ def slot_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_slots(readings: DataFrame) -> DataFrame:
-    """The slots arranged as `SLOT_DAYS`, which have at most 720 rows each."""
-    return SLOT_DAYS.arrange(slot_readings(readings).withColumn("data_date", utc_date("ts")))
+def daily_slots(readings: DataFrame, tank_days: Series | None = None) -> DataFrame:
+    """The slots arranged as `SLOT_DAYS`, which have at most 720 rows each.
+
+    Given the readings' measured `tank_days`, each task gets a bounded number of rows. Slots are
+    hardly fewer than readings, so they are then formed after the shuffle, unless a tank floods.
+    """
+    dated = readings.withColumn("data_date", utc_date("ts"))
+    days = SLOT_DAYS.sized(tank_days.n_rows) if tank_days else SLOT_DAYS
+    if tank_days and tank_days.is_long is None:
+        return slot_readings(days.arrange(dated), days.keys)
+    return days.arrange(slot_readings(dated, days.keys))
 
 
 def hourly_draws(readings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ullage.operators.intervals import value_runs
 from ullage.operators.keyed import join_large, lookup
 from ullage.operators.master_data import pump_links
 from ullage.operators.pumps import combine_pumps
-from ullage.operators.series import derived, previous
+from ullage.operators.series import Series, derived, previous
 from ullage.sources.tables import Tables
 from ullage.storage.scratch import materialize
 
@@ -33,14 +33,14 @@ def _episodes(slots: DataFrame, *aggregates: Column) -> DataFrame:
     return lasting.withColumn("episode", F.struct(*bounds))
 
 
-def pump_episodes(readings: DataFrame) -> DataFrame:
+def pump_episodes(readings: DataFrame, tank_days: Series | None = None) -> DataFrame:
     """Each run of every tank's own pump."""
     is_on = F.when(F.col("n_on") > 0, True).when(F.col("n_off") > 0, False)
-    slots = daily_slots(readings).withColumn("is_active", is_on)
+    slots = daily_slots(readings, tank_days).withColumn("is_active", is_on)
     return _episodes(slots).select("tank", "episode")
 
 
-def unexplained_rises(pumped: DataFrame) -> DataFrame:
+def unexplained_rises(pumped: DataFrame, tank_days: Series | None = None) -> DataFrame:
     """Each steady rise during which the tank's own and listed pumps were mostly off."""
     level = F.col("level_pct")
     ts = F.col("ts")
@@ -48,7 +48,7 @@ def unexplained_rises(pumped: DataFrame) -> DataFrame:
     def rises(before: Column, since: Column) -> Column:
         return (level - before) / elapsed(since, ts, HOUR) > MIN_POINTS_PER_HOUR
 
-    levels = daily_slots(pumped).dropna(subset="level_pct")
+    levels = daily_slots(pumped, tank_days).dropna(subset="level_pct")
     slots = SLOT_DAYS.scan(levels, is_active=derived(rises, previous(level), previous(ts)))
     episodes = _episodes(slots, (F.sum("n_off") > F.sum("n_on")).alias("is_unexplained"))
     return episodes.where("is_unexplained").select("tank", "episode")
@@ -75,8 +75,8 @@ def suggest_extra_pumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     readings, series = daily_series(tables.readings, counted=True)
-    runs = pump_episodes(readings).withColumnRenamed("tank", "pump_tank")
-    rises = materialize(unexplained_rises(combine_pumps(readings, tables.config, series)))
+    runs = pump_episodes(readings, series).withColumnRenamed("tank", "pump_tank")
+    rises = materialize(unexplained_rises(combine_pumps(readings, tables.config, series), series))
     link = ["tank", "pump_tank"]
     evidence = (
         join_large(_possible_runs(rises), runs, "episode")
