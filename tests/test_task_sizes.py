@@ -19,6 +19,7 @@ READING_JOBS = [
     "combine_extra_pumps",
     "phase_statistics",
     "suggest_extra_pumps",
+    "largest_unloadings",
 ]
 TASK_ROWS = 120
 
