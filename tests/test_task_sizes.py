@@ -20,6 +20,7 @@ READING_JOBS = [
     "phase_statistics",
     "suggest_extra_pumps",
     "largest_unloadings",
+    "material_throughput_rollup",
 ]
 TASK_ROWS = 120
 
