@@ -21,6 +21,7 @@ READING_JOBS = [
     "suggest_extra_pumps",
     "largest_unloadings",
     "material_throughput_rollup",
+    "shared_pump_overlaps",
 ]
 TASK_ROWS = 120
 
