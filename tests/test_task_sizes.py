@@ -23,6 +23,7 @@ READING_JOBS = [
     "material_throughput_rollup",
     "shared_pump_overlaps",
     "export_report_csv",
+    "peak_concurrent_unloadings",
 ]
 TASK_ROWS = 120
 
