@@ -26,6 +26,7 @@ READING_JOBS = [
     "peak_concurrent_unloadings",
     "stream_tank_events",
     "tank_event_report",
+    "unloading_rate_outliers",
 ]
 TASK_ROWS = 120
 
