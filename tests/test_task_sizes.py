@@ -27,6 +27,7 @@ READING_JOBS = [
     "stream_tank_events",
     "tank_event_report",
     "unloading_rate_outliers",
+    "weekly_tank_throughput",
 ]
 TASK_ROWS = 120
 
