@@ -30,6 +30,7 @@ READING_JOBS = [
     "weekly_tank_throughput",
     "unexplained_fills",
     "continuous_events",
+    "delivery_intervals",
 ]
 TASK_ROWS = 120
 
