@@ -13,6 +13,7 @@ from ullage.operators.series import MAX_ROWS_SETTING, Series
 
 NIGHTLY_JOBS = [
     "rerun_late_days",
+    "nightly_run_log",
 ]
 READING_JOBS = [
     "score_event_anomalies",
