@@ -10,6 +10,7 @@ from tests.comparing import assert_matches_sql
 from ullage.catalog import all_jobs
 from ullage.functions.times import DAY, MINUTE
 from ullage.operators.series import MAX_ROWS_SETTING, Series
+from ullage.storage.partitioned import PartitionedTable
 
 NIGHTLY_JOBS = [
     "rerun_late_days",
@@ -132,3 +133,22 @@ def test_long_lists_of_extra_pumps_get_tasks_for_every_link(spark, tmp_path, lar
     data = fleet(tmp_path, max(16, spark.sparkContext.defaultParallelism), n_extra_pumps=15)
     assert_matches_sql(all_jobs()["combine_extra_pumps"](spark, data), "combine_extra_pumps", data)
     assert 0 < largest_tasks[0] <= 6 * TASK_ROWS
+
+
+@pytest.mark.parametrize(("max_rows", "n_shuffles"), [(1000, 1), (2, 2)])
+def test_hourly_stats_take_one_shuffle_unless_an_hour_floods(
+    spark, configure, tmp_path, monkeypatch, max_rows, n_shuffles
+):
+    configure(MAX_ROWS_SETTING, max_rows)
+    plans, overwrite = [], PartitionedTable.overwrite
+
+    def recording(table, rows, values=()):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        overwrite(table, rows, values)
+
+    monkeypatch.setattr(PartitionedTable, "overwrite", recording)
+    samples = [sample("t", "08:00", value) for value in ("1", "1", "1.0", "4")]
+    data = write_tables(tmp_path, tag_samples=samples)
+    stats = all_jobs()["stream_hourly_tag_stats"](spark, data)
+    assert stats.drop("hour_start").collect() == [("t", 3, 2.0, 1.0, 4.0)]
+    assert plans[-1].count("Exchange") == n_shuffles

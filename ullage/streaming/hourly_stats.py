@@ -4,20 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ullage.functions.times import HOUR, floor_time, utc_date
+from ullage.functions.values import to_number
 from ullage.operators.events import mean_min_max
 from ullage.operators.quality import good_numbers
+from ullage.operators.series import Series
 from ullage.sources.tables import Tables
 from ullage.storage.partitioned import PartitionedTable
 from ullage.storage.scratch import materialize, output_folder
 from ullage.streaming.runner import Journal, Schedule, follow
 
-_NUMBERS = "tag string, ts timestamp, raw_value string, number double, hour_start timestamp"
+_NUMBERS = "tag string, ts timestamp, raw_value string, hour_start timestamp"
 _HOURS = """
     tag string, hour_start timestamp, n_samples bigint, number_mean double, number_min double,
     number_max double, data_date date"""
 _TAG_HOUR = ["tag", "hour_start", "data_date"]
 
 
+def _hourly_stats(samples: DataFrame) -> DataFrame:
+    """The statistics of journal rows, in which a sample that was sent again counts once.
+
+    One shuffle by tag and hour serves both to drop repeats and to aggregate. Only if an hour is too
+    large for one task are repeats dropped in a shuffle of their own, which spreads it.
+    """
+    tag_hours = Series(_TAG_HOUR, ["ts", "raw_value"]).measured_on(samples)
+    gathered = tag_hours.arrange(samples) if tag_hours.is_long is None else samples
+    return (
+        gathered.distinct()
+        .withColumn("number", to_number("raw_value"))
+        .groupBy(*_TAG_HOUR)
+        .agg(F.count("*").alias("n_samples"), *mean_min_max("number", "number"))
+    )
+
+
 def stream_hourly_tag_stats(
     spark: SparkSession,
     data_dir: str,
@@ -34,17 +52,14 @@ def stream_hourly_tag_stats(
     journal = Journal(spark, f"{path}_input", _NUMBERS, "tag")
 
     def apply_batch(samples: DataFrame, batch_id: int) -> None:
-        numbers = good_numbers(samples).select("tag", "ts", "raw_value", "number")
+        numbers = good_numbers(samples).select("tag", "ts", "raw_value")
         periods = {"hour_start": floor_time("ts", HOUR), "data_date": utc_date("ts")}
         arrived = journal.append(numbers.withColumns(periods), batch_id)
+        if batch_id == 0:
+            hours.overwrite(_hourly_stats(arrived))
+            return
         touched = materialize(arrived.select(*_TAG_HOUR).distinct())
-        stats = (
-            journal.matching(touched)
-            .distinct()
-            .groupBy(*_TAG_HOUR)
-            .agg(F.count("*").alias("n_samples"), *mean_min_max("number", "number"))
-        )
-        hours.replace(stats, touched)
+        hours.replace(_hourly_stats(journal.matching(touched)), touched)
 
     stream = Tables(spark, data_dir).stream("tag_samples", schedule.files_per_batch)
     follow(stream, apply_batch, path, schedule)
