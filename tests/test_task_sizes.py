@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from ullage.catalog import all_jobs
 from ullage.functions.times import DAY, MINUTE
 from ullage.operators.series import MAX_ROWS_SETTING, Series
 from ullage.storage.partitioned import PartitionedTable
+from ullage.streaming.runner import Journal
 
 NIGHTLY_JOBS = [
     "rerun_late_days",
@@ -152,3 +154,25 @@ def test_hourly_stats_take_one_shuffle_unless_an_hour_floods(
     stats = all_jobs()["stream_hourly_tag_stats"](spark, data)
     assert stats.drop("hour_start").collect() == [("t", 3, 2.0, 1.0, 4.0)]
     assert plans[-1].count("Exchange") == n_shuffles
+
+
+@pytest.mark.parametrize(("batch_id", "task_bytes"), [(0, None), (1, "32m")])
+def test_a_large_batch_is_filed_in_the_journal_by_small_tasks(
+    spark, configure, tmp_path, batch_id, task_bytes
+):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if task_bytes:
+        configure(setting, task_bytes)
+    configure("spark.ullage.rowsPerTask", 5000)
+    configure("spark.sql.files.maxPartitionBytes", "256k")
+    day = F.lit(date(2024, 1, 7))
+    rows = spark.range(0, 100_000, numPartitions=20).withColumns(
+        {"tank": F.lit("a"), "level_pct": F.rand(1), "data_date": day}
+    )
+    columns = "id bigint, tank string, level_pct double"
+    journal = Journal(spark, str(tmp_path / "journal"), columns, "tank")
+    journal.append(rows, batch_id)
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("journal/*/*/*.parquet")]
+    assert max(written) <= 10_000
+    assert column(journal.read(["2024-01-07"]), "id", "id") == list(range(100_000))
+    assert spark.conf.get(setting, None) == task_bytes

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ullage.functions.times import utc_date
 from ullage.operators.keyed import lookup
+from ullage.operators.series import row_sized_tasks
 from ullage.storage import files
 from ullage.storage.partitioned import PartitionedTable
 from ullage.storage.scratch import materialize, scratch_scope
@@ -78,12 +79,14 @@ class Journal:
         """Store a batch, and return its rows as stored.
 
         Folders that are crowded, or that may hold part of an interrupted attempt at this batch,
-        are first rewritten without it.
+        are first rewritten without it. A batch can be the whole backlog, and each task sorts its
+        share in memory, so a large one is filed by more tasks.
         """
         table, batch = self._table, F.col("batch_id")
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if batch_id == 0:
-            table.overwrite(rows)
+            with row_sized_tasks(rows.sparkSession):
+                table.overwrite(rows)
             return table.read().drop("batch_id")
         table.recover()
         rows = materialize(rows)
@@ -92,7 +95,8 @@ class Journal:
         untidy = [name for name in table.touched_by(rows) if is_replay or table.is_crowded(name)]
         table.rewrite(table.read(untidy).where(batch != batch_id), untidy)
         files.write_note(table.spark, begun, str(batch_id))
-        table.append(rows)
+        with row_sized_tasks(rows.sparkSession):
+            table.append(rows)
         return rows.drop("batch_id")
 
     def read(self, partitions: Iterable[str]) -> DataFrame:
