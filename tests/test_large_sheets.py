@@ -11,6 +11,7 @@ from ullage.operators.series import MAX_ROWS_SETTING, Series
 
 EVENT_JOBS = [
     "phase_statistics",
+    "largest_unloadings",
 ]
 TASK_ROWS = 120
 
@@ -64,3 +65,10 @@ def test_readings_are_not_shuffled_to_meet_the_config(
     phases = all_jobs()["phase_statistics"](spark, data)
     assert "level_pct" not in joined_columns(arranged, "SortMergeJoin", "ShuffledHashJoin")
     assert_matches_sql(phases, "phase_statistics", data)
+
+
+@pytest.mark.parametrize("name", EVENT_JOBS)
+def test_readings_are_only_sorted_as_series(spark, awkward_dir, arranged, name):
+    result = all_jobs()[name](spark, awkward_dir)
+    assert arranged and "pump" not in joined_columns(arranged, "SortMergeJoin")
+    assert_matches_sql(result, name, awkward_dir)
