@@ -12,6 +12,7 @@ from ullage.operators.series import MAX_ROWS_SETTING, Series
 EVENT_JOBS = [
     "phase_statistics",
     "largest_unloadings",
+    "material_throughput_rollup",
 ]
 TASK_ROWS = 120
 
@@ -72,3 +73,9 @@ def test_readings_are_only_sorted_as_series(spark, awkward_dir, arranged, name):
     result = all_jobs()[name](spark, awkward_dir)
     assert arranged and "pump" not in joined_columns(arranged, "SortMergeJoin")
     assert_matches_sql(result, name, awkward_dir)
+
+
+def test_events_are_not_sorted_to_meet_their_factors(spark, awkward_dir):
+    totals = all_jobs()["material_throughput_rollup"](spark, awkward_dir)
+    assert "factor" in joined_columns([totals], "ShuffledHashJoin")
+    assert "event_type" not in joined_columns([totals], "SortMergeJoin")
