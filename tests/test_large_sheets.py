@@ -3,16 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at, write_tables
 from tests.comparing import assert_matches_sql
 from ullage.catalog import all_jobs
-from ullage.operators.series import MAX_ROWS_SETTING, Series
+from ullage.functions.times import MINUTE
+from ullage.operators.series import MAX_ROWS_SETTING, TASK_ROWS_SETTING, Series
 
 EVENT_JOBS = [
     "phase_statistics",
     "largest_unloadings",
     "material_throughput_rollup",
+    "shared_pump_overlaps",
 ]
 TASK_ROWS = 120
 
@@ -79,3 +82,30 @@ def test_events_are_not_sorted_to_meet_their_factors(spark, awkward_dir):
     totals = all_jobs()["material_throughput_rollup"](spark, awkward_dir)
     assert "factor" in joined_columns([totals], "ShuffledHashJoin")
     assert "event_type" not in joined_columns([totals], "SortMergeJoin")
+
+
+def yard(folder, n_tanks: int, n_readings: int = 60) -> str:
+    """Tanks that all list the pump of the first, which runs for half an hour at a time."""
+    times = [at("00:00") + 10 * n * MINUTE for n in range(n_readings)]
+    readings = [
+        {"tank": f"t{tank}", "ts": ts, "level_pct": n % 100, "pump": 0 if tank else n // 4 % 2}
+        for tank in range(n_tanks)
+        for n, ts in enumerate(times)
+    ]
+    config = [{"tank": f"t{tank}", "extra_pumps": "t0"} for tank in range(n_tanks)]
+    return write_tables(folder, tank_readings=readings, tank_config=config)
+
+
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_pump_that_all_tanks_list_is_dealt_out_by_many_tasks(
+    spark, configure, tmp_path, arranged
+):
+    configure(TASK_ROWS_SETTING, TASK_ROWS)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data = yard(tmp_path, 64)
+    overlaps = all_jobs()["shared_pump_overlaps"](spark, data)
+    assert largest_task(arranged[0]) < arranged[0].count() / 3
+    assert_matches_sql(overlaps, "shared_pump_overlaps", data)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ullage.functions.times import HOUR, MINUTE, elapsed
 from ullage.operators.intervals import split_by_period
-from ullage.operators.keyed import join_large, lookup
+from ullage.operators.keyed import join_large, lookup_unsorted
 from ullage.operators.master_data import pump_links
 from ullage.plans.report import continuous_events, report_events
 from ullage.signals import UNLOADING
@@ -114,7 +114,7 @@ def shared_pump_overlaps(
     report = report_events(tables, reports_dir)
     events = materialize(deliveries(report).select("data_date", *details))
     pump_events = events.withColumnsRenamed({column: f"pump_{column}" for column in details})
-    linked = lookup(events, pump_links(tables.config), "tank")
+    linked = lookup_unsorted(events, pump_links(tables.config), "tank")
     pairs = join_large(linked, pump_events, ["pump_tank", "data_date"])
     overlap = elapsed(
         F.greatest("time_first", "pump_time_first"), F.least("time_last", "pump_time_last"), MINUTE
