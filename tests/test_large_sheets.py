@@ -16,6 +16,7 @@ EVENT_JOBS = [
     "largest_unloadings",
     "material_throughput_rollup",
     "shared_pump_overlaps",
+    "export_report_csv",
 ]
 TASK_ROWS = 120
 
@@ -109,3 +110,12 @@ def test_a_pump_that_all_tanks_list_is_dealt_out_by_many_tasks(
     overlaps = all_jobs()["shared_pump_overlaps"](spark, data)
     assert largest_task(arranged[0]) < arranged[0].count() / 3
     assert_matches_sql(overlaps, "shared_pump_overlaps", data)
+
+
+def test_a_large_report_is_put_in_order_by_small_tasks(spark, configure, tmp_path):
+    configure(TASK_ROWS_SETTING, TASK_ROWS)
+    data = yard(tmp_path, 10 * spark.sparkContext.defaultParallelism)
+    report = all_jobs()["export_report_csv"](spark, data, str(tmp_path))
+    written = [len(file.read_text().splitlines()) for file in tmp_path.glob("reports/*/*.csv")]
+    assert max(written) <= 2 * TASK_ROWS
+    assert_matches_sql(report, "export_report_csv", data)
