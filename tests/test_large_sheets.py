@@ -9,6 +9,7 @@ from tests.building import at, write_tables
 from tests.comparing import assert_matches_sql
 from ullage.catalog import all_jobs
 from ullage.functions.times import MINUTE
+from ullage.operators import series as series_module
 from ullage.operators.series import MAX_ROWS_SETTING, TASK_ROWS_SETTING, Series
 
 EVENT_JOBS = [
@@ -22,6 +23,7 @@ EVENT_JOBS = [
     "unloading_rate_outliers",
     "weekly_tank_throughput",
     "unexplained_fills",
+    "continuous_events",
 ]
 TASK_ROWS = 120
 
@@ -124,3 +126,19 @@ def test_a_large_report_is_put_in_order_by_small_tasks(spark, configure, tmp_pat
     written = [len(file.read_text().splitlines()) for file in tmp_path.glob("reports/*/*.csv")]
     assert max(written) <= 2 * TASK_ROWS
     assert_matches_sql(report, "export_report_csv", data)
+
+
+def test_long_histories_are_cut_into_blocks_by_small_tasks(spark, configure, monkeypatch):
+    configure(TASK_ROWS_SETTING, TASK_ROWS)
+    configure(MAX_ROWS_SETTING, TASK_ROWS)
+    sizes, materialize = [], series_module.materialize
+
+    def measuring(rows):
+        sizes.append(largest_task(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(series_module, "materialize", measuring)
+    n_rows = 4 * TASK_ROWS * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_rows).withColumn("tank", F.col("id") % 2)
+    assert Series(["tank"], ["id"]).measured_on(rows).arrange(rows).count() == n_rows
+    assert 0 < max(sizes) <= 2 * TASK_ROWS
