@@ -24,6 +24,7 @@ EVENT_JOBS = [
     "weekly_tank_throughput",
     "unexplained_fills",
     "continuous_events",
+    "delivery_intervals",
 ]
 TASK_ROWS = 120
 
@@ -142,3 +143,12 @@ def test_long_histories_are_cut_into_blocks_by_small_tasks(spark, configure, mon
     rows = spark.range(n_rows).withColumn("tank", F.col("id") % 2)
     assert Series(["tank"], ["id"]).measured_on(rows).arrange(rows).count() == n_rows
     assert 0 < max(sizes) <= 2 * TASK_ROWS
+
+
+def test_long_histories_meet_their_extra_pumps_in_small_tasks(spark, configure, tmp_path, arranged):
+    configure(TASK_ROWS_SETTING, TASK_ROWS)
+    configure(MAX_ROWS_SETTING, TASK_ROWS)
+    data = yard(tmp_path, 3, TASK_ROWS * max(2, spark.sparkContext.defaultParallelism // 2))
+    intervals = all_jobs()["delivery_intervals"](spark, data)
+    assert largest_task(arranged[0]) <= 2 * TASK_ROWS
+    assert_matches_sql(intervals, "delivery_intervals", data)
