@@ -1,11 +1,12 @@
 """Sheets that are too large to broadcast change neither the results nor the size of a task."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, write_tables
+from tests.building import at, column, registry_line, sample, write_tables
 from tests.comparing import assert_matches_sql
 from ullage.catalog import all_jobs
 from ullage.functions.times import MINUTE
@@ -152,3 +153,18 @@ def test_long_histories_meet_their_extra_pumps_in_small_tasks(spark, configure,
     intervals = all_jobs()["delivery_intervals"](spark, data)
     assert largest_task(arranged[0]) <= 2 * TASK_ROWS
     assert_matches_sql(intervals, "delivery_intervals", data)
+
+
+@pytest.mark.parametrize("name", ["nightly_run_log", "backfill_daily_reports"])
+def test_a_nightly_job_does_not_shuffle_days_to_meet_the_config(spark, tmp_path, arranged, name):
+    data = write_tables(
+        tmp_path,
+        tag_samples=[sample("a.pump", "00:00", "0"), sample("b.pump", "00:00", "0")]
+        + [sample("b.pump", "08:00", "1"), sample("b.pump", "09:00", "0")],
+        tag_registry=map(registry_line, "ab"),
+        tank_config=[{"tank": "a", "extra_pumps": "b"}],
+    )
+    all_jobs()[name](spark, data, date(2024, 1, 8), date(2024, 1, 8), str(tmp_path))
+    assert "level_pct" not in joined_columns(arranged[-1:], "SortMergeJoin", "ShuffledHashJoin")
+    report = spark.read.csv(str(tmp_path / "reports"), header=True)
+    assert column(report, "Event Type", "Time (First)") == ["Discharge", "Unloading", "Discharge"]
