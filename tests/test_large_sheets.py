@@ -11,7 +11,10 @@ from tests.comparing import assert_matches_sql
 from ullage.catalog import all_jobs
 from ullage.functions.times import MINUTE
 from ullage.operators import series as series_module
+from ullage.operators.extraction import archive_states
+from ullage.operators.resampling import Grid
 from ullage.operators.series import MAX_ROWS_SETTING, TASK_ROWS_SETTING, Series
+from ullage.sources.tables import Tables
 
 EVENT_JOBS = [
     "phase_statistics",
@@ -168,3 +171,13 @@ def test_a_nightly_job_does_not_shuffle_days_to_meet_the_config(spark, tmp_path,
     assert "level_pct" not in joined_columns(arranged[-1:], "SortMergeJoin", "ShuffledHashJoin")
     report = spark.read.csv(str(tmp_path / "reports"), header=True)
     assert column(report, "Event Type", "Time (First)") == ["Discharge", "Unloading", "Discharge"]
+
+
+def test_a_repeated_value_travels_as_one_run(spark, tmp_path):
+    values = [None, "5", "5", "5.0", None, None, "5", "5"]
+    samples = [sample("a.level", f"0{hour}:00", value) for hour, value in enumerate(values, 1)]
+    data = write_tables(tmp_path, tag_samples=samples, tag_registry=[registry_line("a")])
+    tables, grid = Tables(spark, data), Grid.of_days(date(2024, 1, 7), date(2024, 1, 8))
+    states = archive_states(tables.samples, tables.registry, grid)
+    assert column(states, "level_pct", "point") == [[None, "5", "5.0", None, "5"], ["5"]]
+    assert column(states, "level_runs", "point") == [[30, 60, 30, 60, 510], [720]]
