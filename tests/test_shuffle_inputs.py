@@ -76,3 +76,10 @@ def test_reading_in_small_tasks_keeps_the_rows_and_the_session(spark, plant):
     assert readings.sparkSession is spark and spark.conf.getAll == settings
     plan = readings.where("tank = 't1'")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "EqualTo(tank,t1)" in plan
+
+
+def test_a_pump_that_all_tanks_list_is_spread_before_it_meets_broadcast_links(spark, plant, sent):
+    data = plant(lambda tank: "t0")
+    report = all_jobs()["tank_event_report"](spark, data)
+    assert largest_task(sent[0]) <= 3 * TASK_ROWS
+    assert_matches_sql(report, "tank_event_report", data)
