@@ -83,3 +83,12 @@ def test_a_pump_that_all_tanks_list_is_spread_before_it_meets_broadcast_links(sp
     report = all_jobs()["tank_event_report"](spark, data)
     assert largest_task(sent[0]) <= 3 * TASK_ROWS
     assert_matches_sql(report, "tank_event_report", data)
+
+
+def test_links_too_large_to_broadcast_are_met_by_small_tasks(spark, configure, plant, sent):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = plant(lambda tank: f"t{tank + 1}")
+    scores = all_jobs()["unloading_rate_outliers"](spark, data)
+    # Whole tanks are dealt by hash, so tasks this small are uneven.
+    assert largest_task(sent[0]) <= 4 * TASK_ROWS
+    assert_matches_sql(scores, "unloading_rate_outliers", data)
