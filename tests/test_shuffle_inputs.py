@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.building import at, land
 from tests.comparing import assert_matches_sql, assert_same_rows
 from ullage.catalog import all_jobs
-from ullage.operators.series import TASK_ROWS_SETTING, Series
+from ullage.operators.series import MAX_ROWS_SETTING, TASK_ROWS_SETTING, Series
 from ullage.sources.tables import Tables
 
 N_READINGS = 120
@@ -92,3 +92,12 @@ def test_links_too_large_to_broadcast_are_met_by_small_tasks(spark, configure, p
     # Whole tanks are dealt by hash, so tasks this small are uneven.
     assert largest_task(sent[0]) <= 4 * TASK_ROWS
     assert_matches_sql(scores, "unloading_rate_outliers", data)
+
+
+@pytest.mark.parametrize("max_rows", [N_READINGS, N_READINGS - 1])
+def test_extra_pumps_are_merged_by_small_tasks(spark, configure, plant, sent, max_rows):
+    configure(MAX_ROWS_SETTING, max_rows)
+    data = plant(lambda tank: f"t{tank + 1}, t{tank + 5}" if tank % 3 else None)
+    weeks = all_jobs()["weekly_tank_throughput"](spark, data)
+    assert largest_task(sent[-1]) <= 2 * TASK_ROWS
+    assert_matches_sql(weeks, "weekly_tank_throughput", data)
