@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, land
+from tests.building import at, column, land, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from ullage.catalog import all_jobs
+from ullage.operators import events
 from ullage.operators.series import MAX_ROWS_SETTING, TASK_ROWS_SETTING, Series
 from ullage.sources.tables import Tables
 
@@ -101,3 +102,28 @@ def test_extra_pumps_are_merged_by_small_tasks(spark, configure, plant, sent, ma
     weeks = all_jobs()["weekly_tank_throughput"](spark, data)
     assert largest_task(sent[-1]) <= 2 * TASK_ROWS
     assert_matches_sql(weeks, "weekly_tank_throughput", data)
+
+
+@pytest.mark.parametrize("max_rows", [1000, 2])
+def test_each_draining_has_its_own_low_without_another_sort(
+    spark, configure, tmp_path, monkeypatch, max_rows
+):
+    configure(MAX_ROWS_SETTING, max_rows)
+    plans, phase_stats = [], events.phase_stats
+
+    def recording(rows, *more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return phase_stats(rows, *more)
+
+    monkeypatch.setattr(events, "phase_stats", recording)
+    levels = [9, 1, 8, 60, None, 50, 40, 46, 90, 80, 70]
+    readings = [
+        {"tank": "a", "ts": at(f"{hour:02}:00"), "level_pct": level, "pump": int(hour in (4, 9))}
+        for hour, level in enumerate([None, *levels])
+    ]
+    data = write_tables(tmp_path, tank_readings=readings, tank_config=[{"tank": "a"}])
+    fills = all_jobs()["unexplained_fills"](spark, data)
+    sorts = [line for line in plans[0].splitlines() if "Sort [" in line and "reading_id" in line]
+    assert sorts and not any("event_id" in line for line in sorts)
+    assert column(fills, "max_rise", "event_id") == [7, 6]
+    assert column(fills, "net_change", "event_id") == [-1, -9]

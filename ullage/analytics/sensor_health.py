@@ -122,12 +122,14 @@ def unexplained_fills(spark: SparkSession, data_dir: str, min_rise: float = 5) -
     readings, series = events.daily_series(tables.readings, counted=True)
     labelled = events.label_readings(combine_pumps(readings, tables.config, series), series)
     draining = labelled.where(F.col("event_type") == DISCHARGE)
-    rows = series.within("event_id").scan(draining, lowest=running_min(level))
+    # A later event ranks lower, which restarts the minimum without sorting the readings again.
+    ranked = F.struct((-F.unix_micros("event_id")).alias("age"), level)
+    rows = series.scan(draining, lowest=running_min(F.when(level.isNotNull(), ranked)))
     place = F.when(level.isNotNull(), F.col("row_no"))
     phases = events.phase_stats(
         rows,
         series,
-        F.max(level - F.col("lowest")).alias("max_rise"),
+        F.max(level - F.col("lowest.level_pct")).alias("max_rise"),
         (F.max_by(level, place) - F.min_by(level, place)).alias("net_change"),
     )
     rising = events.reported_phases(phases).where(exceeds("max_rise", min_rise))
